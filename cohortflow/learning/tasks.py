@@ -1,0 +1,190 @@
+"""The NumPy code that runs inside Spark tasks, on Arrow batches of sparse samples."""
+
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+Batches = Iterator[pa.RecordBatch]
+
+# A stochastic gradient pass gives rows of two kinds: models, which have weights, and predictions.
+PASS_OUTPUT = pa.schema(
+    {
+        "model_id": pa.int64(),
+        "eta": pa.float64(),
+        "mu": pa.float64(),
+        "n_seen": pa.int64(),
+        "weights": pa.list_(pa.float64()),
+        "sample_id": pa.int64(),
+        "probability": pa.float64(),
+    }
+)
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    small = np.exp(-np.abs(margins))
+    return np.where(margins >= 0, 1.0, small) / (1.0 + small)
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length of each row's ``idx`` and ``value`` lists, and both lists laid end to end."""
+    lengths = batch["idx"].value_lengths().fill_null(0).to_numpy()
+    idx, value = batch["idx"].flatten(), batch["value"].flatten()
+    if idx.null_count or value.null_count or (len(idx) and idx.to_numpy().min() < 0):
+        raise ValueError("a sample has a missing value, or a missing or negative index")
+    if not set(batch["label"].unique().to_pylist()) <= {0, 1, None}:
+        raise ValueError("labels must be 0 or 1")
+    return lengths, idx.to_numpy(), value.to_numpy()
+
+
+class Learner:
+    """One model during a stochastic gradient pass.
+
+    The weights are kept as ``scale * unscaled``. The L2 penalty shrinks every weight at every
+    sample, and this way that is one multiplication, so a step costs only the sample's entries.
+    """
+
+    def __init__(self, model: dict):
+        self.model_id, self.eta, self.mu = model["model_id"], model["eta"], model["mu"]
+        self.n_seen = model["n_seen"]
+        self.unscaled = np.array(model["weights"], dtype=np.float64)
+        self.scale = 1.0
+
+    def probability(self, idx: np.ndarray, value: np.ndarray) -> float:
+        """The model's current prediction."""
+        margin = self.scale * float(self.unscaled[idx].dot(value))
+        return 1.0 / (1.0 + math.exp(-margin)) if margin > -709 else 0.0
+
+    def learn_l2(self, idx: np.ndarray, value: np.ndarray, label: float) -> None:
+        """``w = (1 - 2 * eta * mu) * w + eta * error * x``."""
+        step = self.eta * (label - self.probability(idx, value))
+        self.scale *= 1.0 - 2.0 * self.eta * self.mu
+        if not 1e-9 < abs(self.scale) < 1e9:
+            self.unscaled *= self.scale
+            self.scale = 1.0
+        np.add.at(self.unscaled, idx, step / self.scale * value)
+
+    def learn_active_abs(self, idx: np.ndarray, value: np.ndarray, label: float) -> None:
+        """As :meth:`learn_l2`, but each of a sample's k entries takes ``mu / k * |w|`` instead."""
+        moves = self.eta * (label - self.probability(idx, value)) * value
+        weights = self.unscaled
+        # A repeated index is penalised anew each time, so only distinct ones can move at once.
+        ascending = (idx[1:] > idx[:-1]).all()
+        for at, move in [(idx, moves)] if ascending else zip(idx, moves):
+            weights[at] = weights[at] + move - self.mu / max(len(idx), 1) * np.abs(weights[at])
+
+    def to_batch(self) -> pa.RecordBatch:
+        """The model as one row of output."""
+        row = {"model_id": self.model_id, "eta": self.eta, "mu": self.mu, "n_seen": self.n_seen}
+        weights = self.scale * self.unscaled
+        return pa.RecordBatch.from_pylist([row | {"weights": weights}], PASS_OUTPUT)
+
+
+PENALTIES = {"l2": Learner.learn_l2, "active_abs": Learner.learn_active_abs}
+
+
+def sgd_pass(batches: Batches, eta: float, mu: float, n_features: int, penalty: str) -> Batches:
+    """Walk a partition that is sorted by model: first its stored row, if any, then its samples.
+
+    A sample with a label is learnt from and one without is predicted. A model with no stored row
+    starts from zero weights. Only one batch and one model are in memory at a time.
+    """
+    learn = PENALTIES[penalty]
+    untrained = {"eta": eta, "mu": mu, "n_seen": 0, "weights": np.zeros(n_features)}
+    learner = None
+    for batch in batches:
+        lengths, idx, value = _entries(batch)
+        idx = idx.astype(np.intp)
+        bounds = [0, *np.cumsum(lengths).tolist()]
+        columns = (batch["model_id"], batch["weights"].is_valid(), batch["label"])
+        predictions = []
+        for row, (model_id, is_stored, label) in enumerate(zip(*(c.to_pylist() for c in columns))):
+            if learner is None or learner.model_id != model_id:
+                if learner is not None:
+                    yield learner.to_batch()
+                start = batch.slice(row, 1).to_pylist()[0] if is_stored else untrained
+                learner = Learner(start | {"model_id": model_id})
+            span = slice(bounds[row], bounds[row + 1])
+            if label is not None:
+                learn(learner, idx[span], value[span], label)
+                learner.n_seen += 1
+            elif not is_stored:
+                prediction = {
+                    "model_id": model_id,
+                    "n_seen": learner.n_seen,
+                    "sample_id": batch["sample_id"][row].as_py(),
+                    "probability": learner.probability(idx[span], value[span]),
+                }
+                predictions.append(prediction)
+        if predictions:
+            yield pa.RecordBatch.from_pylist(predictions, PASS_OUTPUT)
+    if learner is not None:
+        yield learner.to_batch()
+
+
+class Block(NamedTuple):
+    """Many samples in flat arrays, which cross between the JVM and Python as plain bytes."""
+
+    lengths: np.ndarray
+    idx: np.ndarray
+    value: np.ndarray
+    label: np.ndarray
+    fold: np.ndarray
+
+
+_BLOCK_TYPES = (np.int32, np.int32, np.float64, np.float64, np.int32)
+
+
+def pack_blocks(batches: Batches) -> Batches:
+    """Turn each batch of samples into one row that holds a :class:`Block`."""
+    for batch in batches:
+        arrays = (*_entries(batch), batch["label"].to_numpy(), batch["fold"].to_numpy())
+        cells = [[array.astype(kind).tobytes()] for array, kind in zip(arrays, _BLOCK_TYPES)]
+        yield pa.record_batch(cells, names=Block._fields)
+
+
+def sum_over_blocks(batches: Batches, measure: Callable[[Block], np.ndarray]) -> Batches:
+    """Reduce a partition of blocks to one row: the sum of ``measure``, as bytes."""
+    total = None
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            arrays = (np.frombuffer(cell.as_py(), kind) for cell, kind in zip(cells, _BLOCK_TYPES))
+            part = measure(Block(*arrays))
+            total = part if total is None else total + part
+    if total is not None:
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def add_totals(partials: pa.Table) -> pa.Table:
+    """Add up a few rows of :func:`sum_over_blocks`."""
+    total = sum(np.frombuffer(partial) for partial in sorted(partials["total"].to_pylist()))
+    return pa.table({"total": [total.tobytes()]})
+
+
+def loss_and_gradient(block: Block, weights: np.ndarray, held_out: list[int]) -> np.ndarray:
+    """Per model, over the samples outside its held-out fold: count, loss, then the gradient."""
+    rows = np.repeat(np.arange(len(block.label)), block.lengths)
+    idx = block.idx.astype(np.intp)
+    result = np.empty((len(weights), 2 + weights.shape[1]))
+    for totals, model, fold in zip(result, weights, held_out):
+        used = block.fold != fold
+        margins = np.bincount(rows, model[idx] * block.value, len(block.label))
+        residuals = (sigmoid(margins) - block.label) * used
+        totals[0] = used.sum()
+        totals[1] = np.logaddexp(0.0, (1.0 - 2.0 * block.label) * margins)[used].sum()
+        totals[2:] = np.bincount(idx, residuals[rows] * block.value, len(model))
+    return result
+
+
+def squared_values(block: Block, n_features: int, held_out: list[int]) -> np.ndarray:
+    """Per held-out fold, over the samples outside it: count, then each feature's sum of squares."""
+    result = np.empty((len(held_out), 1 + n_features))
+    for totals, fold in zip(result, held_out):
+        used = block.fold != fold
+        totals[0] = used.sum()
+        squares = np.repeat(used, block.lengths) * block.value**2
+        totals[1:] = np.bincount(block.idx, squares, n_features)
+    return result
