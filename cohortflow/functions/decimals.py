@@ -1,6 +1,6 @@
 """Doubles as fixed-point text, digit for digit what C's ``%f`` prints.
 
-``format_string`` rounds ties upwards, and ``format_number`` pads with zeros after the seventeenth
+``format_string`` takes ties upwards, and ``format_number`` pads with zeros after the seventeenth
 digit. The latter is exact for values of ordinary size; larger ones are taken apart first.
 """
 

@@ -31,7 +31,7 @@ _FITTED = f"{schemas.MODELS}, objective double"
 
 
 class Problem(NamedTuple):
-    """One model to fit: its penalty strength, and the ``fold`` of the samples that it leaves out."""
+    """One model to fit: its penalty strength, and the ``fold`` of samples that it leaves out."""
 
     mu: float
     held_out: int = NO_FOLD
@@ -47,7 +47,7 @@ class _SteepSamples(NamedTuple):
 def batch_gradient_descent(
     samples: DataFrame, steps: int = 20, eta: float = 1.0, n_features: int = N_FEATURES
 ) -> DataFrame:
-    """Model 0 after ``steps`` steps against the mean gradient, with its mean loss as ``objective``."""
+    """Model 0 after ``steps`` steps down the mean gradient; ``objective`` is its mean loss."""
     weights = np.zeros((1, n_features))
     with packed(samples.withColumn("fold", F.lit(0))) as blocks:
         count, loss, gradient = _evaluate(blocks, weights, [NO_FOLD])
@@ -89,8 +89,8 @@ def fit_together(
         counts = squares[:, 0] + copies.sum(axis=1)
         sizes = np.maximum(counts, 1)
         optimizers = [
-            Optimizer(squares[k, 1:] / 4 / sizes[k], steep.walls, copies[k] / sizes[k], mu, tolerance)
-            for k, (mu, _) in enumerate(problems)
+            Optimizer(square[1:] / 4 / size, steep.walls, copy / size, problem.mu, tolerance)
+            for problem, square, copy, size in zip(problems, squares, copies, sizes)
         ]
         for _ in range(max_passes):
             running = [k for k, optimizer in enumerate(optimizers) if not optimizer.finished]

@@ -39,6 +39,7 @@ class Optimizer:
         self._wall_products = (walls * self._preconditioner) @ walls.T
         self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
         self._gradient = np.zeros_like(curvature)
+        self._contact = np.zeros_like(shares)
         self._promised = 0.0
         self._rejections = 0
         self.weights = self.trial = np.zeros_like(curvature)
@@ -63,25 +64,30 @@ class Optimizer:
         else:
             self._rejections += 1
 
-        step = self._best_step()
+        step, self._contact = self._best_step()
         eased = self._wall_loss(self.weights) - self._wall_loss(self.weights + step)
         gain = max(eased - self._gradient @ step, 0.0)
         length = 0.5 ** max(self._rejections - 1, 0)
         self.trial, self._promised = self.weights + length * step, length * gain
-        gap = self._certain_gap() if self._mu > 0 else gain
+        gap = self._certain_gap(self._contact) if self._mu > 0 else gain
         self.converged = bool(gap <= self._tolerance * self.objective + 1e-15)
 
     def _wall_loss(self, weights: np.ndarray) -> float:
         return self._shares @ np.logaddexp(0.0, self._walls @ weights)
 
-    def _certain_gap(self) -> float:
-        """An upper bound, from strong convexity, on how far the objective is above its minimum."""
-        pressure = self._shares * sigmoid(self._walls @ self.weights)
-        slope = self._gradient + pressure @ self._walls
-        return slope @ slope / (4 * self._mu)
+    def _certain_gap(self, contact: np.ndarray) -> float:
+        """An upper bound on how far the objective is above its minimum.
 
-    def _best_step(self) -> np.ndarray:
-        """The step that minimises the quadratic model plus the exact loss of the walls."""
+        It follows from strong convexity, with each wall replaced by its tangent of slope
+        ``contact``. Any slopes give a true bound, and those of the best step give a tight one.
+        """
+        slope = self._gradient + (self._shares * contact) @ self._walls
+        entropy = -sum(side * np.log(np.maximum(side, 1e-300)) for side in (contact, 1 - contact))
+        tangents = self._shares @ (contact * (self._walls @ self.weights) + entropy)
+        return slope @ slope / (4 * self._mu) + self._wall_loss(self.weights) - tangents
+
+    def _best_step(self) -> tuple[np.ndarray, np.ndarray]:
+        """The step that minimises the quadratic model plus the walls, and their slopes there."""
         size, basis, core = self._inverse_hessian()
 
         def descend(slope: np.ndarray) -> np.ndarray:
@@ -90,8 +96,8 @@ class Optimizer:
         projected = self._walls @ basis.T
         coupling = (size * self._wall_products + projected @ core @ projected.T) * self._shares
         free_margins = self._walls @ (self.weights + descend(self._gradient))
-        pressure = self._shares * _balance(coupling, free_margins)
-        return descend(self._gradient + pressure @ self._walls)
+        contact = _balance(coupling, free_margins, self._contact)
+        return descend(self._gradient + (self._shares * contact) @ self._walls), contact
 
     def _inverse_hessian(self) -> tuple[float, np.ndarray, np.ndarray]:
         """L-BFGS in compact form: ``size * preconditioner + basis.T @ core @ basis``.
@@ -110,8 +116,8 @@ class Optimizer:
         return size, np.vstack([moves, scaled]), core
 
 
-def _balance(coupling: np.ndarray, free_margins: np.ndarray) -> np.ndarray:
-    """The probabilities ``p = sigmoid(free_margins - coupling @ p)``.
+def _balance(coupling: np.ndarray, free_margins: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    """The probabilities ``p = sigmoid(free_margins - coupling @ p)``, starting from a ``guess``.
 
     Each wall's effect on itself is solved exactly, which leaves a well-scaled system for Newton's
     method however steep the walls are.
@@ -123,7 +129,7 @@ def _balance(coupling: np.ndarray, free_margins: np.ndarray) -> np.ndarray:
         probability = _yield_to(load, own)
         return probability, load + others @ probability - free_margins
 
-    load = free_margins
+    load = free_margins - others @ guess
     probability, residual = respond(load)
     noise = 1e-13 * (1.0 + np.linalg.norm(free_margins))
     for _ in range(_MAX_NEWTON_STEPS):

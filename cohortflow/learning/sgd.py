@@ -127,7 +127,7 @@ def fit_sgd(
 
 
 def untrained(ids: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
-    """A model of zero weights for each ``model_id``. Columns ``eta`` and ``mu`` override ``sgd``."""
+    """A zero model for each ``model_id``. Columns ``eta`` and ``mu`` override ``sgd``."""
     given = {name: F.col(name) for name in ids.columns}
     return ids.select(
         "model_id",

@@ -23,7 +23,7 @@ from cohortflow.sources.scratch import materialize
 
 
 def event_quality(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """For each ``finding`` that breaks the event format, the ``events`` and ``patients`` with it."""
+    """For each ``finding`` against the event format, the ``events`` and ``patients`` with it."""
     copies = events.groupBy(*schemas.EVENTS.names).agg(F.count("*").alias("copies"))
     code, value = F.col("event_id"), F.col("value")
     faults = {

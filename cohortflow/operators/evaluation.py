@@ -57,7 +57,7 @@ def log_likelihood(samples: DataFrame, scorer: Scorer, by: str) -> DataFrame:
 
 
 def calibration(scores: DataFrame, bands: int = 10) -> DataFrame:
-    """The ``mean_score`` against the ``observed_rate`` of label 1, in equal bands of probability."""
+    """The ``mean_score`` against the ``observed_rate`` of label 1, in equal bands of score."""
     band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
     return (
         scores.withColumn("score", rounded_score())

@@ -76,7 +76,7 @@ def classification_summary(
 def threshold_counts(
     scores: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None
 ) -> DataFrame:
-    """The points of :func:`roc_curve` as counts: ``tp`` of ``positives``, ``fp`` of ``negatives``."""
+    """:func:`roc_curve` in counts: ``tp`` of ``positives`` and ``fp`` of ``negatives``."""
     if by and groups is None:
         groups = scores.select(*by).distinct()
     points = materialize(_totals_within_bands(scores, by, groups))
@@ -95,7 +95,7 @@ def threshold_counts(
 def operating_thresholds(
     scores: DataFrame, max_fpr_percents: Sequence[int] = (1, 5, 10, 20)
 ) -> DataFrame:
-    """For each budget of false alarms, the lowest ``threshold`` within it and its ``tp`` and ``fp``.
+    """For each budget of false alarms, the lowest ``threshold`` in it, with ``tp`` and ``fp``.
 
     Where even the highest score breaks the budget, the threshold is null and the counts are 0.
     """

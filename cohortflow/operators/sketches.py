@@ -80,9 +80,9 @@ def frequent_codes(
 
     An estimate is never too low, and too high by ``error`` of the cohort's events at most.
     """
-    candidates = math.ceil(1 / (min_share - error))
-    tracked = math.ceil(4 / error)
-    commonest = F.call_function("approx_top_k", F.col("event_id"), F.lit(candidates), F.lit(tracked))
+    candidates = F.lit(math.ceil(1 / (min_share - error)))
+    tracked = F.lit(math.ceil(4 / error))
+    commonest = F.call_function("approx_top_k", F.col("event_id"), candidates, tracked)
     return (
         with_cohort(coded(events).select("patient_id", "event_id"), outcomes)
         .groupBy("cohort")

@@ -86,7 +86,7 @@ def write_split(lines: DataFrame, output: str, key: str) -> None:
 def export_indexed_counts(
     events: DataFrame, outcomes: DataFrame, path: str, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Store ``patient_id,idx,count`` lines in that order; return each ``line`` and its ``line_no``."""
+    """Store ``patient_id,idx,count`` lines in that order; return ``line_no`` and ``line``."""
     counts = materialize(window_counts(events, outcomes, window))
     indexed = encode_features(counts, build_vocabulary(counts))
     lines = indexed.withColumn("line", F.concat_ws(",", "patient_id", "idx", "feature_value"))

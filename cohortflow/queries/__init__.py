@@ -5,3 +5,34 @@ a new folder under ``spark.checkpoint.dir``; call the jobs in ``plans`` and ``st
 where. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as an
 independent check.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cohortflow.queries import (
+    audits,
+    cohorts,
+    estimates,
+    features,
+    files,
+    merges,
+    scoring,
+    statistics,
+    streams,
+    training,
+)
+
+_BATCH_TOPICS = (files, cohorts, statistics, features, audits, estimates, training, scoring)
+_STATEFUL_TOPICS = (merges, streams)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its function's name."""
+    return {
+        name: function
+        for topic in _BATCH_TOPICS + _STATEFUL_TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -8,7 +8,7 @@ from cohortflow.sources.warehouse import Warehouse
 
 
 def split_cohort_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every identified event with its cohort, also as the views ``alive_events``, ``dead_events``."""
+    """Every identified event with its cohort; SQL gets ``alive_events`` and ``dead_events``."""
     routed = catalog.register_views(*Warehouse(spark, folder).history)
     return routed.select("cohort", "patient_id", "event_id", "event_date")
 

@@ -1,6 +1,14 @@
 """The results of :mod:`cohortflow.queries.files` in DuckDB's SQL."""
 
-from cohortflow.queries.shared_sql import DELIVERED, HISTORY, SAMPLES, VECTORS, date, integer, number
+from cohortflow.queries.shared_sql import (
+    DELIVERED,
+    HISTORY,
+    SAMPLES,
+    VECTORS,
+    date,
+    integer,
+    number,
+)
 
 PARSED_EVENT_LINES = f"WITH {DELIVERED} SELECT * EXCLUDE (file_name) FROM delivered_events"
 

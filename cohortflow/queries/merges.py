@@ -1,4 +1,7 @@
-"""Storing a table made from the history, then merging the delivered files into it."""
+"""Storing a table made from the history, then merging the delivered files into it.
+
+``state`` is the table's folder. Pass the same one again to merge only the files delivered since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,25 +12,29 @@ from cohortflow.sources.store import TableStore
 from cohortflow.sources.warehouse import Warehouse
 
 
-def merge_event_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def merge_event_deliveries(spark: SparkSession, folder: str, state: str = "") -> DataFrame:
     """The summary of each patient's codes after the delivered event files are merged into it."""
-    tables, store = Warehouse(spark, folder), TableStore(spark, output_path(spark, "code_summary"))
+    tables, store = _open(spark, folder, state)
     deliveries.summarize_history(store, tables.events)
     deliveries.merge_event_deliveries(store, tables.event_lines)
     return store.read(deliveries.CODE_SUMMARY)
 
 
-def merge_death_notices(spark: SparkSession, folder: str) -> DataFrame:
+def merge_death_notices(spark: SparkSession, folder: str, state: str = "") -> DataFrame:
     """The register, one row per patient, after the delivered notices are merged into it."""
-    tables, store = Warehouse(spark, folder), TableStore(spark, output_path(spark, "register"))
+    tables, store = _open(spark, folder, state)
     deliveries.store_register(store, tables.outcomes)
     deliveries.merge_death_notices(store, tables.outcome_lines)
     return store.read(deliveries.REGISTER)
 
 
-def refresh_count_features(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_count_features(spark: SparkSession, folder: str, state: str = "") -> DataFrame:
     """The stored counts that change when the delivered events and deaths are taken in."""
-    tables, store = Warehouse(spark, folder), TableStore(spark, output_path(spark, "features"))
+    tables, store = _open(spark, folder, state)
     features = FeatureTable(store, *tables.history)
     features.build()
     return features.refresh(tables.event_lines, tables.outcome_lines)
+
+
+def _open(spark: SparkSession, folder: str, state: str) -> tuple[Warehouse, TableStore]:
+    return Warehouse(spark, folder), TableStore(spark, state or output_path(spark, "merged"))

@@ -11,7 +11,7 @@ from cohortflow.queries.shared_sql import (
 
 
 def _curves(scores: str, curve: str, origins: str = "SELECT DISTINCT curve FROM rounded") -> str:
-    """ROC points by running totals, and areas by ranks, for each value of the expression ``curve``."""
+    """ROC points by running totals, and areas by ranks, for each value of ``curve``."""
     return f"""
 rounded AS (SELECT {curve} AS curve, label, round(probability, 9) AS score FROM {scores}),
 tally AS (

@@ -5,6 +5,7 @@ up each table, so a job that stops before writing it has changed nothing, and re
 half a change. One job writes to a store at a time.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator
@@ -49,10 +50,6 @@ class TableStore:
         ((name, _),) = self._latest().folders[table.name]
         return f"{self.path}/{table.name}/{name}"
 
-    def is_empty(self) -> bool:
-        """Whether nothing was ever committed."""
-        return self._latest().number == 0
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch of the store's stream is already committed."""
         return batch_id <= self._latest().batch_id
@@ -61,7 +58,10 @@ class TableStore:
     def commit(self, batch_id: int | None = None) -> Iterator["Commit"]:
         """Gather writes, and make all of them visible at once if the block ends normally."""
         commit = self._latest()
+        before = copy.deepcopy(commit.folders)
         yield commit
+        if batch_id is None and commit.folders == before:
+            return
         state = {
             "batch_id": commit.batch_id if batch_id is None else batch_id,
             "folders": commit.folders,
@@ -149,7 +149,7 @@ class Commit:
             self._add_folder(table, merged.hint("rebalance"), generation)
 
     def _combined(self, table: Table, names: list[str]) -> DataFrame:
-        """The newest row of each key. The oldest folder, usually by far the largest, only filters."""
+        """The newest row of each key. The oldest, largest folder is filtered, never regrouped."""
         if not table.key or len(names) == 1:
             return self._scan(table, *names)
         oldest, *newer = (self._scan(table, name) for name in names)

@@ -95,7 +95,7 @@ def track_count_features(
     events: DataFrame, features: FeatureTable, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a feature table current as each patient's window moves with their latest event."""
-    return commit_batches(events.drop("event_description"), features.store, features.update, interval)
+    return commit_batches(events, features.store, features.update, interval)
 
 
 def track_cohort_codes(

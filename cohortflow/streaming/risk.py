@@ -53,7 +53,7 @@ def track_latest_risk(
     predictions = _predict_once(valid_vectors(identified(vectors), scorer.n_features), scorer)
     latest = F.max(F.struct("observed_at", "vector_id", "probability")).alias("latest")
     board = predictions.groupBy("patient_id").agg(latest, F.count("*").alias("vectors"))
-    return keep_table(board.select("patient_id", "latest.*", "vectors"), store, LATEST_RISK, interval)
+    return keep_table(board.select("*", "latest.*"), store, LATEST_RISK, interval)
 
 
 def track_site_alerts(

@@ -55,7 +55,7 @@ def commit_together(
     apply: Callable[..., object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """As :func:`commit_batches`, calling ``apply(commit, **batches)`` with each stream's new rows."""
+    """As :func:`commit_batches`, calling ``apply(commit, **batches)`` with each stream's rows."""
     boxed = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items()]
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
 

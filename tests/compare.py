@@ -36,7 +36,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The same column names, types and rows."""
     expected = run_sql(folder, sql)
-    types = [(each.name, each.dataType.simpleString()) for each in from_arrow_schema(expected.schema)]
+    schema = from_arrow_schema(expected.schema)
+    types = [(field.name, field.dataType.simpleString()) for field in schema]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
     assert_rows(result, rows_of(expected))
 

@@ -78,3 +78,9 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+
+
+@pytest.fixture(params=["typical", "hostile", "empty", "as_if_huge"])
+def any_scale(request: pytest.FixtureRequest) -> str:
+    """Each of the three folders, and then the hostile one under the low limits."""
+    return request.getfixturevalue(request.param) or request.getfixturevalue("hostile")
