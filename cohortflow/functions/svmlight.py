@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortflow.functions.decimals import six_decimals
-from cohortflow.functions.parsing import INTEGER, NUMBER, is_finite, matches, parse_number
+from cohortflow.functions.parsing import INTEGER, NUMBER, matches, parse_number, strip
+from cohortflow.functions.vectors import all_finite, all_inside
 
 
 def parse_label(line: Column) -> Column:
@@ -18,9 +19,13 @@ def parse_pairs(line: Column) -> Column:
     Null if a token is no ``idx:value`` pair. An index beyond 32 bits becomes a null ``idx`` and a
     value beyond double precision an infinite one.
     """
-    tokens = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
-    pairs = F.transform(F.slice(tokens, 2, F.octet_length(line)), _parse_pair)
-    return F.when(matches(line, rf"\s*+\S++(?:\s++{INTEGER}:{NUMBER})*+\s*+"), pairs)
+    pair = f"{INTEGER}:{NUMBER}"
+    # Nearly all lines are single-spaced, and splitting at one character is much the faster way.
+    tokens = F.when(matches(line, rf"\S++(?: {pair})*+"), F.split(line, " ")).when(
+        matches(line, rf"\s*+\S++(?:\s++{pair})*+\s*+"),
+        F.regexp_extract_all(line, F.lit(r"\S+"), 0),
+    )
+    return F.transform(F.slice(tokens, 2, F.octet_length(line)), _parse_pair)
 
 
 def _parse_pair(token: Column) -> Column:
@@ -38,16 +43,14 @@ def line_status(line: Column, label: Column, pairs: Column, n_features: int | No
     """
     if n_features is None:
         label_fits = label.isNotNull()
-        indices_fit = F.forall(pairs, lambda pair: pair.idx.isNotNull())
+        indices_fit = all_inside(pairs.idx, -(2**32), 2**32)
     else:
         label_fits = label.isNotNull() & ((label == 0) | (label == 1))
-        indices_fit = F.forall(
-            pairs, lambda pair: pair.idx.isNotNull() & pair.idx.between(0, n_features - 1)
-        )
+        indices_fit = all_inside(pairs.idx, -1, n_features)
     return (
-        F.when(~line.rlike(r"\S"), "blank")
+        F.when(label.isNull() & (strip(line) == ""), "blank")
         .when(~label_fits, "bad_label")
-        .when(pairs.isNull() | F.exists(pairs, lambda pair: ~is_finite(pair.value)), "bad_pair")
+        .when(~all_finite(pairs.value), "bad_pair")
         .when(~indices_fit, "bad_index")
         .otherwise("ok")
     )

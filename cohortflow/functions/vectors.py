@@ -1,17 +1,27 @@
 """Arithmetic of logistic models on sparse vectors, ``array<struct<idx:int,value:double>>``."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortflow.functions.parsing import is_finite
+
+def all_inside(values: Column, below: float, above: float) -> Column:
+    """Whether an array has only numbers strictly between two bounds, and no null. Never null."""
+    # array_contains gives null, not false, when it finds nothing in an array that holds a null.
+    no_nulls = ~F.array_contains(values, above)
+    inside = (F.size(values) == 0) | ((F.array_min(values) > below) & (F.array_max(values) < above))
+    return F.coalesce(no_nulls & inside, F.lit(False))
+
+
+def all_finite(values: Column) -> Column:
+    """Whether an array is free of nulls, infinities and NaN. Never null."""
+    return all_inside(values, -math.inf, math.inf)
 
 
 def is_valid_vector(features: Column, n_features: int) -> Column:
     """Whether a model of this width can use the vector. Never null."""
-    usable = F.forall(
-        features, lambda entry: entry.idx.between(0, n_features - 1) & is_finite(entry.value)
-    )
-    return F.coalesce(usable, F.lit(False))
+    return all_inside(features.idx, -1, n_features) & all_finite(features.value)
 
 
 def is_ascending(features: Column) -> Column:
@@ -19,13 +29,6 @@ def is_ascending(features: Column) -> Column:
     return features.idx == F.sort_array(F.array_distinct(features.idx))
 
 
-def dot(features: Column, weights: Column) -> Column:
-    """The product of a valid sparse vector with a dense array; a repeated index adds up."""
-    return F.aggregate(
-        features, F.lit(0.0), lambda total, entry: total + weights[entry.idx] * entry.value
-    )
-
-
 def sigmoid(margin: Column) -> Column:
     """The probability for a margin. It saturates at 0 and 1 and never overflows."""
     return 1.0 / (1.0 + F.exp(-margin))
@@ -43,13 +46,6 @@ def euclidean_norm(dense: Column) -> Column:
 
 
 def mean_probability(margins: Column) -> Column:
-    """The unweighted mean probability over an array of ``(model_id, margin)`` structs."""
-    return F.aggregate(
-        margins,
-        F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("members")),
-        lambda seen, member: F.struct(
-            (seen.total + sigmoid(member.margin)).alias("total"),
-            (seen.members + 1).alias("members"),
-        ),
-        lambda seen: seen.total / seen.members,
-    )
+    """The unweighted mean of the probabilities for an array of margins."""
+    total = F.aggregate(margins, F.lit(0.0), lambda so_far, margin: so_far + sigmoid(margin))
+    return total / F.array_size(margins)

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.defaults import ETA, MU, N_FEATURES
-from cohortflow.functions.vectors import euclidean_norm
 from cohortflow.learning import tasks
 from cohortflow.learning.blocks import packed, sum_blocks
 from cohortflow.learning.optimizer import Optimizer
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 
 NO_FOLD = -1
 
-# A sample is steep if it is this many times as long as the median one. At most this many distinct
+# A sample is steep if its peak is this many times the median peak. At most this many distinct
 # steep samples, and this many cells of them, go to the optimizer; the others stay in the passes.
 _STEEP_FACTOR = 30
 _MAX_STEEP_SAMPLES = 2048
@@ -38,7 +37,7 @@ class Problem(NamedTuple):
 
 
 class _SteepSamples(NamedTuple):
-    longer_than: float
+    cutoff: float
     walls: np.ndarray
     copies: np.ndarray
     folds: np.ndarray
@@ -63,26 +62,31 @@ def train_logistic(
     samples: DataFrame, mu: float = MU, n_features: int = N_FEATURES, tolerance: float = 1e-6
 ) -> DataFrame:
     """Model 0 at the minimum of the mean loss plus ``mu * |w|^2``, which is its ``objective``."""
-    return fit_together(samples.withColumn("fold", F.lit(0)), [Problem(mu)], n_features, tolerance)
+    return fit_together(store_in_folds(samples, F.lit(0)), [Problem(mu)], n_features, tolerance)
+
+
+def store_in_folds(samples: DataFrame, fold: Column) -> DataFrame:
+    """The samples, stored with their ``fold`` and ``peak``, the size of their largest value."""
+    values = F.col("features.value")
+    peak = F.greatest(F.array_max(values), -F.array_min(values), F.lit(0.0))
+    return materialize(samples.select("label", "features", fold.alias("fold"), peak.alias("peak")))
 
 
 def fit_together(
-    samples: DataFrame,
+    stored: DataFrame,
     problems: Sequence[Problem],
     n_features: int = N_FEATURES,
     tolerance: float = 1e-6,
     max_passes: int = 1000,
 ) -> DataFrame:
-    """Solve several problems over samples with a ``fold``, sharing each pass among all of them.
+    """Solve several problems over :func:`store_in_folds`, sharing each pass among all of them.
 
     The models are numbered like the problems. With a positive ``mu``, a fit ends when its
     ``objective`` is provably within the share ``tolerance`` of the least possible.
     """
-    length = euclidean_norm(F.col("features.value")).alias("length")
-    stored = materialize(samples.select("label", "fold", "features", length))
     steep = _steep_samples(stored, n_features)
     held_out = [problem.held_out for problem in problems]
-    with packed(stored.where(F.col("length") <= steep.longer_than)) as blocks:
+    with packed(stored.where(F.col("peak") <= steep.cutoff)) as blocks:
         shape = (len(problems), 1 + n_features)
         squares = sum_blocks(blocks, tasks.squared_values, shape, n_features, held_out)
         copies = np.array([steep.copies * (steep.folds != fold) for fold in held_out])
@@ -107,7 +111,7 @@ def fit_together(
             log.warning("%s stopped short of tolerance %g", problem, tolerance)
         objective = optimizer.objective if counts[k] else None
         models.append((k, ETA, problem.mu, int(counts[k]), optimizer.weights, objective))
-    return local_frame(samples.sparkSession, models, _FITTED)
+    return local_frame(stored.sparkSession, models, _FITTED)
 
 
 def _evaluate(
@@ -120,16 +124,16 @@ def _evaluate(
 
 
 def _steep_samples(stored: DataFrame, n_features: int) -> _SteepSamples:
-    """The longest samples as dense rows, signed so that their loss is ``softplus(row . w)``."""
-    length = F.col("length")
-    median = stored.where(length > 0).agg(F.percentile_approx(length, 0.5, 100)).first()[0]
+    """The steepest samples as dense rows, signed so that their loss is ``softplus(row . w)``."""
+    peak = F.col("peak")
+    median = stored.where(peak > 0).agg(F.percentile_approx(peak, 0.5, 100)).first()[0]
     cutoff = _STEEP_FACTOR * (median or 0.0)
     room = min(_MAX_STEEP_SAMPLES, _MAX_STEEP_CELLS // max(n_features, 1))
-    distinct = stored.where(length > cutoff).groupBy(*stored.columns).count()
-    rows = distinct.orderBy(length.desc(), "label", "fold").limit(room + 1).collect()
+    distinct = stored.where(peak > cutoff).groupBy(*stored.columns).count()
+    rows = distinct.orderBy(peak.desc(), "label", "fold").limit(room + 1).collect()
     if len(rows) > room:
-        cutoff = rows[room].length
-        rows = [row for row in rows if row.length > cutoff]
+        cutoff = rows[room].peak
+        rows = [row for row in rows if row.peak > cutoff]
     walls = np.zeros((len(rows), n_features))
     for wall, row in zip(walls, rows):
         idx, value = (np.array(side) for side in zip(*row.features))

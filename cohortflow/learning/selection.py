@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from cohortflow.defaults import N_FEATURES, SEED
 from cohortflow.functions.draws import drawn_members
 from cohortflow.functions.vectors import euclidean_norm, log_loss, mean_probability
-from cohortflow.learning.gradient import Problem, fit_together
+from cohortflow.learning.gradient import Problem, fit_together, store_in_folds
 from cohortflow.learning.sgd import DEFAULT_SGD, Sgd, fit_sgd, numbered_models, shuffled, untrained
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.roc import roc_auc, roc_curve
 from cohortflow.operators.scoring import Scorer
 from cohortflow.session import local_frame
-from cohortflow.sources.scratch import materialize
 
 
 def sweep_hyperparameters(
@@ -57,7 +56,7 @@ def sweep_ensemble_settings(
     pools = {ratio: range(k * largest, (k + 1) * largest) for k, ratio in enumerate(ratios)}
     draws = [drawn_members(F.col(key), pool, ratio, seed) for ratio, pool in pools.items()]
     ordered, order_by = shuffled(training, key, seed)
-    start = numbered_models(training, largest * len(ratios), sgd)
+    start = numbered_models(training.sparkSession, largest * len(ratios), sgd)
     models = fit_sgd(ordered, F.concat(*draws), order_by, start, sgd)
 
     ensembles = [(size, ratio, pools[ratio][:size]) for size, ratio in product(sizes, ratios)]
@@ -89,16 +88,14 @@ def cross_validate(
     A sample's fold is the remainder of its whole-number ``key``. The fits are tight because a
     held-out sample with unscaled values magnifies any error in the weights.
     """
-    fold = F.pmod(F.col(key), F.lit(folds)).cast("int").alias("fold")
-    folded = materialize(samples.select(fold, "label", "features"))
+    folded = store_in_folds(samples, F.pmod(F.col(key), F.lit(folds)))
     problems = [Problem(mu, held_out) for mu, held_out in product(mus, range(folds))]
     models = fit_together(folded, problems, n_features, tolerance=1e-9)
 
     held_out = (F.col("model_id") % folds).cast("int")
     losses = (
         Scorer(models)
-        .margins(folded)
-        .select("fold", "label", F.inline("margins"))
+        .margin_rows(folded)
         .where(F.col("fold") == held_out)
         .groupBy("model_id")
         .agg(

@@ -11,14 +11,14 @@ in :mod:`cohortflow.learning.gradient`.
 
 import math
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortflow import defaults, settings
 from cohortflow.functions.draws import drawn_members, keyed_uniform
@@ -26,10 +26,14 @@ from cohortflow.learning import tasks
 from cohortflow.operators.ordering import ordered_segments
 from cohortflow.operators.sampling import bagging_ratio
 from cohortflow.operators.scoring import weight_rows
+from cohortflow.session import default_settings
 from cohortflow.sources.scratch import materialize
 
 _MODEL_COLUMNS = ("model_id", "eta", "mu", "n_seen", "weights")
 
+# Parcels are large rows. Sent to Python a few at a time, they reuse the same small buffers.
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 @dataclass(frozen=True)
 class Sgd:
@@ -87,8 +91,23 @@ def relay(
     ``members`` is the array of model ids that see a sample. Those in ``models`` go on from their
     stored state with their own ``eta`` and ``mu``; others start from zero under ``sgd``. A sample
     with a null label is not learnt from but predicted, and reported under its ``sample_id``.
+    The samples are read several times, so materialize them if they are costly to compute.
     """
-    steps = samples.select(
+    spark = samples.sparkSession
+    models = numbered_models(spark, 0, sgd) if models is None else models
+    cores = spark.sparkContext.defaultParallelism
+    runners = min(models.count(), cores) or cores
+    steps = _steps(samples, members, order_by, sample_id)
+    for segment in ordered_segments(steps, ["position"], settings.SEGMENT_ROWS.of(spark)):
+        leg = _leg(segment, models, sgd, runners)
+        models = leg.models
+        yield leg
+
+
+def _steps(
+    samples: DataFrame, members: Column, order_by: Sequence[str], sample_id: Column | None = None
+) -> DataFrame:
+    return samples.select(
         members.cast("array<long>").alias("members"),
         F.struct(*order_by).alias("position"),
         (F.lit(None) if sample_id is None else sample_id).cast("long").alias("sample_id"),
@@ -96,23 +115,35 @@ def relay(
         F.col("features.idx").alias("idx"),
         F.col("features.value").alias("value"),
     )
-    segment_rows = settings.SEGMENT_ROWS.of(samples.sparkSession)
-    for segment in ordered_segments(steps, ["position"], segment_rows):
-        dealt = segment.withColumn("model_id", F.explode("members")).drop("members")
-        stored = untrained(dealt.select("model_id").limit(0), sgd) if models is None else models
-        done = materialize(
-            dealt.unionByName(stored.select(*_MODEL_COLUMNS), allowMissingColumns=True)
-            .repartition("model_id")
-            .sortWithinPartitions("model_id", F.asc_nulls_first("position"))
-            .drop("position")
-            .mapInArrow(
-                partial(tasks.sgd_pass, **asdict(sgd)), from_arrow_schema(tasks.PASS_OUTPUT)
-            )
-        )
-        is_model = F.col("probability").isNull()
-        models = done.where(is_model).select(*_MODEL_COLUMNS)
-        predictions = done.where(~is_model).select("sample_id", "model_id", "n_seen", "probability")
-        yield Leg(dealt, models, predictions)
+
+
+def _leg(steps: DataFrame, models: DataFrame, sgd: Sgd, runners: int) -> Leg:
+    """Samples are decoded in parallel, which leaves a model's own task little but arithmetic.
+
+    Models go to tasks by remainder, because hashing a handful of ids would bunch them.
+    """
+    parcels = steps.mapInArrow(tasks.deal, "model_id long, parcel binary")
+    passes = (
+        parcels.unionByName(models.select(*_MODEL_COLUMNS), allowMissingColumns=True)
+        .withColumn("runner", F.pmod("model_id", F.lit(runners)).cast("int"))
+        .repartitionById(runners, "runner")
+        .groupBy("runner", "model_id")
+        .applyInArrow(*_group_task(tasks.run_parcels, sgd))
+    )
+    with default_settings(steps.sparkSession, _SMALL_TRANSFERS):
+        done = materialize(passes)
+    is_model = F.col("probability").isNull()
+    return Leg(
+        steps.withColumn("model_id", F.explode("members")),
+        done.where(is_model).select(*_MODEL_COLUMNS),
+        done.where(~is_model).select("sample_id", "model_id", "n_seen", "probability"),
+    )
+
+
+def _group_task(run: Callable, sgd: Sgd) -> tuple[Callable, StructType]:
+    """The function and schema that ``applyInArrow`` takes."""
+    plain = asdict(sgd)
+    return lambda group: run(group, plain), from_arrow_schema(tasks.PASS_OUTPUT)
 
 
 def fit_sgd(
@@ -138,14 +169,15 @@ def untrained(ids: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
     )
 
 
-def numbered_models(samples: DataFrame, count: int, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
-    """Untrained models with ids from 0, in the session of ``samples``."""
-    return untrained(samples.sparkSession.range(count, numPartitions=1).toDF("model_id"), sgd)
+def numbered_models(spark: SparkSession, count: int, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
+    """Untrained models with ids from 0."""
+    return untrained(spark.range(count, numPartitions=1).toDF("model_id"), sgd)
 
 
 def train_sgd(samples: DataFrame, order_by: Sequence[str], sgd: Sgd = DEFAULT_SGD) -> DataFrame:
     """Model 0, from one pass over all samples."""
-    return fit_sgd(samples, F.array(F.lit(0)), order_by, numbered_models(samples, 1, sgd), sgd)
+    start = numbered_models(samples.sparkSession, 1, sgd)
+    return fit_sgd(samples, F.array(F.lit(0)), order_by, start, sgd)
 
 
 def train_sgd_by_group(
@@ -173,7 +205,8 @@ def train_ensemble(
     chance = bagging_ratio(bagging.members, bagging.ratio, bagging.quantize)
     members = drawn_members(F.col(key), range(bagging.members), chance, bagging.seed)
     ordered, order_by = shuffled(samples, key, bagging.seed)
-    return fit_sgd(ordered, members, order_by, numbered_models(samples, bagging.members, sgd), sgd)
+    start = numbered_models(samples.sparkSession, bagging.members, sgd)
+    return fit_sgd(ordered, members, order_by, start, sgd)
 
 
 def train_averaged(
@@ -188,18 +221,32 @@ def train_averaged(
     This is parallelized SGD (Zinkevich et al., NIPS 2010). Its weights are not those of a single
     pass, but its running time falls with the number of executors.
     """
-    ordered, order_by = shuffled(materialize(samples.select(key, "label", "features")), key, seed)
+    ordered, order_by = shuffled(samples, key, seed)
     shards = max(math.ceil(ordered.count() / shard_rows), 1)
     shard = F.floor(keyed_uniform(seed, "shard", F.col(key)) * shards)
-    trained = fit_sgd(ordered, F.array(shard), order_by, numbered_models(samples, shards, sgd), sgd)
+    trained = (
+        _steps(ordered, F.array(shard), order_by)
+        .withColumn("model_id", F.col("members")[0].cast("int"))
+        .repartitionById(shards, "model_id")
+        .groupBy("model_id")
+        .applyInArrow(*_group_task(tasks.run_shard, sgd))
+    )
+    return average_models(trained.select(*_MODEL_COLUMNS), sgd)
+
+
+def average_models(models: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
+    """Model 0: the mean of the models, each counting by the samples it has seen; zero if none."""
+    zero = numbered_models(models.sparkSession, 1, sgd)
+    mean = F.try_divide(F.sum(F.col("weight") * F.col("n_seen")), F.sum("n_seen"))
     means = (
-        weight_rows(trained)
-        .groupBy("eta", "mu", "idx")
-        .agg(F.sum("n_seen").alias("n_seen"), F.avg("weight").alias("weight"))
+        weight_rows(models.unionByName(zero))
+        .groupBy("idx")
+        .agg(F.sum("n_seen").alias("n_seen"), F.coalesce(mean, F.lit(0.0)).alias("weight"))
     )
-    weights = F.sort_array(F.collect_list(F.struct("idx", "weight"))).weight
-    return (
-        means.groupBy("eta", "mu", "n_seen")
-        .agg(weights.alias("weights"))
-        .select(F.lit(0).cast("long").alias("model_id"), "*")
+    return means.agg(
+        F.lit(0).cast("long").alias("model_id"),
+        F.lit(float(sgd.eta)).alias("eta"),
+        F.lit(float(sgd.mu)).alias("mu"),
+        F.max("n_seen").alias("n_seen"),
+        F.sort_array(F.collect_list(F.struct("idx", "weight"))).weight.alias("weights"),
     )

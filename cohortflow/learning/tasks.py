@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,6 +41,18 @@ def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return lengths, idx.to_numpy(), value.to_numpy()
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Each row's indices and values, and whether the indices ascend and so cannot repeat."""
+    lengths, idx, value = _entries(batch)
+    idx = idx.astype(np.intp)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    setbacks = (rows[1:] == rows[:-1]) & (idx[1:] <= idx[:-1])
+    ascending = np.bincount(rows[1:][setbacks], minlength=len(lengths)) == 0
+    ends = np.cumsum(lengths).tolist()
+    for start, end, distinct in zip([0, *ends], ends, ascending.tolist()):
+        yield idx[start:end], value[start:end], distinct
+
+
 class Learner:
     """One model during a stochastic gradient pass.
 
@@ -53,76 +66,100 @@ class Learner:
         self.unscaled = np.array(model["weights"], dtype=np.float64)
         self.scale = 1.0
 
-    def probability(self, idx: np.ndarray, value: np.ndarray) -> float:
-        """The model's current prediction."""
-        margin = self.scale * float(self.unscaled[idx].dot(value))
-        return 1.0 / (1.0 + math.exp(-margin)) if margin > -709 else 0.0
-
-    def learn_l2(self, idx: np.ndarray, value: np.ndarray, label: float) -> None:
-        """``w = (1 - 2 * eta * mu) * w + eta * error * x``."""
-        step = self.eta * (label - self.probability(idx, value))
+    def learn_l2(self, idx: np.ndarray, value: np.ndarray, label: float, distinct: bool) -> None:
+        """``w = (1 - 2 * eta * mu) * w + eta * error * x``; quicker if ``idx`` is ``distinct``."""
+        touched = self.unscaled[idx]
+        step = self.eta * (label - self._probability(touched, value))
         self.scale *= 1.0 - 2.0 * self.eta * self.mu
         if not 1e-9 < abs(self.scale) < 1e9:
             self.unscaled *= self.scale
+            touched *= self.scale
             self.scale = 1.0
-        np.add.at(self.unscaled, idx, step / self.scale * value)
-
-    def learn_active_abs(self, idx: np.ndarray, value: np.ndarray, label: float) -> None:
-        """As :meth:`learn_l2`, but each of a sample's k entries takes ``mu / k * |w|`` instead."""
-        moves = self.eta * (label - self.probability(idx, value)) * value
+        if distinct:
+            self.unscaled[idx] = touched + step / self.scale * value
+        else:
+            np.add.at(self.unscaled, idx, step / self.scale * value)
+
+    def learn_active_abs(
+        self, idx: np.ndarray, value: np.ndarray, label: float, distinct: bool
+    ) -> None:
+        """As :meth:`learn_l2`, but each of a sample's k entries in turn takes ``mu / k * |w|``."""
         weights = self.unscaled
-        # A repeated index is penalised anew each time, so only distinct ones can move at once.
-        ascending = (idx[1:] > idx[:-1]).all()
-        for at, move in [(idx, moves)] if ascending else zip(idx, moves):
-            weights[at] = weights[at] + move - self.mu / max(len(idx), 1) * np.abs(weights[at])
-
-    def to_batch(self) -> pa.RecordBatch:
-        """The model as one row of output."""
+        moves = self.eta * (label - self._probability(weights[idx], value)) * value
+        for at, move in [(idx, moves)] if distinct else zip(idx, moves):
+            touched = weights[at]
+            weights[at] = touched + move - self.mu / max(len(idx), 1) * abs(touched)
+
+    def prediction(self, sample_id: int, idx: np.ndarray, value: np.ndarray) -> dict:
+        """A sample's probability, as a row of output."""
+        row = {"model_id": self.model_id, "n_seen": self.n_seen, "sample_id": sample_id}
+        return row | {"probability": self._probability(self.unscaled[idx], value)}
+
+    def model(self) -> dict:
+        """The model as it now stands, as a row of output."""
         row = {"model_id": self.model_id, "eta": self.eta, "mu": self.mu, "n_seen": self.n_seen}
-        weights = self.scale * self.unscaled
-        return pa.RecordBatch.from_pylist([row | {"weights": weights}], PASS_OUTPUT)
+        return row | {"weights": self.scale * self.unscaled}
+
+    def _probability(self, touched: np.ndarray, value: np.ndarray) -> float:
+        margin = self.scale * float(touched.dot(value))
+        return 1.0 / (1.0 + math.exp(-margin)) if margin > -709 else 0.0
 
 
 PENALTIES = {"l2": Learner.learn_l2, "active_abs": Learner.learn_active_abs}
 
 
-def sgd_pass(batches: Batches, eta: float, mu: float, n_features: int, penalty: str) -> Batches:
-    """Walk a partition that is sorted by model: first its stored row, if any, then its samples.
+def deal(batches: Batches) -> Batches:
+    """Split each batch among the ``members`` of its rows, as one ``parcel`` of bytes per model."""
+    for batch in batches:
+        ids = batch["members"].flatten().to_numpy()
+        rows = np.repeat(np.arange(len(batch)), batch["members"].value_lengths())
+        order = np.argsort(ids, kind="stable")
+        model_ids, starts = np.unique(ids[order], return_index=True)
+        steps = batch.drop_columns("members")
+        for model_id, own in zip(model_ids, np.split(rows[order], starts[1:])):
+            parcel = pa.BufferOutputStream()
+            with pa.ipc.new_stream(parcel, steps.schema) as writer:
+                writer.write_batch(steps.take(own))
+            content = parcel.getvalue().to_pybytes()
+            yield pa.record_batch({"model_id": [model_id], "parcel": [content]})
+
+
+def run_parcels(group: pa.Table, sgd: dict) -> pa.Table:
+    """:func:`run_steps` over one model's parcels, from its stored row if the group has one."""
+    stored = group.filter(group["weights"].is_valid()).to_pylist()
+    parcels = [pa.ipc.open_stream(each.as_buffer()) for each in group["parcel"].drop_null()]
+    steps = pa.concat_tables([parcel.read_all() for parcel in parcels]) if parcels else None
+    return run_steps(stored[0] if stored else _untrained(group, sgd), steps, sgd["penalty"])
+
+
+def run_shard(group: pa.Table, sgd: dict) -> pa.Table:
+    """:func:`run_steps` over one model's plain rows, from zero weights."""
+    return run_steps(_untrained(group, sgd), group, sgd["penalty"])
+
 
-    A sample with a label is learnt from and one without is predicted. A model with no stored row
-    starts from zero weights. Only one batch and one model are in memory at a time.
+def _untrained(group: pa.Table, sgd: dict) -> dict:
+    model_id = group["model_id"][0].as_py()
+    return sgd | {"model_id": model_id, "n_seen": 0, "weights": np.zeros(sgd["n_features"])}
+
+
+def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
+    """Take a model through its steps in order of ``position``; return it and its predictions.
+
+    A step with a label is learnt from, and one without is predicted.
     """
-    learn = PENALTIES[penalty]
-    untrained = {"eta": eta, "mu": mu, "n_seen": 0, "weights": np.zeros(n_features)}
-    learner = None
-    for batch in batches:
-        lengths, idx, value = _entries(batch)
-        idx = idx.astype(np.intp)
-        bounds = [0, *np.cumsum(lengths).tolist()]
-        columns = (batch["model_id"], batch["weights"].is_valid(), batch["label"])
-        predictions = []
-        for row, (model_id, is_stored, label) in enumerate(zip(*(c.to_pylist() for c in columns))):
-            if learner is None or learner.model_id != model_id:
-                if learner is not None:
-                    yield learner.to_batch()
-                start = batch.slice(row, 1).to_pylist()[0] if is_stored else untrained
-                learner = Learner(start | {"model_id": model_id})
-            span = slice(bounds[row], bounds[row + 1])
-            if label is not None:
-                learn(learner, idx[span], value[span], label)
-                learner.n_seen += 1
-            elif not is_stored:
-                prediction = {
-                    "model_id": model_id,
-                    "n_seen": learner.n_seen,
-                    "sample_id": batch["sample_id"][row].as_py(),
-                    "probability": learner.probability(idx[span], value[span]),
-                }
-                predictions.append(prediction)
-        if predictions:
-            yield pa.RecordBatch.from_pylist(predictions, PASS_OUTPUT)
-    if learner is not None:
-        yield learner.to_batch()
+    learner, learn, output = Learner(model), PENALTIES[penalty], []
+    if steps is not None:
+        keys = steps.select(["position"]).flatten()
+        order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+        for batch in steps.take(order).to_batches(max_chunksize=10_000):
+            labels, sample_ids = batch["label"].to_pylist(), batch["sample_id"].to_pylist()
+            for label, sample_id, (idx, value, distinct) in zip(labels, sample_ids, _rows(batch)):
+                if label is None:
+                    output.append(learner.prediction(sample_id, idx, value))
+                else:
+                    learn(learner, idx, value, label, distinct)
+                    learner.n_seen += 1
+    return pa.Table.from_pylist([*output, learner.model()], PASS_OUTPUT)
 
 
 class Block(NamedTuple):

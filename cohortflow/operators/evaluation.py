@@ -1,6 +1,6 @@
 """How well stored models fit labelled samples."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.vectors import log_loss, mean_probability, sigmoid
@@ -13,46 +13,47 @@ ENSEMBLE = "ensemble"
 
 def compare_with_members(samples: DataFrame, scorer: Scorer) -> DataFrame:
     """Confusion counts and AUC for each ``scorer``: every model by its id, and ``ensemble``."""
-
-    def opinion(name: Column, probability: Column) -> Column:
-        return F.struct(name.cast("string").alias("scorer"), probability.alias("probability"))
-
-    opinions = F.array_append(
-        F.transform("margins", lambda member: opinion(member.model_id, sigmoid(member.margin))),
-        opinion(F.lit(ENSEMBLE), mean_probability(F.col("margins"))),
-    )
-    scores = scorer.margins(samples).select("label", F.inline(opinions))
-    scorers = local_frame(samples.sparkSession, [(ENSEMBLE,)], "scorer string").union(
-        scorer.models.select(F.col("model_id").cast("string"))
-    )
+    names = [*map(str, scorer.model_ids), ENSEMBLE]
+    margins = F.col("margins")
+    probabilities = F.array_append(F.transform(margins, sigmoid), mean_probability(margins))
+    opinions = F.inline(F.arrays_zip(F.lit(names), probabilities)).alias("scorer", "probability")
+    scores = scorer.margins(samples).select("label", opinions)
+    scorers = local_frame(samples.sparkSession, [(name,) for name in names], "scorer string")
     return classification_summary(scores, ["scorer"], scorers).drop("positives", "negatives")
 
 
 def log_likelihood(samples: DataFrame, scorer: Scorer, by: str) -> DataFrame:
     """Per model and value of ``by``: ``n_lines``, the summed loss ``nll`` and ``gradient_norm``.
 
-    One scan gives all three. The gradient is summed per feature, and each sample's count and loss
-    ride along on its first entry.
+    One scan gives all three, with a column per model. The gradient is summed per feature, and each
+    sample's count and loss ride along on its first entry.
     """
-    margin, label = F.col("margin"), F.col("label")
-    fitted = (
+    label, first = F.col("label"), F.coalesce("place", F.lit(0)) == 0
+    value = F.coalesce("entry.value", F.lit(0.0))
+    fits, sums, summaries = [], [], []
+    for number, model_id in enumerate(scorer.model_ids):
+        margin, loss, slope = F.col("margins")[number], f"loss_{number}", f"slope_{number}"
+        fits += [log_loss(margin, label).alias(loss), (sigmoid(margin) - label).alias(slope)]
+        sums += [
+            F.sum(F.when(first, F.col(loss))).alias(loss),
+            F.sum(F.col(slope) * value).alias(slope),
+        ]
+        summary = F.struct(
+            F.lit(model_id).cast("long").alias("model_id"),
+            F.sum(loss).alias("nll"),
+            F.sqrt(F.sum(F.col(slope) * F.col(slope))).alias("gradient_norm"),
+        )
+        summaries.append(summary)
+    return (
         scorer.margins(samples)
-        .select(by, "label", "features", F.inline("margins"))
-        .withColumns({"loss": log_loss(margin, label), "residual": sigmoid(margin) - label})
-    )
-    entries = fitted.select(
-        "model_id", by, "loss", "residual", F.posexplode_outer("features").alias("place", "entry")
-    )
-    first = F.coalesce("place", F.lit(0)) == 0
-    by_feature = entries.groupBy("model_id", by, "entry.idx").agg(
-        F.count_if(first).alias("n_lines"),
-        F.sum(F.when(first, F.col("loss"))).alias("loss"),
-        F.sum(F.col("residual") * F.coalesce("entry.value", F.lit(0.0))).alias("slope"),
-    )
-    return by_feature.groupBy("model_id", by).agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("loss").alias("nll"),
-        F.sqrt(F.sum(F.col("slope") * F.col("slope"))).alias("gradient_norm"),
+        .select(by, "features", *fits)
+        .select("*", F.posexplode_outer("features").alias("place", "entry"))
+        .groupBy(by, "entry.idx")
+        .agg(F.count_if(first).alias("n_lines"), *sums)
+        .groupBy(by)
+        .agg(F.sum("n_lines").alias("n_lines"), F.array(*summaries).alias("summaries"))
+        .select(by, "n_lines", F.inline("summaries"))
+        .select("model_id", by, "n_lines", "nll", "gradient_norm")
     )
 
 

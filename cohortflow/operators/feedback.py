@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.defaults import N_FEATURES
-from cohortflow.functions.vectors import is_valid_vector
+from cohortflow.functions.vectors import all_inside, is_valid_vector
 
 
 def valid_vectors(vectors: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
@@ -17,9 +17,7 @@ def valid_vectors(vectors: DataFrame, n_features: int = N_FEATURES) -> DataFrame
 
 def invalid_vectors(vectors: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """The others, once each, with a ``reason``: ``no_features``, ``bad_index`` or ``bad_value``."""
-    stray = F.exists(
-        "features", lambda entry: entry.idx.isNull() | ~entry.idx.between(0, n_features - 1)
-    )
+    stray = ~all_inside(F.col("features.idx"), -1, n_features)
     reason = (
         F.when(F.col("features").isNull(), "no_features")
         .when(stray, "bad_index")

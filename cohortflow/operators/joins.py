@@ -10,6 +10,9 @@ from cohortflow.sources.scratch import materialize
 _FIELD_BYTES = 16
 _ELEMENT_BYTES = 32
 
+# Up to this many keys are spelt out in a filter, which Spark pushes into the scan.
+_MAX_LISTED_KEYS = 1000
+
 # A key outside the heaviest this many holds under a ten-thousandth of the rows and joins as usual.
 _MAX_HOT_KEYS = 10_000
 _MAX_LANES = 100_000
@@ -79,15 +82,20 @@ class KeySet:
         self._count, self._low, self._high = self._keys.agg(
             F.count("*"), F.min(key), F.max(key)
         ).first()
+        few = 0 < self._count <= _MAX_LISTED_KEYS
+        self._listed = ", ".join(f"{row[0]}L" for row in self._keys.collect()) if few else None
 
     def __len__(self) -> int:
         return self._count
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` with one of the keys. Parquet files outside their range are skipped."""
+        """The ``rows`` with one of the keys. Parquet skips the row groups that can hold none."""
         if not self:
             return rows.where(F.lit(False))
+        fits = self._count * _FIELD_BYTES <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+        if fits and self._listed:
+            return rows.where(f"{self.key} IN ({self._listed})")
         in_range = rows.where(F.col(self.key).between(self._low, self._high))
-        if self._count * _FIELD_BYTES <= settings.BROADCAST_BYTES.of(rows.sparkSession):
+        if fits:
             return in_range.join(F.broadcast(self._keys), self.key, "semi")
         return salted_join(in_range, self._keys, self.key, "semi")

@@ -49,19 +49,19 @@ def number_runs(rows: DataFrame, run_by: Sequence[str], name: str, start: int =
 
 
 def ordered_segments(rows: DataFrame, order_by: Sequence[str], size: int) -> Iterator[DataFrame]:
-    """Cut ``rows`` into stored, consecutive ranges of ``order_by`` of about ``size`` rows each.
+    """Cut ``rows`` into consecutive ranges of ``order_by`` of about ``size`` rows each.
 
     There is always at least one segment. The rows inside a segment are in no particular order.
+    ``rows`` is read several times, so materialize it if it is costly to compute.
     """
     spark = rows.sparkSession
-    stored = materialize(rows)
-    count = math.ceil(stored.count() / size)
+    count = math.ceil(rows.count() / size)
     if count <= 1:
-        yield stored
+        yield rows
         return
     folder = Location(spark, scratch_path(spark))
     (
-        stored.repartitionByRange(count, *order_by)
+        rows.repartitionByRange(count, *order_by)
         .withColumn("segment", F.spark_partition_id())
         .write.option("maxRecordsPerFile", math.ceil(size / _FILES_PER_SEGMENT))
         .parquet(folder.path, partitionBy="segment")
@@ -69,4 +69,4 @@ def ordered_segments(rows: DataFrame, order_by: Sequence[str], size: int) -> Ite
     for number in range(count):
         segment = folder / f"segment={number}"
         if segment.exists():
-            yield spark.read.schema(stored.schema).parquet(segment.path)
+            yield spark.read.schema(rows.schema).parquet(segment.path)

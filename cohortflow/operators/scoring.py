@@ -1,13 +1,13 @@
 """Predictions of logistic models, and what lies behind them."""
 
-import json
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import settings
 from cohortflow.defaults import ALERT_THRESHOLD
-from cohortflow.functions.vectors import dot, mean_probability, sigmoid
+from cohortflow.functions.vectors import mean_probability, sigmoid
 from cohortflow.operators.features import apply_vocabulary, assemble_vectors
 from cohortflow.operators.joins import lookup_join
 from cohortflow.sources.scratch import materialize
@@ -21,34 +21,39 @@ class Scorer:
     """A table of models of one width, measured once and ready to score.
 
     Samples need a ``features`` column that is valid for ``n_features``, or null. Models of the
-    usual size travel inside the query, so that scoring is a projection with no shuffle and works
-    on streams. Larger ones are joined to the samples' entries by feature index.
+    usual size are broadcast, so that scoring needs no shuffle and works on streams. Larger ones
+    are joined to the samples' entries by feature index.
     """
 
     def __init__(self, models: DataFrame):
-        width = F.size("weights")
-        count, narrowest, widest = models.agg(F.count("*"), F.min(width), F.max(width)).first()
-        if count == 0 or narrowest != widest:
+        shapes = sorted(models.select("model_id", F.size("weights")).collect())
+        widths = {width for _, width in shapes}
+        if len(widths) != 1:
             raise ValueError("scoring needs at least one model, and all of the same width")
         self.models = models
-        self.n_features: int = widest
-        fits = count * widest <= settings.INLINE_WEIGHTS.of(models.sparkSession)
-        self._inline_margins = _inline_margins(models) if fits else None
+        self.model_ids: list[int] = [model_id for model_id, _ in shapes]
+        self.n_features: int = widths.pop()
+        fits = len(shapes) * self.n_features <= settings.BROADCAST_WEIGHTS.of(models.sparkSession)
+        self._local_margins = _broadcast_margins(models, self.n_features) if fits else None
 
     def margins(self, samples: DataFrame) -> DataFrame:
-        """Add ``margins``: for each model, in ascending id, its ``model_id`` and ``margin``."""
-        if self._inline_margins is not None:
-            return samples.withColumn("margins", self._inline_margins)
+        """Add ``margins``: the array of ``weights . features`` in the order of ``model_ids``."""
+        if self._local_margins is not None:
+            return samples.withColumn("margins", self._local_margins)
         if samples.isStreaming:
-            raise ValueError(f"raise {settings.INLINE_WEIGHTS.key} to use these models on a stream")
-        return _joined_margins(samples, self.models)
+            raise ValueError(f"raise {settings.BROADCAST_WEIGHTS.key} to score a stream with these")
+        return _joined_margins(samples, self.models, len(self.model_ids))
+
+    def margin_rows(self, samples: DataFrame) -> DataFrame:
+        """One row per sample and ``model_id``, with ``margin`` in place of ``features``."""
+        ids = F.lit(self.model_ids).cast("array<long>")
+        each = F.inline(F.arrays_zip(ids, "margins")).alias("model_id", "margin")
+        return self.margins(samples).select("*", each).drop("features", "margins")
 
     def predict_probability(self, samples: DataFrame) -> DataFrame:
         """One row per sample and ``model_id``, with ``probability`` in place of ``features``."""
-        each = self.margins(samples).select("*", F.inline("margins"))
-        return each.withColumn("probability", sigmoid(F.col("margin"))).drop(
-            "features", "margins", "margin"
-        )
+        rows = self.margin_rows(samples)
+        return rows.withColumn("probability", sigmoid(F.col("margin"))).drop("margin")
 
     def ensemble_probability(self, samples: DataFrame) -> DataFrame:
         """Each sample with the mean ``probability`` of all models in place of ``features``."""
@@ -57,42 +62,41 @@ class Scorer:
         return scored.drop("features", "margins")
 
 
-def _inline_margins(models: DataFrame) -> Column:
-    members = [
-        {"model_id": model_id, "weights": [weight / _HEADROOM for weight in weights]}
-        for model_id, weights in sorted(models.select("model_id", "weights").collect())
-    ]
-    constant = F.from_json(
-        F.lit(json.dumps(members)), "array<struct<model_id:long,weights:array<double>>>"
-    )
-    return F.transform(
-        constant,
-        lambda member: F.struct(
-            member.model_id.alias("model_id"),
-            (dot(F.col("features"), member.weights) * _HEADROOM).alias("margin"),
-        ),
-    )
+def _broadcast_margins(models: DataFrame, width: int) -> Column:
+    """Spark has no sparse product, and interprets ``aggregate`` entry by entry; NumPy does not."""
+    table = models.select("model_id", "weights").toArrow().sort_by("model_id")
+    matrix = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(table), width)
+    shared = models.sparkSession.sparkContext.broadcast(matrix / _HEADROOM)
 
+    @F.arrow_udf("array<double>")
+    def margins(idx: pa.Array, value: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(idx)), idx.value_lengths().fill_null(0))
+        at, amounts = idx.flatten().to_numpy().astype(np.intp), value.flatten().to_numpy()
+        if len(at) and not 0 <= at.min() <= at.max() < width:
+            raise ValueError(f"a sample has an index outside the models' {width} features")
+        sums = [np.bincount(rows, weights[at] * amounts, len(idx)) for weights in shared.value]
+        with np.errstate(over="ignore"):
+            flat = np.column_stack(sums).ravel() * _HEADROOM
+        offsets = np.arange(len(idx) + 1, dtype=np.int32) * len(sums)
+        return pa.ListArray.from_arrays(offsets, flat, mask=idx.is_null())
 
-def _joined_margins(samples: DataFrame, models: DataFrame) -> DataFrame:
-    """Every sample and model also meet at index -1, so that an empty vector gets its margins."""
+    return margins("features.idx", "features.value")
+
+
+def _joined_margins(samples: DataFrame, models: DataFrame, count: int) -> DataFrame:
     numbered = materialize(samples.withColumn("_sample", F.monotonically_increasing_id()))
-    anchor = F.when(F.col("features").isNotNull(), 0.0)
-    entries = numbered.select("_sample", F.inline("features")).union(
-        numbered.select("_sample", F.lit(-1), anchor)
-    )
-    weights = weight_rows(models.select("model_id", "weights")).union(
-        models.select("model_id", F.lit(-1), F.lit(0.0))
-    )
+    entries = numbered.select("_sample", F.inline("features"))
     margin = F.sum(F.col("weight") / _HEADROOM * F.col("value")) * _HEADROOM
     margins = (
-        lookup_join(entries, weights, "idx")
+        lookup_join(entries, weight_rows(models.select("model_id", "weights")), "idx")
         .groupBy("_sample", "model_id")
         .agg(margin.alias("margin"))
         .groupBy("_sample")
-        .agg(F.sort_array(F.collect_list(F.struct("model_id", "margin"))).alias("margins"))
+        .agg(F.sort_array(F.collect_list(F.struct("model_id", "margin"))).margin.alias("margins"))
     )
-    return numbered.join(margins, "_sample").drop("_sample")
+    when_empty = F.when(F.col("features").isNotNull(), F.array_repeat(F.lit(0.0), count))
+    joined = numbered.join(margins, "_sample", "left").drop("_sample")
+    return joined.withColumn("margins", F.coalesce("margins", when_empty))
 
 
 def weight_rows(models: DataFrame) -> DataFrame:

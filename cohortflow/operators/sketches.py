@@ -10,6 +10,10 @@ from cohortflow.functions.parsing import is_finite
 from cohortflow.operators.codes import coded
 from cohortflow.operators.cohorts import identified, with_cohort
 from cohortflow.operators.statistics import record_metrics
+from cohortflow.session import default_settings
+from cohortflow.sources.scratch import materialize
+
+_SKETCHES_PER_TASK = 16_384
 
 
 def cohort_quantiles(
@@ -41,7 +45,7 @@ def lab_quantiles(events: DataFrame, outcomes: DataFrame, rank_error: float = 0.
     """The 5th, 50th and 95th percentile of each laboratory test's finite results, by cohort."""
     results = events.where(F.col("event_id").startswith("LAB") & is_finite(F.col("value")))
     estimates = _quantiles("value", [0.05, 0.5, 0.95], rank_error)
-    return (
+    return _sketched_per_code(
         with_cohort(results.select("patient_id", "event_id", "value"), outcomes)
         .groupBy("cohort", "event_id")
         .agg(
@@ -62,7 +66,7 @@ def code_reach(events: DataFrame, log2_entries: int = 14) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(item, log2_entries))
 
     encounter = F.when(F.col("event_date").isNotNull(), F.xxhash64("patient_id", "event_date"))
-    return (
+    return _sketched_per_code(
         coded(identified(events))
         .groupBy("event_id")
         .agg(
@@ -92,5 +96,12 @@ def frequent_codes(
     )
 
 
+def _sketched_per_code(sketches: DataFrame) -> DataFrame:
+    """Compute now, with room for a sketch per code; after 128 groups Spark would sort all rows."""
+    room = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_PER_TASK)}
+    with default_settings(sketches.sparkSession, room):
+        return materialize(sketches)
+
+
 def _quantiles(column: str, shares: list[float], rank_error: float) -> Column:
     return F.percentile_approx(column, shares, math.ceil(1 / rank_error))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.scoring import Scorer
 from cohortflow.sources.parquet import load_models, save_table
-from cohortflow.sources.svmlight import screen_samples
-from cohortflow.sources.text import read_lines
+from cohortflow.sources.scratch import scratch_scope
+from cohortflow.sources.svmlight import load_samples
 
 
 def run_evaluate_models(
@@ -18,8 +18,9 @@ def run_evaluate_models(
 ) -> DataFrame:
     """Store and return the curve, with its area, of each saved model."""
     scorer = Scorer(load_models(spark, model_path))
-    scores = scorer.predict_probability(_testing_set(spark, testing_path, result_path, scorer))
-    return save_table(roc_curve(scores, ["model_id"], scorer.models), result_path)
+    with scratch_scope(spark):
+        scores = scorer.predict_probability(_testing_set(spark, testing_path, result_path, scorer))
+        return save_table(roc_curve(scores, ["model_id"], scorer.models), result_path)
 
 
 def run_evaluate_ensemble(
@@ -27,12 +28,13 @@ def run_evaluate_ensemble(
 ) -> DataFrame:
     """Store and return the curve, with its area, of the saved models' mean probability."""
     scorer = Scorer(load_models(spark, model_path))
-    scores = scorer.ensemble_probability(_testing_set(spark, testing_path, result_path, scorer))
-    return save_table(roc_curve(scores), result_path)
+    with scratch_scope(spark):
+        scores = scorer.ensemble_probability(_testing_set(spark, testing_path, result_path, scorer))
+        return save_table(roc_curve(scores), result_path)
 
 
 def _testing_set(
     spark: SparkSession, testing_path: str, result_path: str, scorer: Scorer
 ) -> DataFrame:
-    lines = read_lines(spark, testing_path)
-    return screen_samples(lines, f"{result_path.rstrip('/')}.rejected", scorer.n_features)
+    rejected_path = f"{result_path.rstrip('/')}.rejected"
+    return load_samples(spark, testing_path, rejected_path, scorer.n_features)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.defaults import ETA, MU, TEST_FRACTION
 from cohortflow.learning.sgd import DEFAULT_BAGGING, Bagging, Sgd, train_ensemble
 from cohortflow.operators.features import build_vocabulary, count_features, vectorize, window_counts
-from cohortflow.operators.feedback import distinct_vectors, invalid_vectors, valid_vectors
+from cohortflow.operators.feedback import invalid_vectors, valid_vectors
 from cohortflow.operators.roc import roc_curve, rounded_score
 from cohortflow.operators.sampling import TESTING, TRAINING, side, train_test_split
 from cohortflow.operators.scoring import Scorer, predict_label, score_patients
@@ -85,5 +85,6 @@ def run_vector_scoring(vectors: DataFrame, models: DataFrame, rejected_path: str
     """
     scorer = Scorer(models)
     save_table(invalid_vectors(vectors, scorer.n_features), rejected_path)
-    usable = distinct_vectors(valid_vectors(vectors, scorer.n_features))
-    return predict_label(scorer.predict_probability(usable.select("vector_id", "features")))
+    usable = valid_vectors(vectors, scorer.n_features).select("vector_id", "features")
+    scores = scorer.predict_probability(usable).dropDuplicates(["vector_id", "model_id"])
+    return predict_label(scores)

@@ -16,8 +16,8 @@ from cohortflow.learning.sgd import (
     train_sgd,
 )
 from cohortflow.sources.parquet import save_models
-from cohortflow.sources.svmlight import screen_samples
-from cohortflow.sources.text import read_numbered_lines
+from cohortflow.sources.scratch import scratch_scope
+from cohortflow.sources.svmlight import load_samples
 
 METHODS = ("sgd", "averaged", "converged")
 
@@ -36,12 +36,15 @@ def run_train_model(
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
-    samples = _training_set(spark, training_path, model_path, sgd)
-    if method == "converged":
-        return save_models(train_logistic(samples, sgd.mu, sgd.n_features), model_path)
-    if method == "averaged":
-        return save_models(train_averaged(samples, "line_id", sgd), model_path)
-    return save_models(train_sgd(samples, ["line_id"], sgd), model_path)
+    with scratch_scope(spark):
+        samples = _training_set(spark, training_path, model_path, sgd)
+        if method == "converged":
+            model = train_logistic(samples, sgd.mu, sgd.n_features)
+        elif method == "averaged":
+            model = train_averaged(samples, "line_id", sgd)
+        else:
+            model = train_sgd(samples, ["line_id"], sgd)
+        return save_models(model, model_path)
 
 
 def run_train_ensemble(
@@ -52,10 +55,10 @@ def run_train_ensemble(
     sgd: Sgd = DEFAULT_SGD,
 ) -> DataFrame:
     """Train, save and return one model per member, each from its own subsample."""
-    samples = _training_set(spark, training_path, model_path, sgd)
-    return save_models(train_ensemble(samples, "line_id", bagging, sgd), model_path)
+    with scratch_scope(spark):
+        samples = _training_set(spark, training_path, model_path, sgd)
+        return save_models(train_ensemble(samples, "line_id", bagging, sgd), model_path)
 
 
 def _training_set(spark: SparkSession, training_path: str, model_path: str, sgd: Sgd) -> DataFrame:
-    lines = read_numbered_lines(spark, training_path)
-    return screen_samples(lines, f"{model_path.rstrip('/')}.rejected", sgd.n_features)
+    return load_samples(spark, training_path, f"{model_path.rstrip('/')}.rejected", sgd.n_features)

@@ -71,7 +71,9 @@ def ingest_validated_events(spark: SparkSession, folder: str) -> DataFrame:
 def load_svmlight_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per pair of each well-formed sample line; a label-only line has ``pair_no`` 0."""
     lines = Warehouse(spark, folder).sample_lines()
-    samples = svmlight.screen_samples(lines, output_path(spark, "unparsed_lines"), n_features=None)
+    checked = materialize(svmlight.check_samples(lines, n_features=None))
+    svmlight.report_rejected(checked, output_path(spark, "unparsed_lines"))
+    samples = svmlight.accepted_samples(checked)
     pairs = samples.select("*", F.posexplode_outer("features").alias("place", "pair"))
     pair_no = F.coalesce(F.col("place") + 1, F.lit(0)).alias("pair_no")
     return pairs.select("line_id", pair_no, "dataset", "label", "pair.*")
@@ -84,8 +86,8 @@ def read_svmlight(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_svmlight_files(spark: SparkSession, folder: str) -> DataFrame:
     """Say of each sample line whether a model can use it, and quarantine those it cannot."""
-    lines = Warehouse(spark, folder).sample_lines()
-    checked = svmlight.inspect_samples(lines, output_path(spark, "rejected_samples"))
+    checked = materialize(svmlight.check_samples(Warehouse(spark, folder).sample_lines()))
+    svmlight.report_rejected(checked, output_path(spark, "rejected_samples"))
     features = F.when(F.col("status") == "ok", F.col("features"))
     return checked.select(
         "line_id",

@@ -51,7 +51,7 @@ def batch_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_sgd_averaged(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save one model as the mean of simultaneous passes over random shards."""
-    model = train_averaged(Warehouse(spark, folder).samples(TRAINING), "line_id")
+    model = train_averaged(materialize(Warehouse(spark, folder).samples(TRAINING)), "line_id")
     saved = save_models(model, output_path(spark, "averaged_model"))
     return weight_rows(saved).select("idx", "weight", "n_seen")
 
@@ -81,7 +81,7 @@ def update_models_from_feedback(spark: SparkSession, folder: str) -> DataFrame:
     The returned ``n_seen`` counts the vectors of this pass only.
     """
     tables = Warehouse(spark, folder)
-    judged = judged_vectors(tables.vectors, tables.feedback)
+    judged = materialize(judged_vectors(tables.vectors, tables.feedback))
     deployed = tables.models.withColumn("n_seen", F.lit(0))
     updated = continue_training(judged, ["given_at", "feedback_id"], deployed)
     saved = save_models(updated, output_path(spark, "updated_models"))
@@ -91,7 +91,7 @@ def update_models_from_feedback(spark: SparkSession, folder: str) -> DataFrame:
 def sweep_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
     """Store the held-out ROC curves of nine step sizes and penalties; returns their areas."""
     tables = Warehouse(spark, folder)
-    training, testing = tables.samples(TRAINING), tables.samples(TESTING)
+    training, testing = materialize(tables.samples(TRAINING)), tables.samples(TESTING)
     curves = selection.sweep_hyperparameters(training, testing, ["line_id"])
     stored = save_table(curves, output_path(spark, "sweep_curves"))
     return stored.where(F.col("point") == 0).select("eta", "mu", "weight_norm", "auc")
@@ -100,7 +100,7 @@ def sweep_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
 def sweep_ensemble_settings(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out AUC of nine ensemble sizes and sampling ratios."""
     tables = Warehouse(spark, folder)
-    training, testing = tables.samples(TRAINING), tables.samples(TESTING)
+    training, testing = materialize(tables.samples(TRAINING)), tables.samples(TESTING)
     return selection.sweep_ensemble_settings(training, testing, "line_id")
 
 

@@ -1,7 +1,9 @@
 """Creating a Spark session, and small conveniences for working with one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -9,15 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_CONFIG = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("cohortflow").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(config or {})}
-    )
+    builder = SparkSession.builder.appName("cohortflow").config(map=_CONFIG | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those settings that the session leaves unset."""
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of parameters as a DataFrame whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema)
@@ -29,5 +49,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheriting(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in running]

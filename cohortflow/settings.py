@@ -23,8 +23,8 @@ BROADCAST_BYTES = Limit("spark.cohortflow.broadcastBytes", 64 * 1024 * 1024)
 # The number of rows from which one join key is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.cohortflow.hotKeyRows", 1_000_000)
 
-# The most weights, over all models, that are scored in place; more are joined by feature index.
-INLINE_WEIGHTS = Limit("spark.cohortflow.inlineWeights", 250_000)
+# The most weights, over all models, that are broadcast for scoring; more are joined by index.
+BROADCAST_WEIGHTS = Limit("spark.cohortflow.broadcastWeights", 8_000_000)
 
 # The number of samples after which a stochastic gradient pass stores its models.
 SEGMENT_ROWS = Limit("spark.cohortflow.segmentRows", 250_000)

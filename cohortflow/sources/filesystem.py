@@ -57,11 +57,19 @@ class Location:
             stream.close()
         draft.rename(self)
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder for the life of the application. One that exists is left as it is."""
-        if not self.exists():
-            self._system.mkdirs(self._target)
-            self._system.deleteOnExit(self._target)
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/cohortflow-scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def discard(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._system.cancelDeleteOnExit(self._target)
+        self._system.delete(self._target, True)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

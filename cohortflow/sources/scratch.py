@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.sources.filesystem import Location
+from cohortflow.sources.filesystem import TemporaryFolder
 
-_PROCESS_ID = uuid.uuid4().hex
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,10 +34,23 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own folder, which goes when the application ends."""
-    own = Location(spark, f"{shared_folder(spark)}/cohortflow-scratch-{_PROCESS_ID}")
-    own.create_temporary_folder()
-    return f"{own.path}/{uuid.uuid4().hex}"
+    """An unused path that is cleared when the :func:`scratch_scope` or the application ends."""
+    context = spark.sparkContext
+    if context not in _application_folders:
+        _application_folders[context] = TemporaryFolder(spark, shared_folder(spark)).path
+    return f"{_scoped_folder.get() or _application_folders[context]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the scratch tables made in the block when it ends. Its results must lie elsewhere."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ written with column expressions instead.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from cohortflow.defaults import N_FEATURES
 from cohortflow.functions.parsing import evaluated_once
 from cohortflow.functions.svmlight import format_line, line_status, parse_label, parse_pairs
 from cohortflow.sources.parquet import save_table
-from cohortflow.sources.scratch import materialize
-from cohortflow.sources.text import read_lines, write_lines
+from cohortflow.sources.text import read_lines, read_numbered_lines, write_lines
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def check_samples(lines: DataFrame, n_features: int | None = N_FEATURES) -> Data
     """Add the ``label``, ``features`` and ``status`` of each ``line``.
 
     A line is ``ok`` if a binary model of ``n_features`` can use it, or, with ``n_features=None``,
-    if it is well formed at all.
+    if it is well formed at all. Only the other lines keep their text.
     """
     line = F.col("line")
     status = line_status(line, F.col("label"), F.col("features"), n_features)
@@ -32,42 +32,34 @@ def check_samples(lines: DataFrame, n_features: int | None = N_FEATURES) -> Data
         lines.withColumn("label", evaluated_once(parse_label(line)))
         .withColumn("features", evaluated_once(parse_pairs(line)))
         .withColumn("status", status)
+        .withColumn("line", F.when(F.col("status") != "ok", line))
     )
 
 
 def accepted_samples(checked: DataFrame) -> DataFrame:
-    """The ``ok`` rows of :func:`check_samples`, without their text."""
+    """The ``ok`` rows of :func:`check_samples`."""
     return checked.where(F.col("status") == "ok").drop("line", "status")
 
 
+def report_rejected(checked: DataFrame, path: str) -> None:
+    """Store the other rows of :func:`check_samples`, with text and status, and log their number."""
+    faulty = checked.where(F.col("status") != "ok").drop("label", "features")
+    if count := save_table(faulty, path).count():
+        log.warning("%d unusable sample lines are listed in %s", count, path)
+
+
 def parse_samples(lines: DataFrame, n_features: int | None = N_FEATURES) -> DataFrame:
     """The usable lines as samples, with ``label`` and ``features`` in place of ``line``."""
     return accepted_samples(check_samples(lines, n_features))
 
 
-def inspect_samples(
-    lines: DataFrame, rejected_path: str, n_features: int | None = N_FEATURES
-) -> DataFrame:
-    """:func:`check_samples`, computed once, with the faulty lines reported.
-
-    They are stored at ``rejected_path`` with their text and ``status``, and their number is logged.
-    """
-    faulty = F.col("status") != "ok"
-    with_faulty_text = check_samples(lines, n_features).withColumn(
-        "line", F.when(faulty, F.col("line"))
-    )
-    checked = materialize(with_faulty_text)
-    rejected = save_table(checked.where(faulty).drop("label", "features"), rejected_path).count()
-    if rejected:
-        log.warning("%d unusable sample lines are listed in %s", rejected, rejected_path)
-    return checked.drop("line")
-
-
-def screen_samples(
-    lines: DataFrame, rejected_path: str, n_features: int | None = N_FEATURES
+def load_samples(
+    spark: SparkSession, path: str, rejected_path: str, n_features: int = N_FEATURES
 ) -> DataFrame:
-    """:func:`parse_samples`, with the other lines reported as by :func:`inspect_samples`."""
-    return accepted_samples(inspect_samples(lines, rejected_path, n_features))
+    """A folder's usable samples, parsed once and numbered by ``line_id``; the rest are reported."""
+    checked = read_numbered_lines(spark, path, partial(check_samples, n_features=n_features))
+    report_rejected(checked, rejected_path)
+    return accepted_samples(checked)
 
 
 def read_svmlight(spark: SparkSession, path: str, n_features: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plain text files, one row per ``line``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from cohortflow.operators.ordering import number_runs, sort_rows
 from cohortflow.sources.filesystem import publish
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of a file or folder, with its ``file_name``."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return _scan(spark, path).drop(*_SPLIT)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """As :func:`read_lines`, with a ``line_id`` that counts from 1 through the files in name order.
 
     The numbers do not depend on how Spark splits the files, and no line is shuffled to find them.
+    The rows are stored once, after ``parse``, which must keep them and their order.
     """
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_name",
-        F.col("value").alias("line"),
-    )
-    return number_runs(lines, ["file_path", "file_block_start"], "line_id", start=1)
+    lines = _scan(spark, path)
+    return number_runs(parse(lines) if parse else lines, _SPLIT, "line_id", start=1)
 
 
 def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Store the ``line`` column. The files, taken in name order, are sorted by ``order_by``."""
     publish(lines.sparkSession, path, sort_rows(lines, order_by).select("line").write.text)
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    origin = [f"_metadata.{name}" for name in (*_SPLIT, "file_name")]
+    return spark.read.text(path).select(*origin, F.col("value").alias("line"))

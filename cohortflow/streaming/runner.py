@@ -1,7 +1,6 @@
 """What the streaming jobs share: exactly-once commits, deduplication and several inputs at once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.operators.joins import KeySet
-from cohortflow.sources.scratch import materialize
+from cohortflow.session import default_settings
+from cohortflow.sources.scratch import materialize, scratch_scope
 from cohortflow.sources.store import Commit, Table, TableStore
 
 # The number of state partitions over which the rows of one key are spread.
@@ -30,12 +30,12 @@ def commit_batches(
             # Spark repeats the batch that a stop interrupted, and its state must advance again.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(batch_id) as commit:
+        with scratch_scope(store.spark), store.commit(batch_id) as commit:
             apply(commit, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{store.path}/checkpoint")
 
 
@@ -85,21 +85,13 @@ def append_unseen(commit: Commit, table: Table, rows: DataFrame, key: str) -> Da
     return commit.write(table, distinct)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, state lives in RocksDB, in one partition per core."""
-    wanted = {
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State outgrows the heap, so it lives in RocksDB, in one partition per core."""
+    return {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -66,7 +66,8 @@ def test_median_of_two_lengths_lies_between_them(spark):
 def test_null_aware_survivors_are_those_of_not_in(spark, register):
     events = local_frame(spark, [(1,), (2,), (2,), (None,)], "patient_id long")
     outcomes = local_frame(spark, [(patient,) for patient in register], "patient_id long")
-    expected = spark.sql("FROM {e} WHERE patient_id NOT IN (FROM {o})", e=events, o=outcomes)
+    not_in = "SELECT * FROM {events} WHERE patient_id NOT IN (SELECT * FROM {outcomes})"
+    expected = spark.sql(not_in, events=events, outcomes=outcomes)
     assert_rows(cohorts.alive_events(events, outcomes, null_aware=True), rows_of(expected))
 
 
@@ -143,9 +144,9 @@ def test_auc_is_the_share_of_well_ordered_pairs(spark, pairs):
     assert_rows(area, [(by_hand.auc(rows),)])
 
 
-@pytest.mark.parametrize("inline_weights", [0, 100])
-def test_extreme_empty_and_absent_vectors(spark, configure, inline_weights):
-    configure(settings.INLINE_WEIGHTS.key, inline_weights)
+@pytest.mark.parametrize("limit", [0, 100])
+def test_extreme_empty_and_absent_vectors(spark, configure, limit):
+    configure(settings.BROADCAST_WEIGHTS.key, limit)
     models = local_frame(spark, [(4, 0.01, 0.0, 0, [8.0, -4.0])], schemas.MODELS)
     vectors = [[(0, 1e308), (1, 1e308)], [(1, 1e6)], [], None, [(0, 1.0), (1, 1.0), (1, 1.0)]]
     schema = f"number int, features {schemas.SPARSE_VECTOR}"

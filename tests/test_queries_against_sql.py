@@ -122,5 +122,5 @@ def test_result(spark, folder, query):
 def test_result_by_the_paths_for_large_data(spark, hostile, as_if_huge, configure, query):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     if query.__module__ != streams.__name__:
-        configure(settings.INLINE_WEIGHTS.key, 0)
+        configure(settings.BROADCAST_WEIGHTS.key, 0)
     assert_matches_sql(query(spark, hostile), hostile, STATEMENTS[query])

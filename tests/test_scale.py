@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from cohortflow import settings
 from cohortflow.operators.joins import lookup_join, measured_bytes
 from cohortflow.operators.ordering import number_rows, ordered_segments, sort_rows
+from cohortflow.operators.scoring import Scorer, predict_label
 from cohortflow.queries import features, files, scoring, statistics
 from cohortflow.session import local_frame
+from cohortflow.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of
 
 
@@ -85,8 +87,6 @@ def test_segments_are_bounded_consecutive_and_complete(spark):
         statistics.top_codes,
         features.labelled_vectors,
         files.load_event_files,
-        scoring.auc_by_site,
-        scoring.roc_curve,
         scoring.explain_patient_risk,
     ],
 )
@@ -95,6 +95,19 @@ def test_no_python_cross_join_or_single_partition(spark, typical, plan_of, query
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_scoring_is_one_vectorized_step_without_a_shuffle(spark, typical, plan_of):
+    stored = Warehouse(spark, typical)
+    scores = predict_label(Scorer(stored.models).ensemble_probability(stored.vectors))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(scores), re.M)
+    costly = [step for step in steps if re.search("Python|Exchange|Join", step)]
+    assert costly == ["ArrowEvalPython"]
+
+
+@pytest.mark.parametrize("query", [scoring.auc_by_site, scoring.roc_curve])
+def test_curves_are_never_totalled_in_one_partition(spark, typical, plan_of, query):
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, typical)))
+
+
 def test_summary_scans_three_event_columns_once(spark, typical, plan_of):
     plan = plan_of(statistics.cohort_summary(spark, typical))
     scans = re.findall(r"ReadSchema: (.*event_id.*)", plan)

@@ -3,11 +3,12 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.session import local_frame
+from cohortflow.session import local_frame, run_together
 from cohortflow.sources import scratch
 from cohortflow.sources.filesystem import publish
 from cohortflow.sources.parquet import save_table
@@ -82,6 +83,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_uri() in stored
 
 
+def test_a_scope_clears_its_own_scratch_tables_and_no_others(spark):
+    def stored() -> Path:
+        (uri,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = stored()
+    with scratch.scratch_scope(spark):
+        inside = [stored(), *run_together(spark, stored)]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and stored().exists()
+    assert not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
