@@ -1,13 +1,16 @@
 """Joining many rows to a lookup table when one key may hold much of the data."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from cohortflow import settings
 from cohortflow.sources.scratch import materialize
 
-_FIELD_BYTES = 16
+# Generous sizes in memory of a fixed-width field and of an array's element.
+FIELD_BYTES = 16
 _ELEMENT_BYTES = 32
 
 # Up to this many keys are spelt out in a filter, which Spark pushes into the scan.
@@ -18,21 +21,24 @@ _MAX_HOT_KEYS = 10_000
 _MAX_LANES = 100_000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``key``: ``inner``, ``left``, ``semi`` or ``anti``.
 
-    The lookup is measured first. If it is small it is broadcast and the facts stay where they are;
-    otherwise both sides are shuffled with hot keys split. Measuring reads the lookup once more, so
-    materialize one that is costly to compute.
+    A small lookup is broadcast and the facts stay where they are; otherwise both sides are shuffled
+    with hot keys split. Unless its ``size`` in bytes is known, the lookup is read once more to
+    measure it, so materialize one that is costly to compute.
     """
-    if measured_bytes(lookup) <= settings.BROADCAST_BYTES.of(lookup.sparkSession):
+    size = measured_bytes(lookup) if size is None else size
+    if size <= settings.BROADCAST_BYTES.of(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, how)
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, from the rows themselves rather than from statistics."""
-    size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("long")
+    size = F.lit(FIELD_BYTES * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
@@ -44,58 +50,73 @@ def measured_bytes(rows: DataFrame) -> int:
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A shuffle join that gives each hot key, null included, lanes in proportion to its rows.
 
-    A fact picks its lane by the partition it is read from, which also spreads identical copies and
-    is the same when a task is retried. Only the lookup rows of hot keys are repeated, once a lane.
+    Where a key is hot on one side, each of its rows there takes one lane, and its rows on the other
+    side are repeated in every lane. A row's lane follows from the partition it is read from, which
+    also spreads identical copies and is the same when a task is retried.
     """
-    hot = F.broadcast(_hot_keys(facts, key))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lanes(rows: DataFrame) -> DataFrame:
-        return rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-
-    left = with_lanes(facts).select(*facts.columns, (F.spark_partition_id() % lanes).alias("_lane"))
-    right = with_lanes(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
-    )
-    return left.join(right, [key, "_lane"], how).drop("_lane")
-
-
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    lane_rows = settings.HOT_KEY_ROWS.of(facts.sparkSession)
+    hot = _hot_keys(facts, key, "_fact_lanes")
+    if how in ("semi", "anti"):
+        lookup, hot = lookup.select(key).distinct(), hot.withColumn("_lookup_lanes", F.lit(1))
+    else:
+        hot = hot.join(_hot_keys(lookup.dropna(subset=key), key, "_lookup_lanes"), "_hot", "full")
+    hot = F.broadcast(materialize(hot))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
+            .withColumn(own, F.spark_partition_id() % _lanes(own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), _lanes(other) - 1)))
+        )
+
+    on = [key, "_fact_lane", "_lookup_lane"]
+    left = salted(facts, "_fact_lane", "_lookup_lane")
+    right = salted(lookup, "_lookup_lane", "_fact_lane").select(*lookup.columns, *on[1:])
+    joined = left.join(right.withColumn("_found", F.lit(True)), on, how)
+    if how == "left":
+        # A repeated fact has partners in some lanes, and must not count as unmatched in the others.
+        joined = joined.where(F.col("_found") | (_lanes("_lookup_lane") == 1))
+    return joined.drop("_hot", "_found", "_fact_lanes", "_lookup_lanes", *on[1:])
+
+
+def _lanes(lane: str) -> Column:
+    return F.coalesce(f"{lane}s", F.lit(1))
+
+
+def _hot_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
+    lane_rows = settings.HOT_KEY_ROWS.of(rows.sparkSession)
     lanes = F.least(F.ceil(F.col("count") / lane_rows), F.lit(_MAX_LANES)).cast("int")
-    heaviest = (
-        facts.groupBy(key)
+    return (
+        rows.groupBy(key)
         .count()
         .where(F.col("count") > lane_rows)
         .orderBy(F.desc("count"))
         .limit(_MAX_HOT_KEYS)
+        .select(F.col(key).alias("_hot"), lanes.alias(name))
     )
-    return materialize(heaviest.select(F.col(key).alias("_hot_key"), lanes.alias("_lanes")))
 
 
 class KeySet:
-    """The distinct whole-number keys that some rows touch, for finding them in larger tables."""
+    """The distinct whole-number keys in some stored rows, for finding them in larger tables."""
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
-        self._keys = materialize(rows.select(key).dropna().distinct())
-        self._count, self._low, self._high = self._keys.agg(
-            F.count("*"), F.min(key), F.max(key)
-        ).first()
-        few = 0 < self._count <= _MAX_LISTED_KEYS
-        self._listed = ", ".join(f"{row[0]}L" for row in self._keys.collect()) if few else None
+        self._keys = rows.select(key).dropna().distinct()
+
+    @cached_property
+    def _summary(self) -> tuple[int, int | None, int | None]:
+        return self._keys.agg(F.count("*"), F.min(self.key), F.max(self.key)).first()
 
-    def __len__(self) -> int:
-        return self._count
+    @cached_property
+    def _listed(self) -> str:
+        return ", ".join(f"{key}L" for (key,) in self._keys.collect())
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` with one of the keys. Parquet skips the row groups that can hold none."""
-        if not self:
+        count, low, high = self._summary
+        size = count * FIELD_BYTES
+        if count == 0:
             return rows.where(F.lit(False))
-        fits = self._count * _FIELD_BYTES <= settings.BROADCAST_BYTES.of(rows.sparkSession)
-        if fits and self._listed:
+        if count <= _MAX_LISTED_KEYS and size <= settings.BROADCAST_BYTES.of(rows.sparkSession):
             return rows.where(f"{self.key} IN ({self._listed})")
-        in_range = rows.where(F.col(self.key).between(self._low, self._high))
-        if fits:
-            return in_range.join(F.broadcast(self._keys), self.key, "semi")
-        return salted_join(in_range, self._keys, self.key, "semi")
+        in_range = rows.where(F.col(self.key).between(low, high))
+        return lookup_join(in_range, self._keys, self.key, "semi", size).select(rows.columns)

@@ -6,12 +6,16 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import FIELD_BYTES, lookup_join
 from cohortflow.session import local_frame
 from cohortflow.sources.filesystem import Location
 from cohortflow.sources.scratch import materialize, scratch_path
 
 _FILES_PER_SEGMENT = 8
 
+# Part files are numbered with five digits; more of them would not be in order by name.
+_MAX_SORTED_PARTS = 100_000
+
 
 def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """``rows`` in ascending order, or as they are if no order is given.
@@ -22,7 +26,11 @@ def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     if not order_by:
         return rows
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.orderBy(*order_by, "_origin").drop("_origin")
+    keys = [*order_by, "_origin"]
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_SORTED_PARTS:
+        return marked.orderBy(*keys).drop("_origin")
+    ranges = marked.repartitionByRange(_MAX_SORTED_PARTS, *keys)
+    return ranges.sortWithinPartitions(*keys).drop("_origin")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -37,15 +45,16 @@ def number_runs(rows: DataFrame, run_by: Sequence[str], name: str, start: int =
     A run is an unbroken stretch of one partition; the ``run_by`` columns identify and order the
     runs and are dropped. Only one summary row per run is collected.
     """
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    summary = stored.groupBy(*run_by).agg(F.min(name), F.count("*"))
+    marks = {name: F.monotonically_increasing_id(), "_run": F.xxhash64(*run_by)}
+    stored = materialize(rows.withColumns(marks))
+    summary = stored.groupBy(*run_by, "_run").agg(F.min(name), F.count("*"))
     shifts, position = [], start
-    for *run, first, length in sorted(summary.collect()):
-        shifts.append((*run, position - first))
+    for *_, run, first, length in sorted(summary.collect()):
+        shifts.append((run, position - first))
         position += length
-    schema = f"{summary.select(*run_by).schema.toDDL()}, _shift long"
-    shifted = stored.join(local_frame(rows.sparkSession, shifts, schema), list(run_by))
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*run_by, "_shift")
+    table = local_frame(rows.sparkSession, shifts, "_run long, _shift long")
+    shifted = lookup_join(stored, table, "_run", size=len(shifts) * 2 * FIELD_BYTES)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*run_by, "_run", "_shift")
 
 
 def ordered_segments(rows: DataFrame, order_by: Sequence[str], size: int) -> Iterator[DataFrame]:

@@ -2,14 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.defaults import OBSERVATION_DAYS, PREDICTION_DAYS
+from cohortflow.functions.parsing import is_finite
+from cohortflow.operators.codes import coded
 from cohortflow.operators.cohorts import death_dates, identified
 from cohortflow.operators.joins import lookup_join
 from cohortflow.sources.scratch import materialize
 
+_INDEX = ("patient_id", "label", "index_date")
+
 
 @dataclass(frozen=True)
 class StudyWindow:
@@ -27,6 +31,11 @@ class StudyWindow:
         if self.observation_days < 0 or self.prediction_days < 0:
             raise ValueError("window lengths cannot be negative")
 
+    def covers(self, time_difference: Column) -> Column:
+        """Whether an event this many days before the index date lies in the window."""
+        recent = time_difference <= self.observation_days
+        return recent if self.include_after_index else recent & (time_difference >= 0)
+
 
 DEFAULT_WINDOW = StudyWindow()
 
@@ -40,18 +49,22 @@ def index_dates(
     death. Survivors have label 0 and the date of their last row, even one without code or value.
     """
     last_seen = identified(events).groupBy("patient_id").agg(F.max("event_date").alias("last_date"))
-    dead = F.col("dead").isNotNull()
-    before_death = F.date_sub("outcome_date", prediction_days)
-    return last_seen.join(death_dates(outcomes), "patient_id", "left").select(
-        "patient_id",
-        dead.cast("int").alias("label"),
-        F.when(dead, before_death).otherwise(F.col("last_date")).alias("index_date"),
+    records = last_seen.join(death_dates(outcomes), "patient_id", "left")
+    return with_index_date(records, prediction_days).select(*_INDEX)
+
+
+def with_index_date(records: DataFrame, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
+    """Add ``label`` and ``index_date``, given ``last_date``, ``dead`` and ``outcome_date``."""
+    dead = F.coalesce("dead", F.lit(False))
+    index_date = F.when(dead, F.date_sub("outcome_date", prediction_days))
+    return records.withColumns(
+        {"label": dead.cast("int"), "index_date": index_date.otherwise(F.col("last_date"))}
     )
 
 
 def living(index: DataFrame) -> DataFrame:
     """The rows of :func:`index_dates` for which a prediction is wanted: survivors with a date."""
-    return index.where((F.col("label") == 0) & F.col("index_date").isNotNull())
+    return index.where((F.col("label") == 0) & F.col("index_date").isNotNull()).select(*_INDEX)
 
 
 def align_events(
@@ -72,7 +85,7 @@ def align_to_index(events: DataFrame, index: DataFrame, with_dates: bool = False
     ``with_dates`` keeps the two dates as well.
     """
     narrow = identified(events).select("patient_id", "event_id", "event_date", "value")
-    return lookup_join(narrow, index, "patient_id").select(
+    return lookup_join(narrow, index.select(*_INDEX), "patient_id").select(
         "patient_id",
         "event_id",
         "value",
@@ -86,8 +99,8 @@ def observation_window(
     aligned: DataFrame, days: int = OBSERVATION_DAYS, include_after_index: bool = False
 ) -> DataFrame:
     """The aligned events from ``days`` before the index date up to it, both ends included."""
-    recent = aligned.where(F.col("time_difference") <= days)
-    return recent if include_after_index else recent.where(F.col("time_difference") >= 0)
+    window = StudyWindow(days, include_after_index=include_after_index)
+    return aligned.where(window.covers(F.col("time_difference")))
 
 
 def drop_missing_values(events: DataFrame) -> DataFrame:
@@ -102,6 +115,29 @@ def fill_missing_values(events: DataFrame, value: float = 0.0) -> DataFrame:
     )
 
 
+def impute_mean_values(events: DataFrame, more_than: int = 10) -> DataFrame:
+    """Put the code's mean where there is no value, and mark those events as ``imputed``.
+
+    Each patient's own mean counts once, so that one huge record cannot set the figure. A code with
+    finite values from no ``more_than`` that many patients is too rare to trust and stays missing.
+    """
+    measured = coded(identified(events)).where(is_finite(F.col("value")))
+    means = materialize(
+        measured.groupBy("event_id", "patient_id")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("event_id")
+        .agg(F.when(F.count("*") > more_than, F.avg("value")).alias("_mean"))
+        .dropna()
+    )
+    value, mean = F.col("value"), F.col("_mean")
+    return (
+        lookup_join(events, means, "event_id", "left")
+        .withColumn("imputed", value.isNull() & mean.isNotNull())
+        .withColumn("value", F.coalesce(value, mean))
+        .select(*events.columns, "imputed")
+    )
+
+
 def observed_events(aligned: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The aligned events that lie in the window and have a value."""
     inside = observation_window(aligned, window.observation_days, window.include_after_index)

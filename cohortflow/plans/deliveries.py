@@ -13,7 +13,7 @@ from cohortflow.operators.codes import coded
 from cohortflow.operators.cohorts import identified
 from cohortflow.operators.joins import KeySet, lookup_join
 from cohortflow.sources.delimited import parse_events, parse_lines, validate_event_lines
-from cohortflow.sources.scratch import materialize
+from cohortflow.sources.scratch import materialize, scratch_scope
 from cohortflow.sources.store import Commit, Table, TableStore
 
 EVENTS = Table(
@@ -49,9 +49,19 @@ def quarantine_unidentified(commit: Commit, parsed: DataFrame) -> DataFrame:
     return identified(parsed)
 
 
+def beside_stored(commit: Commit, table: Table, rows: DataFrame, among: KeySet) -> DataFrame:
+    """``rows`` with the table's row of the same key, if there is one, as the struct ``stored``.
+
+    ``among`` holds the patients of ``rows``, and keeps the rest of the table out of the shuffle.
+    """
+    stored = among.select(commit.read(table)) if commit.has(table) else commit.read(table)
+    packed = stored.select(*table.key, F.struct("*").alias("stored"))
+    return rows.join(packed, list(table.key), "left")
+
+
 def ingest_events(store: TableStore, lines: DataFrame) -> None:
     """Load event files strictly: good lines into ``EVENTS``, the rest into ``QUARANTINE``."""
-    with store.commit() as commit:
+    with scratch_scope(store.spark), store.commit() as commit:
         ok = F.col("status") == "ok"
         checked = validate_event_lines(unseen_files(commit, EVENTS, lines))
         checked = materialize(checked.withColumn("line", F.when(~ok, F.col("line"))))
@@ -72,9 +82,9 @@ def merge_event_deliveries(store: TableStore, lines: DataFrame) -> None:
 
     ``effect`` says what all deliveries so far did to the history's row, whatever their order.
     """
-    with store.commit() as commit:
+    with scratch_scope(store.spark), store.commit() as commit:
         delivered = parse_events(unseen_files(commit, CODE_SUMMARY, lines))
-        merged = _beside_stored(commit, CODE_SUMMARY, _code_summary(delivered)).withColumns(
+        merged = _with_stored_patients(commit, CODE_SUMMARY, _code_summary(delivered)).withColumns(
             {
                 "occurrences": F.col("occurrences") + F.coalesce("stored.occurrences", F.lit(0)),
                 "last_date": F.greatest("last_date", "stored.last_date"),
@@ -96,12 +106,12 @@ def merge_death_notices(store: TableStore, lines: DataFrame) -> None:
 
     The earliest date wins, and ``conflicting`` marks the patients who were given different ones.
     """
-    with store.commit() as commit:
+    with scratch_scope(store.spark), store.commit() as commit:
         parsed = parse_lines(unseen_files(commit, REGISTER, lines), schemas.OUTCOMES)
         notices = _deaths(quarantine_unidentified(commit, parsed))
         noticed, known = F.col("outcome_date"), F.col("stored.outcome_date")
         earliest = F.least(noticed, known)
-        merged = _beside_stored(commit, REGISTER, notices).withColumns(
+        merged = _with_stored_patients(commit, REGISTER, notices).withColumns(
             {
                 "outcome_date": earliest,
                 "conflicting": F.greatest("conflicting", "stored.conflicting", noticed != known),
@@ -128,12 +138,9 @@ def _deaths(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _beside_stored(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
-    """``rows`` with the table's row of the same key, if there is one, as the struct ``stored``."""
+def _with_stored_patients(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
-    stored = KeySet(rows, "patient_id").select(commit.read(table))
-    packed = stored.select(*table.key, F.struct("*").alias("stored"))
-    return rows.join(packed, list(table.key), "left")
+    return beside_stored(commit, table, rows, KeySet(rows, "patient_id"))
 
 
 def _effect(changed: Column) -> Column:

@@ -2,20 +2,24 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cohorts import identified
+from cohortflow import schemas
+from cohortflow.operators.codes import coded
+from cohortflow.operators.cohorts import death_dates, identified
 from cohortflow.operators.features import count_features
 from cohortflow.operators.joins import KeySet, lookup_join
 from cohortflow.operators.timeline import (
     DEFAULT_WINDOW,
     StudyWindow,
     align_to_index,
-    index_dates,
+    drop_missing_values,
     observed_events,
+    with_index_date,
 )
-from cohortflow.plans.deliveries import unseen_files
+from cohortflow.plans.deliveries import beside_stored, unseen_files
+from cohortflow.session import local_frame
 from cohortflow.sources.delimited import parse_events, parse_outcomes
 from cohortflow.sources.scratch import materialize
 from cohortflow.sources.store import Commit, Table, TableStore
@@ -25,11 +29,13 @@ COUNTS = Table(
     "patient_id long, event_id string, feature_value long",
     key=("patient_id", "event_id"),
 )
-INDEX_DATES = Table(
-    "index_dates", "patient_id long, label int, index_date date", key=("patient_id",)
+PATIENTS = Table(
+    "patients",
+    "patient_id long, first_date date, last_date date, dead boolean, outcome_date date, "
+    "label int, index_date date",
+    key=("patient_id",),
 )
 NEW_EVENTS = Table("new_events", "patient_id long, event_id string, event_date date, value double")
-NEW_DEATHS = Table("new_deaths", "patient_id long, outcome_date date")
 
 
 class Refresh(NamedTuple):
@@ -40,11 +46,12 @@ class Refresh(NamedTuple):
 
 
 class FeatureTable:
-    """``COUNTS`` and ``INDEX_DATES`` over a fixed history, if any, and all that arrived since.
+    """``COUNTS`` and ``PATIENTS`` over a fixed history, if any, and all that arrived since.
 
-    A new event or death can move a patient's index date either way and with it any of their
-    counts. So the patients that an update touches are recounted, nobody else is, and only the
-    counts that differ are written. The history is read where it lies and never copied.
+    A count changes by the new events in the window, and by the earlier events that enter or leave
+    the window when a new event or a death moves the patient's index date. An update adds up just
+    these differences, so even a patient with a huge record is never recounted. The history is read
+    where it lies and never copied.
     """
 
     def __init__(
@@ -56,55 +63,115 @@ class FeatureTable:
     ):
         self.store = store
         self.window = window
-        self._history = {NEW_EVENTS: events, NEW_DEATHS: outcomes}
+        self._no_deaths = local_frame(store.spark, [], schemas.OUTCOMES.toDDL())
+        self._events = local_frame(store.spark, [], NEW_EVENTS.schema) if events is None else events
+        self._outcomes = self._no_deaths if outcomes is None else outcomes
 
     def read(self) -> DataFrame:
         """The current counts, each with its patient's ``index_date``."""
-        counts = lookup_join(self.store.read(COUNTS), self.store.read(INDEX_DATES), "patient_id")
+        tables = self.store.snapshot()
+        dates = tables.read(PATIENTS).select("patient_id", "index_date")
+        counts = lookup_join(tables.read(COUNTS), dates, "patient_id")
         return counts.select("patient_id", "event_id", "index_date", "feature_value")
 
     def build(self) -> None:
         """Count the history, unless that was already done."""
         with self.store.commit() as commit:
             if not commit.has(COUNTS):
-                events, outcomes = self._all(commit, NEW_EVENTS), self._all(commit, NEW_DEATHS)
-                commit.write(COUNTS, self._recount(commit, events, outcomes))
+                index = commit.write(PATIENTS, self._dated(_records(self._events, self._outcomes)))
+                observed = observed_events(align_to_index(self._events, index), self.window)
+                commit.write(COUNTS, count_features(observed))
 
     def refresh(self, event_lines: DataFrame, outcome_lines: DataFrame) -> DataFrame:
         """Take in delivered files that were not taken before, and return the changed counts."""
         with self.store.commit() as commit:
             events = parse_events(unseen_files(commit, NEW_EVENTS, event_lines))
-            outcomes = parse_outcomes(unseen_files(commit, NEW_DEATHS, outcome_lines))
+            outcomes = parse_outcomes(unseen_files(commit, PATIENTS, outcome_lines))
             return self.update(commit, events, outcomes).changes
 
     def update(
         self, commit: Commit, events: DataFrame, outcomes: DataFrame | None = None
     ) -> Refresh:
-        """Add events and deaths as part of ``commit``."""
-        arrivals = commit.write(NEW_EVENTS, identified(events)).select("patient_id")
-        if outcomes is not None:
-            deaths = commit.write(NEW_DEATHS, identified(outcomes))
-            arrivals = arrivals.union(deaths.select("patient_id"))
-        patients = KeySet(arrivals, "patient_id")
-
-        records = materialize(patients.select(self._all(commit, NEW_EVENTS)))
-        new = self._recount(commit, records, patients.select(self._all(commit, NEW_DEATHS)))
-        old = patients.select(commit.read(COUNTS))
+        """Add events and deaths as part of ``commit``. A history must have been built first."""
+        earlier = commit.read(NEW_EVENTS)
+        earlier = earlier.union(self._events.select(earlier.columns))
+        arrived = commit.write(NEW_EVENTS, identified(events))
+        news = materialize(_records(arrived, self._no_deaths if outcomes is None else outcomes))
+        patients = KeySet(news, "patient_id")
+        moves = materialize(self._merge_records(beside_stored(commit, PATIENTS, news, patients)))
+        commit.write(PATIENTS, moves)
+
+        differences = self._differences(earlier, arrived, moves)
+        old_count = F.coalesce("stored.feature_value", F.lit(0))
         changes = materialize(
-            old.withColumnRenamed("feature_value", "old_count")
-            .join(new.withColumnRenamed("feature_value", "new_count"), list(COUNTS.key), "full")
-            .fillna(0, subset=["old_count", "new_count"])
-            .where(F.col("old_count") != F.col("new_count"))
+            beside_stored(commit, COUNTS, differences, patients).select(
+                *COUNTS.key,
+                old_count.alias("old_count"),
+                (old_count + F.col("difference")).alias("new_count"),
+            )
         )
         current = changes.withColumnRenamed("new_count", "feature_value")
         commit.write(COUNTS, current, delete=F.col("feature_value") == 0)
         return Refresh(patients, changes)
 
-    def _all(self, commit: Commit, table: Table) -> DataFrame:
-        arrived, history = commit.read(table), self._history[table]
-        return arrived if history is None else arrived.union(history.select(arrived.columns))
+    def _merge_records(self, news: DataFrame) -> DataFrame:
+        rules = {
+            "first_date": F.least,
+            "last_date": F.greatest,
+            "dead": F.greatest,
+            "outcome_date": F.least,
+        }
+        merged = {name: rule(name, f"stored.{name}") for name, rule in rules.items()}
+        return self._dated(news.withColumns(merged))
+
+    def _dated(self, records: DataFrame) -> DataFrame:
+        return with_index_date(records, self.window.prediction_days)
+
+    def _differences(self, earlier: DataFrame, arrived: DataFrame, moves: DataFrame) -> DataFrame:
+        """The non-zero ``difference`` that the update makes to each patient's count of a code."""
+        dates = ["patient_id", "index_date"]
+        fresh = moves.select(*dates, F.lit(None).cast("date").alias("old"))
+        shifted = moves.where(self._may_cross_an_edge()).select(
+            *dates, F.col("stored.index_date").alias("old")
+        )
+        return (
+            self._crossings(KeySet(shifted, "patient_id").select(earlier), shifted)
+            .union(self._crossings(arrived, fresh))
+            .groupBy(*COUNTS.key)
+            .agg(F.sum("difference").alias("difference"))
+            .where(F.col("difference") != 0)
+        )
+
+    def _inside(self, index_date: str, event_date: str) -> Column:
+        return F.coalesce(self.window.covers(F.datediff(index_date, event_date)), F.lit(False))
+
+    def _may_cross_an_edge(self) -> Column:
+        """Whether a window moved, unless it covers the whole earlier record before and after."""
+
+        def covers_record(index_date: str) -> Column:
+            first, last = "stored.first_date", "stored.last_date"
+            return self._inside(index_date, first) & self._inside(index_date, last)
+
+        moved = ~F.col("index_date").eqNullSafe(F.col("stored.index_date"))
+        still_covered = covers_record("stored.index_date") & covers_record("index_date")
+        return F.col("stored.first_date").isNotNull() & moved & ~still_covered
+
+    def _crossings(self, events: DataFrame, windows: DataFrame) -> DataFrame:
+        """+1 for each event that the move from ``old`` to ``index_date`` lets in, -1 if out."""
+        now, before = (self._inside(at, "event_date").cast("int") for at in ("index_date", "old"))
+        countable = coded(drop_missing_values(events))
+        return (
+            lookup_join(countable, windows, "patient_id")
+            .select(*COUNTS.key, (now - before).alias("difference"))
+            .where(F.col("difference") != 0)
+        )
+
 
-    def _recount(self, commit: Commit, events: DataFrame, outcomes: DataFrame) -> DataFrame:
-        dates = index_dates(events, outcomes, self.window.prediction_days)
-        aligned = align_to_index(events, commit.write(INDEX_DATES, dates))
-        return count_features(observed_events(aligned, self.window)).drop("label")
+def _records(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row for each patient in either table, with the dates that fix their window."""
+    spans = (
+        identified(events)
+        .groupBy("patient_id")
+        .agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
+    )
+    return spans.join(death_dates(outcomes), "patient_id", "full")

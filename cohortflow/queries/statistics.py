@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import codes, statistics
-from cohortflow.operators.timeline import fill_missing_values
+from cohortflow.operators.timeline import fill_missing_values, impute_mean_values
 from cohortflow.plans.statistics import run_cohort_report, run_cohort_statistics
 from cohortflow.sources.warehouse import Warehouse
 
@@ -89,3 +89,9 @@ def lab_results_filled(spark: SparkSession, folder: str) -> DataFrame:
     """The laboratory events, with absent results set to zero and marked."""
     labs = codes.filter_codes(Warehouse(spark, folder).events, "LAB")
     return fill_missing_values(labs).drop("event_description")
+
+
+def lab_results_imputed(spark: SparkSession, folder: str) -> DataFrame:
+    """The laboratory events, with absent results of common tests set to the test's mean."""
+    labs = codes.filter_codes(Warehouse(spark, folder).events, "LAB")
+    return impute_mean_values(labs.drop("event_description"))

@@ -110,3 +110,15 @@ SELECT patient_id, event_id, event_date, coalesce(e.value, 0) AS value,
        e.value IS NULL AS was_missing
 FROM patient_events e WHERE contains(event_id, 'LAB')
 """
+
+IMPUTED_LAB_RESULTS = """
+WITH labs AS (FROM patient_events WHERE contains(event_id, 'LAB')),
+own_means AS (
+    SELECT event_id, patient_id, avg(value) AS own_mean
+    FROM labs WHERE patient_id IS NOT NULL AND isfinite(value) GROUP BY ALL
+),
+means AS (SELECT event_id, avg(own_mean) AS mean FROM own_means GROUP BY ALL HAVING count(*) > 10)
+SELECT patient_id, event_id, event_date, coalesce(labs.value, mean) AS value,
+       labs.value IS NULL AND mean IS NOT NULL AS imputed
+FROM labs LEFT JOIN means USING (event_id)
+"""

@@ -5,11 +5,11 @@ up each table, so a job that stops before writing it has changed nothing, and re
 half a change. One job writes to a store at a time.
 """
 
-import copy
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,71 +33,13 @@ class Table:
     key: tuple[str, ...] = ()
 
 
-class TableStore:
-    """The tables under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._commits = Location(spark, path) / "commits"
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit; empty if it was never written."""
-        return self._latest().read(table)
-
-    def folder(self, table: Table) -> str:
-        """The plain Parquet folder that holds a table which is always replaced as a whole."""
-        ((name, _),) = self._latest().folders[table.name]
-        return f"{self.path}/{table.name}/{name}"
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch of the store's stream is already committed."""
-        return batch_id <= self._latest().batch_id
-
-    @contextmanager
-    def commit(self, batch_id: int | None = None) -> Iterator["Commit"]:
-        """Gather writes, and make all of them visible at once if the block ends normally."""
-        commit = self._latest()
-        before = copy.deepcopy(commit.folders)
-        yield commit
-        if batch_id is None and commit.folders == before:
-            return
-        state = {
-            "batch_id": commit.batch_id if batch_id is None else batch_id,
-            "folders": commit.folders,
-        }
-        (self._commits / f"{commit.number:012d}.json").create_text(json.dumps(state))
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders left by merges and stopped jobs, for a retention policy to clear."""
-        in_use = {name for name, _ in self._latest().folders.get(table.name, [])}
-        home = Location(self.spark, f"{self.path}/{table.name}")
-        return [f"{home.path}/{name}" for name in home.names() if name not in in_use]
-
-    def _latest(self) -> "Commit":
-        count = self._count_commits()
-        if count == 0:
-            return Commit(self, 0, batch_id=-1, folders={})
-        state = (self._commits / f"{count - 1:012d}.json").read_text()
-        return Commit(self, count, **json.loads(state))
-
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so a search finds the last without listing them."""
-        count, stride = 0, 1
-        while stride:
-            if (self._commits / f"{count + stride - 1:012d}.json").exists():
-                count, stride = count + stride, stride * 2
-            else:
-                stride //= 2
-        return count
-
-
 @dataclass
-class Commit:
-    """A change in the making. Its reads include its own writes."""
+class Snapshot:
+    """All tables as of one commit. ``folders`` gives each table's folder names and generations."""
 
-    store: TableStore
-    number: int
+    spark: SparkSession
+    path: str
+    commits: int
     batch_id: int
     folders: dict[str, list[tuple[str, int]]]
 
@@ -105,12 +47,38 @@ class Commit:
         """Whether ``table`` was ever written."""
         return table.name in self.folders
 
+    def paths(self, table: Table) -> list[str]:
+        """The folders of ``table``, oldest first."""
+        return [f"{self.path}/{table.name}/{name}" for name, _ in self.folders.get(table.name, [])]
+
     def read(self, table: Table) -> DataFrame:
-        """The current rows of ``table``."""
-        names = [name for name, _ in self.folders.get(table.name, [])]
-        if not names:
-            return local_frame(self.store.spark, [], table.schema)
-        return _live(self._combined(table, names))
+        """The rows of ``table``; none if it was never written."""
+        if not self.has(table):
+            return local_frame(self.spark, [], table.schema)
+        return _live(self._combined(table, self.paths(table)))
+
+    def _combined(self, table: Table, paths: list[str]) -> DataFrame:
+        """The newest row of each key. The oldest, largest folder is filtered, never regrouped."""
+        if not table.key or len(paths) == 1:
+            return self._scan(table, *paths)
+        oldest, *newer = (self._scan(table, path) for path in paths)
+        changes = newer[0]
+        if len(newer) > 1:
+            numbered = [rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(newer)]
+            newest = F.max_by(F.struct(*oldest.columns), "_turn").alias("newest")
+            versions = reduce(DataFrame.union, numbered).groupBy(*table.key)
+            changes = versions.agg(newest).select("newest.*")
+        return changes.unionByName(oldest.join(changes, list(table.key), "anti"))
+
+    def _scan(self, table: Table, *paths: str) -> DataFrame:
+        return self.spark.read.schema(f"{table.schema}, _deleted boolean").parquet(*paths)
+
+
+class Commit(Snapshot):
+    """A change in the making. Its reads include its own writes.
+
+    Different tables may be written from different threads.
+    """
 
     def write(self, table: Table, rows: DataFrame, delete: Column | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key; return them as stored.
@@ -123,9 +91,9 @@ class Commit:
             *(F.col(field.name).cast(field.dataType) for field in fields),
             (F.lit(False) if delete is None else delete).alias("_deleted"),
         )
-        name = self._add_folder(table, typed, generation=0)
+        written = self._add_folder(table, typed, generation=0)
         self._merge_small_folders(table)
-        return _live(self._scan(table, name))
+        return _live(self._scan(table, written))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of ``table``; return them as stored."""
@@ -133,40 +101,83 @@ class Commit:
         return self.write(table, rows)
 
     def _add_folder(self, table: Table, rows: DataFrame, generation: int) -> str:
-        name = f"{self.number:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.store.path}/{table.name}/{name}")
+        name = f"{self.commits:012d}-{uuid.uuid4().hex}"
+        path = f"{self.path}/{table.name}/{name}"
+        rows.write.parquet(path)
         self.folders.setdefault(table.name, []).append((name, generation))
-        return name
+        return path
 
     def _merge_small_folders(self, table: Table) -> None:
         folders = self.folders[table.name]
         while len(folders) >= _MERGE_AT and folders[-_MERGE_AT][1] == folders[-1][1]:
             generation = folders[-1][1] + 1
-            merged = self._combined(table, [name for name, _ in folders[-_MERGE_AT:]])
+            merged = self._combined(table, self.paths(table)[-_MERGE_AT:])
             del folders[-_MERGE_AT:]
             if not folders:
                 merged = merged.where(~F.col("_deleted"))
             self._add_folder(table, merged.hint("rebalance"), generation)
 
-    def _combined(self, table: Table, names: list[str]) -> DataFrame:
-        """The newest row of each key. The oldest, largest folder is filtered, never regrouped."""
-        if not table.key or len(names) == 1:
-            return self._scan(table, *names)
-        oldest, *newer = (self._scan(table, name) for name in names)
-        dated = [rows.withColumn("_age", F.lit(-age)) for age, rows in enumerate(newer)]
-        changes = (
-            reduce(DataFrame.union, dated)
-            .groupBy(*table.key)
-            .agg(F.min_by(F.struct(*oldest.columns), "_age").alias("_newest"))
-            .select("_newest.*")
-            if len(newer) > 1
-            else newer[0]
-        )
-        return changes.unionByName(oldest.join(changes, list(table.key), "anti"))
 
-    def _scan(self, table: Table, *names: str) -> DataFrame:
-        paths = [f"{self.store.path}/{table.name}/{name}" for name in names]
-        return self.store.spark.read.schema(f"{table.schema}, _deleted boolean").parquet(*paths)
+class TableStore:
+    """The tables under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def snapshot(self) -> Snapshot:
+        """The tables as of the last commit, for reading several of them consistently."""
+        count = self._count_commits()
+        if count == 0:
+            return Snapshot(self.spark, self.path, count, batch_id=-1, folders={})
+        state = json.loads(self._commit_file(count - 1).read_text())
+        return Snapshot(self.spark, self.path, count, **state)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as of the last commit."""
+        return self.snapshot().read(table)
+
+    def folder(self, table: Table) -> str:
+        """The plain Parquet folder that holds a table which is always replaced as a whole."""
+        (path,) = self.snapshot().paths(table)
+        return path
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch of the store's stream is already committed."""
+        return batch_id <= self.snapshot().batch_id
+
+    @contextmanager
+    def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
+        """Gather writes, and make all of them visible at once if the block ends normally."""
+        before = self.snapshot()
+        reached = before.batch_id if batch_id is None else batch_id
+        after = Commit(self.spark, self.path, before.commits, reached, deepcopy(before.folders))
+        yield after
+        if (after.batch_id, after.folders) != (before.batch_id, before.folders):
+            state = {"batch_id": after.batch_id, "folders": after.folders}
+            self._commit_file(before.commits).create_text(json.dumps(state))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders left by merges and stopped jobs, for a retention policy to clear.
+
+        Ask while no job is writing: the folders of an unfinished commit are among them.
+        """
+        home = Location(self.spark, f"{self.path}/{table.name}")
+        present = {f"{home.path}/{name}" for name in home.names()}
+        return sorted(present - set(self.snapshot().paths(table)))
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{number:012d}.json")
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+        count, stride = 0, 1
+        while stride:
+            if self._commit_file(count + stride - 1).exists():
+                count, stride = count + stride, stride * 2
+            else:
+                stride //= 2
+        return count
 
 
 def _live(rows: DataFrame) -> DataFrame:

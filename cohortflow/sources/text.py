@@ -9,6 +9,7 @@ from cohortflow.operators.ordering import number_runs, sort_rows
 from cohortflow.sources.filesystem import publish
 
 _SPLIT = ["file_path", "file_block_start"]
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +31,11 @@ def read_numbered_lines(
 
 def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Store the ``line`` column. The files, taken in name order, are sorted by ``order_by``."""
-    publish(lines.sparkSession, path, sort_rows(lines, order_by).select("line").write.text)
+    line = F.col("line")
+    # Readers drop a byte order mark at the start of a file, so one that is data is doubled there.
+    at_risk = (F.monotonically_increasing_id() % 2**33 == 0) & line.startswith(_BYTE_ORDER_MARK)
+    text = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    publish(lines.sparkSession, path, sort_rows(lines, order_by).select(text).write.text)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ def ingest_event_files(
 
 
 def _file_lines(commit: Commit, batch: DataFrame) -> None:
-    checked, accepted = materialize(batch, commit.store.spark), F.col("reason").isNull()
+    checked, accepted = materialize(batch, commit.spark), F.col("reason").isNull()
     commit.write(EVENTS, checked.where(accepted))
     commit.write(QUARANTINE, checked.where(~accepted))
     date = F.when(accepted, F.col("event_date"))

@@ -1,5 +1,7 @@
 """The whole system as one stream: ingest, refresh features, score, retrain, switch models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,10 @@ from cohortflow.operators.joins import KeySet
 from cohortflow.operators.scoring import Scorer, predict_label, score_patients
 from cohortflow.operators.timeline import living
 from cohortflow.plans.deliveries import quarantine_unidentified
-from cohortflow.plans.feature_table import COUNTS, INDEX_DATES, FeatureTable
+from cohortflow.plans.feature_table import COUNTS, PATIENTS, FeatureTable
+from cohortflow.session import run_together
 from cohortflow.sources.delimited import parse_lines
+from cohortflow.sources.scratch import materialize
 from cohortflow.sources.store import Commit, Table
 from cohortflow.streaming.inbox import receive
 from cohortflow.streaming.runner import commit_together
@@ -82,28 +86,40 @@ class RiskLoop:
         vectors: DataFrame,
         feedback: DataFrame,
     ) -> None:
-        refresh = self.features.update(
-            commit, quarantine_unidentified(commit, events), quarantine_unidentified(commit, deaths)
+        everybody = not commit.has(PATIENT_RISK)
+        patients, (scorer, version, retrained) = run_together(
+            self.store.spark,
+            partial(self._take_in_records, commit, events, deaths),
+            partial(self._predict_and_learn, commit, vectors, feedback),
         )
+        everybody |= retrained and version % self._rescore_every == 0
+        self._rescore(commit, scorer, version, None if everybody else patients)
+
+    def _take_in_records(self, commit: Commit, events: DataFrame, deaths: DataFrame) -> KeySet:
+        events, deaths = (quarantine_unidentified(commit, lines) for lines in (events, deaths))
+        return self.features.update(commit, events, deaths).patients
+
+    def _predict_and_learn(
+        self, commit: Commit, vectors: DataFrame, feedback: DataFrame
+    ) -> tuple[Scorer, int, bool]:
+        """Returns the ensemble after this batch, its version, and whether that is a new one."""
         if not commit.has(ENSEMBLE):
             commit.replace(ENSEMBLE, _versioned(self._first_models, 0))
         scorer = Scorer(commit.read(ENSEMBLE))
         version = scorer.models.select("model_version").first()[0]
-
         news = receive(commit, vectors, feedback, scorer.n_features)
         predictions = predict_label(scorer.ensemble_probability(news.vectors))
         commit.write(VECTOR_RISK, _versioned(predictions, version))
 
-        everybody = not commit.has(PATIENT_RISK)
-        if not news.judged.isEmpty():
-            version += 1
-            retrained = continue_training(news.judged, ["given_at", "feedback_id"], scorer.models)
-            scorer = Scorer(commit.replace(ENSEMBLE, _versioned(retrained, version)))
-            everybody |= version % self._rescore_every == 0
-        self._rescore(commit, scorer, version, None if everybody else refresh.patients)
+        judged = materialize(news.judged)
+        if judged.isEmpty():
+            return scorer, version, False
+        retrained = continue_training(judged, ["given_at", "feedback_id"], scorer.models)
+        stored = commit.replace(ENSEMBLE, _versioned(retrained, version + 1))
+        return Scorer(stored), version + 1, True
 
     def _rescore(self, commit: Commit, scorer: Scorer, version: int, only: KeySet | None) -> None:
-        index, counts = commit.read(INDEX_DATES), commit.read(COUNTS)
+        index, counts = commit.read(PATIENTS), commit.read(COUNTS)
         if only is not None:
             index, counts = only.select(index), only.select(counts)
         scores = score_patients(living(index).drop("label"), counts, self._vocabulary, scorer)

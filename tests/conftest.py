@@ -9,6 +9,16 @@ from cohortflow import settings
 from cohortflow.session import build_session
 from tests import tables
 
+# Limits so low that small tables take the paths meant for very large ones.
+AS_IF_HUGE = {
+    settings.BROADCAST_BYTES.key: 0,
+    settings.HOT_KEY_ROWS.key: 20,
+    settings.SEGMENT_ROWS.key: 70,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[4]",
         {
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs end before the optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -71,13 +83,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Limits so low that small tables take the paths meant for very large ones."""
-    configure(settings.BROADCAST_BYTES.key, 0)
-    configure(settings.HOT_KEY_ROWS.key, 20)
-    configure(settings.SEGMENT_ROWS.key, 70)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    """Apply :data:`AS_IF_HUGE` until the test ends."""
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["typical", "hostile", "empty", "as_if_huge"])

@@ -1,5 +1,7 @@
 """Each query that SQL can state gives what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortflow import settings
@@ -22,6 +24,7 @@ from cohortflow.queries import (
     streams_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_HUGE
 
 STATEMENTS = {
     files.load_event_files: files_sql.PARSED_EVENT_LINES,
@@ -62,6 +65,7 @@ STATEMENTS = {
     statistics.code_dictionary: statistics_sql.CODE_DICTIONARY,
     statistics.filter_codes: statistics_sql.DIAGNOSES_AND_MEDICATIONS,
     statistics.lab_results_filled: statistics_sql.FILLED_LAB_RESULTS,
+    statistics.lab_results_imputed: statistics_sql.IMPUTED_LAB_RESULTS,
     features.index_dates: features_sql.INDEX_DATES,
     features.aligned_events: features_sql.ALIGNED_EVENTS,
     features.observation_window_events: features_sql.OBSERVED_EVENTS,
@@ -110,17 +114,34 @@ STATEMENTS = {
     streams.stream_match_feedback: streams_sql.MATCHED_FEEDBACK,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+def compare(spark, query, folder: str, large: bool) -> None:
+    session = spark.newSession()
+    if large:
+        for key, value in AS_IF_HUGE.items():
+            session.conf.set(key, value)
+        session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        session.conf.set("spark.sql.ansi.enabled", False)
+        if query.__module__ != streams.__name__:
+            session.conf.set(settings.BROADCAST_WEIGHTS.key, 0)
+    assert_matches_sql(query(session, folder), folder, STATEMENTS[query])
 
 
-@each_query
-def test_result(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, typical, hostile, empty):
+    """The selected comparisons, run side by side because one alone leaves Spark mostly idle."""
+    folders = {"typical": typical, "hostile": hostile, "empty": empty, "as_if_huge": hostile}
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, tables): pool.submit(compare, spark, query, folders[tables], tables == "as_if_huge")
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_result_by_the_paths_for_large_data(spark, hostile, as_if_huge, configure, query):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    if query.__module__ != streams.__name__:
-        configure(settings.BROADCAST_WEIGHTS.key, 0)
-    assert_matches_sql(query(spark, hostile), hostile, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["typical", "hostile", "empty", "as_if_huge"])
+def test_result(comparisons, tables, query):
+    comparisons[query, tables].result()

@@ -30,15 +30,16 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def half_copies(spark, hot: int | None) -> DataFrame:
+def half_copies(spark, hot: int | None, count: int = 16_000) -> DataFrame:
     key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id") % 1000)
-    return spark.range(16_000, numPartitions=64).select(key.alias("key"))
+    return spark.range(count, numPartitions=64).select(key.alias("key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_one(spark, as_if_huge, how):
-    facts = half_copies(spark, 7).union(half_copies(spark, None))
+    facts = half_copies(spark, 7, 1000).union(half_copies(spark, None, 1000))
     rows = [(7, "a"), (7, "a"), (7, "b"), (9, "c"), (None, "d"), (-1, "e")]
+    rows += [(key, "many") for key in (11, None) for _ in range(200)] + [(7, "many")] * 20
     lookup = local_frame(spark, rows, "key long, name string")
     assert_rows(lookup_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 
@@ -50,6 +51,12 @@ def test_a_hot_key_is_spread_over_join_tasks(spark, as_if_huge, configure, hot):
     assert largest_share(lookup_join(half_copies(spark, hot), lookup, "key", "left")) < 0.15
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(spark, as_if_huge, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    facts = spark.range(1000).select(F.col("id").alias("key"), "id")
+    assert largest_share(lookup_join(facts, half_copies(spark, 7), "key", "left")) < 0.15
+
+
 def test_a_hot_key_is_spread_over_sort_tasks(spark, as_if_huge, configure):
     configure("spark.sql.shuffle.partitions", 16)
     ordered = sort_rows(half_copies(spark, 7), ["key"]).withColumn("task", F.spark_partition_id())

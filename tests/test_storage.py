@@ -13,7 +13,7 @@ from cohortflow.sources import scratch
 from cohortflow.sources.filesystem import publish
 from cohortflow.sources.parquet import save_table
 from cohortflow.sources.store import Table, TableStore
-from cohortflow.sources.text import read_numbered_lines
+from cohortflow.sources.text import read_numbered_lines, write_lines
 from tests.compare import assert_rows
 
 KEYED = Table("keyed", "id long, amount long", key=("id",))
@@ -113,3 +113,11 @@ def test_lines_are_numbered_in_file_order(spark, tmp_path, configure, split_byte
         lines += own
     numbered = read_numbered_lines(spark, str(tmp_path)).select("line_id", "line")
     assert_rows(numbered, enumerate(lines, start=1))
+
+
+def test_lines_come_back_in_order_with_their_byte_order_marks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortflow.operators.ordering._MAX_SORTED_PARTS", 3)
+    rows = [(number, f"\ufeff{number}") for number in range(1, 30)]
+    write_lines(local_frame(spark, rows[::-1], "id long, line string"), f"{tmp_path}/text", ["id"])
+    assert len(list(tmp_path.glob("text/part-*"))) == 3
+    assert_rows(read_numbered_lines(spark, f"{tmp_path}/text").select("line_id", "line"), rows)
