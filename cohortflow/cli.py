@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow import defaults
 from cohortflow.learning.sgd import Bagging, Sgd
-from cohortflow.learning.tasks import PENALTIES
+from cohortflow.learning.tasks.passes import PENALTIES
 from cohortflow.operators.timeline import StudyWindow
 from cohortflow.plans.evaluation import run_evaluate_ensemble, run_evaluate_models
 from cohortflow.plans.features import run_feature_etl
@@ -115,7 +116,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     query = all_queries()[args.name]
     if args.state and "state" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} keeps no state")
+        raise ValueError(f"{args.name} keeps no state")
     return query(spark, args.tables, args.state) if args.state else query(spark, args.tables)
 
 
@@ -171,5 +172,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.job(build_session(args.master), args)
-    (save_table(result, args.save) if args.save else result).show(truncate=80)
+    try:
+        result = args.job(build_session(args.master), args)
+        (save_table(result, args.save) if args.save else result).show(truncate=80)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"cohortflow: error: {mistake}") from mistake

@@ -8,10 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def keyed_bits(seed: int, purpose: str, *keys: Column) -> Column:
+    """64 random bits for each key. Draws for different purposes are independent."""
+    return F.xxhash64(F.lit(seed).cast("long"), F.lit(purpose), *keys)
+
+
 def keyed_uniform(seed: int, purpose: str, *keys: Column) -> Column:
-    """A uniform draw from [0, 1) for each key. Draws for different purposes are independent."""
-    bits = F.xxhash64(F.lit(seed).cast("long"), F.lit(purpose), *keys)
-    return F.shiftrightunsigned(bits, 11) / float(2**53)
+    """The same as a uniform draw from [0, 1)."""
+    return F.shiftrightunsigned(keyed_bits(seed, purpose, *keys), 11) / float(2**53)
 
 
 def drawn_members(key: Column, model_ids: range, ratio: float, seed: int) -> Column:

@@ -3,13 +3,15 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.learning import tasks
+from cohortflow.learning.tasks.arrays import Batches
+from cohortflow.learning.tasks.sums import Block, add_totals, pack_blocks, sum_over_blocks
 
 _TASKS_PER_CORE = 4
 
@@ -18,7 +20,7 @@ _FAN_IN = 32
 
 
 @contextmanager
-def packed(samples: DataFrame) -> Iterator[DataFrame]:
+def packed(samples: DataFrame, n_features: int) -> Iterator[DataFrame]:
     """The samples' ``label``, ``fold`` and ``features`` as cached blocks, for :func:`sum_blocks`.
 
     The cache keeps its lineage, so blocks on a lost executor are rebuilt from the source.
@@ -29,8 +31,9 @@ def packed(samples: DataFrame) -> Iterator[DataFrame]:
         F.col("features.idx").alias("idx"),
         F.col("features.value").alias("value"),
     )
-    schema = ", ".join(f"{name} binary" for name in tasks.Block._fields)
-    blocks = flat.mapInArrow(tasks.pack_blocks, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    schema = ", ".join(f"{name} binary" for name in Block._fields)
+    blocks = flat.mapInArrow(partial(pack_blocks, n_features=n_features), schema)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cores = samples.sparkSession.sparkContext.defaultParallelism
         yield blocks.coalesce(cores * _TASKS_PER_CORE)
@@ -46,9 +49,8 @@ def sum_blocks(
     The arguments and the result are as large as the models, whatever the number of samples.
     """
     shared = blocks.sparkSession.sparkContext.broadcast(arguments)
-    sum_over_blocks = tasks.sum_over_blocks
 
-    def sum_partition(batches: tasks.Batches) -> tasks.Batches:
+    def sum_partition(batches: Batches) -> Batches:
         return sum_over_blocks(batches, lambda block: measure(block, *shared.value))
 
     partials = blocks.mapInArrow(sum_partition, "total binary")
@@ -57,7 +59,7 @@ def sum_blocks(
         count = math.ceil(count / _FAN_IN)
         branches = partials.withColumn("branch", F.spark_partition_id() % count)
         grouped = branches.repartitionById(count, "branch").groupBy("branch")
-        partials = grouped.applyInArrow(tasks.add_totals, "total binary")
+        partials = grouped.applyInArrow(add_totals, "total binary")
     try:
         totals = [np.frombuffer(row.total).reshape(shape) for row in partials.collect()]
     finally:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.defaults import ETA, MU, N_FEATURES
-from cohortflow.learning import tasks
 from cohortflow.learning.blocks import packed, sum_blocks
 from cohortflow.learning.optimizer import Optimizer
+from cohortflow.learning.tasks.sums import loss_and_gradient, squared_values
 from cohortflow.session import local_frame
 from cohortflow.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def batch_gradient_descent(
 ) -> DataFrame:
     """Model 0 after ``steps`` steps down the mean gradient; ``objective`` is its mean loss."""
     weights = np.zeros((1, n_features))
-    with packed(samples.withColumn("fold", F.lit(0))) as blocks:
+    with packed(samples.withColumn("fold", F.lit(0)), n_features) as blocks:
         count, loss, gradient = _evaluate(blocks, weights, [NO_FOLD])
         for _ in range(steps if count[0] else 0):
             weights = weights - eta * gradient / count[0]
@@ -86,9 +86,9 @@ def fit_together(
     """
     steep = _steep_samples(stored, n_features)
     held_out = [problem.held_out for problem in problems]
-    with packed(stored.where(F.col("peak") <= steep.cutoff)) as blocks:
+    with packed(stored.where(F.col("peak") <= steep.cutoff), n_features) as blocks:
         shape = (len(problems), 1 + n_features)
-        squares = sum_blocks(blocks, tasks.squared_values, shape, n_features, held_out)
+        squares = sum_blocks(blocks, squared_values, shape, n_features, held_out)
         copies = np.array([steep.copies * (steep.folds != fold) for fold in held_out])
         counts = squares[:, 0] + copies.sum(axis=1)
         sizes = np.maximum(counts, 1)
@@ -119,7 +119,7 @@ def _evaluate(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: each model's number of samples, summed loss and summed gradient."""
     shape = (len(weights), 2 + weights.shape[1])
-    totals = sum_blocks(blocks, tasks.loss_and_gradient, shape, weights, held_out)
+    totals = sum_blocks(blocks, loss_and_gradient, shape, weights, held_out)
     return totals[:, 0], totals[:, 1], totals[:, 2:]
 
 

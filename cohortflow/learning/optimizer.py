@@ -10,7 +10,7 @@ from collections import deque
 
 import numpy as np
 
-from cohortflow.learning.tasks import sigmoid
+from cohortflow.learning.tasks.arrays import sigmoid
 
 _HISTORY = 20
 _SUFFICIENT_DECREASE = 1e-4

@@ -10,7 +10,8 @@ from cohortflow.defaults import N_FEATURES, SEED
 from cohortflow.functions.draws import drawn_members
 from cohortflow.functions.vectors import euclidean_norm, log_loss, mean_probability
 from cohortflow.learning.gradient import Problem, fit_together, store_in_folds
-from cohortflow.learning.sgd import DEFAULT_SGD, Sgd, fit_sgd, numbered_models, shuffled, untrained
+from cohortflow.learning.relay import DEFAULT_SGD, Sgd, untrained
+from cohortflow.learning.sgd import fit_sgd, fit_shuffled
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.roc import roc_auc, roc_curve
 from cohortflow.operators.scoring import Scorer
@@ -55,9 +56,7 @@ def sweep_ensemble_settings(
     largest = max(sizes)
     pools = {ratio: range(k * largest, (k + 1) * largest) for k, ratio in enumerate(ratios)}
     draws = [drawn_members(F.col(key), pool, ratio, seed) for ratio, pool in pools.items()]
-    ordered, order_by = shuffled(training, key, seed)
-    start = numbered_models(training.sparkSession, largest * len(ratios), sgd)
-    models = fit_sgd(ordered, F.concat(*draws), order_by, start, sgd)
+    models = fit_shuffled(training, key, F.concat(*draws), largest * len(ratios), sgd, seed)
 
     ensembles = [(size, ratio, pools[ratio][:size]) for size, ratio in product(sizes, ratios)]
     opinions = [

@@ -1,59 +1,27 @@
-"""One-pass stochastic gradient descent for any number of models at once.
+"""Training by one pass of stochastic gradient descent: one model, one per group, or an ensemble.
 
-Each step needs the weights left by the step before, so one model's pass cannot be divided among
-tasks without changing its result. It runs as a relay instead: the samples are parsed and cut into
-ordered segments in parallel, every model takes one bounded segment at a time in a task of its own,
-and the models are stored in between, so a lost executor costs one segment at most.
+An exact pass is sequential within each model; see :mod:`cohortflow.learning.relay`. Where a single
+model must scale with the cluster, use :func:`train_averaged`, or the converged fit in
+:mod:`cohortflow.learning.gradient`.
 
-Where a single model must scale with the cluster, use :func:`train_averaged`, or the converged fit
-in :mod:`cohortflow.learning.gradient`.
+The samples are read several times, so materialize them if they are costly to compute.
 """
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from cohortflow import defaults, settings
-from cohortflow.functions.draws import drawn_members, keyed_uniform
-from cohortflow.learning import tasks
-from cohortflow.operators.ordering import ordered_segments
+from cohortflow import defaults
+from cohortflow.functions.draws import drawn_members, keyed_bits, keyed_uniform
+from cohortflow.learning.relay import DEFAULT_SGD, Sgd, numbered_models, relay, separate_passes
 from cohortflow.operators.sampling import bagging_ratio
 from cohortflow.operators.scoring import weight_rows
-from cohortflow.session import default_settings
-from cohortflow.sources.scratch import materialize
 
-_MODEL_COLUMNS = ("model_id", "eta", "mu", "n_seen", "weights")
-
-# Parcels are large rows. Sent to Python a few at a time, they reuse the same small buffers.
-_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
-
-@dataclass(frozen=True)
-class Sgd:
-    """The settings of a pass.
-
-    Penalty ``l2`` shrinks every weight at every sample. ``active_abs`` subtracts a share of the
-    magnitude from just the weights that a sample touches; it is no proper regulariser, and is here
-    to reproduce models that were trained with it. Both are the same when ``mu`` is 0.
-    """
-
-    eta: float = defaults.ETA
-    mu: float = defaults.MU
-    n_features: int = defaults.N_FEATURES
-    penalty: str = "l2"
-
-    def __post_init__(self) -> None:
-        if self.penalty not in tasks.PENALTIES:
-            raise ValueError(f"penalty must be one of {sorted(tasks.PENALTIES)}")
-        if self.eta <= 0 or self.mu < 0 or self.n_features < 0:
-            raise ValueError("eta must be positive, and mu and n_features cannot be negative")
+_STRETCH_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -66,112 +34,42 @@ class Bagging:
     quantize: bool = False
 
 
-DEFAULT_SGD = Sgd()
 DEFAULT_BAGGING = Bagging()
 
 
-class Leg(NamedTuple):
-    """One segment of a relay: its samples, all models after it and the predictions made in it."""
-
-    samples: DataFrame
-    models: DataFrame
-    predictions: DataFrame
-
-
-def relay(
+def fit_sgd(
     samples: DataFrame,
     members: Column,
     order_by: Sequence[str],
     models: DataFrame | None = None,
     sgd: Sgd = DEFAULT_SGD,
     sample_id: Column | None = None,
-) -> Iterator[Leg]:
-    """Take the samples in the total order ``order_by`` through the models, segment by segment.
-
-    ``members`` is the array of model ids that see a sample. Those in ``models`` go on from their
-    stored state with their own ``eta`` and ``mu``; others start from zero under ``sgd``. A sample
-    with a null label is not learnt from but predicted, and reported under its ``sample_id``.
-    The samples are read several times, so materialize them if they are costly to compute.
-    """
-    spark = samples.sparkSession
-    models = numbered_models(spark, 0, sgd) if models is None else models
-    cores = spark.sparkContext.defaultParallelism
-    runners = min(models.count(), cores) or cores
-    steps = _steps(samples, members, order_by, sample_id)
-    for segment in ordered_segments(steps, ["position"], settings.SEGMENT_ROWS.of(spark)):
-        leg = _leg(segment, models, sgd, runners)
-        models = leg.models
-        yield leg
-
-
-def _steps(
-    samples: DataFrame, members: Column, order_by: Sequence[str], sample_id: Column | None = None
 ) -> DataFrame:
-    return samples.select(
-        members.cast("array<long>").alias("members"),
-        F.struct(*order_by).alias("position"),
-        (F.lit(None) if sample_id is None else sample_id).cast("long").alias("sample_id"),
-        F.col("label").cast("double"),
-        F.col("features.idx").alias("idx"),
-        F.col("features.value").alias("value"),
-    )
+    """The models at the end of a :func:`relay`."""
+    (last,) = deque(relay(_labelled(samples), members, order_by, models, sgd, sample_id), maxlen=1)
+    return last.models
 
 
-def _leg(steps: DataFrame, models: DataFrame, sgd: Sgd, runners: int) -> Leg:
-    """Samples are decoded in parallel, which leaves a model's own task little but arithmetic.
+def fit_shuffled(
+    samples: DataFrame, key: str, members: Column, count: int, sgd: Sgd, seed: int
+) -> DataFrame:
+    """``count`` new models, each of which meets its samples in a repeatable order of its own.
 
-    Models go to tasks by remainder, because hashing a handful of ids would bunch them.
+    With one order for all, the members' chance errors would be alike and not average out.
     """
-    parcels = steps.mapInArrow(tasks.deal, "model_id long, parcel binary")
-    passes = (
-        parcels.unionByName(models.select(*_MODEL_COLUMNS), allowMissingColumns=True)
-        .withColumn("runner", F.pmod("model_id", F.lit(runners)).cast("int"))
-        .repartitionById(runners, "runner")
-        .groupBy("runner", "model_id")
-        .applyInArrow(*_group_task(tasks.run_parcels, sgd))
-    )
-    with default_settings(steps.sparkSession, _SMALL_TRANSFERS):
-        done = materialize(passes)
-    is_model = F.col("probability").isNull()
-    return Leg(
-        steps.withColumn("model_id", F.explode("members")),
-        done.where(is_model).select(*_MODEL_COLUMNS),
-        done.where(~is_model).select("sample_id", "model_id", "n_seen", "probability"),
-    )
+    start = numbered_models(samples.sparkSession, count, sgd)
+    return fit_sgd(shuffled(samples, key, seed), members, ["stretch"], start, sgd, F.col("ticket"))
 
 
-def _group_task(run: Callable, sgd: Sgd) -> tuple[Callable, StructType]:
-    """The function and schema that ``applyInArrow`` takes."""
-    plain = asdict(sgd)
-    return lambda group: run(group, plain), from_arrow_schema(tasks.PASS_OUTPUT)
+def shuffled(samples: DataFrame, key: str, seed: int) -> DataFrame:
+    """Add a random ``stretch``, which all models take in turn, and a ``ticket`` to order it by.
 
-
-def fit_sgd(
-    samples: DataFrame,
-    members: Column,
-    order_by: Sequence[str],
-    models: DataFrame | None = None,
-    sgd: Sgd = DEFAULT_SGD,
-) -> DataFrame:
-    """The models at the end of a :func:`relay`."""
-    return deque(relay(samples, members, order_by, models, sgd), maxlen=1)[0].models
-
-
-def untrained(ids: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
-    """A zero model for each ``model_id``. Columns ``eta`` and ``mu`` override ``sgd``."""
-    given = {name: F.col(name) for name in ids.columns}
-    return ids.select(
-        "model_id",
-        given.get("eta", F.lit(float(sgd.eta))).alias("eta"),
-        given.get("mu", F.lit(float(sgd.mu))).alias("mu"),
-        F.lit(0).cast("long").alias("n_seen"),
-        F.array_repeat(F.lit(0.0), sgd.n_features).alias("weights"),
-    )
-
-
-def numbered_models(spark: SparkSession, count: int, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
-    """Untrained models with ids from 0."""
-    return untrained(spark.range(count, numPartitions=1).toDF("model_id"), sgd)
+    Shared stretches let the models share stored segments.
+    """
+    stretches = math.ceil(samples.count() / _STRETCH_ROWS)
+    stretch = F.floor(keyed_uniform(seed, "stretch", F.col(key)) * stretches)
+    ticket = keyed_bits(seed, "order", F.col(key))
+    return samples.withColumns({"stretch": stretch, "ticket": ticket})
 
 
 def train_sgd(samples: DataFrame, order_by: Sequence[str], sgd: Sgd = DEFAULT_SGD) -> DataFrame:
@@ -193,20 +91,13 @@ def continue_training(samples: DataFrame, order_by: Sequence[str], models: DataF
     return fit_sgd(samples, everyone, order_by, models)
 
 
-def shuffled(samples: DataFrame, key: str, seed: int) -> tuple[DataFrame, list[str]]:
-    """The samples with a repeatable random order that is unrelated to labels, and its columns."""
-    return samples.withColumn("_turn", keyed_uniform(seed, "order", F.col(key))), ["_turn", key]
-
-
 def train_ensemble(
     samples: DataFrame, key: str, bagging: Bagging = DEFAULT_BAGGING, sgd: Sgd = DEFAULT_SGD
 ) -> DataFrame:
     """Models from 0, each trained on its own subsample. One that draws nothing stays at zero."""
     chance = bagging_ratio(bagging.members, bagging.ratio, bagging.quantize)
     members = drawn_members(F.col(key), range(bagging.members), chance, bagging.seed)
-    ordered, order_by = shuffled(samples, key, bagging.seed)
-    start = numbered_models(samples.sparkSession, bagging.members, sgd)
-    return fit_sgd(ordered, members, order_by, start, sgd)
+    return fit_shuffled(samples, key, members, bagging.members, sgd, bagging.seed)
 
 
 def train_averaged(
@@ -221,17 +112,10 @@ def train_averaged(
     This is parallelized SGD (Zinkevich et al., NIPS 2010). Its weights are not those of a single
     pass, but its running time falls with the number of executors.
     """
-    ordered, order_by = shuffled(samples, key, seed)
-    shards = max(math.ceil(ordered.count() / shard_rows), 1)
+    shards = max(math.ceil(samples.count() / shard_rows), 1)
     shard = F.floor(keyed_uniform(seed, "shard", F.col(key)) * shards)
-    trained = (
-        _steps(ordered, F.array(shard), order_by)
-        .withColumn("model_id", F.col("members")[0].cast("int"))
-        .repartitionById(shards, "model_id")
-        .groupBy("model_id")
-        .applyInArrow(*_group_task(tasks.run_shard, sgd))
-    )
-    return average_models(trained.select(*_MODEL_COLUMNS), sgd)
+    ordered = _labelled(samples).withColumn("ticket", keyed_bits(seed, "order", F.col(key)))
+    return average_models(separate_passes(ordered, shard, shards, ["ticket"], sgd), sgd)
 
 
 def average_models(models: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
@@ -250,3 +134,8 @@ def average_models(models: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
         F.max("n_seen").alias("n_seen"),
         F.sort_array(F.collect_list(F.struct("idx", "weight"))).weight.alias("weights"),
     )
+
+
+def _labelled(samples: DataFrame) -> DataFrame:
+    """A pass would take a missing label as a request to predict; in training it is a fault."""
+    return samples.withColumn("label", F.coalesce(F.col("label").cast("double"), F.lit(math.nan)))

@@ -1,16 +1,15 @@
-"""The NumPy code that runs inside Spark tasks, on Arrow batches of sparse samples."""
+"""One model's stochastic gradient pass over one bounded segment of samples."""
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Batches = Iterator[pa.RecordBatch]
+from cohortflow.learning.tasks.arrays import Batches, entries
 
-# A stochastic gradient pass gives rows of two kinds: models, which have weights, and predictions.
+# A pass gives rows of two kinds: models, which have weights, and predictions.
 PASS_OUTPUT = pa.schema(
     {
         "model_id": pa.int64(),
@@ -24,35 +23,6 @@ PASS_OUTPUT = pa.schema(
 )
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    small = np.exp(-np.abs(margins))
-    return np.where(margins >= 0, 1.0, small) / (1.0 + small)
-
-
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The length of each row's ``idx`` and ``value`` lists, and both lists laid end to end."""
-    lengths = batch["idx"].value_lengths().fill_null(0).to_numpy()
-    idx, value = batch["idx"].flatten(), batch["value"].flatten()
-    if idx.null_count or value.null_count or (len(idx) and idx.to_numpy().min() < 0):
-        raise ValueError("a sample has a missing value, or a missing or negative index")
-    if not set(batch["label"].unique().to_pylist()) <= {0, 1, None}:
-        raise ValueError("labels must be 0 or 1")
-    return lengths, idx.to_numpy(), value.to_numpy()
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Each row's indices and values, and whether the indices ascend and so cannot repeat."""
-    lengths, idx, value = _entries(batch)
-    idx = idx.astype(np.intp)
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    setbacks = (rows[1:] == rows[:-1]) & (idx[1:] <= idx[:-1])
-    ascending = np.bincount(rows[1:][setbacks], minlength=len(lengths)) == 0
-    ends = np.cumsum(lengths).tolist()
-    for start, end, distinct in zip([0, *ends], ends, ascending.tolist()):
-        yield idx[start:end], value[start:end], distinct
-
-
 class Learner:
     """One model during a stochastic gradient pass.
 
@@ -149,11 +119,13 @@ def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
     """
     learner, learn, output = Learner(model), PENALTIES[penalty], []
     if steps is not None:
-        keys = steps.select(["position"]).flatten()
+        turns = own_turns(steps["sample_id"].fill_null(0).to_numpy(), learner.model_id)
+        keys = steps.select(["position"]).flatten().append_column("turn", [turns])
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
         for batch in steps.take(order).to_batches(max_chunksize=10_000):
             labels, sample_ids = batch["label"].to_pylist(), batch["sample_id"].to_pylist()
-            for label, sample_id, (idx, value, distinct) in zip(labels, sample_ids, _rows(batch)):
+            vectors = _vectors(batch, len(learner.unscaled))
+            for label, sample_id, (idx, value, distinct) in zip(labels, sample_ids, vectors):
                 if label is None:
                     output.append(learner.prediction(sample_id, idx, value))
                 else:
@@ -162,66 +134,19 @@ def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
     return pa.Table.from_pylist([*output, learner.model()], PASS_OUTPUT)
 
 
-class Block(NamedTuple):
-    """Many samples in flat arrays, which cross between the JVM and Python as plain bytes."""
-
-    lengths: np.ndarray
-    idx: np.ndarray
-    value: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
+def own_turns(sample_ids: np.ndarray, model_id: int) -> np.ndarray:
+    """Sort keys that put randomly numbered samples in a different order for every model."""
+    (multiplier,) = np.random.SeedSequence(model_id % 2**64).generate_state(1, np.uint64)
+    return sample_ids.astype(np.uint64) * (multiplier | np.uint64(1))
 
 
-_BLOCK_TYPES = (np.int32, np.int32, np.float64, np.float64, np.int32)
-
-
-def pack_blocks(batches: Batches) -> Batches:
-    """Turn each batch of samples into one row that holds a :class:`Block`."""
-    for batch in batches:
-        arrays = (*_entries(batch), batch["label"].to_numpy(), batch["fold"].to_numpy())
-        cells = [[array.astype(kind).tobytes()] for array, kind in zip(arrays, _BLOCK_TYPES)]
-        yield pa.record_batch(cells, names=Block._fields)
-
-
-def sum_over_blocks(batches: Batches, measure: Callable[[Block], np.ndarray]) -> Batches:
-    """Reduce a partition of blocks to one row: the sum of ``measure``, as bytes."""
-    total = None
-    for batch in batches:
-        for cells in zip(*batch.columns):
-            arrays = (np.frombuffer(cell.as_py(), kind) for cell, kind in zip(cells, _BLOCK_TYPES))
-            part = measure(Block(*arrays))
-            total = part if total is None else total + part
-    if total is not None:
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-
-def add_totals(partials: pa.Table) -> pa.Table:
-    """Add up a few rows of :func:`sum_over_blocks`."""
-    total = sum(np.frombuffer(partial) for partial in sorted(partials["total"].to_pylist()))
-    return pa.table({"total": [total.tobytes()]})
-
-
-def loss_and_gradient(block: Block, weights: np.ndarray, held_out: list[int]) -> np.ndarray:
-    """Per model, over the samples outside its held-out fold: count, loss, then the gradient."""
-    rows = np.repeat(np.arange(len(block.label)), block.lengths)
-    idx = block.idx.astype(np.intp)
-    result = np.empty((len(weights), 2 + weights.shape[1]))
-    for totals, model, fold in zip(result, weights, held_out):
-        used = block.fold != fold
-        margins = np.bincount(rows, model[idx] * block.value, len(block.label))
-        residuals = (sigmoid(margins) - block.label) * used
-        totals[0] = used.sum()
-        totals[1] = np.logaddexp(0.0, (1.0 - 2.0 * block.label) * margins)[used].sum()
-        totals[2:] = np.bincount(idx, residuals[rows] * block.value, len(model))
-    return result
-
-
-def squared_values(block: Block, n_features: int, held_out: list[int]) -> np.ndarray:
-    """Per held-out fold, over the samples outside it: count, then each feature's sum of squares."""
-    result = np.empty((len(held_out), 1 + n_features))
-    for totals, fold in zip(result, held_out):
-        used = block.fold != fold
-        totals[0] = used.sum()
-        squares = np.repeat(used, block.lengths) * block.value**2
-        totals[1:] = np.bincount(block.idx, squares, n_features)
-    return result
+def _vectors(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Each row's indices and values, and whether the indices ascend and so cannot repeat."""
+    lengths, idx, value = entries(batch, width)
+    idx = idx.astype(np.intp)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    setbacks = (rows[1:] == rows[:-1]) & (idx[1:] <= idx[:-1])
+    ascending = np.bincount(rows[1:][setbacks], minlength=len(lengths)) == 0
+    ends = np.cumsum(lengths).tolist()
+    for start, end, distinct in zip([0, *ends], ends, ascending.tolist()):
+        yield idx[start:end], value[start:end], distinct

@@ -16,9 +16,9 @@ from cohortflow.operators.timeline import (
     DEFAULT_WINDOW,
     StudyWindow,
     align_events,
-    drop_missing_values,
     observation_window,
 )
+from cohortflow.operators.values import drop_missing_values
 from cohortflow.sources.scratch import materialize
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.defaults import OBSERVATION_DAYS, PREDICTION_DAYS
-from cohortflow.functions.parsing import is_finite
-from cohortflow.operators.codes import coded
 from cohortflow.operators.cohorts import death_dates, identified
 from cohortflow.operators.joins import lookup_join
+from cohortflow.operators.values import drop_missing_values
 from cohortflow.sources.scratch import materialize
 
 _INDEX = ("patient_id", "label", "index_date")
@@ -103,41 +102,6 @@ def observation_window(
     return aligned.where(window.covers(F.col("time_difference")))
 
 
-def drop_missing_values(events: DataFrame) -> DataFrame:
-    """The events that have a value; zero is one."""
-    return events.where(F.col("value").isNotNull())
-
-
-def fill_missing_values(events: DataFrame, value: float = 0.0) -> DataFrame:
-    """Put ``value`` where there is none, and mark those events with ``was_missing``."""
-    return events.withColumns(
-        {"value": F.coalesce("value", F.lit(value)), "was_missing": F.col("value").isNull()}
-    )
-
-
-def impute_mean_values(events: DataFrame, more_than: int = 10) -> DataFrame:
-    """Put the code's mean where there is no value, and mark those events as ``imputed``.
-
-    Each patient's own mean counts once, so that one huge record cannot set the figure. A code with
-    finite values from no ``more_than`` that many patients is too rare to trust and stays missing.
-    """
-    measured = coded(identified(events)).where(is_finite(F.col("value")))
-    means = materialize(
-        measured.groupBy("event_id", "patient_id")
-        .agg(F.avg("value").alias("value"))
-        .groupBy("event_id")
-        .agg(F.when(F.count("*") > more_than, F.avg("value")).alias("_mean"))
-        .dropna()
-    )
-    value, mean = F.col("value"), F.col("_mean")
-    return (
-        lookup_join(events, means, "event_id", "left")
-        .withColumn("imputed", value.isNull() & mean.isNotNull())
-        .withColumn("value", F.coalesce(value, mean))
-        .select(*events.columns, "imputed")
-    )
-
-
 def observed_events(aligned: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The aligned events that lie in the window and have a value."""
     inside = observation_window(aligned, window.observation_days, window.include_after_index)

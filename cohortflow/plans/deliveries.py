@@ -65,8 +65,8 @@ def ingest_events(store: TableStore, lines: DataFrame) -> None:
         ok = F.col("status") == "ok"
         checked = validate_event_lines(unseen_files(commit, EVENTS, lines))
         checked = materialize(checked.withColumn("line", F.when(~ok, F.col("line"))))
-        commit.write(EVENTS, checked.where(ok))
-        commit.write(QUARANTINE, checked.where(~ok).withColumnRenamed("status", "reason"))
+        rejected = checked.where(~ok).withColumnRenamed("status", "reason")
+        commit.write_all({EVENTS: checked.where(ok), QUARANTINE: rejected})
 
 
 def summarize_history(store: TableStore, events: DataFrame) -> None:

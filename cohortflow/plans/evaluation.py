@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.scoring import Scorer
+from cohortflow.sources.filesystem import check_replaceable
 from cohortflow.sources.parquet import load_models, save_table
 from cohortflow.sources.scratch import scratch_scope
 from cohortflow.sources.svmlight import load_samples
@@ -36,5 +37,6 @@ def run_evaluate_ensemble(
 def _testing_set(
     spark: SparkSession, testing_path: str, result_path: str, scorer: Scorer
 ) -> DataFrame:
+    check_replaceable(spark, result_path)
     rejected_path = f"{result_path.rstrip('/')}.rejected"
     return load_samples(spark, testing_path, rejected_path, scorer.n_features)

@@ -1,7 +1,5 @@
 """Stored count features that follow new events and deaths."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,10 @@ from cohortflow.operators.timeline import (
     DEFAULT_WINDOW,
     StudyWindow,
     align_to_index,
-    drop_missing_values,
     observed_events,
     with_index_date,
 )
+from cohortflow.operators.values import drop_missing_values
 from cohortflow.plans.deliveries import beside_stored, unseen_files
 from cohortflow.session import local_frame
 from cohortflow.sources.delimited import parse_events, parse_outcomes
@@ -38,13 +36,6 @@ PATIENTS = Table(
 NEW_EVENTS = Table("new_events", "patient_id long, event_id string, event_date date, value double")
 
 
-class Refresh(NamedTuple):
-    """What an update did: whom it touched, and each count that moved from old to new."""
-
-    patients: KeySet
-    changes: DataFrame
-
-
 class FeatureTable:
     """``COUNTS`` and ``PATIENTS`` over a fixed history, if any, and all that arrived since.
 
@@ -63,6 +54,7 @@ class FeatureTable:
     ):
         self.store = store
         self.window = window
+        self._has_history = events is not None or outcomes is not None
         self._no_deaths = local_frame(store.spark, [], schemas.OUTCOMES.toDDL())
         self._events = local_frame(store.spark, [], NEW_EVENTS.schema) if events is None else events
         self._outcomes = self._no_deaths if outcomes is None else outcomes
@@ -78,41 +70,52 @@ class FeatureTable:
         """Count the history, unless that was already done."""
         with self.store.commit() as commit:
             if not commit.has(COUNTS):
-                index = commit.write(PATIENTS, self._dated(_records(self._events, self._outcomes)))
-                observed = observed_events(align_to_index(self._events, index), self.window)
-                commit.write(COUNTS, count_features(observed))
+                self._count_history(commit)
 
     def refresh(self, event_lines: DataFrame, outcome_lines: DataFrame) -> DataFrame:
         """Take in delivered files that were not taken before, and return the changed counts."""
         with self.store.commit() as commit:
             events = parse_events(unseen_files(commit, NEW_EVENTS, event_lines))
             outcomes = parse_outcomes(unseen_files(commit, PATIENTS, outcome_lines))
-            return self.update(commit, events, outcomes).changes
+            changes = materialize(self._take_in(commit, events, outcomes)[1])
+            _write_counts(commit, changes)
+            return changes
 
     def update(
         self, commit: Commit, events: DataFrame, outcomes: DataFrame | None = None
-    ) -> Refresh:
-        """Add events and deaths as part of ``commit``. A history must have been built first."""
+    ) -> KeySet:
+        """Add events and deaths as part of ``commit``, and return the patients that they name."""
+        outcomes = self._no_deaths if outcomes is None else outcomes
+        patients, changes = self._take_in(commit, events, outcomes)
+        _write_counts(commit, changes)
+        return patients
+
+    def _take_in(
+        self, commit: Commit, events: DataFrame, outcomes: DataFrame
+    ) -> tuple[KeySet, DataFrame]:
+        """Store the news; return its patients and each changed ``old_count`` and ``new_count``."""
+        if self._has_history and not commit.has(COUNTS):
+            self._count_history(commit)
         earlier = commit.read(NEW_EVENTS)
         earlier = earlier.union(self._events.select(earlier.columns))
         arrived = commit.write(NEW_EVENTS, identified(events))
-        news = materialize(_records(arrived, self._no_deaths if outcomes is None else outcomes))
+        news = materialize(_records(arrived, outcomes))
         patients = KeySet(news, "patient_id")
         moves = materialize(self._merge_records(beside_stored(commit, PATIENTS, news, patients)))
         commit.write(PATIENTS, moves)
 
         differences = self._differences(earlier, arrived, moves)
         old_count = F.coalesce("stored.feature_value", F.lit(0))
-        changes = materialize(
-            beside_stored(commit, COUNTS, differences, patients).select(
-                *COUNTS.key,
-                old_count.alias("old_count"),
-                (old_count + F.col("difference")).alias("new_count"),
-            )
+        return patients, beside_stored(commit, COUNTS, differences, patients).select(
+            *COUNTS.key,
+            old_count.alias("old_count"),
+            (old_count + F.col("difference")).alias("new_count"),
         )
-        current = changes.withColumnRenamed("new_count", "feature_value")
-        commit.write(COUNTS, current, delete=F.col("feature_value") == 0)
-        return Refresh(patients, changes)
+
+    def _count_history(self, commit: Commit) -> None:
+        index = commit.write(PATIENTS, self._dated(_records(self._events, self._outcomes)))
+        observed = observed_events(align_to_index(self._events, index), self.window)
+        commit.write(COUNTS, count_features(observed))
 
     def _merge_records(self, news: DataFrame) -> DataFrame:
         rules = {
@@ -167,6 +170,11 @@ class FeatureTable:
         )
 
 
+def _write_counts(commit: Commit, changes: DataFrame) -> None:
+    current = changes.withColumnRenamed("new_count", "feature_value")
+    commit.write(COUNTS, current, delete=F.col("feature_value") == 0)
+
+
 def _records(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row for each patient in either table, with the dates that fix their window."""
     spans = (

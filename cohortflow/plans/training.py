@@ -15,6 +15,7 @@ from cohortflow.learning.sgd import (
     train_ensemble,
     train_sgd,
 )
+from cohortflow.sources.filesystem import check_replaceable
 from cohortflow.sources.parquet import save_models
 from cohortflow.sources.scratch import scratch_scope
 from cohortflow.sources.svmlight import load_samples
@@ -61,4 +62,5 @@ def run_train_ensemble(
 
 
 def _training_set(spark: SparkSession, training_path: str, model_path: str, sgd: Sgd) -> DataFrame:
+    check_replaceable(spark, model_path)
     return load_samples(spark, training_path, f"{model_path.rstrip('/')}.rejected", sgd.n_features)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.parsing import strip
-from cohortflow.operators import features, sampling, timeline
+from cohortflow.operators import features, sampling, timeline, values
 from cohortflow.operators.cohorts import patient_labels
 from cohortflow.plans.features import fit_on_training_side, run_feature_etl, write_split
 from cohortflow.sources.delimited import write_vocabulary
@@ -38,7 +38,7 @@ def observation_window_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_missing_values(spark: SparkSession, folder: str) -> DataFrame:
     """The events that have a value."""
-    return timeline.drop_missing_values(Warehouse(spark, folder).events)
+    return values.drop_missing_values(Warehouse(spark, folder).events)
 
 
 def count_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,9 +52,9 @@ def register_external_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each entry of the assessment vectors as a dated event, so that event operators apply."""
-    entries = Warehouse(spark, folder).vectors.select("*", F.inline("features"))
-    return delimited.conform_events(entries, {"event_id": "idx", "event_date": "observed_at"})
+    """The death register as events of code ``DEATH``, so that event operators apply to it."""
+    sources = {"event_id": F.lit("DEATH"), "event_date": "outcome_date", "value": "label"}
+    return delimited.conform_events(Warehouse(spark, folder).outcomes, sources)
 
 
 def ingest_validated_events(spark: SparkSession, folder: str) -> DataFrame:

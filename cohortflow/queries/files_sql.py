@@ -24,10 +24,10 @@ SELECT patient_id, count(*) AS lines, max(event_date) AS last_date
 FROM delivered_events GROUP BY patient_id
 """
 
-VECTOR_ENTRIES_AS_EVENTS = """
-SELECT patient_id, entry.idx::VARCHAR AS event_id, NULL::VARCHAR AS event_description,
-       observed_at::DATE AS event_date, entry.value AS value
-FROM (SELECT *, unnest(features) AS entry FROM patient_vectors)
+DEATHS_AS_EVENTS = """
+SELECT patient_id, 'DEATH' AS event_id, NULL::VARCHAR AS event_description,
+       outcome_date AS event_date, label::DOUBLE AS value
+FROM mortality
 """
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import codes, statistics
-from cohortflow.operators.timeline import fill_missing_values, impute_mean_values
+from cohortflow.operators.values import fill_missing_values, impute_mean_values
 from cohortflow.plans.statistics import run_cohort_report, run_cohort_statistics
 from cohortflow.sources.warehouse import Warehouse
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cohortflow.operators import statistics
 from cohortflow.operators.cohorts import ALIVE, DEAD, with_cohort
 from cohortflow.sources.delimited import parse_lines
+from cohortflow.sources.filesystem import Location
 
 
 def register_external_table(
@@ -21,11 +22,13 @@ def register_external_table(
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain table name")
-    table = f"{name}_text"
+    files, table = Location(spark, path), f"{name}_text"
+    if not files.exists():
+        raise FileNotFoundError(f"{path} does not exist")
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table; dropping it would lose its data")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    lines = spark.catalog.createTable(table, path, "text", StructType().add("line", "string"))
+    lines = spark.catalog.createTable(table, files.uri(), "text", StructType.fromDDL("line string"))
     parse_lines(lines, schema).select(schema.names).createOrReplaceTempView(name)
     return spark.table(name)
 

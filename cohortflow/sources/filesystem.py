@@ -24,6 +24,10 @@ class Location:
         parent = self._system.makeQualified(self._target).getParent().toString()
         return Location(self.spark, parent) / name
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._system.makeQualified(self._target).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._target)
@@ -72,19 +76,23 @@ class TemporaryFolder(Location):
         self._system.delete(self._target, True)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but part files and markers: it must be a slip."""
+    if not all(name.startswith(("part-", "_", ".")) for name in Location(spark, path).names()):
+        raise FileExistsError(f"{path} holds files that are not the output of a Spark job")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a folder, and leave exactly that output at ``path``.
 
     An earlier output, complete or cut short, stays readable until the new one is whole, and is
-    then kept beside it as ``_<name>.previous-<id>``. A folder that holds anything but Spark's
-    part files and markers is refused, because it is probably a mistyped path.
+    then kept beside it as ``_<name>.previous-<id>``.
     """
     target = Location(spark, path)
     if not target.exists():
         write(path)
         return
-    if not all(name.startswith(("part-", "_", ".")) for name in target.names()):
-        raise FileExistsError(f"{path} holds files that are not the output of a Spark job")
+    check_replaceable(spark, path)
     draft = target.hidden_sibling("draft")
     write(draft.path)
     target.rename(target.hidden_sibling("previous"))

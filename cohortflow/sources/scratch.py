@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.sources.filesystem import TemporaryFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -35,10 +35,10 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is cleared when the :func:`scratch_scope` or the application ends."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = TemporaryFolder(spark, shared_folder(spark)).path
-    return f"{_scoped_folder.get() or _application_folders[context]}/{uuid.uuid4().hex}"
+    folders, shared = _application_folders.setdefault(spark.sparkContext, {}), shared_folder(spark)
+    if shared not in folders:
+        folders[shared] = TemporaryFolder(spark, shared).path
+    return f"{_scoped_folder.get() or folders[shared]}/{uuid.uuid4().hex}"
 
 
 @contextmanager

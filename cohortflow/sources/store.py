@@ -11,13 +11,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.session import local_frame
+from cohortflow.session import local_frame, run_together
 from cohortflow.sources.filesystem import Location
 
 # This many folders of one generation are rewritten as one folder of the next.
@@ -95,6 +95,10 @@ class Commit(Snapshot):
         self._merge_small_folders(table)
         return _live(self._scan(table, written))
 
+    def write_all(self, tables: dict[Table, DataFrame]) -> None:
+        """:meth:`write` several tables at the same time."""
+        run_together(self.spark, *(partial(self.write, *each) for each in tables.items()))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of ``table``; return them as stored."""
         self.folders.pop(table.name, None)

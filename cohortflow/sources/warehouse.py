@@ -112,9 +112,9 @@ class Warehouse:
         )
 
     def _lines(self, name: str, schema: str) -> DataFrame:
-        """Text costs far more to parse than to read, so a scan of few splits is spread out."""
+        """Text costs far more to parse than to move, so a table of few row groups is spread out."""
         lines = self._table(name, schema)
         cores = self.spark.sparkContext.defaultParallelism
-        if self.streaming or lines.rdd.getNumPartitions() >= cores:
+        if self.streaming or lines.rdd.getNumPartitions() > cores:
             return lines
         return lines.repartition(cores, "line_id")

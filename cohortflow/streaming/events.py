@@ -55,8 +55,6 @@ def ingest_event_files(
 
 def _file_lines(commit: Commit, batch: DataFrame) -> None:
     checked, accepted = materialize(batch, commit.spark), F.col("reason").isNull()
-    commit.write(EVENTS, checked.where(accepted))
-    commit.write(QUARANTINE, checked.where(~accepted))
     date = F.when(accepted, F.col("event_date"))
     entries = checked.groupBy("file_name").agg(
         F.count_if(accepted), F.count_if(~accepted), F.min(date), F.max(date)
@@ -67,7 +65,13 @@ def _file_lines(commit: Commit, batch: DataFrame) -> None:
         .groupBy("file_name")
         .agg(F.sum("accepted"), F.sum("rejected"), F.min("first_date"), F.max("last_date"))
     )
-    commit.write(FILE_LEDGER, totals.toDF(*earlier.columns))
+    commit.write_all(
+        {
+            EVENTS: checked.where(accepted),
+            QUARANTINE: checked.where(~accepted),
+            FILE_LEDGER: totals.toDF(*earlier.columns),
+        }
+    )
 
 
 def track_patient_metrics(

@@ -97,7 +97,7 @@ class RiskLoop:
 
     def _take_in_records(self, commit: Commit, events: DataFrame, deaths: DataFrame) -> KeySet:
         events, deaths = (quarantine_unidentified(commit, lines) for lines in (events, deaths))
-        return self.features.update(commit, events, deaths).patients
+        return self.features.update(commit, events, deaths)
 
     def _predict_and_learn(
         self, commit: Commit, vectors: DataFrame, feedback: DataFrame

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas
-from cohortflow.learning.sgd import DEFAULT_SGD, Sgd, relay
+from cohortflow.learning.relay import DEFAULT_SGD, Sgd, relay
 from cohortflow.operators.joins import lookup_join
 from cohortflow.sources.scratch import materialize
 from cohortflow.sources.store import Commit, Table, TableStore
@@ -62,8 +62,9 @@ def _learn(commit: Commit, vectors: DataFrame, feedback: DataFrame, sgd: Sgd) ->
     for leg in relay(steps, F.array("model_id"), _POSITION, models, sgd, F.col("message_id")):
         models = leg.models
         reached = leg.samples.groupBy("model_id").agg(F.max("position").alias("position"))
-        commit.write(_SNAPSHOTS, models.join(reached.select("model_id", "position.*"), "model_id"))
-        commit.write(ONLINE_PREDICTIONS, leg.predictions.withColumnsRenamed(names))
+        snapshots = models.join(reached.select("model_id", "position.*"), "model_id")
+        predictions = leg.predictions.withColumnsRenamed(names)
+        commit.write_all({_SNAPSHOTS: snapshots, ONLINE_PREDICTIONS: predictions})
     untouched = commit.read(SITE_MODELS).join(models, "model_id", "anti")
     commit.replace(SITE_MODELS, untouched.unionByName(models))
 

@@ -239,3 +239,19 @@ def test_commands_chain_from_raw_files_to_scores(spark, hostile, raw_files, tmp_
         assert shown in capsys.readouterr().out
     assert pq.read_table(tmp_path / "bag").num_rows == 2
     assert pq.read_table(tmp_path / "report").num_rows == 4
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("statistics HERE/nowhere HERE", "does not exist"),
+        ("train HERE/nowhere HERE/model", "does not exist"),
+        ("train HERE/samples.txt HERE", "not the output of a Spark job"),
+        ("train HERE/samples.txt HERE/model --eta -1", "eta must be positive"),
+        ("query top_codes HERE --state HERE/state", "keeps no state"),
+    ],
+)
+def test_a_mistaken_command_ends_with_a_message(spark, sample_file, tmp_path, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(command.replace("HERE", str(tmp_path)).split())
+    assert [str(path) for path in tmp_path.iterdir()] == [sample_file]

@@ -32,7 +32,7 @@ STATEMENTS = {
     files.read_events: files_sql.DELIVERED_EVENTS,
     files.read_outcomes: files_sql.DELIVERED_DEATHS,
     files.register_external_table: files_sql.LINES_PER_PATIENT,
-    files.conform_events: files_sql.VECTOR_ENTRIES_AS_EVENTS,
+    files.conform_events: files_sql.DEATHS_AS_EVENTS,
     files.ingest_validated_events: files_sql.VALIDATED_EVENT_LINES,
     files.load_svmlight_files: files_sql.SAMPLE_PAIRS,
     files.read_svmlight: files_sql.SAMPLE_VECTORS,

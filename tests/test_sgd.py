@@ -16,6 +16,7 @@ from cohortflow.learning.sgd import (
     train_ensemble,
     train_sgd,
 )
+from cohortflow.learning.tasks.passes import own_turns
 from cohortflow.operators.sampling import bagging_sample
 from cohortflow.queries import training
 from cohortflow.session import local_frame
@@ -52,7 +53,8 @@ def test_four_steps_worked_by_hand(spark, mu, penalty, expected):
 
 
 @pytest.mark.parametrize(
-    "label, pairs", [(-1.0, []), (1.0, [(3, 1.0)]), (1.0, [(-1, 1.0)]), (1.0, [(0, None)])]
+    "label, pairs",
+    [(-1.0, []), (None, []), (1.0, [(3, 1.0)]), (1.0, [(-1, 1.0)]), (1.0, [(0, None)])],
 )
 def test_unusable_samples_are_refused(spark, label, pairs):
     with pytest.raises(PythonException):
@@ -115,17 +117,27 @@ def test_sweep_of_step_sizes_and_penalties(spark, any_scale):
     assert_rows(training.sweep_hyperparameters(spark, any_scale), expected)
 
 
-def test_each_member_learns_from_exactly_its_bag(spark, any_scale):
+def test_each_member_learns_from_exactly_its_bag(spark, any_scale, monkeypatch):
+    monkeypatch.setattr("cohortflow.learning.sgd._STRETCH_ROWS", 40)
     samples = Warehouse(spark, any_scale).samples("training")
-    ordered, order_by = shuffled(samples, "line_id", 6505)
-    bags = bagging_sample(ordered, "line_id").orderBy(order_by)
-    dealt = rows_of(bags.select("model_id", "line_id"))
+    dealt = bagging_sample(shuffled(samples, "line_id", 6505), "line_id").toPandas()
     data = {sample.key: sample for sample in by_hand.samples(any_scale, "training")}
     members = weights_by_model(train_ensemble(samples, "line_id"))
     assert sorted(members) == [0, 1, 2, 3, 4]
     for member, weights in members.items():
-        bag = [data[key] for model_id, key in dealt if model_id == member]
-        np.testing.assert_allclose(weights, by_hand.sgd(bag), rtol=1e-10, atol=1e-12)
+        bag = dealt[dealt.model_id == member]
+        order = np.lexsort((own_turns(bag.ticket.to_numpy(), member), bag.stretch))
+        expected = by_hand.sgd([data[key] for key in bag.line_id.iloc[order]])
+        np.testing.assert_allclose(weights, expected, rtol=1e-10, atol=1e-12)
+
+
+def test_members_meet_the_same_samples_in_unrelated_orders(spark, hostile):
+    tickets = shuffled(spark.range(10_000), "id", 6505).toPandas().ticket.to_numpy()
+    turns = np.array([own_turns(tickets, member) for member in range(30)], dtype=float)
+    assert np.abs(np.corrcoef(turns) - np.eye(30)).max() < 0.05
+    samples = Warehouse(spark, hostile).samples("training")
+    members = weights_by_model(train_ensemble(samples, "line_id", Bagging(members=2, ratio=1.0)))
+    assert not np.allclose(members[0], members[1])
 
 
 def test_a_member_that_draws_nothing_is_still_a_model(spark, hostile):
