@@ -13,6 +13,7 @@ from cohortflow import defaults
 from cohortflow.learning.sgd import Bagging, Sgd
 from cohortflow.learning.tasks.passes import PENALTIES
 from cohortflow.operators.timeline import StudyWindow
+from cohortflow.plans.deliveries import QUARANTINE, ingest_events
 from cohortflow.plans.evaluation import run_evaluate_ensemble, run_evaluate_models
 from cohortflow.plans.features import run_feature_etl
 from cohortflow.plans.prediction import run_mortality_prediction, run_patient_scoring
@@ -22,6 +23,9 @@ from cohortflow.queries import all_queries
 from cohortflow.session import build_session
 from cohortflow.sources.delimited import read_events, read_outcomes
 from cohortflow.sources.parquet import load_models, load_vocabulary, save_table
+from cohortflow.sources.store import TableStore
+from cohortflow.sources.text import read_numbered_lines, stream_lines
+from cohortflow.streaming.events import FILE_LEDGER, ingest_event_files
 
 # Every argument's default and help text. Those without a default are positional.
 _ARGUMENTS: dict[str, tuple[object, str]] = {
@@ -32,6 +36,7 @@ _ARGUMENTS: dict[str, tuple[object, str]] = {
     "models": (None, "folder of saved models"),
     "vocabulary": (None, "the saved feature list of those models"),
     "output": (None, "folder for the results"),
+    "store": (None, "folder of the tables to keep"),
     "name": (None, "one of: %(choices)s"),
     "tables": (None, "folder that holds the Parquet tables"),
     "observation_days": (defaults.OBSERVATION_DAYS, "days of history that become features"),
@@ -47,12 +52,28 @@ _ARGUMENTS: dict[str, tuple[object, str]] = {
     "members": (defaults.MEMBERS, "number of models in the ensemble"),
     "ratio": (defaults.BAGGING_RATIO, "chance that a member draws a sample"),
     "quantize": (False, "round the ratio up to a multiple of 1/members"),
+    "shard_rows": (0, "average parallel passes over shards of this size; 0 is one exact pass"),
     "save": ("", "store the result in this Parquet folder"),
-    "state": ("", "folder in which a streaming query keeps its tables and progress"),
+    "state": ("", "folder in which a merging or streaming query keeps its tables"),
+    "interval": ("", "look for files this often, such as '1 minute', instead of once"),
 }
 _WINDOW = ("observation_days", "prediction_days", "include_after_index")
 _SGD = ("eta", "mu", "n_features", "penalty")
-_BAGGING = ("members", "ratio", "seed", "quantize")
+_BAGGING = ("members", "ratio", "seed", "quantize", "shard_rows")
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load new event files strictly into a table store, and quarantine bad lines."""
+    store = TableStore(spark, args.store)
+    ingest_events(store, read_numbered_lines(spark, args.events))
+    return store.read(QUARANTINE).groupBy("reason").count()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load event files into a table store as they land, and keep a ledger per file."""
+    store = TableStore(spark, args.store)
+    ingest_event_files(stream_lines(spark, args.events), store, args.interval).awaitTermination()
+    return store.read(FILE_LEDGER)
 
 
 def _statistics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,6 +142,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
+    "ingest": (_ingest, ("events", "store")),
+    "watch": (_watch, ("events", "store", "interval")),
     "statistics": (_statistics, ("events", "mortality", "save")),
     "report": (_report, ("events", "mortality", "save")),
     "features": (_features, ("events", "mortality", "output", *_WINDOW, "test_fraction", "seed")),

@@ -103,14 +103,15 @@ def relay(
 
 
 def separate_passes(
-    samples: DataFrame, shard: Column, shards: int, order_by: Sequence[str], sgd: Sgd = DEFAULT_SGD
+    samples: DataFrame, members: Column, count: int, sample_id: Column, sgd: Sgd = DEFAULT_SGD
 ) -> DataFrame:
-    """A new model for each ``shard`` from 0, all in one stage. A shard must fit into one task."""
+    """New models with ids below ``count``, all in one stage; each one's samples must fit a task."""
     plain = asdict(sgd)
     return (
-        _steps(samples, F.array(shard), order_by)
-        .withColumn("model_id", F.col("members")[0].cast("int"))
-        .repartitionById(shards, "model_id")
+        _steps(samples.withColumn("_tie", F.lit(0)), members, ["_tie"], sample_id)
+        .withColumn("model_id", F.explode(F.col("members").cast("array<int>")))
+        .drop("members")
+        .repartitionById(count, "model_id")
         .groupBy("model_id")
         .applyInArrow(lambda group: run_shard(group, plain), from_arrow_schema(PASS_OUTPUT))
         .select(*_MODEL_COLUMNS)

@@ -1,7 +1,7 @@
 """Training by one pass of stochastic gradient descent: one model, one per group, or an ensemble.
 
-An exact pass is sequential within each model; see :mod:`cohortflow.learning.relay`. Where a single
-model must scale with the cluster, use :func:`train_averaged`, or the converged fit in
+An exact pass is sequential within each model; see :mod:`cohortflow.learning.relay`. Where training
+must scale with the cluster, use :func:`fit_averaged`, or the converged fit in
 :mod:`cohortflow.learning.gradient`.
 
 The samples are read several times, so materialize them if they are costly to compute.
@@ -26,12 +26,16 @@ _STRETCH_ROWS = 50_000
 
 @dataclass(frozen=True)
 class Bagging:
-    """How an ensemble's members draw their samples; see :func:`sampling.bagging_sample`."""
+    """How an ensemble's members draw their samples; see :func:`sampling.bagging_sample`.
+
+    With ``shard_rows``, a member is trained by :func:`fit_averaged` instead of one exact pass.
+    """
 
     members: int = defaults.MEMBERS
     ratio: float = defaults.BAGGING_RATIO
     seed: int = defaults.SEED
     quantize: bool = False
+    shard_rows: int = 0
 
 
 DEFAULT_BAGGING = Bagging()
@@ -61,6 +65,23 @@ def fit_shuffled(
     return fit_sgd(shuffled(samples, key, seed), members, ["stretch"], start, sgd, F.col("ticket"))
 
 
+def fit_averaged(
+    samples: DataFrame, key: str, members: Column, count: int, sgd: Sgd, seed: int, shard_rows: int
+) -> DataFrame:
+    """``count`` new models, each the mean of passes over random shards that all run at once.
+
+    This is parallelized SGD (Zinkevich et al., NIPS 2010). Its weights are not those of a single
+    pass, but its running time falls with the number of executors.
+    """
+    shards = max(math.ceil(samples.count() / shard_rows), 1)
+    shard = F.floor(keyed_uniform(seed, "shard", F.col(key)) * shards)
+    passes = F.transform(members, lambda member: shard * count + member)
+    ticket = keyed_bits(seed, "order", F.col(key))
+    trained = separate_passes(_labelled(samples), passes, shards * count, ticket, sgd)
+    by_member = trained.withColumn("model_id", F.col("model_id") % count)
+    return _average(by_member.unionByName(numbered_models(samples.sparkSession, count, sgd)))
+
+
 def shuffled(samples: DataFrame, key: str, seed: int) -> DataFrame:
     """Add a random ``stretch``, which all models take in turn, and a ``ticket`` to order it by.
 
@@ -97,7 +118,10 @@ def train_ensemble(
     """Models from 0, each trained on its own subsample. One that draws nothing stays at zero."""
     chance = bagging_ratio(bagging.members, bagging.ratio, bagging.quantize)
     members = drawn_members(F.col(key), range(bagging.members), chance, bagging.seed)
-    return fit_shuffled(samples, key, members, bagging.members, sgd, bagging.seed)
+    arguments = samples, key, members, bagging.members, sgd, bagging.seed
+    if bagging.shard_rows:
+        return fit_averaged(*arguments, bagging.shard_rows)
+    return fit_shuffled(*arguments)
 
 
 def train_averaged(
@@ -107,32 +131,19 @@ def train_averaged(
     shard_rows: int = 100_000,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Model 0, as the mean of passes over disjoint random shards that all run at the same time.
+    """Model 0, by :func:`fit_averaged` over all samples."""
+    return fit_averaged(samples, key, F.array(F.lit(0)), 1, sgd, seed, shard_rows)
 
-    This is parallelized SGD (Zinkevich et al., NIPS 2010). Its weights are not those of a single
-    pass, but its running time falls with the number of executors.
-    """
-    shards = max(math.ceil(samples.count() / shard_rows), 1)
-    shard = F.floor(keyed_uniform(seed, "shard", F.col(key)) * shards)
-    ordered = _labelled(samples).withColumn("ticket", keyed_bits(seed, "order", F.col(key)))
-    return average_models(separate_passes(ordered, shard, shards, ["ticket"], sgd), sgd)
 
-
-def average_models(models: DataFrame, sgd: Sgd = DEFAULT_SGD) -> DataFrame:
-    """Model 0: the mean of the models, each counting by the samples it has seen; zero if none."""
-    zero = numbered_models(models.sparkSession, 1, sgd)
+def _average(models: DataFrame) -> DataFrame:
+    """The mean of the models that share an id, each counting by the samples it has seen."""
     mean = F.try_divide(F.sum(F.col("weight") * F.col("n_seen")), F.sum("n_seen"))
-    means = (
-        weight_rows(models.unionByName(zero))
-        .groupBy("idx")
+    return (
+        weight_rows(models)
+        .groupBy("model_id", "eta", "mu", "idx")
         .agg(F.sum("n_seen").alias("n_seen"), F.coalesce(mean, F.lit(0.0)).alias("weight"))
-    )
-    return means.agg(
-        F.lit(0).cast("long").alias("model_id"),
-        F.lit(float(sgd.eta)).alias("eta"),
-        F.lit(float(sgd.mu)).alias("mu"),
-        F.max("n_seen").alias("n_seen"),
-        F.sort_array(F.collect_list(F.struct("idx", "weight"))).weight.alias("weights"),
+        .groupBy("model_id", "eta", "mu", "n_seen")
+        .agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).weight.alias("weights"))
     )
 
 

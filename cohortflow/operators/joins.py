@@ -111,7 +111,7 @@ class KeySet:
         return ", ".join(f"{key}L" for (key,) in self._keys.collect())
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` with one of the keys. Parquet skips the row groups that can hold none."""
+        """The ``rows`` with one of the keys. The scan is told the keys, or at least their range."""
         count, low, high = self._summary
         size = count * FIELD_BYTES
         if count == 0:

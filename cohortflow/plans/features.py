@@ -14,12 +14,13 @@ from cohortflow.operators.features import (
     encode_features,
     window_counts,
 )
+from cohortflow.operators.ordering import sort_rows
 from cohortflow.operators.sampling import TESTING, TRAINING, side, train_test_split
 from cohortflow.operators.timeline import DEFAULT_WINDOW, StudyWindow, align_events, observed_events
 from cohortflow.session import run_together
 from cohortflow.sources.delimited import read_events, read_outcomes, write_stage, write_vocabulary
 from cohortflow.sources.parquet import save_vocabulary
-from cohortflow.sources.scratch import materialize
+from cohortflow.sources.scratch import checkpoint, materialize
 from cohortflow.sources.svmlight import with_svmlight_line
 from cohortflow.sources.text import read_numbered_lines, write_lines
 
@@ -37,38 +38,34 @@ def run_feature_etl(
 
     Every stage is kept as sorted text under ``output``: ``alive_events``, ``dead_events``,
     ``filtered_events``, ``counts``, ``vocabulary``, ``indexed_counts``, ``scaled_values``,
-    ``samples``, ``training`` and ``testing``.
+    ``samples``, ``training`` and ``testing``. Three sorts serve all of them, because codes and
+    their indices sort alike and filtering keeps an order.
     """
     events = materialize(read_events(spark, events_path).drop("event_description"))
-    outcomes = read_outcomes(spark, outcomes_path)
-    aligned = materialize(align_events(events, outcomes, window.prediction_days))
+    aligned = align_events(events, read_outcomes(spark, outcomes_path), window.prediction_days)
+    aligned = checkpoint(sort_rows(aligned, ["patient_id", "event_id", "time_difference"]))
     observed = observed_events(aligned, window)
     counts = materialize(count_features(observed))
     vocabulary = build_vocabulary(counts)
-    scaled = apply_vocabulary(counts, vocabulary)
-    lines = with_svmlight_line(assemble_vectors(scaled, "label")).select("patient_id", "line")
-    samples = materialize(train_test_split(lines, "patient_id", test_fraction, seed))
+    scaled = checkpoint(sort_rows(apply_vocabulary(counts, vocabulary), ["patient_id", "idx"]))
+    vectors = sort_rows(assemble_vectors(scaled, "label"), ["patient_id"])
+    lines = with_svmlight_line(vectors).select("patient_id", "line")
+    samples = checkpoint(train_test_split(lines, "patient_id", test_fraction, seed))
 
-    by_code, by_index = ["patient_id", "event_id"], ["patient_id", "idx"]
-    by_time = [*by_code, "time_difference"]
-    stages = {
-        "alive_events": (aligned.where(F.col("label") == 0), by_time),
-        "dead_events": (aligned.where(F.col("label") == 1), by_time),
-        "filtered_events": (observed, by_time),
-        "counts": (counts.select(*by_code, "feature_value"), by_code),
-        "indexed_counts": (scaled.select(*by_index, "feature_value"), by_index),
-        "scaled_values": (scaled.select(*by_index, "value"), by_index),
+    outputs = {
+        "alive_events": (write_stage, aligned.where(F.col("label") == 0)),
+        "dead_events": (write_stage, aligned.where(F.col("label") == 1)),
+        "filtered_events": (write_stage, observed),
+        "counts": (write_stage, scaled.select("patient_id", "event_id", "feature_value")),
+        "vocabulary": (write_vocabulary, vocabulary),
+        "indexed_counts": (write_stage, scaled.select("patient_id", "idx", "feature_value")),
+        "scaled_values": (write_stage, scaled.select("patient_id", "idx", "value")),
+        "samples": (write_lines, samples),
+        TRAINING: (write_lines, side(samples, TRAINING)),
+        TESTING: (write_lines, side(samples, TESTING)),
     }
-    run_together(
-        spark,
-        *(
-            partial(write_stage, rows, f"{output}/{name}", order_by=order)
-            for name, (rows, order) in stages.items()
-        ),
-        partial(write_vocabulary, vocabulary, f"{output}/vocabulary"),
-        partial(write_lines, samples, f"{output}/samples", ["patient_id"]),
-        partial(write_split, samples, output, "patient_id"),
-    )
+    writes = [partial(write, rows, f"{output}/{name}") for name, (write, rows) in outputs.items()]
+    run_together(spark, *writes)
     return samples
 
 

@@ -62,3 +62,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but the partitions and their rows keep their order."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

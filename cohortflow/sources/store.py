@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.operators.ordering import sort_rows
 from cohortflow.session import local_frame, run_together
 from cohortflow.sources.filesystem import Location
 
@@ -26,7 +27,10 @@ _MERGE_AT = 16
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema. With a ``key``, a newer row replaces an older one."""
+    """A table's name and DDL schema. With a ``key``, a newer row replaces an older one.
+
+    Merged folders are sorted by the first column, so that lookups by its range skip most files.
+    """
 
     name: str
     schema: str
@@ -119,7 +123,7 @@ class Commit(Snapshot):
             del folders[-_MERGE_AT:]
             if not folders:
                 merged = merged.where(~F.col("_deleted"))
-            self._add_folder(table, merged.hint("rebalance"), generation)
+            self._add_folder(table, sort_rows(merged, merged.columns[:1]), generation)
 
 
 class TableStore:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow import settings
 from cohortflow.operators.ordering import number_runs, sort_rows
 from cohortflow.sources.filesystem import publish
 
@@ -17,6 +18,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).drop(*_SPLIT)
 
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_lines`, for files as they land in a folder. Their ``line_id`` is null."""
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
+    line_id = F.lit(None).cast("long").alias("line_id")
+    return reader.text(path).select(line_id, "_metadata.file_name", F.col("value").alias("line"))
+
+
 def read_numbered_lines(
     spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:

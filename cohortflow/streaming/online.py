@@ -31,7 +31,7 @@ ONLINE_PREDICTIONS = Table(
     key=("vector_id",),
 )
 _TIMELINE = Table(
-    "timeline", f"model_id long, {_POSITION_SCHEMA}, label int, features {schemas.SPARSE_VECTOR}"
+    "timeline", f"{_POSITION_SCHEMA}, model_id long, label int, features {schemas.SPARSE_VECTOR}"
 )
 _SNAPSHOTS = Table(
     "snapshots", f"{schemas.MODELS}, {_POSITION_SCHEMA}", key=("model_id", *_POSITION)

@@ -223,6 +223,8 @@ def test_invalid_vectors_are_reported_once_each(spark, hostile, tmp_path):
 def test_commands_chain_from_raw_files_to_scores(spark, hostile, raw_files, tmp_path, capsys):
     raw = " ".join(raw_files)
     commands = {
+        f"ingest {raw_files[0]} OUT/loaded": "bad_quoting",
+        f"watch {raw_files[0]} OUT/landed": "part-00000",
         f"statistics {raw}": "top_drug",
         f"report {raw} --save OUT/report": "encounter",
         f"features {raw} OUT/etl --observation-days 365 --test-fraction 0.5": "training",

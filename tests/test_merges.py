@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators.features import window_counts
+from cohortflow.operators.timeline import StudyWindow
 from cohortflow.plans import deliveries
 from cohortflow.plans.feature_table import COUNTS, FeatureTable
 from cohortflow.queries import files_sql, merges_sql
@@ -80,6 +81,18 @@ def test_death_register(stored, store, hostile, in_fits_and_starts):
     assert_matches_sql(store.read(deliveries.QUARANTINE).select("line_id"), hostile, anonymous)
 
 
+@pytest.mark.parametrize("window", [StudyWindow(365, 0), StudyWindow(include_after_index=True)])
+def test_counts_follow_index_dates_that_move_both_ways(stored, store, window):
+    features = FeatureTable(store, window=window)
+    old_events = F.coalesce(F.year("event_date") < 3265, F.lit(False))
+    late_deaths = F.coalesce(F.year("outcome_date") >= 3265, F.lit(True))
+    nothing = F.lit(False)
+    for events, deaths in ((old_events, nothing), (~old_events, late_deaths), (nothing, ~nothing)):
+        with store.commit() as commit:
+            features.update(commit, stored.events.where(events), stored.outcomes.where(deaths))
+    assert_rows(store.read(COUNTS), rows_of(window_counts(*stored.history, window).drop("label")))
+
+
 def test_feature_table(stored, store, in_fits_and_starts):
     features = FeatureTable(store, *stored.history)
 

@@ -192,6 +192,19 @@ def test_averaged_shards_see_every_sample_and_predict_as_well(spark, hostile):
     assert averaged > single - 0.03
 
 
+def test_averaged_members_keep_their_bags_and_predict_as_well(spark, hostile):
+    samples = Warehouse(spark, hostile).samples("training")
+    held_out = by_hand.samples(hostile, "testing")
+    seen, areas = [], []
+    for shard_rows in (0, 100):
+        models = train_ensemble(samples, "line_id", Bagging(shard_rows=shard_rows)).collect()
+        seen.append({model.model_id: model.n_seen for model in models})
+        members = [np.array(model.weights) for model in models]
+        areas.append(by_hand.auc(by_hand.ensemble_scores(members, held_out)))
+    assert seen[0] == seen[1]
+    assert areas[1] > areas[0] - 0.03
+
+
 def test_averaged_model_has_a_row_per_feature(spark, folder):
     result = rows_of(training.train_sgd_averaged(spark, folder))
     assert sorted(row[0] for row in result) == list(range(tables.N_FEATURES))
