@@ -195,6 +195,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cohortflow").setLevel(logging.INFO)
     try:
         result = args.job(build_session(args.master), args)
         (save_table(result, args.save) if args.save else result).show(truncate=80)

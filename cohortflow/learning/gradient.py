@@ -96,10 +96,11 @@ def fit_together(
             Optimizer(square[1:] / 4 / size, steep.walls, copy / size, problem.mu, tolerance)
             for problem, square, copy, size in zip(problems, squares, copies, sizes)
         ]
-        for _ in range(max_passes):
+        for number in range(max_passes):
             running = [k for k, optimizer in enumerate(optimizers) if not optimizer.finished]
             if not running:
                 break
+            log.info("pass %d, with %d fits still open", number + 1, len(running))
             trials = np.array([optimizers[k].trial for k in running])
             _, losses, gradients = _evaluate(blocks, trials, [held_out[k] for k in running])
             for k, loss, gradient in zip(running, losses, gradients):

@@ -6,6 +6,7 @@ ordered segments in parallel, every model takes one bounded segment at a time in
 and the models are stored in between, so a lost executor costs one segment at most.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from cohortflow.operators.ordering import ordered_segments
 from cohortflow.session import default_settings
 from cohortflow.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MODEL_COLUMNS = ("model_id", "eta", "mu", "n_seen", "weights")
 
 # Parcels are large rows. Sent to Python a few at a time, they reuse the same small buffers.
@@ -96,8 +99,10 @@ def relay(
     cores = spark.sparkContext.defaultParallelism
     runners = min(models.count(), cores) or cores
     steps = _steps(samples, members, order_by, sample_id)
-    for segment in ordered_segments(steps, ["position"], settings.SEGMENT_ROWS.of(spark)):
+    segments = ordered_segments(steps, ["position"], settings.SEGMENT_ROWS.of(spark))
+    for number, segment in enumerate(segments, start=1):
         leg = _leg(segment, models, sgd, runners)
+        log.info("models stored after segment %d", number)
         models = leg.models
         yield leg
 

@@ -13,7 +13,7 @@ from cohortflow.sources.scratch import materialize, scratch_scope
 from cohortflow.sources.store import Commit, Table, TableStore
 
 # The number of state partitions over which the rows of one key are spread.
-LANES = 16
+_LANES = 16
 
 
 def commit_batches(
@@ -72,7 +72,7 @@ def deduplicated(stream: DataFrame, key: str) -> DataFrame:
 
     Copies are first thinned out in lanes, so a flood of one message does not land on one task.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % LANES)
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
     return in_lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 
@@ -86,12 +86,17 @@ def append_unseen(commit: Commit, table: Table, rows: DataFrame, key: str) -> Da
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State outgrows the heap, so it lives in RocksDB, in one partition per core."""
+    """State outgrows the heap, so it lives in RocksDB, in one partition per core.
+
+    The first start fixes that number for good, and a cluster may not have all its cores yet.
+    """
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else 200
     return {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest)),
     }

@@ -57,12 +57,13 @@ COLUMNS = {
 
 # U+FF21 sorts after the emoji in UTF-16 but before it in UTF-8.
 _CODES = [f"{kind}{number}" for kind in ("DIAG", "LAB", "DRUG") for number in (1, 2, 3, 4, 10, 99)]
-_ODD_CODES = ["", " LAB1", "LAB1 ", "lab1", "DRUGLAB7", 'LAB"5', "LABＡ", "LAB\U0001f600", "X"]
+_ODD_CODES = ["", " LAB1", "LAB1 ", "lab1", "DRUGLAB7", 'LAB"5', "LAB\uff21", "LAB\U0001f600", "X"]
 _DATASETS = ("training", "testing")
 _PATIENTS = [-5, 0, 2**40, 2**63 - 1, *range(1, 30)]
 _DAY_ZERO = date(3265, 3, 1)
 _DAYS_BACK = [-31, -30, -29, -1, 0, 0, 1, 30, 60, 365, 1000, 1999, 2000, 2001, 2030, 2031]
 
+# The damaged lines and vectors below are made up for the tests.
 _DAMAGED_EVENT_LINES = [
     "",
     " ",
@@ -81,7 +82,7 @@ _DAMAGED_EVENT_LINES = [
     "\0" + "1,LAB1,nul,3265-03-01,1",
     *(
         f"{patient},LAB1,id,3265-03-01,1"
-        for patient in (" 1", "1 ", "+1", "-0", "1.0", "١", 2**63, "0" * 30 + "2", "1 ")
+        for patient in (" 1", "1 ", "+1", "-0", "1.0", "\u0661", 2**63, "0" * 30 + "2", "1\u2028")
     ),
     *(
         f"2,LAB2,date,{day},1"
@@ -130,7 +131,7 @@ _DAMAGED_SAMPLE_LINES = [
     "1 2:nan",
     "1 2:1e999",
     "1 2:1:1",
-    "1 2:1",
+    "1\u00a02:1",
     "1 2:1\u0085",
     "1 3:500000 40:250000",
     "0 4:333333 41:125000",

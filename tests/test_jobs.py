@@ -46,7 +46,7 @@ def sample_file(tmp_path) -> str:
 
 def test_statistics_leave_views_that_a_rerun_replaces(spark, raw_files, tmp_path):
     run_cohort_statistics(spark, *raw_files)
-    contents = {"events": "1,LAB1,,2924-10-08,\n1,,,2924-10-11,\n2,X\n", "dead": "1\n"}
+    contents = {"events": "1,LAB1,,2710-04-03,\n1,,,2710-04-06,\n2,X\n", "dead": "1\n"}
     for name, text in contents.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "file.csv").write_text(text)

@@ -72,12 +72,12 @@ def test_null_aware_survivors_are_those_of_not_in(spark, register):
 
 
 def test_another_table_conforms_to_events(spark):
-    rows = [("7", 12, "2924-10-08", 3), (" 8", None, "2924-1-8", None)]
+    rows = [("7", 12, "2710-04-03", 3), (" 8", None, "2710-4-3", None)]
     visits = local_frame(spark, rows, "subject string, code int, day string, value int")
     sources = {"patient_id": "subject", "event_id": "code", "event_date": "day"}
     events = conform_events(visits, sources)
     assert events.schema == schemas.EVENTS
-    assert_rows(events, [(7, "12", None, date(2924, 10, 8), 3.0), (None,) * 5])
+    assert_rows(events, [(7, "12", None, date(2710, 4, 3), 3.0), (None,) * 5])
     with pytest.raises(ValueError):
         conform_events(visits, {"patient": "subject"})
 
