@@ -69,9 +69,10 @@ def ordered_segments(rows: DataFrame, order_by: Sequence[str], size: int) -> Ite
         yield rows
         return
     folder = Location(spark, scratch_path(spark))
+    writers = min(math.ceil(spark.sparkContext.defaultParallelism / count), _FILES_PER_SEGMENT)
     (
-        rows.repartitionByRange(count, *order_by)
-        .withColumn("segment", F.spark_partition_id())
+        rows.repartitionByRange(count * writers, *order_by)
+        .withColumn("segment", F.floor(F.spark_partition_id() / writers))
         .write.option("maxRecordsPerFile", math.ceil(size / _FILES_PER_SEGMENT))
         .parquet(folder.path, partitionBy="segment")
     )

@@ -19,19 +19,22 @@ _CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A lookup's partition is usually small enough to hash, which spares sorting the events against it.
+_TUNING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("cohortflow").config(map=_CONFIG | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fill_in(spark, _TUNING)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
     """For the length of the block, apply those settings that the session leaves unset."""
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
+    unset = _fill_in(spark, wanted)
     try:
         yield
     finally:
@@ -39,6 +42,13 @@ def default_settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def _fill_in(spark: SparkSession, wanted: dict[str, str]) -> list[str]:
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    return unset
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of parameters as a DataFrame whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -1,8 +1,10 @@
 """What the streaming jobs share: exactly-once commits, deduplication and several inputs at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +14,6 @@ from cohortflow.session import default_settings
 from cohortflow.sources.scratch import materialize, scratch_scope
 from cohortflow.sources.store import Commit, Table, TableStore
 
-# The number of state partitions over which the rows of one key are spread.
-_LANES = 16
-
 
 def commit_batches(
     stream: DataFrame,
@@ -70,10 +69,16 @@ def commit_together(
 def deduplicated(stream: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once, however late its copies come.
 
-    Copies are first thinned out in lanes, so a flood of one message does not land on one task.
+    Streaming deduplication has no partial step, so a flood of one message would all go to one task.
+    Copies within an Arrow batch are therefore dropped before the shuffle.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return in_lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
 
 
 def append_unseen(commit: Commit, table: Table, rows: DataFrame, key: str) -> DataFrame:
