@@ -10,28 +10,28 @@ from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.scoring import Scorer
 from cohortflow.sources.filesystem import check_replaceable
 from cohortflow.sources.parquet import load_models, save_table
-from cohortflow.sources.scratch import scratch_scope
+from cohortflow.sources.scratch import clears_scratch
 from cohortflow.sources.svmlight import load_samples
 
 
+@clears_scratch
 def run_evaluate_models(
     spark: SparkSession, model_path: str, testing_path: str, result_path: str
 ) -> DataFrame:
     """Store and return the curve, with its area, of each saved model."""
     scorer = Scorer(load_models(spark, model_path))
-    with scratch_scope(spark):
-        scores = scorer.predict_probability(_testing_set(spark, testing_path, result_path, scorer))
-        return save_table(roc_curve(scores, ["model_id"], scorer.models), result_path)
+    scores = scorer.predict_probability(_testing_set(spark, testing_path, result_path, scorer))
+    return save_table(roc_curve(scores, ["model_id"], scorer.models), result_path)
 
 
+@clears_scratch
 def run_evaluate_ensemble(
     spark: SparkSession, model_path: str, testing_path: str, result_path: str
 ) -> DataFrame:
     """Store and return the curve, with its area, of the saved models' mean probability."""
     scorer = Scorer(load_models(spark, model_path))
-    with scratch_scope(spark):
-        scores = scorer.ensemble_probability(_testing_set(spark, testing_path, result_path, scorer))
-        return save_table(roc_curve(scores), result_path)
+    scores = scorer.ensemble_probability(_testing_set(spark, testing_path, result_path, scorer))
+    return save_table(roc_curve(scores), result_path)
 
 
 def _testing_set(

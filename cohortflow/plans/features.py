@@ -20,11 +20,12 @@ from cohortflow.operators.timeline import DEFAULT_WINDOW, StudyWindow, align_eve
 from cohortflow.session import run_together
 from cohortflow.sources.delimited import read_events, read_outcomes, write_stage, write_vocabulary
 from cohortflow.sources.parquet import save_vocabulary
-from cohortflow.sources.scratch import checkpoint, materialize
+from cohortflow.sources.scratch import checkpoint, clears_scratch, materialize
 from cohortflow.sources.svmlight import with_svmlight_line
 from cohortflow.sources.text import read_numbered_lines, write_lines
 
 
+@clears_scratch
 def run_feature_etl(
     spark: SparkSession,
     events_path: str,

@@ -17,12 +17,13 @@ from cohortflow.learning.sgd import (
 )
 from cohortflow.sources.filesystem import check_replaceable
 from cohortflow.sources.parquet import save_models
-from cohortflow.sources.scratch import scratch_scope
+from cohortflow.sources.scratch import clears_scratch
 from cohortflow.sources.svmlight import load_samples
 
 METHODS = ("sgd", "averaged", "converged")
 
 
+@clears_scratch
 def run_train_model(
     spark: SparkSession,
     training_path: str,
@@ -37,17 +38,17 @@ def run_train_model(
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
-    with scratch_scope(spark):
-        samples = _training_set(spark, training_path, model_path, sgd)
-        if method == "converged":
-            model = train_logistic(samples, sgd.mu, sgd.n_features)
-        elif method == "averaged":
-            model = train_averaged(samples, "line_id", sgd)
-        else:
-            model = train_sgd(samples, ["line_id"], sgd)
-        return save_models(model, model_path)
+    samples = _training_set(spark, training_path, model_path, sgd)
+    if method == "converged":
+        model = train_logistic(samples, sgd.mu, sgd.n_features)
+    elif method == "averaged":
+        model = train_averaged(samples, "line_id", sgd)
+    else:
+        model = train_sgd(samples, ["line_id"], sgd)
+    return save_models(model, model_path)
 
 
+@clears_scratch
 def run_train_ensemble(
     spark: SparkSession,
     training_path: str,
@@ -56,9 +57,8 @@ def run_train_ensemble(
     sgd: Sgd = DEFAULT_SGD,
 ) -> DataFrame:
     """Train, save and return one model per member, each from its own subsample."""
-    with scratch_scope(spark):
-        samples = _training_set(spark, training_path, model_path, sgd)
-        return save_models(train_ensemble(samples, "line_id", bagging, sgd), model_path)
+    samples = _training_set(spark, training_path, model_path, sgd)
+    return save_models(train_ensemble(samples, "line_id", bagging, sgd), model_path)
 
 
 def _training_set(spark: SparkSession, training_path: str, model_path: str, sgd: Sgd) -> DataFrame:

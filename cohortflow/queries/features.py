@@ -8,12 +8,13 @@ from cohortflow.operators import features, sampling, timeline, values
 from cohortflow.operators.cohorts import patient_labels
 from cohortflow.plans.features import fit_on_training_side, run_feature_etl, write_split
 from cohortflow.sources.delimited import write_vocabulary
-from cohortflow.sources.scratch import materialize, output_path
+from cohortflow.sources.scratch import clears_scratch, materialize, output_path
 from cohortflow.sources.svmlight import with_svmlight_line
 from cohortflow.sources.text import write_lines
 from cohortflow.sources.warehouse import Warehouse
 
 
+@clears_scratch
 def feature_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the delivered files to SVMLight training and testing sets, storing every stage."""
     tables = Warehouse(spark, folder)

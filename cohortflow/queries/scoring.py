@@ -7,7 +7,7 @@ from cohortflow.operators.sampling import TESTING
 from cohortflow.operators.scoring import Scorer
 from cohortflow.plans.evaluation import run_evaluate_ensemble, run_evaluate_models
 from cohortflow.plans.prediction import run_patient_scoring, run_vector_scoring
-from cohortflow.sources.scratch import output_path
+from cohortflow.sources.scratch import clears_scratch, output_path
 from cohortflow.sources.warehouse import Warehouse
 
 
@@ -37,6 +37,7 @@ def explain_patient_risk(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.explain_risk(vectors, "vector_id", tables.models, tables.vocabulary)
 
 
+@clears_scratch
 def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the saved models and the testing files to each model's ROC curve and AUC."""
     tables = Warehouse(spark, folder)
@@ -44,6 +45,7 @@ def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_evaluate_models(spark, tables.models_path, tables.sample_files(TESTING), result)
 
 
+@clears_scratch
 def evaluate_ensemble_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the saved models and the testing files to the ensemble's ROC curve and AUC."""
     tables = Warehouse(spark, folder)

@@ -11,10 +11,11 @@ from cohortflow.operators.scoring import weight_rows
 from cohortflow.plans.prediction import run_mortality_prediction
 from cohortflow.plans.training import run_train_ensemble, run_train_model
 from cohortflow.sources.parquet import save_models, save_table
-from cohortflow.sources.scratch import materialize, output_path
+from cohortflow.sources.scratch import clears_scratch, materialize, output_path
 from cohortflow.sources.warehouse import Warehouse
 
 
+@clears_scratch
 def train_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the training files to a saved model, by one stochastic gradient pass in file order."""
     files = Warehouse(spark, folder).sample_files(TRAINING, in_order=True)
@@ -22,6 +23,7 @@ def train_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return weight_rows(model).select("idx", "weight", "n_seen")
 
 
+@clears_scratch
 def train_ensemble_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the training files to five saved models, each trained on its own 40% of the lines."""
     files = Warehouse(spark, folder).sample_files(TRAINING, in_order=True)
@@ -29,6 +31,7 @@ def train_ensemble_job(spark: SparkSession, folder: str) -> DataFrame:
     return weight_rows(models).select("model_id", "idx", "weight", "n_seen")
 
 
+@clears_scratch
 def mortality_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain: events to features, split, ensemble, predictions and held-out AUC."""
     output = output_path(spark, "mortality_prediction")
@@ -36,6 +39,7 @@ def mortality_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("patient_id", "label", "split", "probability", "auc")
 
 
+@clears_scratch
 def train_logistic_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the model that minimises the training loss under a light L2 penalty."""
     model = gradient.train_logistic(Warehouse(spark, folder).samples(TRAINING), mu=0.0001)
@@ -49,6 +53,7 @@ def batch_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
     return weight_rows(model).select("idx", "weight", F.col("objective").alias("mean_nll"))
 
 
+@clears_scratch
 def train_sgd_averaged(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save one model as the mean of simultaneous passes over random shards."""
     model = train_averaged(materialize(Warehouse(spark, folder).samples(TRAINING)), "line_id")
@@ -75,6 +80,7 @@ def _site_weights(spark: SparkSession, folder: str, sgd: Sgd) -> DataFrame:
     return weights.join(met, ["site_id", "idx"]).select("site_id", "idx", "weight", "n_seen")
 
 
+@clears_scratch
 def update_models_from_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """Save the deployed models, trained further on the judged vectors, as a new ensemble.
 
@@ -88,6 +94,7 @@ def update_models_from_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return weight_rows(saved).select("model_id", "idx", "weight", "n_seen")
 
 
+@clears_scratch
 def sweep_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
     """Store the held-out ROC curves of nine step sizes and penalties; returns their areas."""
     tables = Warehouse(spark, folder)

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -53,6 +54,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def clears_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a :func:`scratch_scope` to a job of ``(spark, ...)`` that stores its own result."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that, in session ``spark`` if given.
 
