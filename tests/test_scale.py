@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import settings
-from cohortflow.operators.joins import lookup_join, measured_bytes
+from cohortflow.operators.joins import KeySet, lookup_join, measured_bytes
 from cohortflow.operators.ordering import number_rows, ordered_segments, sort_rows
 from cohortflow.operators.scoring import Scorer, predict_label
 from cohortflow.queries import features, files, scoring, statistics
@@ -75,6 +75,19 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, as_if_huge, configur
         assert ("SortMergeJoin" in plan) == shuffled
 
 
+def test_models_too_large_to_broadcast_are_refused_on_a_stream(spark, hostile, configure):
+    configure(settings.BROADCAST_WEIGHTS.key, 0)
+    live = Warehouse(spark, hostile, streaming=True)
+    with pytest.raises(ValueError, match=settings.BROADCAST_WEIGHTS.key):
+        Scorer(live.models).margins(live.vectors)
+
+
+@pytest.mark.parametrize("count", [0, 5, 1500])
+def test_a_key_set_finds_its_rows_however_many_keys_it_has(spark, count):
+    keys = KeySet(spark.range(-count, count, 2), "id")
+    assert_rows(keys.select(spark.range(-2000, 2000)), [(key,) for key in range(-count, count, 2)])
+
+
 def test_rows_are_numbered_across_partitions(spark, as_if_huge):
     numbered = number_rows(spark.range(0, 3000, 3).repartition(5), ["id"], "place", start=1)
     assert_rows(numbered, [(3 * number, number + 1) for number in range(1000)])
