@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cohortflow import settings
 from cohortflow.sources.scratch import materialize
@@ -38,13 +38,18 @@ def lookup_join(
 
 def measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, from the rows themselves rather than from statistics."""
-    size = F.lit(FIELD_BYTES * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * _ELEMENT_BYTES
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    size = F.lit(FIELD_BYTES).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        return size + F.coalesce(F.array_size(value), F.lit(0)).cast("long") * _ELEMENT_BYTES
+    return size
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
