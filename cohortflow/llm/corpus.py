@@ -1,4 +1,4 @@
-"""What the corpus operators share: document identity, labelled samples and stored steps.
+"""What the corpus operators share: document identity, bounded samples, tiles and stored steps.
 
 A corpus is a DataFrame with ``doc_id`` and ``text``. Neither needs to be filled or unique.
 """
@@ -9,7 +9,8 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.draws import keyed_bits
+from cohortflow.functions.draws import keyed_uniform
+from cohortflow.llm.tasks.batches import receive_visitors
 from cohortflow.session import default_settings
 from cohortflow.sources.scratch import scratch_path, scratch_scope
 
@@ -18,6 +19,8 @@ SEED = 17
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_PARTITIONS_PER_NARROW_FILE = 20
+
 _WHILE_STORING = {
     # Nothing is recomputed from a shuffle once its result is stored, so its files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -53,23 +56,42 @@ def unwrap(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows whose unique ``key`` draws lowest, or all if there are fewer."""
+    draw = keyed_uniform(SEED, "sample", F.col(key))
+    # Without the filter every partition would send its own lowest rows to the final task.
+    likely = rows.where(draw * rows.count() < 1.1 * max_rows + 100)
+    return likely.orderBy(draw, key).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents labelled 0 or 1.
+    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` documents labelled 0 or 1.
 
     They are drawn by a hash of the id. An id with both labels has 1, and an id with several texts
     has the greatest of them.
     """
-    drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(F.col(label).cast("int")).alias("label"))
-        .orderBy(keyed_bits(SEED, "labelled", F.col("doc_id")), "doc_id")
-        .limit(max_rows)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("int").isin(0, 1))
+    verdicts = usable.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    drawn = F.broadcast(bounded_sample(verdicts, "doc_id", max_rows))
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def visit_tiles(
+    residents: DataFrame, visitors: DataFrame, host: Callable, schema: str
+) -> DataFrame:
+    """Bring ``visitors`` to the ``residents`` of the same ``tile``, which must be of bounded size.
+
+    ``host(residents)`` returns a function from a batch of visitors to batches of results. Unlike in
+    a cogroup the visitors are streamed, so a tile may have any number of them.
+    """
+    rows = residents.withColumn("visiting", F.lit(False)).unionByName(
+        visitors.withColumn("visiting", F.lit(True)), allowMissingColumns=True
+    )
+    ordered = rows.repartition("tile").sortWithinPartitions("tile", "visiting")
+    return ordered.mapInArrow(lambda batches: receive_visitors(batches, host), schema)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
@@ -79,13 +101,26 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_narrow(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """:func:`store` for keys and counts, which are tiny beside the texts that sized the shuffle.
+
+    With many shuffle partitions to a core, a file for each costs far more than gathering the rows.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > cores * _PARTITIONS_PER_NARROW_FILE:
+        rows = rows.repartition(partitions // _PARTITIONS_PER_NARROW_FILE)
+    return store(rows, path)
+
+
 def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Store the result of ``step(rows, ...)``, and clear the tables that it stored on the way."""
+    """Store the narrow result of ``step(rows, ...)``, and clear what it stored on the way."""
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         path = scratch_path(rows.sparkSession)
         with scratch_scope(rows.sparkSession):
-            return store(step(rows, *args, **kwargs), path)
+            return store_narrow(step(rows, *args, **kwargs), path)
 
     return run

@@ -3,8 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import line_dedup, mixing, secrets
-from cohortflow.llm.corpus import document_key, read_table
+from cohortflow.llm import (
+    importance,
+    jaccard,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    secrets,
+    toxicity,
+)
+from cohortflow.llm.corpus import document_key, labelled_sample, read_table
+
+# The most documents of good quality that describe the target of importance resampling.
+TARGET_DOCUMENTS = 20_000
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -13,11 +25,69 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's importance against those labelled good, and whether it is drawn.
+
+    The share of documents drawn is the share of good ones among the labelled.
+    """
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    good = F.col("quality") == 1
+    target = labelled_sample(docs, labels.where(good), "quality", TARGET_DOCUMENTS)
+    share = labels.agg(F.coalesce(F.avg(good.cast("int")), F.lit(1.0))).first()[0]
+    log_ratios = importance.fit_log_ratios(docs, target)
+    return importance.resample(docs, log_ratios, share).drop("text_hash")
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A mixture of the corpus, with the sources' shares flattened by temperature."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents"))
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    docs = read_table(spark, sf_dir, "documents")
+    pieces = packing.pack_documents(docs, packing.tokenizer_file())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard.similar_documents(read_table(spark, sf_dir, "documents")).drop("text_hash")
+
+
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the third whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the folder's labelled documents that are not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~held_out())
+    return toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and the verdict."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, sf_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.REJECT_FROM).cast("int").alias("predicted"),
+        "n_windows",
+        "n_flagged",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest among all embeddings, for every twentieth as a query."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: counts and a digest of its strong findings, and the spans of all findings."""
     docs = read_table(spark, sf_dir, "documents")
