@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.corpus import SEED, bounded_sample, store, store_narrow, visit_tiles
 from cohortflow.llm.tasks.batches import matrix
 from cohortflow.llm.tasks.kmeans_tree import LeafTile, Router, Tree
-from cohortflow.session import local_frame
+from cohortflow.session import broadcast_with_code, local_frame
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double, leaf_visits int"
 
@@ -95,7 +95,7 @@ class TreeIndex:
         layout = F.broadcast(local_frame(spark, spans, "leaf int, first long, lanes long"))
         tile = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "lanes")).alias("tile")
         self._rows = placed.join(layout, "leaf").select(*placed.columns, tile)
-        self._router = spark.sparkContext.broadcast(Router(tree, sizes, tiles))
+        self._router = broadcast_with_code(spark, Router(tree, sizes, tiles))
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Each query's ``k`` best rows in its first ``visits`` leaves, with their ``leaf``."""

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.llm.tasks.bins import PIECES, pack_partition
 from cohortflow.llm.tasks.tokens import ID_BYTES, Encoder
+from cohortflow.session import broadcast_with_code
 
 CAPACITY = 4096
 
@@ -50,7 +51,7 @@ def pack_documents(
     if capacity < 1 or max_waste < 0:
         raise ValueError("capacity must be positive and max_waste not negative")
     with open(tokenizer_path, encoding="utf-8") as definition:
-        encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition.read(), end_id))
+        encoder = broadcast_with_code(docs.sparkSession, Encoder(definition.read(), end_id))
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("worker"))
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: pack_partition(batches, encoder.value, capacity, max_waste),

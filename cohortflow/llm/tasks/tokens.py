@@ -1,6 +1,5 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
-from functools import cached_property
 from struct import pack
 
 from tokenizers import Tokenizer
@@ -26,26 +25,26 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
         self._end = _packed([end_id])
+        self._tokenizer: Tokenizer | None = None
+        self._words: _WordIds | None = None
 
     def document(self, text: bytes) -> bytes:
         """The ids of ``text``, followed by the end-of-document id."""
+        if self._tokenizer is None:
+            self._load()
         if self._words is None:
             return _encoded(self._tokenizer, text) + self._end
         return b"".join([*map(self._words.of, stretches(text)), self._end])
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+    def _load(self) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _words(self) -> "_WordIds | None":
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *[f"x{token}x. {token.upper()}" for token in added]]).encode()
-        words = _WordIds(self._tokenizer)
-        return words if words.of(probe) == _encoded(self._tokenizer, probe) else None
+        words = _WordIds(tokenizer)
+        if words.of(probe) == _encoded(tokenizer, probe):
+            self._words = words
 
 
 class _WordIds(dict):
