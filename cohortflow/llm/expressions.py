@@ -15,12 +15,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def count_below(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted, non-empty array are less than ``value``, by binary search."""
-    size = F.size(ascending)
+def largest_count(limit: Column, holds: Callable[[Column], Column]) -> Column:
+    """Binary search for the last count that ``holds``. None may beyond ``limit``, at least 1."""
 
     def advance(count: Column, bit: Column) -> Column:
         further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+        return F.when(holds(further), further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(limit + 0.5).cast("int"), F.lit(0)), F.lit(0), advance)
 
-    return F.aggregate(F.sequence(F.log2(size + 0.5).cast("int"), F.lit(0)), F.lit(0), advance)
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted, non-empty array are less than ``value``."""
+    return largest_count(F.size(ascending), lambda count: F.get(ascending, count - 1) < value)

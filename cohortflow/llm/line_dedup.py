@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.corpus import digest, document_key, store, stored_step, unwrap, wrap
-from cohortflow.llm.expressions import let
+from cohortflow.llm.expressions import largest_count, let
 from cohortflow.operators.joins import lookup_join
 
 _BLOCKS = 16
@@ -53,11 +53,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> Dat
         return F.struct(F.size(lines).alias("n_lines"), staying.alias("staying"))
 
     lines = F.coalesce(F.split("row.text", "\n"), F.array())
+    n_lines, staying = F.col("rewritten.n_lines"), F.col("rewritten.staying")
     return unwrap(
-        rows.select("row", F.inline(F.array(let(lines, rewrite)))),
-        text=F.when(F.col("n_lines") > 0, F.array_join("staying", "\n")),
-        n_lines=F.col("n_lines"),
-        n_removed=F.col("n_lines") - F.size("staying"),
+        rows.withColumn("rewritten", let(lines, rewrite)),
+        text=F.when(n_lines > 0, F.array_join(staying, "\n")),
+        n_lines=n_lines,
+        n_removed=n_lines - F.size(staying),
     )
 
 
@@ -129,11 +130,22 @@ def _edited_lines(suspects: DataFrame) -> DataFrame:
     return (
         pairs.join(suspects.toDF("earlier", "earlier_line"), "earlier")
         .join(suspects, "place")
-        .where(F.levenshtein("line", "earlier_line", 1) == 1)
+        .where(_one_edit_apart(F.col("line"), F.col("earlier_line")))
         .select("place")
     )
 
 
+def _one_edit_apart(one: Column, other: Column) -> Column:
+    """Whether two different lines have edit distance 1: all is equal after their first difference.
+
+    Spark's ``levenshtein`` takes quadratic time on long lines, even when it is given a threshold.
+    """
+    longer = F.greatest(F.length(one), F.length(other))
+    common = largest_count(longer, lambda count: F.left(one, count) == F.left(other, count))
+    same_end = let(longer - common - 1, lambda rest: F.right(one, rest) == F.right(other, rest))
+    return (F.abs(F.length(one) - F.length(other)) <= 1) & same_end
+
+
 def _narrowed(suspects: DataFrame) -> DataFrame:
     """The shared variants whose deleted ``stretch`` is short. Each round divides the long ones."""
     is_long = F.length("stretch") > _SHORT_STRETCH
