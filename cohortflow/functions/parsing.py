@@ -69,6 +69,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
+def escape_breaks(text: Column) -> Column:
+    r"""``text`` on one line, with ``\n``, ``\r`` and ``\\`` for line breaks and backslashes."""
+    for character, escape in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def unescape_breaks(text: Column) -> Column:
+    """The inverse of :func:`escape_breaks`."""
+
+    def with_breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r"))
+
+    restored = F.array_join(F.transform(F.split(text, r"\\\\"), with_breaks), "\\")
+    return F.when(text.contains("\\"), restored).otherwise(text)
+
+
 def evaluated_once(expression: Column) -> Column:
     """``expression`` for a ``select``, shielded from being recomputed.
 

@@ -1,8 +1,8 @@
 """Taking delivered files into stored tables, each file exactly once.
 
-A delivery is a DataFrame of whole files, with ``line_id``, ``file_name`` and ``line``. The names of
-the files taken are committed together with their effect, so offering a file again, also after a
-stop, changes nothing.
+A delivery is a DataFrame of whole files, with ``line_id``, ``file_name`` and ``line``. A file is
+known by its ``file_path`` where there is such a column, and else by its name. The files taken are
+committed together with their effect, so offering one again, also after a stop, changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +35,24 @@ REGISTER = Table(
 
 
 def unseen_files(commit: Commit, target: Table, lines: DataFrame) -> DataFrame:
-    """The lines of the files that ``target`` has not had yet. From this commit on, it has."""
-    ledger = Table(f"{target.name}_files", "file_name string")
-    offered = lines.select("file_name").distinct()
-    fresh = commit.write(ledger, offered.join(commit.read(ledger), "file_name", "anti"))
-    return lookup_join(lines, fresh, "file_name", "semi")
+    """The lines of the files that ``target`` has not had yet. From this commit on, it has.
+
+    A known file with other lines than before is an error: skipping it would lose the new ones, and
+    taking it would count the old ones twice.
+    """
+    ledger = Table(f"{target.name}_files", "file_name string, lines long, checksum long")
+    file = "file_path" if "file_path" in lines.columns else "file_name"
+    content = F.count("*").alias("lines"), F.sum(F.hash("line")).alias("checksum")
+    offered = lines.groupBy(F.col(file).alias("file_name")).agg(*content)
+    taken = commit.read(ledger).select("file_name", F.struct("lines", "checksum").alias("taken"))
+    files = materialize(offered.join(taken, "file_name", "left"))
+    differs = (F.col("lines") != F.col("taken.lines")) | (
+        F.col("checksum") != F.col("taken.checksum")
+    )
+    if changed := files.where(differs).first():
+        raise ValueError(f"{changed.file_name} was taken in before with other content")
+    fresh = commit.write(ledger, files.where(F.col("taken").isNull()))
+    return lookup_join(lines, fresh.select(F.col("file_name").alias(file)), file, "semi")
 
 
 def quarantine_unidentified(commit: Commit, parsed: DataFrame) -> DataFrame:

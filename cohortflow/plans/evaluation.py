@@ -39,4 +39,4 @@ def _testing_set(
 ) -> DataFrame:
     check_replaceable(spark, result_path)
     rejected_path = f"{result_path.rstrip('/')}.rejected"
-    return load_samples(spark, testing_path, rejected_path, scorer.n_features)
+    return load_samples(spark, testing_path, rejected_path, scorer.n_features, numbered=False)

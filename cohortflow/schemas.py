@@ -1,6 +1,14 @@
 """The declared shapes of the library's inputs. Nothing is ever inferred from data."""
 
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 EVENTS = (
     StructType()
@@ -29,3 +37,9 @@ VECTORS = (
 FEEDBACK = "feedback_id long, vector_id long, given_at timestamp_ntz, label int"
 MODELS = "model_id long, eta double, mu double, n_seen long, weights array<double>"
 VOCABULARY = "event_id string, idx long, divisor long"
+
+
+def with_ids(schema: StructType, text_ids: bool) -> StructType:
+    """Events or outcomes whose ``patient_id`` is text if ``text_ids``, so that 017 is not 17."""
+    first = StructField("patient_id", StringType() if text_ids else LongType())
+    return StructType([first, *schema.fields[1:]])

@@ -1,13 +1,19 @@
 """Headerless delimited text: event files, death notices and the stages of feature building."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cohortflow import schemas
-from cohortflow.functions.parsing import evaluated_once, parse_field, split_quoted
+from cohortflow.functions.parsing import (
+    escape_breaks,
+    evaluated_once,
+    parse_field,
+    split_quoted,
+    unescape_breaks,
+)
 from cohortflow.operators.ordering import sort_rows
 from cohortflow.sources.filesystem import publish
 from cohortflow.sources.text import read_lines, write_lines
@@ -24,24 +30,26 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return split.withColumns(_typed_fields(F.col("_fields"), schema)).drop("_fields")
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """One event for each ``line``."""
-    return parse_lines(lines, schemas.EVENTS).select(schemas.EVENTS.names)
+def parse_events(lines: DataFrame, text_ids: bool = False) -> DataFrame:
+    """One event for each ``line``. Patient ids are whole numbers, or any text if ``text_ids``."""
+    schema = schemas.with_ids(schemas.EVENTS, text_ids)
+    return parse_lines(lines, schema).select(schema.names)
 
 
-def parse_outcomes(lines: DataFrame) -> DataFrame:
-    """One death notice for each ``line``."""
-    return parse_lines(lines, schemas.OUTCOMES).select(schemas.OUTCOMES.names)
+def parse_outcomes(lines: DataFrame, text_ids: bool = False) -> DataFrame:
+    """One death notice for each ``line``, with ids as in :func:`parse_events`."""
+    schema = schemas.with_ids(schemas.OUTCOMES, text_ids)
+    return parse_lines(lines, schema).select(schema.names)
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, text_ids: bool = False) -> DataFrame:
     """Events from files of ``patient_id,event_id,event_description,event_date,value``."""
-    return parse_events(read_lines(spark, path))
+    return parse_events(read_lines(spark, path), text_ids)
 
 
-def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
+def read_outcomes(spark: SparkSession, path: str, text_ids: bool = False) -> DataFrame:
     """Deaths from files of ``patient_id,outcome_date,label``."""
-    return parse_outcomes(read_lines(spark, path))
+    return parse_outcomes(read_lines(spark, path), text_ids)
 
 
 def validate_event_lines(lines: DataFrame) -> DataFrame:
@@ -96,8 +104,9 @@ def write_stage(rows: DataFrame, path: str, sep: str = ",", order_by: Sequence[s
     """Store ``rows`` as delimited text whose files, in name order, are sorted by ``order_by``.
 
     Null is an empty field. Text keeps its spaces and is quoted only where it would be ambiguous.
+    Its line breaks and backslashes are escaped, so every row is one line and files can be split.
     """
-    writer = sort_rows(rows, order_by).write.options(
+    writer = _map_text(sort_rows(rows, order_by), escape_breaks).write.options(
         sep=sep, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     publish(rows.sparkSession, path, writer.csv)
@@ -105,15 +114,21 @@ def write_stage(rows: DataFrame, path: str, sep: str = ",", order_by: Sequence[s
 
 def read_stage(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """The rows that :func:`write_stage` stored. A quoted empty field is the empty string."""
-    return spark.read.csv(path, schema, sep=sep, escape='"', nullValue="\0")
+    stored = spark.read.csv(path, schema, sep=sep, escape='"', nullValue="\0")
+    return _map_text(stored, unescape_breaks)
 
 
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
-    """Store ``idx code`` lines in index order. All after the first space is the code."""
-    line = F.concat_ws(" ", "idx", "event_id")
+    """Store ``idx code`` lines in index order. All after the first space is the escaped code."""
+    line = F.concat_ws(" ", "idx", escape_breaks(F.col("event_id")))
     write_lines(vocabulary.withColumn("line", line), path, order_by=["idx"])
 
 
+def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: change(rows[name]) for name in texts})
+
+
 def _typed_fields(fields: Column, schema: StructType) -> dict[str, Column]:
     return {
         field.name: parse_field(F.get(fields, position), field.dataType)

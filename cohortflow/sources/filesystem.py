@@ -18,12 +18,15 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def hidden_sibling(self, role: str) -> "Location":
-        """A new location beside this one, named so that Spark's readers pass over it."""
-        name = f"_{self._target.getName()}.{role}-{uuid.uuid4().hex}"
+    def sibling(self, name: str) -> "Location":
+        """The location ``name`` beside this one."""
         parent = self._system.makeQualified(self._target).getParent().toString()
         return Location(self.spark, parent) / name
 
+    def hidden_sibling(self, role: str) -> "Location":
+        """A new location beside this one, named so that Spark's readers pass over it."""
+        return self.sibling(f"_{self._target.getName()}.{role}-{uuid.uuid4().hex}")
+
     def uri(self) -> str:
         """The absolute address, with its scheme."""
         return self._system.makeQualified(self._target).toString()

@@ -15,6 +15,7 @@ from cohortflow.defaults import N_FEATURES
 from cohortflow.functions.parsing import evaluated_once
 from cohortflow.functions.svmlight import format_line, line_status, parse_label, parse_pairs
 from cohortflow.sources.parquet import save_table
+from cohortflow.sources.scratch import materialize
 from cohortflow.sources.text import read_lines, read_numbered_lines, write_lines
 
 log = logging.getLogger(__name__)
@@ -54,10 +55,18 @@ def parse_samples(lines: DataFrame, n_features: int | None = N_FEATURES) -> Data
 
 
 def load_samples(
-    spark: SparkSession, path: str, rejected_path: str, n_features: int = N_FEATURES
+    spark: SparkSession,
+    path: str,
+    rejected_path: str,
+    n_features: int = N_FEATURES,
+    numbered: bool = True,
 ) -> DataFrame:
-    """A folder's usable samples, parsed once and numbered by ``line_id``; the rest are reported."""
-    checked = read_numbered_lines(spark, path, partial(check_samples, n_features=n_features))
+    """A folder's usable samples, parsed once and ``numbered`` by line; the rest are reported."""
+    check = partial(check_samples, n_features=n_features)
+    if numbered:
+        checked = read_numbered_lines(spark, path, check)
+    else:
+        checked = materialize(check(read_lines(spark, path)))
     report_rejected(checked, rejected_path)
     return accepted_samples(checked)
 

@@ -9,12 +9,12 @@ from cohortflow import settings
 from cohortflow.operators.ordering import number_runs, sort_rows
 from cohortflow.sources.filesystem import publish
 
-_SPLIT = ["file_path", "file_block_start"]
+_SPLIT = ["_split_file", "_split_start"]
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a file or folder, with its ``file_name``."""
+    """Each ``line`` of a file or folder, with its ``file_name`` and whole ``file_path``."""
     return _scan(spark, path).drop(*_SPLIT)
 
 
@@ -47,5 +47,6 @@ def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] = ()) -> No
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    origin = [f"_metadata.{name}" for name in (*_SPLIT, "file_name")]
-    return spark.read.text(path).select(*origin, F.col("value").alias("line"))
+    origin = ["file_path", "file_block_start", "file_path", "file_name"]
+    lines = spark.read.text(path).select(*[f"_metadata.{name}" for name in origin], "value")
+    return lines.toDF(*_SPLIT, "file_path", "file_name", "line")

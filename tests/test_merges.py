@@ -11,6 +11,7 @@ from cohortflow.queries import files_sql, merges_sql
 from cohortflow.sources.delimited import parse_events, parse_outcomes
 from cohortflow.sources.filesystem import Location
 from cohortflow.sources.store import TableStore
+from cohortflow.sources.text import read_numbered_lines
 from cohortflow.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -61,6 +62,21 @@ def test_validated_load(stored, store, hostile, in_fits_and_starts):
         assert_matches_sql(store.read(table), hostile, sql)
 
 
+def test_files_of_one_name_all_load_and_a_changed_one_is_refused(spark, store, tmp_path):
+    def deliver(day: str, *patients: int) -> None:
+        (tmp_path / day).mkdir(exist_ok=True)
+        lines = [f"{patient},LAB1,Sodium,2710-04-03,141\n" for patient in patients]
+        (tmp_path / day / "events.csv").write_text("".join(lines))
+        deliveries.ingest_events(store, read_numbered_lines(spark, str(tmp_path / day)))
+
+    deliver("day1", 1)
+    deliver("day2", 2, 3)
+    deliver("day2", 2, 3)
+    with pytest.raises(ValueError, match="day2/events.csv was taken in before"):
+        deliver("day2", 2, 4)
+    assert_rows(store.read(deliveries.EVENTS).select("patient_id"), [(1,), (2,), (3,)])
+
+
 def test_code_summary(stored, store, hostile, in_fits_and_starts):
     def merge(files):
         deliveries.summarize_history(store, stored.events)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.session import local_frame, run_together
 from cohortflow.sources import scratch
+from cohortflow.sources.delimited import read_stage, write_stage, write_vocabulary
 from cohortflow.sources.filesystem import publish
 from cohortflow.sources.parquet import save_table
 from cohortflow.sources.store import Table, TableStore
 from cohortflow.sources.text import read_numbered_lines, write_lines
-from tests.compare import assert_rows
+from tests.compare import assert_rows, text_lines
 
 KEYED = Table("keyed", "id long, amount long", key=("id",))
 LOG = Table("log", "id long, amount long")
@@ -121,3 +122,13 @@ def test_lines_come_back_in_order_with_their_byte_order_marks(spark, tmp_path, m
     write_lines(local_frame(spark, rows[::-1], "id long, line string"), f"{tmp_path}/text", ["id"])
     assert len(list(tmp_path.glob("text/part-*"))) == 3
     assert_rows(read_numbered_lines(spark, f"{tmp_path}/text").select("line_id", "line"), rows)
+
+
+def test_codes_with_line_breaks_stay_on_one_line_and_come_back(spark, tmp_path):
+    codes = ["LAB1\nx", "a\r\nb", r"a\nb", "\\\n", 'q",\n', "end\\", "", None]
+    rows = local_frame(spark, list(enumerate(codes)), "idx int, event_id string")
+    write_stage(rows, f"{tmp_path}/stage")
+    assert len(text_lines(tmp_path / "stage")) == len(codes)
+    assert_rows(read_stage(spark, f"{tmp_path}/stage", rows.schema), enumerate(codes))
+    write_vocabulary(rows.where("idx < 3"), f"{tmp_path}/vocabulary")
+    assert text_lines(tmp_path / "vocabulary") == [r"0 LAB1\nx", r"1 a\r\nb", r"2 a\\nb"]
