@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cohortflow.operators.codes import coded
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.ordering import number_rows
-from cohortflow.operators.timeline import DEFAULT_WINDOW, StudyWindow, align_events, observed_events
+from cohortflow.operators.timeline import DEFAULT_WINDOW, StudyWindow, join_index, sized_index
+from cohortflow.operators.values import drop_missing_values
 from cohortflow.sources.scratch import materialize
 
 
@@ -27,9 +28,20 @@ def count_features(observed: DataFrame) -> DataFrame:
 def window_counts(
     events: DataFrame, outcomes: DataFrame, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """:func:`count_features` of the events in each patient's window."""
-    aligned = align_events(events, outcomes, window.prediction_days)
-    return count_features(observed_events(aligned, window))
+    """:func:`count_features` of the events in each patient's window.
+
+    The events are scanned twice and shuffled once. Where that shuffle is the join's, they are
+    counted where they land, and only the few patients who were split over lanes are merged.
+    """
+    index = materialize(sized_index(events, outcomes, window.prediction_days))
+    countable = coded(drop_missing_values(events)).select("patient_id", "event_id", "event_date")
+    observed = join_index(countable, index).where(window.covers(F.col("time_difference")))
+    if "lane" not in observed.columns:
+        return count_features(observed)
+    keys = ["patient_id", "event_id", "label"]
+    parts = observed.groupBy(*keys, "lane", "lanes").agg(F.count("*").alias("feature_value"))
+    whole = parts.where(F.col("lanes") == 1).drop("lane", "lanes")
+    return whole.union(parts.where(F.col("lanes") > 1).groupBy(*keys).sum("feature_value"))
 
 
 def feature_maxima(counts: DataFrame, feature: str = "idx") -> DataFrame:

@@ -36,6 +36,28 @@ def lookup_join(
     return salted_join(facts, lookup, key, how)
 
 
+def counted_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup_join` to one row per key that knows its ``row_count`` among the facts.
+
+    That spares the scan for hot keys. If the facts are shuffled, they get their ``lane`` and their
+    key's number of ``lanes``; an aggregate by key and lane then needs no further shuffle.
+    """
+    plain = lookup.drop("row_count")
+    if fits_broadcast(plain):
+        return facts.join(F.broadcast(plain), key)
+    sizes = lookup.select(key, F.col("row_count").alias("count"))
+    hot = F.broadcast(materialize(_heaviest(sizes, key, "lanes").withColumnRenamed("_hot", key)))
+    left = facts.join(hot, key, "left").withColumn("lane", F.spark_partition_id() % _lanes("lane"))
+    right = plain.join(hot, key, "left").withColumn("lanes", _lanes("lane"))
+    right = right.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return left.drop("lanes").join(right, [key, "lane"])
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the measured size of ``lookup`` allows copying it to every executor."""
+    return measured_bytes(lookup) <= settings.BROADCAST_BYTES.of(lookup.sparkSession)
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, from the rows themselves rather than from statistics."""
     return rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
@@ -88,12 +110,14 @@ def _lanes(lane: str) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
-    lane_rows = settings.HOT_KEY_ROWS.of(rows.sparkSession)
+    return _heaviest(rows.groupBy(key).count(), key, name)
+
+
+def _heaviest(sizes: DataFrame, key: str, name: str) -> DataFrame:
+    lane_rows = settings.HOT_KEY_ROWS.of(sizes.sparkSession)
     lanes = F.least(F.ceil(F.col("count") / lane_rows), F.lit(_MAX_LANES)).cast("int")
     return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > lane_rows)
+        sizes.where(F.col("count") > lane_rows)
         .orderBy(F.desc("count"))
         .limit(_MAX_HOT_KEYS)
         .select(F.col(key).alias("_hot"), lanes.alias(name))

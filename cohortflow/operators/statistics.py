@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.defaults import CODE_CATEGORIES, TOP_CODES
 from cohortflow.operators.codes import coded
-from cohortflow.operators.cohorts import cohort_name, death_dates, identified, with_cohort
+from cohortflow.operators.cohorts import cohort_name, death_dates, identified
+from cohortflow.operators.joins import fits_broadcast
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -110,9 +111,22 @@ def cohort_report(events: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def code_frequencies(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ``occurrences`` of each code in each cohort, counting events rather than patients."""
-    routed = with_cohort(coded(events).select("patient_id", "event_id"), outcomes)
-    return routed.groupBy("cohort", "event_id").agg(F.count("*").alias("occurrences"))
+    """The ``occurrences`` of each code in each cohort, counting events rather than patients.
+
+    A register too large to broadcast meets the events only once they are counted by patient and
+    code. The number of codes bounds a patient's rows then, so that no key can be hot.
+    """
+    pairs = coded(identified(events)).select("patient_id", "event_id")
+    deaths = death_dates(outcomes).select("patient_id", "dead")
+    if fits_broadcast(deaths):
+        pairs, deaths = pairs.withColumn("count", F.lit(1)), F.broadcast(deaths)
+    else:
+        pairs = pairs.groupBy("patient_id", "event_id").count()
+    return (
+        pairs.join(deaths, "patient_id", "left")
+        .groupBy(cohort_name(F.col("dead")), "event_id")
+        .agg(F.sum("count").alias("occurrences"))
+    )
 
 
 def top_codes(

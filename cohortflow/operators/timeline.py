@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.defaults import OBSERVATION_DAYS, PREDICTION_DAYS
 from cohortflow.operators.cohorts import death_dates, identified
-from cohortflow.operators.joins import lookup_join
+from cohortflow.operators.joins import counted_join, lookup_join
 from cohortflow.operators.values import drop_missing_values
 from cohortflow.sources.scratch import materialize
 
@@ -47,9 +47,17 @@ def index_dates(
     The dead have label 1 and an index date ``prediction_days`` before their earliest date of
     death. Survivors have label 0 and the date of their last row, even one without code or value.
     """
-    last_seen = identified(events).groupBy("patient_id").agg(F.max("event_date").alias("last_date"))
-    records = last_seen.join(death_dates(outcomes), "patient_id", "left")
-    return with_index_date(records, prediction_days).select(*_INDEX)
+    return sized_index(events, outcomes, prediction_days).drop("row_count")
+
+
+def sized_index(
+    events: DataFrame, outcomes: DataFrame, prediction_days: int = PREDICTION_DAYS
+) -> DataFrame:
+    """:func:`index_dates` with each patient's ``row_count``, which tells joins who is hot."""
+    extent = F.max("event_date").alias("last_date"), F.count("*").alias("row_count")
+    seen = identified(events).groupBy("patient_id").agg(*extent)
+    records = seen.join(death_dates(outcomes), "patient_id", "left")
+    return with_index_date(records, prediction_days).select(*_INDEX, "row_count")
 
 
 def with_index_date(records: DataFrame, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
@@ -73,7 +81,7 @@ def align_events(
     with_dates: bool = False,
 ) -> DataFrame:
     """Every identified event with its patient's ``label`` and its ``time_difference``."""
-    index = materialize(index_dates(events, outcomes, prediction_days))
+    index = materialize(sized_index(events, outcomes, prediction_days))
     return align_to_index(events, index, with_dates)
 
 
@@ -83,15 +91,18 @@ def align_to_index(events: DataFrame, index: DataFrame, with_dates: bool = False
     ``time_difference`` counts days back from the index date, so later events are negative.
     ``with_dates`` keeps the two dates as well.
     """
-    narrow = identified(events).select("patient_id", "event_id", "event_date", "value")
-    return lookup_join(narrow, index.select(*_INDEX), "patient_id").select(
-        "patient_id",
-        "event_id",
-        "value",
-        "label",
-        F.datediff("index_date", "event_date").alias("time_difference"),
-        *(["index_date", "event_date"] if with_dates else []),
-    )
+    dates = ["index_date", "event_date"] if with_dates else []
+    aligned = join_index(events.select("patient_id", "event_id", "event_date", "value"), index)
+    return aligned.select("patient_id", "event_id", "value", "label", "time_difference", *dates)
+
+
+def join_index(events: DataFrame, index: DataFrame) -> DataFrame:
+    """:func:`align_to_index` with all columns of the events, and the lanes of a shuffled join."""
+    if "row_count" in index.columns:
+        joined = counted_join(identified(events), index.select(*_INDEX, "row_count"), "patient_id")
+    else:
+        joined = lookup_join(identified(events), index.select(*_INDEX), "patient_id")
+    return joined.withColumn("time_difference", F.datediff("index_date", "event_date"))
 
 
 def observation_window(

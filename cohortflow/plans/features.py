@@ -20,7 +20,7 @@ from cohortflow.operators.timeline import DEFAULT_WINDOW, StudyWindow, align_eve
 from cohortflow.session import run_together
 from cohortflow.sources.delimited import read_events, read_outcomes, write_stage, write_vocabulary
 from cohortflow.sources.parquet import save_vocabulary
-from cohortflow.sources.scratch import checkpoint, clears_scratch, materialize
+from cohortflow.sources.scratch import checkpoint, clears_scratch, held_in_order, materialize
 from cohortflow.sources.svmlight import with_svmlight_line
 from cohortflow.sources.text import read_numbered_lines, write_lines
 
@@ -44,29 +44,32 @@ def run_feature_etl(
     """
     events = materialize(read_events(spark, events_path).drop("event_description"))
     aligned = align_events(events, read_outcomes(spark, outcomes_path), window.prediction_days)
-    aligned = checkpoint(sort_rows(aligned, ["patient_id", "event_id", "time_difference"]))
-    observed = observed_events(aligned, window)
-    counts = materialize(count_features(observed))
-    vocabulary = build_vocabulary(counts)
-    scaled = checkpoint(sort_rows(apply_vocabulary(counts, vocabulary), ["patient_id", "idx"]))
-    vectors = sort_rows(assemble_vectors(scaled, "label"), ["patient_id"])
-    lines = with_svmlight_line(vectors).select("patient_id", "line")
-    samples = checkpoint(train_test_split(lines, "patient_id", test_fraction, seed))
-
-    outputs = {
-        "alive_events": (write_stage, aligned.where(F.col("label") == 0)),
-        "dead_events": (write_stage, aligned.where(F.col("label") == 1)),
-        "filtered_events": (write_stage, observed),
-        "counts": (write_stage, scaled.select("patient_id", "event_id", "feature_value")),
-        "vocabulary": (write_vocabulary, vocabulary),
-        "indexed_counts": (write_stage, scaled.select("patient_id", "idx", "feature_value")),
-        "scaled_values": (write_stage, scaled.select("patient_id", "idx", "value")),
-        "samples": (write_lines, samples),
-        TRAINING: (write_lines, side(samples, TRAINING)),
-        TESTING: (write_lines, side(samples, TESTING)),
-    }
-    writes = [partial(write, rows, f"{output}/{name}") for name, (write, rows) in outputs.items()]
-    run_together(spark, *writes)
+    aligned = sort_rows(aligned, ["patient_id", "event_id", "time_difference"])
+    with held_in_order(aligned):
+        observed = observed_events(aligned, window)
+        counts = materialize(count_features(observed))
+        vocabulary = build_vocabulary(counts)
+        scaled = sort_rows(apply_vocabulary(counts, vocabulary), ["patient_id", "idx"])
+        with held_in_order(scaled):
+            vectors = sort_rows(assemble_vectors(scaled, "label"), ["patient_id"])
+            lines = with_svmlight_line(vectors).select("patient_id", "line")
+            samples = checkpoint(train_test_split(lines, "patient_id", test_fraction, seed))
+            stages = {
+                "alive_events": aligned.where(F.col("label") == 0),
+                "dead_events": aligned.where(F.col("label") == 1),
+                "filtered_events": observed,
+                "counts": scaled.select("patient_id", "event_id", "feature_value"),
+                "indexed_counts": scaled.select("patient_id", "idx", "feature_value"),
+                "scaled_values": scaled.select("patient_id", "idx", "value"),
+            }
+            sets = {name: side(samples, name) for name in (TRAINING, TESTING)}
+            run_together(
+                spark,
+                partial(write_vocabulary, vocabulary, f"{output}/vocabulary"),
+                partial(write_lines, samples, f"{output}/samples"),
+                *(partial(write_stage, rows, f"{output}/{name}") for name, rows in stages.items()),
+                *(partial(write_lines, rows, f"{output}/{name}") for name, rows in sets.items()),
+            )
     return samples
 
 

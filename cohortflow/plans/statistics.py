@@ -3,23 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow import schemas
-from cohortflow.operators.statistics import cohort_report, descriptive_table
+from cohortflow.operators.statistics import cohort_report, descriptive_table, record_metrics
 from cohortflow.sources.catalog import register_external_table, register_reports, register_views
 from cohortflow.sources.delimited import read_events, read_outcomes
 from cohortflow.sources.scratch import materialize
 
 
-def run_cohort_statistics(spark: SparkSession, events_path: str, outcomes_path: str) -> DataFrame:
+def run_cohort_statistics(
+    spark: SparkSession, events_path: str, outcomes_path: str, text_ids: bool = False
+) -> DataFrame:
     """The descriptive table. ``events``, ``mortality`` and the cohort views stay open to SQL."""
-    events = register_external_table(spark, "events", events_path, schemas.EVENTS)
-    outcomes = register_external_table(spark, "mortality", outcomes_path, schemas.OUTCOMES)
+    event_schema = schemas.with_ids(schemas.EVENTS, text_ids)
+    outcome_schema = schemas.with_ids(schemas.OUTCOMES, text_ids)
+    events = register_external_table(spark, "events", events_path, event_schema)
+    outcomes = register_external_table(spark, "mortality", outcomes_path, outcome_schema)
     register_views(events, outcomes)
-    return descriptive_table(events, outcomes)
+    parsed_once = materialize(events.select("patient_id", "event_id", "event_date"))
+    return descriptive_table(parsed_once, outcomes)
 
 
-def run_cohort_report(spark: SparkSession, events_path: str, outcomes_path: str) -> DataFrame:
+def run_patient_records(
+    spark: SparkSession, events_path: str, outcomes_path: str, text_ids: bool = False
+) -> DataFrame:
+    """Each patient's cohort and record measures. The cohort views stay open to SQL."""
+    events = read_events(spark, events_path, text_ids)
+    outcomes = read_outcomes(spark, outcomes_path, text_ids)
+    register_views(events, outcomes)
+    return record_metrics(events, outcomes).drop("row_count", "first_date", "last_date")
+
+
+def run_cohort_report(
+    spark: SparkSession, events_path: str, outcomes_path: str, text_ids: bool = False
+) -> DataFrame:
     """The figures to chart, also open to SQL as ``event_report`` and ``encounter_report``."""
-    events, outcomes = read_events(spark, events_path), read_outcomes(spark, outcomes_path)
-    report = materialize(cohort_report(events, outcomes))
+    events = read_events(spark, events_path, text_ids)
+    report = materialize(cohort_report(events, read_outcomes(spark, outcomes_path, text_ids)))
     register_reports(report)
     return report

@@ -9,8 +9,9 @@ from cohortflow.sources.warehouse import Warehouse
 
 def split_cohort_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every identified event with its cohort; SQL gets ``alive_events`` and ``dead_events``."""
-    routed = catalog.register_views(*Warehouse(spark, folder).history)
-    return routed.select("cohort", "patient_id", "event_id", "event_date")
+    history = Warehouse(spark, folder).history
+    catalog.register_views(*history)
+    return cohorts.with_cohort(*history).select("cohort", "patient_id", "event_id", "event_date")
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:

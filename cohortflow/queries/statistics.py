@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import codes, statistics
 from cohortflow.operators.values import fill_missing_values, impute_mean_values
-from cohortflow.plans.statistics import run_cohort_report, run_cohort_statistics
+from cohortflow.plans.statistics import (
+    run_cohort_report,
+    run_cohort_statistics,
+    run_patient_records,
+)
 from cohortflow.sources.warehouse import Warehouse
 
 
@@ -20,6 +24,12 @@ def cohort_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_cohort_report(spark, tables.event_files(), tables.outcome_files())
 
 
+def text_id_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """From the delivered files to each patient's cohort and record, taking ids as exact text."""
+    tables = Warehouse(spark, folder)
+    return run_patient_records(spark, tables.event_files(), tables.outcome_files(), text_ids=True)
+
+
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     """The same chart figures over the stored history."""
     return statistics.cohort_report(*Warehouse(spark, folder).history)

@@ -1,6 +1,6 @@
 """The results of :mod:`cohortflow.queries.statistics` in DuckDB's SQL."""
 
-from cohortflow.queries.shared_sql import DELIVERIES, HISTORY
+from cohortflow.queries.shared_sql import DELIVERIES, HISTORY, date
 
 _EVENT_FIGURES = """
     avg(event_count) AS avg_events, min(event_count) AS min_events, max(event_count) AS max_events
@@ -122,3 +122,16 @@ SELECT patient_id, event_id, event_date, coalesce(labs.value, mean) AS value,
        labs.value IS NULL AND mean IS NOT NULL AS imputed
 FROM labs LEFT JOIN means USING (event_id)
 """
+
+TEXT_ID_RECORDS = f"""
+WITH parsed AS (
+    SELECT f[1] AS patient_id, nullif(f[2], '') AS event_id, {date("f[4]")} AS event_date
+    FROM (SELECT string_split(line, ',') AS f FROM event_lines) WHERE f[1] <> ''
+)
+SELECT patient_id,
+       if(patient_id IN (SELECT split_part(line, ',', 1) FROM mortality_lines), 'dead', 'alive')
+           AS cohort,
+       count(event_id) AS event_count, count(DISTINCT event_date) AS encounter_count,
+       (max(event_date) - min(event_date))::INTEGER AS record_length
+FROM parsed GROUP BY patient_id
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.operators import statistics
-from cohortflow.operators.cohorts import ALIVE, DEAD, with_cohort
+from cohortflow.operators.cohorts import ALIVE, DEAD, identified
 from cohortflow.sources.delimited import parse_lines
 from cohortflow.sources.filesystem import Location
 
@@ -33,24 +33,23 @@ def register_external_table(
     return spark.table(name)
 
 
-def register_views(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Define four views for each cohort, and return the events with their ``cohort``.
+def register_views(events: DataFrame, outcomes: DataFrame) -> None:
+    """Define four views for each cohort. Nothing is read until one is queried.
 
     The views are ``alive_events``, ``alive_event_counts``, ``alive_encounter_counts`` and
-    ``alive_record_lengths``, and the same for ``dead``.
+    ``alive_record_lengths``, and the same for ``dead``. They carry no join hints, because the
+    register may grow after they are defined; Spark measures it, and splits hot keys, each time.
     """
-    routed = with_cohort(events, outcomes)
-    for cohort in (ALIVE, DEAD):
-        members = routed.where(F.col("cohort") == cohort).drop("cohort")
-        views = {
-            "events": members,
-            "event_counts": statistics.event_counts(members),
-            "encounter_counts": statistics.encounter_counts(members),
-            "record_lengths": statistics.record_lengths(members),
-        }
-        for name, view in views.items():
-            view.createOrReplaceTempView(f"{cohort}_{name}")
-    return routed
+    views = {
+        "events": identified(events),
+        "event_counts": statistics.event_counts(events),
+        "encounter_counts": statistics.encounter_counts(events),
+        "record_lengths": statistics.record_lengths(events),
+    }
+    for name, rows in views.items():
+        for cohort, how in ((ALIVE, "anti"), (DEAD, "semi")):
+            members = rows.join(outcomes.select("patient_id"), "patient_id", how)
+            members.createOrReplaceTempView(f"{cohort}_{name}")
 
 
 def register_reports(report: DataFrame) -> None:

@@ -8,9 +8,10 @@ from contextvars import ContextVar
 from functools import wraps
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.session import default_settings
 from cohortflow.sources.filesystem import TemporaryFolder
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
@@ -76,6 +77,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held_in_order(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` compressed on the executors' disks, in their order, until the block ends.
+
+    They keep their lineage, so what a lost executor held is computed again.
+    """
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, coalescing):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As :func:`materialize`, but the partitions and their rows keep their order."""
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext

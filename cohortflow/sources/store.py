@@ -29,7 +29,8 @@ _MERGE_AT = 16
 class Table:
     """A table's name and DDL schema. With a ``key``, a newer row replaces an older one.
 
-    Merged folders are sorted by the first column, so that lookups by its range skip most files.
+    Every file is sorted by the first column, so that a lookup of some of its values reads only the
+    pages that hold them. Merged folders are sorted as a whole, so that it also skips most files.
     """
 
     name: str
@@ -95,7 +96,7 @@ class Commit(Snapshot):
             *(F.col(field.name).cast(field.dataType) for field in fields),
             (F.lit(False) if delete is None else delete).alias("_deleted"),
         )
-        written = self._add_folder(table, typed, generation=0)
+        written = self._add_folder(table, typed.sortWithinPartitions(fields[0].name), generation=0)
         self._merge_small_folders(table)
         return _live(self._scan(table, written))
 

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import settings
+from cohortflow.operators.features import window_counts
 from cohortflow.operators.joins import KeySet, lookup_join, measured_bytes
 from cohortflow.operators.ordering import number_rows, ordered_segments, sort_rows
 from cohortflow.operators.scoring import Scorer, predict_label
+from cohortflow.operators.statistics import top_codes
 from cohortflow.queries import features, files, scoring, statistics
 from cohortflow.session import local_frame
+from cohortflow.sources.catalog import register_views
+from cohortflow.sources.store import Table, TableStore
 from cohortflow.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of
 
@@ -75,11 +79,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, as_if_huge, configur
         assert ("SortMergeJoin" in plan) == shuffled
 
 
-def test_models_too_large_to_broadcast_are_refused_on_a_stream(spark, hostile, configure):
-    configure(settings.BROADCAST_WEIGHTS.key, 0)
-    live = Warehouse(spark, hostile, streaming=True)
-    with pytest.raises(ValueError, match=settings.BROADCAST_WEIGHTS.key):
-        Scorer(live.models).margins(live.vectors)
+def test_a_few_scattered_keys_read_a_small_part_of_a_stored_table(spark, tmp_path):
+    table = Table("visits", "patient_id long")
+    with TableStore(spark, str(tmp_path)).commit() as commit:
+        scrambled = (F.col("id") * 7919 % 10**6).alias("patient_id")
+        stored = commit.write(table, spark.range(10**6, numPartitions=1).select(scrambled))
+    found = KeySet(spark.range(5, 10**6, 333_000).toDF("patient_id"), "patient_id").select(stored)
+    assert len(found.collect()) == 4
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10**5
 
 
 @pytest.mark.parametrize("count", [0, 5, 1500])
@@ -141,6 +149,54 @@ def test_counting_pushes_its_filters_down_and_shuffles_once(spark, typical, plan
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+def watched(rows: DataFrame):
+    """``rows``, and a function that says how many times they have been read."""
+    read, total = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), lambda: read.value / total
+
+
+def test_without_broadcasts_top_codes_scan_the_events_once(spark, hostile, as_if_huge):
+    events, scans = watched(Warehouse(spark, hostile).events)
+    assert top_codes(events, Warehouse(spark, hostile).outcomes).collect()
+    assert scans() == 1
+
+
+def test_without_broadcasts_counting_scans_twice_and_shuffles_once(spark, typical, configure):
+    configure(settings.BROADCAST_BYTES.key, 0)
+    configure(settings.HOT_KEY_ROWS.key, 5000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    events, scans = watched(Warehouse(spark, typical).events)
+    counts = window_counts(events, Warehouse(spark, typical).outcomes)
+    total = len(counts.collect())
+    assert scans() == 2
+
+    shuffled, pending = [], [counts._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(k) for k in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+    assert sum(rows > total / 10 for rows in shuffled) == 1
+
+
+def test_defining_views_reads_nothing(spark, hostile):
+    (events, event_scans), (outcomes, scans) = map(watched, Warehouse(spark, hostile).history)
+    register_views(events, outcomes)
+    assert event_scans() == scans() == 0
+
+
+def test_the_statistics_job_parses_its_event_files_once(spark, hostile, plan_of):
+    plan = plan_of(statistics.cohort_statistics_job(spark, hostile))
+    assert "mortality_text" in plan and "events_text" not in plan
+
+
 def test_a_line_is_split_once_however_often_its_fields_are_used(spark, typical, plan_of):
     dated = files.load_event_files(spark, typical).dropna(subset=["patient_id", "event_date"])
     assert plan_of(dated).count("split(") == 1
