@@ -4,21 +4,28 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow import defaults
+from cohortflow.learning.gradient import NotConverged
 from cohortflow.learning.sgd import Bagging, Sgd
 from cohortflow.learning.tasks.passes import PENALTIES
 from cohortflow.operators.timeline import StudyWindow
 from cohortflow.plans.deliveries import QUARANTINE, ingest_events
 from cohortflow.plans.evaluation import run_evaluate_ensemble, run_evaluate_models
 from cohortflow.plans.features import run_feature_etl
-from cohortflow.plans.prediction import run_mortality_prediction, run_patient_scoring
+from cohortflow.plans.prediction import (
+    run_backtest,
+    run_mortality_prediction,
+    run_patient_scoring,
+    run_train_from_history,
+)
+from cohortflow.plans.selection import run_ensemble_versus_single, run_select_penalty
 from cohortflow.plans.statistics import run_cohort_report, run_cohort_statistics
-from cohortflow.plans.training import METHODS, run_train_ensemble, run_train_model
+from cohortflow.plans.training import METHODS, model_width, run_train_ensemble, run_train_model
 from cohortflow.queries import all_queries
 from cohortflow.session import build_session
 from cohortflow.sources.delimited import read_events, read_outcomes
@@ -46,20 +53,25 @@ _ARGUMENTS: dict[str, tuple[object, str]] = {
     "seed": (defaults.SEED, "seed of all random draws"),
     "eta": (defaults.ETA, "step size"),
     "mu": (defaults.MU, "penalty strength"),
-    "n_features": (defaults.N_FEATURES, "number of weights in a model"),
+    "n_features": (0, "weights in a model; 0 counts the vocabulary beside the training files"),
+    "l2": (defaults.CONVERGED_MU, "penalty strength of a fit to the optimum"),
+    "mus": (",".join(map(str, defaults.CANDIDATE_MUS)), "penalty strengths to choose among"),
     "penalty": ("l2", "kind of penalty"),
     "method": ("sgd", "how the one model is trained"),
     "members": (defaults.MEMBERS, "number of models in the ensemble"),
     "ratio": (defaults.BAGGING_RATIO, "chance that a member draws a sample"),
     "quantize": (False, "round the ratio up to a multiple of 1/members"),
-    "shard_rows": (0, "average parallel passes over shards of this size; 0 is one exact pass"),
+    "shards": (0, "tasks that train each model together, instead of one exact pass"),
+    "text_ids": (False, "take patient ids as exact text instead of whole numbers"),
     "save": ("", "store the result in this Parquet folder"),
     "state": ("", "folder in which a merging or streaming query keeps its tables"),
     "interval": ("", "look for files this often, such as '1 minute', instead of once"),
 }
+_MISTAKES = (AnalysisException, FileExistsError, FileNotFoundError, NotConverged, ValueError)
+_HISTORY = ("events", "mortality", "text_ids")
 _WINDOW = ("observation_days", "prediction_days", "include_after_index")
 _SGD = ("eta", "mu", "n_features", "penalty")
-_BAGGING = ("members", "ratio", "seed", "quantize", "shard_rows")
+_BAGGING = ("members", "ratio", "seed", "quantize", "shards")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,12 +90,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _statistics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Describe dead and alive patients."""
-    return run_cohort_statistics(spark, args.events, args.mortality)
+    return run_cohort_statistics(spark, args.events, args.mortality, args.text_ids)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tabulate events and encounters per patient for charts."""
-    return run_cohort_report(spark, args.events, args.mortality)
+    return run_cohort_report(spark, args.events, args.mortality, args.text_ids)
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,16 +107,36 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save one logistic model."""
-    model = run_train_model(spark, args.training, args.models, _settings(Sgd, args), args.method)
-    return model.drop("weights")
+    method = "averaged" if args.shards and args.method == "sgd" else args.method
+    design = _sgd(spark, args), method, args.shards or defaults.SHARDS
+    return run_train_model(spark, args.training, args.models, *design).drop("weights")
 
 
 def _train_ensemble(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save an ensemble on random subsamples."""
-    bagging, sgd = _settings(Bagging, args), _settings(Sgd, args)
+    bagging, sgd = _settings(Bagging, args), _sgd(spark, args)
     return run_train_ensemble(spark, args.training, args.models, bagging, sgd).drop("weights")
 
 
+def _select_penalty(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose the penalty by held-out AUC, and save the winner refitted on both sets."""
+    paths, mus = (args.training, args.testing, args.output), list(map(float, args.mus.split(",")))
+    return run_select_penalty(spark, *paths, mus, _width(spark, args)).drop("eta", "weights")
+
+
+def _compare_bagging(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare an ensemble with a single model, all fitted to their optimum."""
+    design = args.members, args.ratio, args.l2, _width(spark, args), args.seed
+    scores = run_ensemble_versus_single(spark, args.training, args.testing, args.output, *design)
+    return scores.select("single_auc", "ensemble_auc").limit(1)
+
+
+def _train_from_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Go from events to one model at its optimum, saved with its feature list."""
+    window = _settings(StudyWindow, args)
+    return run_train_from_history(*_history(spark, args), args.output, window, args.l2)
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the ROC curve of each saved model."""
     curves = run_evaluate_models(spark, args.models, args.testing, args.output)
@@ -119,7 +151,7 @@ def _evaluate_ensemble(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 def _predict_mortality(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from events to an ensemble and its held-out AUC in one run."""
-    history = read_events(spark, args.events), read_outcomes(spark, args.mortality)
+    history = _history(spark, args)
     design = _settings(StudyWindow, args), _settings(Bagging, args), args.eta, args.mu
     scores = run_mortality_prediction(*history, args.output, *design, args.test_fraction)
     return scores.select("auc").distinct()
@@ -127,12 +159,19 @@ def _predict_mortality(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the risk of every living patient."""
-    history = read_events(spark, args.events), read_outcomes(spark, args.mortality)
+    history = _history(spark, args)
     deployed = load_vocabulary(spark, args.vocabulary), load_models(spark, args.models)
     window = StudyWindow(args.observation_days)
     return run_patient_scoring(*history, *deployed, args.output, window)
 
 
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replay saved models on every encounter day, and store the risks and their ROC curve."""
+    deployed = load_vocabulary(spark, args.vocabulary), load_models(spark, args.models)
+    window = StudyWindow(args.observation_days, args.prediction_days)
+    return run_backtest(*_history(spark, args), *deployed, args.output, window)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     query = all_queries()[args.name]
@@ -144,20 +183,27 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "ingest": (_ingest, ("events", "store")),
     "watch": (_watch, ("events", "store", "interval")),
-    "statistics": (_statistics, ("events", "mortality", "save")),
-    "report": (_report, ("events", "mortality", "save")),
+    "statistics": (_statistics, (*_HISTORY, "save")),
+    "report": (_report, (*_HISTORY, "save")),
     "features": (_features, ("events", "mortality", "output", *_WINDOW, "test_fraction", "seed")),
-    "train": (_train, ("training", "models", *_SGD, "method")),
+    "train": (_train, ("training", "models", *_SGD, "method", "shards")),
     "train-ensemble": (_train_ensemble, ("training", "models", *_BAGGING, *_SGD)),
+    "train-from-history": (_train_from_history, (*_HISTORY, "output", *_WINDOW, "l2")),
+    "select-penalty": (_select_penalty, ("training", "testing", "output", "mus", "n_features")),
+    "compare-bagging": (
+        _compare_bagging,
+        ("training", "testing", "output", "members", "ratio", "l2", "n_features", "seed"),
+    ),
     "evaluate": (_evaluate, ("models", "testing", "output")),
     "evaluate-ensemble": (_evaluate_ensemble, ("models", "testing", "output")),
     "predict-mortality": (
         _predict_mortality,
-        ("events", "mortality", "output", *_WINDOW, *_BAGGING, "eta", "mu", "test_fraction"),
+        (*_HISTORY, "output", *_WINDOW, *_BAGGING, "eta", "mu", "test_fraction"),
     ),
-    "score": (
-        _score,
-        ("events", "mortality", "vocabulary", "models", "output", "observation_days"),
+    "score": (_score, (*_HISTORY, "vocabulary", "models", "output", "observation_days")),
+    "backtest": (
+        _backtest,
+        (*_HISTORY, "vocabulary", "models", "output", "observation_days", "prediction_days"),
     ),
     "query": (_query, ("name", "tables", "save", "state")),
 }
@@ -168,6 +214,19 @@ def _settings(kind: type, args: argparse.Namespace):
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    events = read_events(spark, args.events, args.text_ids)
+    return events, read_outcomes(spark, args.mortality, args.text_ids)
+
+
+def _width(spark: SparkSession, args: argparse.Namespace) -> int:
+    return args.n_features or model_width(spark, args.training)
+
+
+def _sgd(spark: SparkSession, args: argparse.Namespace) -> Sgd:
+    return replace(_settings(Sgd, args), n_features=_width(spark, args))
+
+
 def _parser() -> argparse.ArgumentParser:
     choices = {"name": sorted(all_queries()), "penalty": sorted(PENALTIES), "method": METHODS}
     parser = argparse.ArgumentParser(prog="cohortflow")
@@ -199,5 +258,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         result = args.job(build_session(args.master), args)
         (save_table(result, args.save) if args.save else result).show(truncate=80)
-    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
+    except _MISTAKES as mistake:
         raise SystemExit(f"cohortflow: error: {mistake}") from mistake

@@ -19,3 +19,10 @@ N_FEATURES = 5675
 ETA = 0.01
 MU = 0.0
 ALERT_THRESHOLD = 0.5
+
+# Fits to the optimum: their usual penalty strength, and the strengths among which one is chosen.
+CONVERGED_MU = 0.0001
+CANDIDATE_MUS = (0.00001, 0.0001, 0.001, 0.01)
+
+# The number of shards that train one model side by side.
+SHARDS = 8

@@ -7,11 +7,12 @@ from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.learning.tasks.arrays import Batches
-from cohortflow.learning.tasks.sums import Block, add_totals, pack_blocks, sum_over_blocks
+from cohortflow.learning.tasks.sums import Block, add_totals, pack_blocks, reduce_partition
+from cohortflow.session import broadcast_with_code
 
 _TASKS_PER_CORE = 4
 
@@ -20,38 +21,42 @@ _FAN_IN = 32
 
 
 @contextmanager
-def packed(samples: DataFrame, n_features: int) -> Iterator[DataFrame]:
-    """The samples' ``label``, ``fold`` and ``features`` as cached blocks, for :func:`sum_blocks`.
+def packed(
+    samples: DataFrame, members: Column, n_models: int, n_features: int
+) -> Iterator[DataFrame]:
+    """The samples, and the models that learn from each, as cached blocks in the same partitions.
 
     The cache keeps its lineage, so blocks on a lost executor are rebuilt from the source.
     """
     flat = samples.select(
         F.col("label").cast("double"),
-        F.col("fold").cast("int"),
+        members.cast("array<int>").alias("members"),
         F.col("features.idx").alias("idx"),
         F.col("features.value").alias("value"),
     )
     schema = ", ".join(f"{name} binary" for name in Block._fields)
-    blocks = flat.mapInArrow(partial(pack_blocks, n_features=n_features), schema)
+    blocks = flat.mapInArrow(partial(pack_blocks, n_models=n_models, n_features=n_features), schema)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cores = samples.sparkSession.sparkContext.defaultParallelism
-        yield blocks.coalesce(cores * _TASKS_PER_CORE)
+        yield blocks
     finally:
         blocks.unpersist()
 
 
-def sum_blocks(
-    blocks: DataFrame, measure: Callable[..., np.ndarray], shape: tuple[int, int], *arguments
-) -> np.ndarray:
-    """The sum of ``measure(block, *arguments)`` over all blocks, reduced as a tree.
+def few_partitions(blocks: DataFrame) -> DataFrame:
+    """The blocks in a few tasks per core, since every task returns a model-sized sum."""
+    return blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE)
+
+
+def sum_partitions(blocks: DataFrame, reduce: Callable[..., np.ndarray], *arguments) -> np.ndarray:
+    """The flattened sum of ``reduce(blocks, *arguments)`` over all partitions, added as a tree.
 
     The arguments and the result are as large as the models, whatever the number of samples.
     """
-    shared = blocks.sparkSession.sparkContext.broadcast(arguments)
+    shared = broadcast_with_code(blocks.sparkSession, arguments)
 
     def sum_partition(batches: Batches) -> Batches:
-        return sum_over_blocks(batches, lambda block: measure(block, *shared.value))
+        return reduce_partition(batches, lambda own: reduce(own, *shared.value))
 
     partials = blocks.mapInArrow(sum_partition, "total binary")
     count = blocks.rdd.getNumPartitions()
@@ -61,7 +66,7 @@ def sum_blocks(
         grouped = branches.repartitionById(count, "branch").groupBy("branch")
         partials = grouped.applyInArrow(add_totals, "total binary")
     try:
-        totals = [np.frombuffer(row.total).reshape(shape) for row in partials.collect()]
+        totals = [np.frombuffer(row.total) for row in partials.collect()]
     finally:
         shared.destroy()
-    return sum(totals, np.zeros(shape))
+    return sum(totals, reduce(iter(()), *arguments).ravel())

@@ -1,8 +1,10 @@
-"""Training by gradients over the whole set. Every pass is spread over all executors."""
+"""Training by gradients over the whole set. Every pass is spread over all executors.
+
+Only sums as large as the models leave the executors; no sample ever does.
+"""
 
 import logging
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,51 +12,33 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.defaults import ETA, MU, N_FEATURES
-from cohortflow.learning.blocks import packed, sum_blocks
-from cohortflow.learning.optimizer import Optimizer
-from cohortflow.learning.tasks.sums import loss_and_gradient, squared_values
+from cohortflow.learning.blocks import few_partitions, packed, sum_partitions
+from cohortflow.learning.optimizer import Point, Steps, minimise
+from cohortflow.learning.tasks.sums import Probe, answer_probes, loss_and_gradient
 from cohortflow.session import local_frame
-from cohortflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-NO_FOLD = -1
-
-# A sample is steep if its peak is this many times the median peak. At most this many distinct
-# steep samples, and this many cells of them, go to the optimizer; the others stay in the passes.
-_STEEP_FACTOR = 30
-_MAX_STEEP_SAMPLES = 2048
-_MAX_STEEP_CELLS = 2**24
-
 _FITTED = f"{schemas.MODELS}, objective double"
 
 
-class Problem(NamedTuple):
-    """One model to fit: its penalty strength, and the ``fold`` of samples that it leaves out."""
-
-    mu: float
-    held_out: int = NO_FOLD
-
-
-class _SteepSamples(NamedTuple):
-    cutoff: float
-    walls: np.ndarray
-    copies: np.ndarray
-    folds: np.ndarray
+class NotConverged(RuntimeError):
+    """A fit ran out of passes before it was within its tolerance of the optimum."""
 
 
 def batch_gradient_descent(
     samples: DataFrame, steps: int = 20, eta: float = 1.0, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Model 0 after ``steps`` steps down the mean gradient; ``objective`` is its mean loss."""
-    weights = np.zeros((1, n_features))
-    with packed(samples.withColumn("fold", F.lit(0)), n_features) as blocks:
-        count, loss, gradient = _evaluate(blocks, weights, [NO_FOLD])
-        for _ in range(steps if count[0] else 0):
-            weights = weights - eta * gradient / count[0]
-            count, loss, gradient = _evaluate(blocks, weights, [NO_FOLD])
-    objective = loss[0] / count[0] if count[0] else None
-    model = (0, eta, 0.0, int(count[0]), weights[0], objective)
+    weights = np.zeros(n_features)
+    with packed(samples, F.lit([0]), 1, n_features) as blocks:
+        blocks = few_partitions(blocks)
+        totals = sum_partitions(blocks, loss_and_gradient, weights)
+        count = int(totals[0])
+        for _ in range(steps if count else 0):
+            weights = weights - eta * totals[2:] / count
+            totals = sum_partitions(blocks, loss_and_gradient, weights)
+    model = (0, eta, 0.0, count, weights, totals[1] / count if count else None)
     return local_frame(samples.sparkSession, [model], _FITTED)
 
 
@@ -62,82 +46,52 @@ def train_logistic(
     samples: DataFrame, mu: float = MU, n_features: int = N_FEATURES, tolerance: float = 1e-6
 ) -> DataFrame:
     """Model 0 at the minimum of the mean loss plus ``mu * |w|^2``, which is its ``objective``."""
-    return fit_together(store_in_folds(samples, F.lit(0)), [Problem(mu)], n_features, tolerance)
-
-
-def store_in_folds(samples: DataFrame, fold: Column) -> DataFrame:
-    """The samples, stored with their ``fold`` and ``peak``, the size of their largest value."""
-    values = F.col("features.value")
-    peak = F.greatest(F.array_max(values), -F.array_min(values), F.lit(0.0))
-    return materialize(samples.select("label", "features", fold.alias("fold"), peak.alias("peak")))
+    return fit_together(samples, F.lit([0]), [mu], n_features, tolerance)
 
 
 def fit_together(
-    stored: DataFrame,
-    problems: Sequence[Problem],
+    samples: DataFrame,
+    members: Column,
+    mus: Sequence[float],
     n_features: int = N_FEATURES,
     tolerance: float = 1e-6,
-    max_passes: int = 1000,
+    max_passes: int = 20_000,
 ) -> DataFrame:
-    """Solve several problems over :func:`store_in_folds`, sharing each pass among all of them.
+    """Fit one model for each of ``mus``, numbered from 0, sharing every pass among all of them.
 
-    The models are numbered like the problems. With a positive ``mu``, a fit ends when its
-    ``objective`` is provably within the share ``tolerance`` of the least possible.
+    ``members`` is the array of the models that learn from a sample. Each ``objective`` is within
+    the share ``tolerance`` of the least possible, or :class:`NotConverged` is raised. Scaled
+    features take about fifty passes; many unscaled samples can take a thousand.
     """
-    steep = _steep_samples(stored, n_features)
-    held_out = [problem.held_out for problem in problems]
-    with packed(stored.where(F.col("peak") <= steep.cutoff), n_features) as blocks:
-        shape = (len(problems), 1 + n_features)
-        squares = sum_blocks(blocks, squared_values, shape, n_features, held_out)
-        copies = np.array([steep.copies * (steep.folds != fold) for fold in held_out])
-        counts = squares[:, 0] + copies.sum(axis=1)
-        sizes = np.maximum(counts, 1)
-        optimizers = [
-            Optimizer(square[1:] / 4 / size, steep.walls, copy / size, problem.mu, tolerance)
-            for problem, square, copy, size in zip(problems, squares, copies, sizes)
-        ]
-        for number in range(max_passes):
-            running = [k for k, optimizer in enumerate(optimizers) if not optimizer.finished]
-            if not running:
-                break
-            log.info("pass %d, with %d fits still open", number + 1, len(running))
-            trials = np.array([optimizers[k].trial for k in running])
-            _, losses, gradients = _evaluate(blocks, trials, [held_out[k] for k in running])
-            for k, loss, gradient in zip(running, losses, gradients):
-                optimizers[k].advance(loss / sizes[k], gradient / sizes[k])
-
-    models = []
-    for k, (problem, optimizer) in enumerate(zip(problems, optimizers)):
-        if not optimizer.converged:
-            log.warning("%s stopped short of tolerance %g", problem, tolerance)
-        objective = optimizer.objective if counts[k] else None
-        models.append((k, ETA, problem.mu, int(counts[k]), optimizer.weights, objective))
-    return local_frame(stored.sparkSession, models, _FITTED)
-
-
-def _evaluate(
-    blocks: DataFrame, weights: np.ndarray, held_out: list[int]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass: each model's number of samples, summed loss and summed gradient."""
-    shape = (len(weights), 2 + weights.shape[1])
-    totals = sum_blocks(blocks, loss_and_gradient, shape, weights, held_out)
-    return totals[:, 0], totals[:, 1], totals[:, 2:]
-
-
-def _steep_samples(stored: DataFrame, n_features: int) -> _SteepSamples:
-    """The steepest samples as dense rows, signed so that their loss is ``softplus(row . w)``."""
-    peak = F.col("peak")
-    median = stored.where(peak > 0).agg(F.percentile_approx(peak, 0.5, 100)).first()[0]
-    cutoff = _STEEP_FACTOR * (median or 0.0)
-    room = min(_MAX_STEEP_SAMPLES, _MAX_STEEP_CELLS // max(n_features, 1))
-    distinct = stored.where(peak > cutoff).groupBy(*stored.columns).count()
-    rows = distinct.orderBy(peak.desc(), "label", "fold").limit(room + 1).collect()
-    if len(rows) > room:
-        cutoff = rows[room].peak
-        rows = [row for row in rows if row.peak > cutoff]
-    walls = np.zeros((len(rows), n_features))
-    for wall, row in zip(walls, rows):
-        idx, value = (np.array(side) for side in zip(*row.features))
-        np.add.at(wall, idx, (1 - 2 * row.label) * value)
-    copies, folds = (np.array([row[name] for row in rows]) for name in ("count", "fold"))
-    return _SteepSamples(cutoff, walls, copies, folds)
+    if not mus or min(mus) < 0:
+        raise ValueError("a fit needs at least one penalty strength, and none may be negative")
+    with packed(samples, members, len(mus), n_features) as blocks:
+        blocks = few_partitions(blocks)
+        points = run_fits(
+            [minimise(n_features, mu, tolerance) for mu in mus],
+            lambda probes: sum_partitions(blocks, answer_probes, probes, n_features),
+            max_passes,
+        )
+    models = [
+        (number, ETA, mu, point.count, point.weights, point.objective if point.count else None)
+        for number, (mu, point) in enumerate(zip(mus, points))
+    ]
+    return local_frame(samples.sparkSession, models, _FITTED)
+
+
+def run_fits(
+    fits: Sequence[Steps], one_pass: Callable[[dict[int, Probe]], np.ndarray], max_passes: int
+) -> list[Point]:
+    """Take all ``fits`` to their end, answering the probes of those still open in ``one_pass``."""
+    probes, ends = {number: next(fit) for number, fit in enumerate(fits)}, {}
+    for done in range(max_passes):
+        log.info("pass %d, with %d fits still open", done + 1, len(probes))
+        for number, totals in zip(list(probes), np.split(one_pass(probes).ravel(), len(probes))):
+            try:
+                probes[number] = fits[number].send(totals)
+            except StopIteration as end:
+                ends[number] = end.value
+                del probes[number]
+        if not probes:
+            return [ends[number] for number in range(len(fits))]
+    raise NotConverged(f"models {sorted(probes)} miss their optimum after {max_passes} passes")

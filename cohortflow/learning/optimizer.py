@@ -1,168 +1,147 @@
-"""Choosing the next weights to try, from the loss and gradient that a Spark pass returns.
+"""The steps of a Newton fit whose losses, gradients and Hessian products are summed in Spark.
 
-The method is L-BFGS with a diagonal preconditioner. It is thrown by *steep* samples, whose
-unscaled values make the loss a wall rather than a slope, and then needs thousands of passes. So a
-bounded number of those are kept out of the quadratic model and enter each step exactly, as in
-proximal Newton methods (Lee, Sun and Saunders, SIAM J. Optimization 2014).
+A fit is a generator: it yields a :class:`Probe` for every pass over the samples that it needs, and
+is sent the result, so that several fits can share each pass. It never sees a sample.
+
+A sample with huge values is a wall: its loss is nothing on one side and enormous on the other, and
+plain descent stalls against it. Often the other samples lead to the harmless side of every wall by
+themselves. If they do not, the fit starts anew as an interior-point method: the walls get a
+logarithmic barrier, which fades as the fit proceeds.
 """
 
-from collections import deque
+import math
+from collections.abc import Generator
+from typing import NamedTuple
 
 import numpy as np
 
-from cohortflow.learning.tasks.arrays import sigmoid
+from cohortflow.learning.tasks.sums import Probe
 
-_HISTORY = 20
-_SUFFICIENT_DECREASE = 1e-4
-_MAX_REJECTIONS = 40
-_MAX_NEWTON_STEPS = 100
+_FIRST_BARRIER = 0.1
+_MAX_CONJUGATE_STEPS = 200
+_MAX_TRIAL_STRIDES = 40
 
+# A Newton step that promises less than this is lost in the rounding of the objective.
+_ROUNDING = 1e-14
 
-class Optimizer:
-    """Minimises ``smooth(w) + shares . softplus(walls @ w) + mu * |w|^2``.
 
-    The caller evaluates the smooth part at :attr:`trial` and hands it to :meth:`advance`, until
-    :attr:`finished`. ``curvature`` estimates the diagonal of that part's Hessian.
-    """
+class Point(NamedTuple):
+    """The penalised mean loss at ``weights``: ``objective`` as it is, the rest with the barrier.
 
-    def __init__(
-        self,
-        curvature: np.ndarray,
-        walls: np.ndarray,
-        shares: np.ndarray,
-        mu: float,
-        tolerance: float,
-    ):
-        self._walls, self._shares, self._mu, self._tolerance = walls, shares, mu, tolerance
-        diagonal = curvature + 2 * mu
-        self._preconditioner = 1.0 / np.where(diagonal > 0, diagonal, 1.0)
-        self._wall_products = (walls * self._preconditioner) @ walls.T
-        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
-        self._gradient = np.zeros_like(curvature)
-        self._contact = np.zeros_like(shares)
-        self._promised = 0.0
-        self._rejections = 0
-        self.weights = self.trial = np.zeros_like(curvature)
-        self.objective = np.inf
-        self.converged = False
-
-    @property
-    def finished(self) -> bool:
-        """Whether the optimum is reached, or no step however short makes progress."""
-        return self.converged or self._rejections > _MAX_REJECTIONS
-
-    def advance(self, loss: float, gradient: np.ndarray) -> None:
-        """Accept or reject the trial, given the smooth part there, and choose the next."""
-        gradient = gradient + 2 * self._mu * self.trial
-        objective = loss + self._mu * self.trial @ self.trial + self._wall_loss(self.trial)
-        move, change = self.trial - self.weights, gradient - self._gradient
-        if move @ change > 1e-10 * np.linalg.norm(move) * np.linalg.norm(change):
-            self._history.append((move, change))
-        if objective <= self.objective - _SUFFICIENT_DECREASE * self._promised:
-            self.weights, self.objective, self._gradient = self.trial, objective, gradient
-            self._rejections = 0
-        else:
-            self._rejections += 1
-
-        step, self._contact = self._best_step()
-        eased = self._wall_loss(self.weights) - self._wall_loss(self.weights + step)
-        gain = max(eased - self._gradient @ step, 0.0)
-        length = 0.5 ** max(self._rejections - 1, 0)
-        self.trial, self._promised = self.weights + length * step, length * gain
-        gap = self._certain_gap(self._contact) if self._mu > 0 else gain
-        self.converged = bool(gap <= self._tolerance * self.objective + 1e-15)
-
-    def _wall_loss(self, weights: np.ndarray) -> float:
-        return self._shares @ np.logaddexp(0.0, self._walls @ weights)
-
-    def _certain_gap(self, contact: np.ndarray) -> float:
-        """An upper bound on how far the objective is above its minimum.
-
-        It follows from strong convexity, with each wall replaced by its tangent of slope
-        ``contact``. Any slopes give a true bound, and those of the best step give a tight one.
-        """
-        slope = self._gradient + (self._shares * contact) @ self._walls
-        entropy = -sum(side * np.log(np.maximum(side, 1e-300)) for side in (contact, 1 - contact))
-        tangents = self._shares @ (contact * (self._walls @ self.weights) + entropy)
-        return slope @ slope / (4 * self._mu) + self._wall_loss(self.weights) - tangents
-
-    def _best_step(self) -> tuple[np.ndarray, np.ndarray]:
-        """The step that minimises the quadratic model plus the walls, and their slopes there."""
-        size, basis, core = self._inverse_hessian()
-
-        def descend(slope: np.ndarray) -> np.ndarray:
-            return -size * self._preconditioner * slope - basis.T @ (core @ (basis @ slope))
-
-        projected = self._walls @ basis.T
-        coupling = (size * self._wall_products + projected @ core @ projected.T) * self._shares
-        free_margins = self._walls @ (self.weights + descend(self._gradient))
-        contact = _balance(coupling, free_margins, self._contact)
-        return descend(self._gradient + (self._shares * contact) @ self._walls), contact
-
-    def _inverse_hessian(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """L-BFGS in compact form: ``size * preconditioner + basis.T @ core @ basis``.
-
-        Byrd, Nocedal and Schnabel, Mathematical Programming 63, 1994, theorem 2.2.
-        """
-        if not self._history:
-            return 1.0, np.zeros((0, len(self.weights))), np.zeros((0, 0))
-        moves, changes = (np.array(side) for side in zip(*self._history))
-        size = moves[-1] @ changes[-1] / (changes[-1] ** 2 @ self._preconditioner)
-        scaled = size * changes * self._preconditioner
-        products = moves @ changes.T
-        inverse = np.linalg.inv(np.triu(products))
-        corner = inverse.T @ (np.diag(np.diag(products)) + scaled @ changes.T) @ inverse
-        core = np.block([[corner, -inverse.T], [-inverse, np.zeros_like(inverse)]])
-        return size, np.vstack([moves, scaled]), core
-
-
-def _balance(coupling: np.ndarray, free_margins: np.ndarray, guess: np.ndarray) -> np.ndarray:
-    """The probabilities ``p = sigmoid(free_margins - coupling @ p)``, starting from a ``guess``.
-
-    Each wall's effect on itself is solved exactly, which leaves a well-scaled system for Newton's
-    method however steep the walls are.
+    ``slack`` is the part of the duality gap that only a weaker barrier can close.
     """
-    own = np.maximum(np.diag(coupling), 0.0)
-    others = coupling - np.diag(own)
-
-    def respond(load: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        probability = _yield_to(load, own)
-        return probability, load + others @ probability - free_margins
-
-    load = free_margins - others @ guess
-    probability, residual = respond(load)
-    noise = 1e-13 * (1.0 + np.linalg.norm(free_margins))
-    for _ in range(_MAX_NEWTON_STEPS):
-        if not np.linalg.norm(residual) > noise:
-            break
-        spread = probability * (1.0 - probability)
-        jacobian = np.eye(len(load)) + others * (spread / (1.0 + (1.0 + 1e-12) * own * spread))
-        step = np.linalg.solve(jacobian, residual)
-        for length in 0.5 ** np.arange(_MAX_REJECTIONS):
-            candidate = respond(load - length * step)
-            if np.linalg.norm(candidate[1]) < np.linalg.norm(residual):
-                load, (probability, residual) = load - length * step, candidate
-                break
-        else:
-            break
-    return probability
 
+    weights: np.ndarray
+    count: int
+    objective: float
+    smoothed: float
+    slack: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+Steps = Generator[Probe, np.ndarray, Point]
 
-def _yield_to(load: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
-    """``sigmoid(t)`` for the ``t`` with ``t + stiffness * sigmoid(t) = load``, element by element.
 
-    By symmetry ``t`` can be taken as negative. The left side is convex there, so Newton's method
-    descends to the root from any upper bound.
+def minimise(n_features: int, mu: float, tolerance: float) -> Steps:
+    """Go on until the objective is within the share ``tolerance`` of the least possible.
+
+    With a penalty the duality gap proves this, unless rounding hides any further gain first.
+    Without one there may be no minimum, and the fit ends when a step gains under ``tolerance``.
     """
-    mirrored = load > stiffness / 2
-    load = np.where(mirrored, stiffness - load, load)
-    ceiling = np.log(2 * (np.maximum(load, 0) + np.log1p(stiffness) + 1) / np.maximum(stiffness, 1))
-    margin = np.minimum(np.minimum(load, ceiling), 0.0)
-    for _ in range(_MAX_NEWTON_STEPS):
-        probability = sigmoid(margin)
-        slope = 1 + stiffness * probability * (1 - probability)
-        step = (margin + stiffness * probability - load) / slope
-        margin = margin - step
-        if not (np.abs(step) > 1e-9).any():
+    origin = np.zeros(n_features)
+    if unhindered := (yield from _descend(origin, None, mu, tolerance)):
+        return unhindered
+    point = yield from _descend(origin, _FIRST_BARRIER, mu, tolerance)
+    # The barrier leaves traces of weight on features that only harmless walls have.
+    bare = yield from _measure(point.weights, 0.0, mu)
+    pulled = bare.gradient != 2 * mu * bare.weights
+    cleared = yield from _measure(np.where(pulled, bare.weights, 0.0), 0.0, mu)
+    return cleared if cleared.objective <= point.objective + _ROUNDING else point
+
+
+def _descend(
+    start: np.ndarray, barrier: float | None, mu: float, tolerance: float
+) -> Generator[Probe, np.ndarray, Point | None]:
+    """The optimum, or nothing if there is no ``barrier`` and a wall is in the way."""
+    point, promised = (yield from _measure(start, barrier, mu)), math.inf
+    while point.count and not _converged(point, promised, mu, tolerance):
+        hessian, scale = Probe(point.weights, barrier), point.curvature
+        if point.slack > max(3 * promised, 0.1 * tolerance * min(point.objective, 1.0)):
+            if barrier is None:
+                return None
+            barrier /= 10
+            point = yield from _measure(point.weights, barrier, mu)
+        step = yield from _newton_step(point.gradient, hessian, scale, mu)
+        promised = -step @ point.gradient
+        if promised > 0:
+            point = yield from _line_search(point, step, barrier, mu)
+    return point
+
+
+def _converged(point: Point, promised: float, mu: float, tolerance: float) -> bool:
+    if mu == 0:
+        return point.slack + promised <= tolerance
+    descent = 0.0 if promised <= _ROUNDING else point.gradient @ point.gradient / (4 * mu)
+    return point.slack + descent <= tolerance / (1 + tolerance) * point.objective < math.inf
+
+
+def _measure(weights: np.ndarray, barrier: float | None, mu: float) -> Steps:
+    totals = yield Probe(weights, barrier)
+    means, penalty = totals[1:] / max(totals[0], 1), mu * weights @ weights
+    (loss, smoothed, slack), (gradient, curvature) = means[:3], np.split(means[3:], 2)
+    scale = np.where(curvature + mu > 0, curvature + 2 * mu, 1.0)
+    figures = loss + penalty, smoothed + penalty, slack
+    return Point(weights, int(totals[0]), *figures, gradient + 2 * mu * weights, scale)
+
+
+def _newton_step(
+    gradient: np.ndarray, hessian: Probe, scale: np.ndarray, mu: float
+) -> Generator[Probe, np.ndarray, np.ndarray]:
+    """Conjugate gradients, preconditioned by the Hessian's diagonal, to a tenth of the residual."""
+    step, residual, earlier = np.zeros_like(gradient), -gradient, []
+    initial = left = gradient @ (gradient / scale)
+    while left > 1e-24 * initial and len(earlier) < min(_MAX_CONJUGATE_STEPS, len(step)):
+        direction = residual / scale
+        # Walls make the Hessian so stiff that the usual recurrence loses conjugacy to rounding.
+        for old, bent in earlier:
+            direction -= (bent @ direction) * old
+        totals = yield hessian._replace(direction=direction)
+        bent = totals[4 : 4 + len(step)] / totals[0] + 2 * mu * direction
+        length = math.sqrt(direction @ bent)
+        direction, bent = direction / length, bent / length
+        stride = residual @ direction
+        step, residual = step + stride * direction, residual - stride * bent
+        earlier.append((direction, bent))
+        left, promised = residual @ (residual / scale), -step @ gradient
+        if left <= 0.01 * initial and _ROUNDING < promised > 3 * len(earlier) * stride**2:
             break
-    return sigmoid(np.where(mirrored, -margin, margin))
+    return step
+
+
+def _line_search(start: Point, step: np.ndarray, barrier: float | None, mu: float) -> Steps:
+    """A point along ``step`` where the slope has halved, by cubic interpolation in a bracket."""
+    steepest = start.gradient @ step
+    low, high, stride = (0.0, start.smoothed, steepest), None, 1.0
+    best = start
+    for _ in range(_MAX_TRIAL_STRIDES):
+        point = yield from _measure(start.weights + stride * step, barrier, mu)
+        slope = point.gradient @ step
+        no_worse = slope <= 0 or point.smoothed <= start.smoothed + 100 * _ROUNDING
+        if no_worse and (abs(slope) <= -steepest / 2 or -steepest <= _ROUNDING):
+            return point
+        if slope < 0:
+            low, best = (stride, point.smoothed, slope), point
+        else:
+            high = (stride, point.smoothed, slope)
+        stride = _cubic_minimum(low, high) if high else 4 * stride
+    return best
+
+
+def _cubic_minimum(low: tuple[float, ...], high: tuple[float, ...]) -> float:
+    """From the place, value and slope at both ends (Nocedal and Wright, equation 3.59)."""
+    (left, left_value, left_slope), (right, right_value, right_slope) = low, high
+    lean = 3 * (left_value - right_value) / (right - left) + left_slope + right_slope
+    root = math.sqrt(lean**2 - left_slope * right_slope)
+    share = 1 - (right_slope + root - lean) / (right_slope - left_slope + 2 * root)
+    return left + (right - left) * min(max(share, 0.02), 0.9)

@@ -1,12 +1,14 @@
 """Exact stochastic gradient passes of any number of models at once.
 
 Each step needs the weights left by the step before, so one model's pass cannot be divided among
-tasks without changing its result. It runs as a relay instead: the samples are parsed and cut into
-ordered segments in parallel, every model takes one bounded segment at a time in a task of its own,
-and the models are stored in between, so a lost executor costs one segment at most.
+tasks without changing its result. It runs as a relay instead: each model's samples are cut into
+ordered segments of bounded size, all models take their next segment side by side, and they are
+stored in between, so a lost executor costs one segment at most. The number of steps follows the
+model with the most samples, however many models there are.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow import defaults, settings
-from cohortflow.learning.tasks.passes import PASS_OUTPUT, PENALTIES, deal, run_parcels, run_shard
-from cohortflow.operators.ordering import ordered_segments
+from cohortflow.learning.tasks.passes import PASS_OUTPUT, PENALTIES, deal, run_parcels
+from cohortflow.operators.ordering import ordered_segments, stored_segments
 from cohortflow.session import default_settings
 from cohortflow.sources.scratch import materialize
 
@@ -85,44 +87,42 @@ def relay(
     models: DataFrame | None = None,
     sgd: Sgd = DEFAULT_SGD,
     sample_id: Column | None = None,
+    drawn_order: bool = False,
 ) -> Iterator[Leg]:
     """Take the samples in the order of ``order_by`` through the models, segment by segment.
 
     ``members`` is the array of model ids that see a sample. Those in ``models`` go on from their
-    stored state with their own ``eta`` and ``mu``; others start from zero under ``sgd``.
+    stored state with their own ``eta`` and ``mu``; others start from zero under ``sgd``. A sample
+    with a null label is not learnt from but predicted, and reported under its ``sample_id``.
 
-    Where samples tie, each model orders them in a way of its own by their ``sample_id``. A sample
-    with a null label is not learnt from but predicted, and reported under that id.
+    With ``drawn_order`` the first of ``order_by`` is a uniform draw from [0, 1). A sample's segment
+    then follows from that value, and nothing is sorted across tasks.
     """
     spark = samples.sparkSession
     models = numbered_models(spark, 0, sgd) if models is None else models
-    cores = spark.sparkContext.defaultParallelism
-    runners = min(models.count(), cores) or cores
     steps = _steps(samples, members, order_by, sample_id)
-    segments = ordered_segments(steps, ["position"], settings.SEGMENT_ROWS.of(spark))
+    by_model = steps.withColumn("model_id", F.explode("members"))
+    sizes = by_model.groupBy("model_id").count()
+    present, longest = sizes.agg(F.count("*"), F.max("count")).first()
+    size = settings.SEGMENT_ROWS.of(spark)
+    count = math.ceil((longest or 0) / size)
+
+    by_model = by_model.withColumn("members", F.array("model_id"))
+    if count <= 1:
+        segments = [steps]
+    elif drawn_order:
+        dealt = by_model.withColumn("segment", F.floor(F.col("position")[order_by[0]] * count))
+        segments = stored_segments(dealt.repartition("segment", "model_id"), size)
+    else:
+        segments = ordered_segments(by_model, ["position"], size, by="model_id")
+    runners = max(min(present, spark.sparkContext.defaultParallelism), 1)
     for number, segment in enumerate(segments, start=1):
-        leg = _leg(segment, models, sgd, runners)
+        leg = _leg(segment.drop("model_id"), models, sgd, runners)
         log.info("models stored after segment %d", number)
         models = leg.models
         yield leg
 
 
-def separate_passes(
-    samples: DataFrame, members: Column, count: int, sample_id: Column, sgd: Sgd = DEFAULT_SGD
-) -> DataFrame:
-    """New models with ids below ``count``, all in one stage; each one's samples must fit a task."""
-    plain = asdict(sgd)
-    return (
-        _steps(samples.withColumn("_tie", F.lit(0)), members, ["_tie"], sample_id)
-        .withColumn("model_id", F.explode(F.col("members").cast("array<int>")))
-        .drop("members")
-        .repartitionById(count, "model_id")
-        .groupBy("model_id")
-        .applyInArrow(lambda group: run_shard(group, plain), from_arrow_schema(PASS_OUTPUT))
-        .select(*_MODEL_COLUMNS)
-    )
-
-
 def _steps(
     samples: DataFrame, members: Column, order_by: Sequence[str], sample_id: Column | None = None
 ) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from cohortflow.defaults import N_FEATURES, SEED
 from cohortflow.functions.draws import drawn_members
 from cohortflow.functions.vectors import euclidean_norm, log_loss, mean_probability
-from cohortflow.learning.gradient import Problem, fit_together, store_in_folds
+from cohortflow.learning.gradient import fit_together
 from cohortflow.learning.relay import DEFAULT_SGD, Sgd, untrained
 from cohortflow.learning.sgd import fit_sgd, fit_shuffled
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.roc import roc_auc, roc_curve
 from cohortflow.operators.scoring import Scorer
 from cohortflow.session import local_frame
+from cohortflow.sources.scratch import materialize
 
 
 def sweep_hyperparameters(
@@ -87,9 +88,12 @@ def cross_validate(
     A sample's fold is the remainder of its whole-number ``key``. The fits are tight because a
     held-out sample with unscaled values magnifies any error in the weights.
     """
-    folded = store_in_folds(samples, F.pmod(F.col(key), F.lit(folds)))
-    problems = [Problem(mu, held_out) for mu, held_out in product(mus, range(folds))]
-    models = fit_together(folded, problems, n_features, tolerance=1e-9)
+    fold = F.pmod(F.col(key), F.lit(folds)).alias("fold")
+    folded = materialize(samples.select("label", "features", fold))
+    penalties = [mu for mu in mus for _ in range(folds)]
+    numbers = F.lit(list(range(len(penalties))))
+    learners = F.filter(numbers, lambda number: number % folds != F.col("fold"))
+    models = fit_together(folded, learners, penalties, n_features, tolerance=1e-9)
 
     held_out = (F.col("model_id") % folds).cast("int")
     losses = (

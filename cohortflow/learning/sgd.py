@@ -1,7 +1,7 @@
 """Training by one pass of stochastic gradient descent: one model, one per group, or an ensemble.
 
 An exact pass is sequential within each model; see :mod:`cohortflow.learning.relay`. Where training
-must scale with the cluster, use :func:`fit_averaged`, or the converged fit in
+must scale with the cluster, use :mod:`cohortflow.learning.averaging`, or the converged fit in
 :mod:`cohortflow.learning.gradient`.
 
 The samples are read several times, so materialize them if they are costly to compute.
@@ -14,28 +14,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cohortflow import defaults
-from cohortflow.functions.draws import drawn_members, keyed_bits, keyed_uniform
-from cohortflow.learning.relay import DEFAULT_SGD, Sgd, numbered_models, relay, separate_passes
+from cohortflow.functions.draws import drawn_members, keyed_uniform
+from cohortflow.learning.averaging import fit_averaged
+from cohortflow.learning.relay import DEFAULT_SGD, Sgd, numbered_models, relay
+from cohortflow.operators.joins import lookup_join
+from cohortflow.operators.ordering import number_rows
 from cohortflow.operators.sampling import bagging_ratio
-from cohortflow.operators.scoring import weight_rows
-
-_STRETCH_ROWS = 50_000
 
 
 @dataclass(frozen=True)
 class Bagging:
     """How an ensemble's members draw their samples; see :func:`sampling.bagging_sample`.
 
-    With ``shard_rows``, a member is trained by :func:`fit_averaged` instead of one exact pass.
+    With ``shards``, that many tasks train every member together, instead of one task each.
     """
 
     members: int = defaults.MEMBERS
     ratio: float = defaults.BAGGING_RATIO
     seed: int = defaults.SEED
     quantize: bool = False
-    shard_rows: int = 0
+    shards: int = 0
 
 
 DEFAULT_BAGGING = Bagging()
@@ -47,10 +48,11 @@ def fit_sgd(
     order_by: Sequence[str],
     models: DataFrame | None = None,
     sgd: Sgd = DEFAULT_SGD,
-    sample_id: Column | None = None,
+    drawn_order: bool = False,
 ) -> DataFrame:
     """The models at the end of a :func:`relay`."""
-    (last,) = deque(relay(_labelled(samples), members, order_by, models, sgd, sample_id), maxlen=1)
+    legs = relay(_labelled(samples), members, order_by, models, sgd, drawn_order=drawn_order)
+    (last,) = deque(legs, maxlen=1)
     return last.models
 
 
@@ -62,35 +64,14 @@ def fit_shuffled(
     With one order for all, the members' chance errors would be alike and not average out.
     """
     start = numbered_models(samples.sparkSession, count, sgd)
-    return fit_sgd(shuffled(samples, key, seed), members, ["stretch"], start, sgd, F.col("ticket"))
-
-
-def fit_averaged(
-    samples: DataFrame, key: str, members: Column, count: int, sgd: Sgd, seed: int, shard_rows: int
-) -> DataFrame:
-    """``count`` new models, each the mean of passes over random shards that all run at once.
-
-    This is parallelized SGD (Zinkevich et al., NIPS 2010). Its weights are not those of a single
-    pass, but its running time falls with the number of executors.
-    """
-    shards = max(math.ceil(samples.count() / shard_rows), 1)
-    shard = F.floor(keyed_uniform(seed, "shard", F.col(key)) * shards)
-    passes = F.transform(members, lambda member: shard * count + member)
-    ticket = keyed_bits(seed, "order", F.col(key))
-    trained = separate_passes(_labelled(samples), passes, shards * count, ticket, sgd)
-    by_member = trained.withColumn("model_id", F.col("model_id") % count)
-    return _average(by_member.unionByName(numbered_models(samples.sparkSession, count, sgd)))
+    bags = shuffled(samples, key, members, seed)
+    return fit_sgd(bags, F.array("model_id"), ["turn"], start, sgd, drawn_order=True)
 
 
-def shuffled(samples: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add a random ``stretch``, which all models take in turn, and a ``ticket`` to order it by.
-
-    Shared stretches let the models share stored segments.
-    """
-    stretches = math.ceil(samples.count() / _STRETCH_ROWS)
-    stretch = F.floor(keyed_uniform(seed, "stretch", F.col(key)) * stretches)
-    ticket = keyed_bits(seed, "order", F.col(key))
-    return samples.withColumns({"stretch": stretch, "ticket": ticket})
+def shuffled(samples: DataFrame, key: str, members: Column, seed: int) -> DataFrame:
+    """Each sample once per ``model_id`` in ``members``, with a ``turn`` hashed from the two."""
+    bags = samples.withColumn("model_id", F.explode(members))
+    return bags.withColumn("turn", keyed_uniform(seed, "order", F.col(key), F.col("model_id")))
 
 
 def train_sgd(samples: DataFrame, order_by: Sequence[str], sgd: Sgd = DEFAULT_SGD) -> DataFrame:
@@ -102,13 +83,21 @@ def train_sgd(samples: DataFrame, order_by: Sequence[str], sgd: Sgd = DEFAULT_SG
 def train_sgd_by_group(
     samples: DataFrame, by: str, order_by: Sequence[str], sgd: Sgd = DEFAULT_SGD
 ) -> DataFrame:
-    """One model for each value of the whole-number column ``by``, which becomes its id."""
-    return fit_sgd(samples, F.array(by), order_by, sgd=sgd)
+    """One model for each non-null value of ``by``, which is returned beside it.
+
+    A whole number is also the model's id. Other keys are numbered from 0 in ascending order.
+    """
+    samples = samples.dropna(subset=by)
+    if isinstance(samples.schema[by].dataType, IntegralType):
+        return fit_sgd(samples, F.array(by), order_by, sgd=sgd).withColumn(by, F.col("model_id"))
+    groups = number_rows(samples.select(by).distinct(), [by], "model_id")
+    numbered = lookup_join(samples, groups, by)
+    return fit_sgd(numbered, F.array("model_id"), order_by, sgd=sgd).join(groups, "model_id")
 
 
 def continue_training(samples: DataFrame, order_by: Sequence[str], models: DataFrame) -> DataFrame:
     """The members of an ensemble after each has made one more pass, over all samples."""
-    everyone = models.agg(F.collect_list("model_id")).scalar()
+    everyone = F.lit([model_id for (model_id,) in models.select("model_id").collect()])
     return fit_sgd(samples, everyone, order_by, models)
 
 
@@ -116,35 +105,12 @@ def train_ensemble(
     samples: DataFrame, key: str, bagging: Bagging = DEFAULT_BAGGING, sgd: Sgd = DEFAULT_SGD
 ) -> DataFrame:
     """Models from 0, each trained on its own subsample. One that draws nothing stays at zero."""
-    chance = bagging_ratio(bagging.members, bagging.ratio, bagging.quantize)
-    members = drawn_members(F.col(key), range(bagging.members), chance, bagging.seed)
-    arguments = samples, key, members, bagging.members, sgd, bagging.seed
-    if bagging.shard_rows:
-        return fit_averaged(*arguments, bagging.shard_rows)
-    return fit_shuffled(*arguments)
-
-
-def train_averaged(
-    samples: DataFrame,
-    key: str,
-    sgd: Sgd = DEFAULT_SGD,
-    shard_rows: int = 100_000,
-    seed: int = defaults.SEED,
-) -> DataFrame:
-    """Model 0, by :func:`fit_averaged` over all samples."""
-    return fit_averaged(samples, key, F.array(F.lit(0)), 1, sgd, seed, shard_rows)
-
-
-def _average(models: DataFrame) -> DataFrame:
-    """The mean of the models that share an id, each counting by the samples it has seen."""
-    mean = F.try_divide(F.sum(F.col("weight") * F.col("n_seen")), F.sum("n_seen"))
-    return (
-        weight_rows(models)
-        .groupBy("model_id", "eta", "mu", "idx")
-        .agg(F.sum("n_seen").alias("n_seen"), F.coalesce(mean, F.lit(0.0)).alias("weight"))
-        .groupBy("model_id", "eta", "mu", "n_seen")
-        .agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).weight.alias("weights"))
-    )
+    count, seed = bagging.members, bagging.seed
+    chance = bagging_ratio(count, bagging.ratio, bagging.quantize)
+    members = drawn_members(F.col(key), range(count), chance, seed)
+    if bagging.shards:
+        return fit_averaged(samples, key, members, count, sgd, bagging.shards, seed)
+    return fit_shuffled(samples, key, members, count, sgd, seed)
 
 
 def _labelled(samples: DataFrame) -> DataFrame:

@@ -102,11 +102,6 @@ def run_parcels(group: pa.Table, sgd: dict) -> pa.Table:
     return run_steps(stored[0] if stored else _untrained(group, sgd), steps, sgd["penalty"])
 
 
-def run_shard(group: pa.Table, sgd: dict) -> pa.Table:
-    """:func:`run_steps` over one model's plain rows, from zero weights."""
-    return run_steps(_untrained(group, sgd), group, sgd["penalty"])
-
-
 def _untrained(group: pa.Table, sgd: dict) -> dict:
     model_id = group["model_id"][0].as_py()
     return sgd | {"model_id": model_id, "n_seen": 0, "weights": np.zeros(sgd["n_features"])}
@@ -119,12 +114,11 @@ def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
     """
     learner, learn, output = Learner(model), PENALTIES[penalty], []
     if steps is not None:
-        turns = own_turns(steps["sample_id"].fill_null(0).to_numpy(), learner.model_id)
-        keys = steps.select(["position"]).flatten().append_column("turn", [turns])
+        keys = steps.select(["position"]).flatten()
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
         for batch in steps.take(order).to_batches(max_chunksize=10_000):
             labels, sample_ids = batch["label"].to_pylist(), batch["sample_id"].to_pylist()
-            vectors = _vectors(batch, len(learner.unscaled))
+            vectors = sparse_rows(*entries(batch, len(learner.unscaled)))
             for label, sample_id, (idx, value, distinct) in zip(labels, sample_ids, vectors):
                 if label is None:
                     output.append(learner.prediction(sample_id, idx, value))
@@ -134,15 +128,10 @@ def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
     return pa.Table.from_pylist([*output, learner.model()], PASS_OUTPUT)
 
 
-def own_turns(sample_ids: np.ndarray, model_id: int) -> np.ndarray:
-    """Sort keys that put randomly numbered samples in a different order for every model."""
-    (multiplier,) = np.random.SeedSequence(model_id % 2**64).generate_state(1, np.uint64)
-    return sample_ids.astype(np.uint64) * (multiplier | np.uint64(1))
-
-
-def _vectors(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def sparse_rows(
+    lengths: np.ndarray, idx: np.ndarray, value: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Each row's indices and values, and whether the indices ascend and so cannot repeat."""
-    lengths, idx, value = entries(batch, width)
     idx = idx.astype(np.intp)
     rows = np.repeat(np.arange(len(lengths)), lengths)
     setbacks = (rows[1:] == rows[:-1]) & (idx[1:] <= idx[:-1])

@@ -1,74 +1,190 @@
-"""Losses and gradients, summed over one partition of samples."""
+"""Losses, gradients and moves, summed over one partition of samples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from cohortflow.learning.tasks.arrays import Batches, entries, sigmoid
+from cohortflow.learning.tasks.passes import PENALTIES, Learner, sparse_rows
+
+# A sample with a value beyond this size is unscaled. In a fit to the optimum it gets a barrier. In
+# sharded passes it is scaled down to this size, or its one step would undo all the others.
+_STEEP = 10.0
+
+# Slopes are taken as if no sample's values exceeded this size, since their squares would overflow.
+# The objective and its duality gap are always those of the true values.
+_STEEPEST = 1e15
 
 
 class Block(NamedTuple):
-    """Many samples in flat arrays, which cross between the JVM and Python as plain bytes."""
+    """Many samples in flat arrays, which cross between the JVM and Python as plain bytes.
+
+    ``peak`` is the size of each sample's largest value. ``members`` flags the samples that model 0
+    learns from, then those of model 1, and so on.
+    """
 
     lengths: np.ndarray
     idx: np.ndarray
     value: np.ndarray
     label: np.ndarray
-    fold: np.ndarray
+    peak: np.ndarray
+    members: np.ndarray
+
+    def used_by(self, model: int) -> np.ndarray:
+        """Which samples ``model`` learns from."""
+        return self.members.reshape(-1, len(self.label))[model]
+
+    def shrink_to(self, limit: float) -> np.ndarray:
+        """For each sample, the factor of at most 1 that brings its peak within ``limit``."""
+        return limit / np.maximum(self.peak, limit)
+
+
+_BLOCK_TYPES = (np.int32, np.int32, np.float64, np.float64, np.float64, np.bool_)
+
 
+class Probe(NamedTuple):
+    """A request for loss and gradient at ``weights``, or for the Hessian times ``direction``.
 
-_BLOCK_TYPES = (np.int32, np.int32, np.float64, np.float64, np.int32)
+    Without a ``barrier``, unscaled samples count in the objective and its gap but exert no force.
+    """
 
+    weights: np.ndarray
+    barrier: float | None
+    direction: np.ndarray | None = None
 
-def pack_blocks(batches: Batches, n_features: int) -> Batches:
+
+class _Matrix:
+    """A block's samples as sparse rows, each times its ``factor``."""
+
+    def __init__(self, block: Block, factor: np.ndarray):
+        self._count = len(block.label)
+        self._rows = np.repeat(np.arange(self._count), block.lengths)
+        self._idx, self._value = block.idx.astype(np.intp), block.value * factor[self._rows]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, weights[self._idx] * self._value, self._count)
+
+    def column_sums(self, by_row: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        return np.bincount(self._idx, by_row[self._rows] * self._value**power, width)
+
+
+def pack_blocks(batches: Batches, n_models: int, n_features: int) -> Batches:
     """Turn each batch of samples into one row that holds a :class:`Block`."""
     for batch in batches:
-        arrays = (*entries(batch, n_features), batch["label"].to_numpy(), batch["fold"].to_numpy())
+        if batch["label"].null_count:
+            raise ValueError("labels must be 0 or 1")
+        lengths, idx, value = entries(batch, n_features)
+        numbers = np.arange(len(batch))
+        peak, members = np.zeros(len(batch)), np.zeros((n_models, len(batch)), bool)
+        np.maximum.at(peak, numbers.repeat(lengths), np.abs(value))
+        models = batch["members"]
+        members[models.flatten().to_numpy(), numbers.repeat(models.value_lengths())] = True
+        arrays = (lengths, idx, value, batch["label"].to_numpy(), peak, members)
         cells = [[array.astype(kind).tobytes()] for array, kind in zip(arrays, _BLOCK_TYPES)]
         yield pa.record_batch(cells, names=Block._fields)
 
 
-def sum_over_blocks(batches: Batches, measure: Callable[[Block], np.ndarray]) -> Batches:
-    """Reduce a partition of blocks to one row: the sum of ``measure``, as bytes."""
-    total = None
-    for batch in batches:
-        for cells in zip(*batch.columns):
-            arrays = (np.frombuffer(cell.as_py(), kind) for cell, kind in zip(cells, _BLOCK_TYPES))
-            part = measure(Block(*arrays))
-            total = part if total is None else total + part
-    if total is not None:
-        yield pa.record_batch({"total": [total.tobytes()]})
+def reduce_partition(batches: Batches, reduce: Callable[[Iterator[Block]], np.ndarray]) -> Batches:
+    """Reduce a partition of blocks to one row: the result of ``reduce``, as bytes."""
+    blocks = (
+        Block(*(np.frombuffer(cell.as_py(), kind) for cell, kind in zip(cells, _BLOCK_TYPES)))
+        for batch in batches
+        for cells in zip(*batch.columns)
+    )
+    yield pa.record_batch({"total": [reduce(blocks).tobytes()]})
 
 
 def add_totals(partials: pa.Table) -> pa.Table:
-    """Add up a few rows of :func:`sum_over_blocks`."""
+    """Add up a few rows of :func:`reduce_partition`."""
     total = sum(np.frombuffer(partial) for partial in sorted(partials["total"].to_pylist()))
     return pa.table({"total": [total.tobytes()]})
 
 
-def loss_and_gradient(block: Block, weights: np.ndarray, held_out: list[int]) -> np.ndarray:
-    """Per model, over the samples outside its held-out fold: count, loss, then the gradient."""
-    rows = np.repeat(np.arange(len(block.label)), block.lengths)
-    idx = block.idx.astype(np.intp)
-    result = np.empty((len(weights), 2 + weights.shape[1]))
-    for totals, model, fold in zip(result, weights, held_out):
-        used = block.fold != fold
-        margins = np.bincount(rows, model[idx] * block.value, len(block.label))
-        residuals = (sigmoid(margins) - block.label) * used
-        totals[0] = used.sum()
-        totals[1] = np.logaddexp(0.0, (1.0 - 2.0 * block.label) * margins)[used].sum()
-        totals[2:] = np.bincount(idx, residuals[rows] * block.value, len(model))
+def loss_and_gradient(blocks: Iterator[Block], weights: np.ndarray) -> np.ndarray:
+    """The number of samples, their summed loss, and then its gradient."""
+    totals = np.zeros(2 + len(weights))
+    for block in blocks:
+        signed = _Matrix(block, 1 - 2 * block.label)
+        against = signed.times(weights)
+        totals[:2] += len(against), np.logaddexp(0.0, against).sum()
+        totals[2:] += signed.column_sums(sigmoid(against), len(weights))
+    return totals
+
+
+def answer_probes(blocks: Iterator[Block], probes: dict[int, Probe], width: int) -> np.ndarray:
+    """Per model: count, loss, loss with the barrier, slack, gradient and the Hessian's diagonal.
+
+    A probe with a direction gets only the count, and the Hessian product in the gradient's place.
+    """
+    result = np.zeros((len(probes), 4 + 2 * width))
+    for block in blocks:
+        shrink = block.shrink_to(_STEEPEST)
+        signed = _Matrix(block, (1 - 2 * block.label) * shrink)
+        for totals, (model, probe) in zip(result, probes.items()):
+            used, against = block.used_by(model), signed.times(probe.weights)
+            smoothed, slope, bend = _with_barrier(against, block.peak > _STEEP, probe.barrier)
+            first, second = np.split(totals[4:], 2)
+            totals[0] += used.sum()
+            if probe.direction is not None:
+                first += signed.column_sums(used * bend * signed.times(probe.direction), width)
+                continue
+            with np.errstate(over="ignore"):
+                loss = np.logaddexp(0.0, against / shrink)
+            slack = loss - slope * against - _entropy(slope * shrink)
+            totals[1:4] += loss[used].sum(), smoothed[used].sum(), slack[used].sum()
+            first += signed.column_sums(used * slope, width)
+            second += signed.column_sums(used * bend, width, power=2)
     return result
 
 
-def squared_values(block: Block, n_features: int, held_out: list[int]) -> np.ndarray:
-    """Per held-out fold, over the samples outside it: count, then each feature's sum of squares."""
-    result = np.empty((len(held_out), 1 + n_features))
-    for totals, fold in zip(result, held_out):
-        used = block.fold != fold
-        totals[0] = used.sum()
-        squares = np.repeat(used, block.lengths) * block.value**2
-        totals[1:] = np.bincount(block.idx, squares, n_features)
+def _with_barrier(against: np.ndarray, steep: np.ndarray, share: float | None) -> np.ndarray:
+    """``softplus(m)`` and two derivatives; a ``share`` is ``-log softplus(-m)`` where ``steep``."""
+    loss = np.logaddexp(0.0, against)
+    wrong = -np.expm1(-loss)
+    mixed = np.array([loss, wrong, wrong * np.exp(-loss)])
+    if share is None:
+        return mixed * ~steep
+    # Further out on the wrong side, the barrier is a straight line to within rounding.
+    near = np.minimum(against[steep], 30.0)
+    room = np.logaddexp(0.0, -near)
+    push = -np.expm1(-room) / room
+    barrier = [against[steep] - near - np.log(room), push, push * np.abs(push - np.exp(-room))]
+    mixed[:, steep] += share * (barrier - mixed[:, steep])
+    return mixed
+
+
+def _entropy(chance: np.ndarray) -> np.ndarray:
+    chance = chance.clip(1e-300, 1 - 1e-16)
+    return -chance * np.log(chance) - (1 - chance) * np.log1p(-chance)
+
+
+def shard_moves(blocks: Iterator[Block], weights: np.ndarray, sgd: dict) -> np.ndarray:
+    """Per model: its samples here, and that many times its move in a stochastic pass over them."""
+    starts = [sgd | {"model_id": k, "n_seen": 0, "weights": row} for k, row in enumerate(weights)]
+    learners, learn = [Learner(start) for start in starts], PENALTIES[sgd["penalty"]]
+    for block in blocks:
+        values = block.value * block.shrink_to(_STEEP).repeat(block.lengths)
+        rows = list(sparse_rows(block.lengths, block.idx, values))
+        for learner in learners:
+            for number in np.flatnonzero(block.used_by(learner.model_id)):
+                idx, value, distinct = rows[number]
+                learn(learner, idx, value, block.label[number], distinct)
+                learner.n_seen += 1
+    seen = np.array([[learner.n_seen] for learner in learners])
+    ends = np.array([learner.model()["weights"] for learner in learners])
+    return np.hstack([seen, seen * (ends - weights)])
+
+
+def losses_along(
+    blocks: Iterator[Block], weights: np.ndarray, moves: np.ndarray, strides: np.ndarray
+) -> np.ndarray:
+    """Per model, its samples' summed loss after each of several ``strides`` along its move."""
+    result = np.zeros((len(weights), len(strides)))
+    for block in blocks:
+        signed = _Matrix(block, (1 - 2 * block.label) * block.shrink_to(_STEEP))
+        for model, totals in enumerate(result):
+            against = signed.times(weights[model]) + np.outer(strides, signed.times(moves[model]))
+            totals += np.logaddexp(0.0, against) @ block.used_by(model)
     return result

@@ -1,25 +1,65 @@
 """How well stored models fit labelled samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.vectors import log_loss, mean_probability, sigmoid
-from cohortflow.operators.roc import classification_summary, rounded_score
+from cohortflow.operators.joins import lookup_join
+from cohortflow.operators.roc import classification_summary, rounded_score, threshold_counts
 from cohortflow.operators.scoring import Scorer
 from cohortflow.session import local_frame
+from cohortflow.sources.scratch import materialize
 
 ENSEMBLE = "ensemble"
 
 
 def compare_with_members(samples: DataFrame, scorer: Scorer) -> DataFrame:
     """Confusion counts and AUC for each ``scorer``: every model by its id, and ``ensemble``."""
+    scores, scorers = _opinions(samples.select("label", "features"), scorer)
+    return classification_summary(scores, ["scorer"], scorers).drop("positives", "negatives")
+
+
+def auc_uncertainty(samples: DataFrame, key: str, scorer: Scorer) -> DataFrame:
+    """Each ``scorer``'s ``auc`` and ``difference`` from the ensemble's, with standard errors.
+
+    This is DeLong's method. A sample's *placement* is the share of the other label's samples that
+    it is ordered correctly with. It is read off the curve's running totals, so no pairs are formed.
+    The figures are null unless each label has two samples; ``key`` must be unique.
+    """
+    scores, scorers = _opinions(samples.select(key, "label", "features"), scorer)
+    scores = materialize(scores.withColumn("threshold", rounded_score()))
+    at = F.struct("scorer", "threshold").alias("at")
+    shares = threshold_counts(scores, ["scorer"], scorers).select(
+        at,
+        (1 - F.try_divide(F.col("fp") - F.col("misses") / 2, "negatives")).alias("if_positive"),
+        F.try_divide(F.col("tp") - F.col("hits") / 2, "positives").alias("if_negative"),
+    )
+    placement = F.when(F.col("label") == 1, F.col("if_positive")).otherwise(F.col("if_negative"))
+    together = F.max(F.when(F.col("scorer") == ENSEMBLE, placement)).over(Window.partitionBy(key))
+    placed = lookup_join(scores.select("*", at), materialize(shares), "at")
+    placed = placed.withColumns({"auc": placement, "difference": placement - together})
+
+    by_label, figures = [], []
+    for name in ("auc", "difference"):
+        variance = F.var_samp(name) / F.count("*")
+        by_label += [F.avg(name).alias(name), variance.alias(f"{name}_variance")]
+        enough = F.count(f"{name}_variance") == 2
+        figures += [
+            F.when(enough, F.avg(name)).alias(name),
+            F.when(enough, F.sqrt(F.sum(f"{name}_variance"))).alias(f"{name}_se"),
+        ]
+    found = placed.groupBy("scorer", "label").agg(*by_label).groupBy("scorer").agg(*figures)
+    return scorers.join(found, "scorer", "left")
+
+
+def _opinions(samples: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame]:
+    """Each sample's ``probability`` by every ``scorer``, and the list of those."""
     names = [*map(str, scorer.model_ids), ENSEMBLE]
     margins = F.col("margins")
     probabilities = F.array_append(F.transform(margins, sigmoid), mean_probability(margins))
     opinions = F.inline(F.arrays_zip(F.lit(names), probabilities)).alias("scorer", "probability")
-    scores = scorer.margins(samples).select("label", opinions)
-    scorers = local_frame(samples.sparkSession, [(name,) for name in names], "scorer string")
-    return classification_summary(scores, ["scorer"], scorers).drop("positives", "negatives")
+    scores = scorer.margins(samples).select("*", opinions).drop("features", "margins")
+    return scores, local_frame(samples.sparkSession, [(name,) for name in names], "scorer string")
 
 
 def log_likelihood(samples: DataFrame, scorer: Scorer, by: str) -> DataFrame:

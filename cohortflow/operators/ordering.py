@@ -11,7 +11,7 @@ from cohortflow.session import local_frame
 from cohortflow.sources.filesystem import Location
 from cohortflow.sources.scratch import materialize, scratch_path
 
-_FILES_PER_SEGMENT = 8
+_FILES_PER_SEGMENT = 2
 
 # Part files are numbered with five digits; more of them would not be in order by name.
 _MAX_SORTED_PARTS = 100_000
@@ -57,26 +57,30 @@ def number_runs(rows: DataFrame, run_by: Sequence[str], name: str, start: int =
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*run_by, "_run", "_shift")
 
 
-def ordered_segments(rows: DataFrame, order_by: Sequence[str], size: int) -> Iterator[DataFrame]:
-    """Cut ``rows`` into consecutive ranges of ``order_by`` of about ``size`` rows each.
+def ordered_segments(
+    rows: DataFrame, order_by: Sequence[str], size: int, by: str | None = None
+) -> Iterator[DataFrame]:
+    """The first ``size`` rows in the order of ``order_by``, then the next, and so on.
 
-    There is always at least one segment. The rows inside a segment are in no particular order.
-    ``rows`` is read several times, so materialize it if it is costly to compute.
+    With ``by``, a segment holds that many rows of every group. Inside a segment there is no order.
+    """
+    grouped = rows.withColumn("_group", F.lit(0) if by is None else F.col(by))
+    numbered = number_rows(grouped, ["_group", *order_by], "_place")
+    firsts = materialize(numbered.groupBy("_group").agg(F.min("_place").alias("_first")))
+    segment = F.floor((F.col("_place") - F.col("_first")) / size).alias("segment")
+    placed = lookup_join(numbered, firsts, "_group")
+    return stored_segments(placed.select(*rows.columns, segment), size)
+
+
+def stored_segments(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Store ``rows`` by their ``segment`` number, and read back one segment after the other.
+
+    Every ``size`` rows make several files, so that several tasks can read them.
     """
     spark = rows.sparkSession
-    count = math.ceil(rows.count() / size)
-    if count <= 1:
-        yield rows
-        return
     folder = Location(spark, scratch_path(spark))
-    writers = min(math.ceil(spark.sparkContext.defaultParallelism / count), _FILES_PER_SEGMENT)
-    (
-        rows.repartitionByRange(count * writers, *order_by)
-        .withColumn("segment", F.floor(F.spark_partition_id() / writers))
-        .write.option("maxRecordsPerFile", math.ceil(size / _FILES_PER_SEGMENT))
-        .parquet(folder.path, partitionBy="segment")
-    )
-    for number in range(count):
-        segment = folder / f"segment={number}"
-        if segment.exists():
-            yield spark.read.schema(rows.schema).parquet(segment.path)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(size / _FILES_PER_SEGMENT))
+    writer.parquet(folder.path, partitionBy="segment")
+    names = [name for name in folder.names() if name.startswith("segment=")]
+    for name in sorted(names, key=lambda name: int(name.removeprefix("segment="))):
+        yield spark.read.schema(rows.drop("segment").schema).parquet((folder / name).path)

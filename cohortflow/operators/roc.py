@@ -76,7 +76,10 @@ def classification_summary(
 def threshold_counts(
     scores: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`roc_curve` in counts: ``tp`` of ``positives`` and ``fp`` of ``negatives``."""
+    """:func:`roc_curve` in counts: ``tp`` of ``positives`` and ``fp`` of ``negatives``.
+
+    ``hits`` and ``misses`` are the positives and negatives whose score is exactly the threshold.
+    """
     if by and groups is None:
         groups = scores.select(*by).distinct()
     points = materialize(_totals_within_bands(scores, by, groups))
@@ -84,6 +87,8 @@ def threshold_counts(
         *_unpacked(by),
         (F.col("points_before") + F.col("band_point") - 1).alias("point"),
         "threshold",
+        "hits",
+        "misses",
         (F.col("hits_before") + F.col("band_tp")).alias("tp"),
         (F.col("misses_before") + F.col("band_fp")).alias("fp"),
         "positives",

@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.defaults import ETA, MU, TEST_FRACTION
+from cohortflow.defaults import CONVERGED_MU, ETA, MU, TEST_FRACTION
+from cohortflow.learning.gradient import train_logistic
 from cohortflow.learning.sgd import DEFAULT_BAGGING, Bagging, Sgd, train_ensemble
+from cohortflow.operators.backtest import daily_risk
 from cohortflow.operators.features import build_vocabulary, count_features, vectorize, window_counts
 from cohortflow.operators.feedback import invalid_vectors, valid_vectors
 from cohortflow.operators.roc import roc_curve, rounded_score
 from cohortflow.operators.sampling import TESTING, TRAINING, side, train_test_split
-from cohortflow.operators.scoring import Scorer, predict_label, score_patients
+from cohortflow.operators.scoring import Scorer, predict_label, score_patients, weight_rows
 from cohortflow.operators.timeline import (
     DEFAULT_WINDOW,
     StudyWindow,
@@ -63,6 +65,45 @@ def run_mortality_prediction(
     return scores.withColumn("auc", F.lit(curve.first().auc).cast("double"))
 
 
+def run_train_from_history(
+    events: DataFrame,
+    outcomes: DataFrame,
+    output: str,
+    window: StudyWindow = DEFAULT_WINDOW,
+    mu: float = CONVERGED_MU,
+) -> DataFrame:
+    """Fit one model, as wide as the vocabulary, to its optimum on all patients.
+
+    Returns each code's ``idx``, ``divisor`` and ``weight``, with the fit's ``objective`` and
+    ``n_seen``. Under ``output`` it leaves ``models`` and ``model_features``, ready for scoring, or
+    nothing if the fit fails.
+    """
+    counts = materialize(window_counts(events, outcomes, window))
+    vocabulary = build_vocabulary(counts)
+    model = train_logistic(materialize(vectorize(counts, vocabulary)), mu, vocabulary.count())
+    save_models(model, f"{output}/models")
+    codes = save_vocabulary(vocabulary, f"{output}/model_features").join(weight_rows(model), "idx")
+    return codes.select("event_id", "idx", "divisor", "weight", "objective", "n_seen")
+
+
+def run_backtest(
+    events: DataFrame,
+    outcomes: DataFrame,
+    vocabulary: DataFrame,
+    models: DataFrame,
+    output: str,
+    window: StudyWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Score every patient on each of their days; returns those risks with their ``auc``.
+
+    Under ``output`` it leaves ``daily_risk`` and ``roc``, in place of those of an earlier run.
+    """
+    risks = daily_risk(events, outcomes, vocabulary, Scorer(models), window)
+    stored = save_table(risks, f"{output}/daily_risk")
+    curve = save_table(roc_curve(stored), f"{output}/roc")
+    return stored.withColumn("auc", F.lit(curve.first().auc).cast("double"))
+
+
 def run_patient_scoring(
     events: DataFrame,
     outcomes: DataFrame,

@@ -5,24 +5,32 @@ Lines that a model cannot use are skipped and listed, with the reason, in ``<mod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.defaults import N_FEATURES, SHARDS
+from cohortflow.learning.averaging import train_averaged
 from cohortflow.learning.gradient import train_logistic
 from cohortflow.learning.sgd import (
     DEFAULT_BAGGING,
     DEFAULT_SGD,
     Bagging,
     Sgd,
-    train_averaged,
     train_ensemble,
     train_sgd,
 )
-from cohortflow.sources.filesystem import check_replaceable
+from cohortflow.sources.filesystem import Location, check_replaceable
 from cohortflow.sources.parquet import save_models
 from cohortflow.sources.scratch import clears_scratch
 from cohortflow.sources.svmlight import load_samples
+from cohortflow.sources.text import read_lines
 
 METHODS = ("sgd", "averaged", "converged")
 
 
+def model_width(spark: SparkSession, training_path: str) -> int:
+    """The size of the ``vocabulary`` that lies beside the training files, or the usual width."""
+    vocabulary = Location(spark, training_path).sibling("vocabulary")
+    return read_lines(spark, vocabulary.path).count() if vocabulary.exists() else N_FEATURES
+
+
 @clears_scratch
 def run_train_model(
     spark: SparkSession,
@@ -30,11 +38,12 @@ def run_train_model(
     model_path: str,
     sgd: Sgd = DEFAULT_SGD,
     method: str = "sgd",
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Train, save and return one model.
 
     ``sgd`` makes one exact pass in file order. ``averaged`` and ``converged`` use the whole cluster
-    for the one model: the mean of passes over shards, and the optimum of the penalised loss.
+    for the one model: rounds of passes over ``shards``, and the optimum of the penalised loss.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
@@ -42,7 +51,7 @@ def run_train_model(
     if method == "converged":
         model = train_logistic(samples, sgd.mu, sgd.n_features)
     elif method == "averaged":
-        model = train_averaged(samples, "line_id", sgd)
+        model = train_averaged(samples, "line_id", sgd, shards)
     else:
         model = train_sgd(samples, ["line_id"], sgd)
     return save_models(model, model_path)

@@ -6,7 +6,7 @@ from cohortflow.operators import evaluation, feedback, roc, scoring
 from cohortflow.operators.sampling import TESTING
 from cohortflow.operators.scoring import Scorer
 from cohortflow.plans.evaluation import run_evaluate_ensemble, run_evaluate_models
-from cohortflow.plans.prediction import run_patient_scoring, run_vector_scoring
+from cohortflow.plans.prediction import run_backtest, run_patient_scoring, run_vector_scoring
 from cohortflow.sources.scratch import clears_scratch, output_path
 from cohortflow.sources.warehouse import Warehouse
 
@@ -66,6 +66,20 @@ def ensemble_versus_members(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.compare_with_members(tables.samples(TESTING), Scorer(tables.models))
 
 
+def auc_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard errors of each model's testing AUC, and of its difference from the ensemble's."""
+    tables = Warehouse(spark, folder)
+    return evaluation.auc_uncertainty(tables.samples(TESTING), "line_id", Scorer(tables.models))
+
+
+@clears_scratch
+def backtest_risk_job(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
+    """Replay the ensemble on every encounter day, against death within the next thirty days."""
+    tables = Warehouse(spark, folder)
+    output = output or output_path(spark, "backtest")
+    return run_backtest(*tables.history, tables.vocabulary, tables.models, output)
+
+
 def model_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's negative log-likelihood on each data set, and the size of its gradient."""
     tables = Warehouse(spark, folder)

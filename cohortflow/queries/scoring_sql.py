@@ -159,3 +159,56 @@ LIVE_AUC_BY_SITE = f"""
 WITH {SCORED_VECTORS}, {_curves(_JUDGED_ENSEMBLE, "site_id")}
 SELECT curve AS site_id, positives, negatives, auc FROM areas
 """
+
+AUC_UNCERTAINTY = f"""
+WITH {SCORED_SAMPLES},
+opinions AS (
+    SELECT line_id, label, model_id::VARCHAR AS scorer, round(probability, 9) AS score
+    FROM {_TESTED_MEMBERS}
+    UNION ALL
+    SELECT line_id, label, 'ensemble', round(probability, 9) FROM {_TESTED_ENSEMBLE}
+),
+placements AS (
+    SELECT a.scorer, a.line_id, a.label,
+           avg(0.5 + sign(a.score - b.score) * (a.label - 0.5)) AS placement
+    FROM opinions a JOIN opinions b ON a.scorer = b.scorer AND a.label <> b.label GROUP BY ALL
+),
+by_label AS (
+    SELECT a.scorer, a.label, avg(a.placement) AS area, var_samp(a.placement) / count(*) AS spread,
+           avg(a.placement - e.placement) AS lead,
+           var_samp(a.placement - e.placement) / count(*) AS lead_spread
+    FROM placements a JOIN placements e ON a.line_id = e.line_id AND e.scorer = 'ensemble'
+    GROUP BY ALL
+),
+figures AS (
+    SELECT scorer, avg(area) AS auc, sqrt(sum(spread)) AS auc_se, avg(lead) AS difference,
+           sqrt(sum(lead_spread)) AS difference_se
+    FROM by_label GROUP BY scorer HAVING count(spread) = 2
+)
+SELECT * FROM (SELECT model_id::VARCHAR AS scorer FROM stored_models UNION ALL SELECT 'ensemble')
+LEFT JOIN figures USING (scorer)
+"""
+
+DAILY_RISK = f"""
+WITH {HISTORY},
+days AS (
+    SELECT row_number() OVER (ORDER BY patient_id, index_date) AS day_id, * FROM (
+        SELECT DISTINCT patient_id, event_date AS index_date,
+               coalesce(outcome_date - event_date <= 30, false)::INTEGER AS label
+        FROM routed
+        WHERE event_date IS NOT NULL AND (cohort = 'alive' OR event_date <= outcome_date)
+    )
+),
+known AS (
+    SELECT day_id, idx, count(*) AS events, count(*) / divisor AS value
+    FROM days JOIN patient_events e USING (patient_id) JOIN model_features USING (event_id)
+    WHERE e.value IS NOT NULL AND index_date - event_date BETWEEN 0 AND 2000
+    GROUP BY day_id, idx, divisor
+),
+{scored("days", "known", "day_id")},
+{_curves("ensemble_scores", "0")}
+SELECT patient_id, index_date, label, coalesce(events, 0)::BIGINT AS events, probability,
+       (SELECT auc FROM areas) AS auc
+FROM ensemble_scores
+LEFT JOIN (SELECT day_id, sum(events) AS events FROM known GROUP BY day_id) USING (day_id)
+"""

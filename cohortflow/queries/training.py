@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.defaults import CONVERGED_MU, SHARDS
 from cohortflow.learning import gradient, selection
-from cohortflow.learning.sgd import Sgd, continue_training, train_averaged, train_sgd_by_group
+from cohortflow.learning.averaging import train_averaged
+from cohortflow.learning.sgd import (
+    Bagging,
+    Sgd,
+    continue_training,
+    train_ensemble,
+    train_sgd_by_group,
+)
 from cohortflow.operators.feedback import judged_vectors
+from cohortflow.operators.ordering import number_rows
 from cohortflow.operators.sampling import TESTING, TRAINING
 from cohortflow.operators.scoring import weight_rows
-from cohortflow.plans.prediction import run_mortality_prediction
+from cohortflow.plans.prediction import run_mortality_prediction, run_train_from_history
+from cohortflow.plans.selection import run_ensemble_versus_single, run_select_penalty
 from cohortflow.plans.training import run_train_ensemble, run_train_model
 from cohortflow.sources.parquet import save_models, save_table
 from cohortflow.sources.scratch import clears_scratch, materialize, output_path
@@ -40,13 +50,44 @@ def mortality_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @clears_scratch
-def train_logistic_converged(spark: SparkSession, folder: str) -> DataFrame:
+def train_logistic_converged(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Fit and save the model that minimises the training loss under a light L2 penalty."""
-    model = gradient.train_logistic(Warehouse(spark, folder).samples(TRAINING), mu=0.0001)
-    save_models(model, output_path(spark, "converged_model"))
+    model = gradient.train_logistic(Warehouse(spark, folder).samples(TRAINING), CONVERGED_MU)
+    save_models(model, output or output_path(spark, "converged_model"))
     return weight_rows(model).select("idx", "weight", "objective", "n_seen")
 
 
+@clears_scratch
+def train_from_history_job(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
+    """From the event history to a saved model at its optimum, with its own feature list."""
+    output = output or output_path(spark, "history_model")
+    return run_train_from_history(*Warehouse(spark, folder).history, output)
+
+
+@clears_scratch
+def select_penalty_job(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
+    """Choose among four penalties by held-out AUC, and save the winner refitted on all lines."""
+    files = [Warehouse(spark, folder).sample_files(name) for name in (TRAINING, TESTING)]
+    models = run_select_penalty(spark, *files, output or output_path(spark, "penalty_selection"))
+    return models.select("model_id", "mu", "weights", "n_seen", "objective", "auc")
+
+
+def ensemble_versus_single_job(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
+    """Each line's probability by five subsampled models and by one, all at their optimum."""
+    tables, output = Warehouse(spark, folder), output or output_path(spark, "bagging_comparison")
+    files = [tables.sample_files(name, in_order=True) for name in (TRAINING, TESTING)]
+    scores = run_ensemble_versus_single(spark, *files, output)
+
+    def places(name: str) -> DataFrame:
+        lines = tables.sample_lines(name).select("line_id", "dataset")
+        return number_rows(lines, ["line_id"], "place", start=1)
+
+    # Files carry no ids, so a line's place in its files leads back to the table's id.
+    ids = places(TRAINING).union(places(TESTING))
+    named = scores.withColumnRenamed("line_id", "place").join(ids, ["dataset", "place"])
+    return named.select(scores.columns)
+
+
 def batch_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
     """The weights and mean loss after twenty gradient steps over the whole training set."""
     model = gradient.batch_gradient_descent(Warehouse(spark, folder).samples(TRAINING))
@@ -55,12 +96,21 @@ def batch_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
 
 @clears_scratch
 def train_sgd_averaged(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save one model as the mean of simultaneous passes over random shards."""
-    model = train_averaged(materialize(Warehouse(spark, folder).samples(TRAINING)), "line_id")
+    """Train and save one model in rounds of simultaneous passes over random shards."""
+    model = train_averaged(Warehouse(spark, folder).samples(TRAINING), "line_id")
     saved = save_models(model, output_path(spark, "averaged_model"))
     return weight_rows(saved).select("idx", "weight", "n_seen")
 
 
+@clears_scratch
+def train_sharded_ensemble(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
+    """Train and save five subsampled models in that way, every task working on all of them."""
+    samples = Warehouse(spark, folder).samples(TRAINING)
+    models = train_ensemble(samples, "line_id", Bagging(shards=SHARDS))
+    saved = save_models(models, output or output_path(spark, "sharded_ensemble"))
+    return weight_rows(saved).select("model_id", "idx", "weight", "n_seen")
+
+
 def train_sgd_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save one L2-penalised model per hospital; returns the weights it has met."""
     return _site_weights(spark, folder, Sgd(mu=0.001))

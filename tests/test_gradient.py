@@ -4,15 +4,24 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.learning import gradient
+from cohortflow.learning.optimizer import minimise
+from cohortflow.learning.selection import cross_validate
+from cohortflow.learning.tasks.sums import answer_probes, pack_blocks, reduce_partition
 from cohortflow.queries import training
 from cohortflow.session import local_frame
+from cohortflow.sources.parquet import load_models
 from cohortflow.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.compare import assert_rows, rows_of
+from tests.tables import N_FEATURES
+
+SAMPLES = f"key long, site long, label double, features {schemas.SPARSE_VECTOR}"
 
 
 def objective(weights: np.ndarray, data: list[by_hand.Sample], mu: float) -> float:
@@ -20,8 +29,24 @@ def objective(weights: np.ndarray, data: list[by_hand.Sample], mu: float) -> flo
 
 
 def fitted(spark, data: list[by_hand.Sample], mu: float) -> np.ndarray:
-    schema = f"key long, site long, label double, features {schemas.SPARSE_VECTOR}"
-    return np.array(gradient.train_logistic(local_frame(spark, data, schema), mu).first().weights)
+    return np.array(gradient.train_logistic(local_frame(spark, data, SAMPLES), mu).first().weights)
+
+
+def fitted_in_one_task(data: list[by_hand.Sample], mu: float) -> np.ndarray:
+    """The same fit with the tasks' code called directly, for cases that take many passes."""
+    columns = {
+        "label": [sample.label for sample in data],
+        "members": [[0]] * len(data),
+        "idx": [[idx for idx, _ in sample.pairs] for sample in data],
+        "value": [[value for _, value in sample.pairs] for sample in data],
+    }
+    blocks = list(pack_blocks([pa.record_batch(columns)], 1, N_FEATURES))
+
+    def one_pass(probes: dict) -> np.ndarray:
+        (summed,) = reduce_partition(blocks, lambda own: answer_probes(own, probes, N_FEATURES))
+        return np.frombuffer(summed["total"][0].as_py())
+
+    return gradient.run_fits([minimise(N_FEATURES, mu, 1e-6)], one_pass, 5000)[0].weights
 
 
 def with_unscaled_copies(data: list[by_hand.Sample], count: int) -> list[by_hand.Sample]:
@@ -50,14 +75,15 @@ def test_many_partitions_are_summed_as_a_tree(spark, hostile, monkeypatch):
     np.testing.assert_allclose(model.weights, expected, rtol=1e-10, atol=1e-12)
 
 
-def test_converged_fit_reaches_the_optimum(spark, hostile):
+def test_converged_fit_reaches_the_optimum(spark, hostile, tmp_path):
     data = by_hand.samples(hostile, "training")
-    result = sorted(rows_of(training.train_logistic_converged(spark, hostile)))
+    result = sorted(rows_of(training.train_logistic_converged(spark, hostile, f"{tmp_path}/fit")))
     weights, best = np.array([row[1] for row in result]), by_hand.newton(data, 0.0001)
     reached = objective(weights, data, 0.0001)
     assert reached <= objective(best, data, 0.0001) * (1 + 1e-6)
     assert_rows({row[2:] for row in result}, [(reached, len(data))])
     assert not weights[best == 0].any()
+    assert load_models(spark, f"{tmp_path}/fit").first().weights == list(weights)
 
 
 def test_converged_fit_without_samples(spark, empty):
@@ -66,20 +92,44 @@ def test_converged_fit_without_samples(spark, empty):
 
 
 @pytest.mark.parametrize("unscaled", [12, 80])
-def test_unscaled_samples_do_not_stall_the_fit(spark, hostile, unscaled, caplog):
+def test_unscaled_samples_do_not_stall_the_fit(hostile, unscaled):
     data = with_unscaled_copies(by_hand.samples(hostile, "training"), unscaled)
     data += [data[-1]] * 50 + [data[-2]._replace(label=1 - data[-2].label)]
     best = objective(by_hand.newton(data, 0.0001), data, 0.0001)
-    assert objective(fitted(spark, data, 0.0001), data, 0.0001) <= best * (1 + 1e-6)
-    assert "stopped short" not in caplog.text
+    assert objective(fitted_in_one_task(data, 0.0001), data, 0.0001) <= best * (1 + 1e-6)
 
 
-def test_steep_samples_beyond_the_limit_stay_in_the_passes(spark, monkeypatch):
-    monkeypatch.setattr(gradient, "_MAX_STEEP_SAMPLES", 1)
+@pytest.mark.parametrize("size", [1e12, 1e300])
+def test_a_value_of_any_size_acts_as_a_wall(size):
     data = [by_hand.Sample(n, 0, float(n % 3 == 0), [(n % 4, 1.0), (4, 0.5)]) for n in range(40)]
-    data += [by_hand.Sample(40 + n, 0, 1.0, [(n, 50.0 + 20 * n)]) for n in range(3)]
-    best = objective(by_hand.newton(data, 0.01), data, 0.01)
-    assert objective(fitted(spark, data, 0.01), data, 0.01) <= best * (1 + 1e-6)
+    walled, milder = (data + [by_hand.Sample(40, 0, 1.0, [(1, value)])] for value in (size, 1e9))
+    best = objective(by_hand.newton(milder, 0.01), milder, 0.01)
+    assert objective(fitted_in_one_task(walled, 0.01), walled, 0.01) <= best * (1 + 1e-6)
+
+
+def test_thousands_of_unscaled_samples_keep_both_bounds(spark):
+    draw, data = random.Random(0), []
+    for key in range(4000):
+        pairs = [(idx, draw.random()) for idx in draw.sample(range(8), 3)]
+        label = float(draw.random() < 0.2 + 0.5 * dict(pairs).get(7, 0))
+        if key % 3:
+            pairs[0] = (draw.choice([0, 1 + int(label)]), draw.uniform(490_000, 510_000))
+        data.append(by_hand.Sample(key, 0, label, pairs))
+    samples = local_frame(spark, data, SAMPLES).coalesce(2)
+    weights = np.array(gradient.train_logistic(samples, 0.0001, n_features=8).first().weights)
+    best = objective(by_hand.newton(data, 0.0001), data, 0.0001)
+    assert objective(weights, data, 0.0001) <= best * (1 + 1e-6)
+
+    for row in cross_validate(samples, "key", [0.001], folds=2, n_features=8).collect():
+        inside, outside = data[row.fold :: 2], data[1 - row.fold :: 2]
+        loss = by_hand.mean_loss(by_hand.newton(outside, 0.001), inside)
+        assert row.log_loss == pytest.approx(loss, rel=1e-3)
+
+
+def test_a_fit_that_has_not_converged_raises(spark, hostile):
+    samples = Warehouse(spark, hostile).samples("training")
+    with pytest.raises(gradient.NotConverged):
+        gradient.fit_together(samples, F.lit([0]), [0.0001], max_passes=3)
 
 
 def test_fit_without_a_penalty_finds_the_log_odds(spark):

@@ -234,12 +234,14 @@ def test_commands_chain_from_raw_files_to_scores(spark, hostile, raw_files, tmp_
         "evaluate-ensemble OUT/bag OUT/etl/testing OUT/roc": "auc",
         f"predict-mortality {raw} OUT/all --members 2": "auc",
         f"score {raw} OUT/all/model_features OUT/all/models OUT/risk": "probability",
+        f"backtest {raw} OUT/all/model_features OUT/all/models OUT/back --text-ids": "auc",
         f"query merge_death_notices {hostile} --state OUT/register": "conflicting",
     }
     for command, shown in commands.items():
         main(command.replace("OUT", str(tmp_path)).split())
         assert shown in capsys.readouterr().out
-    assert pq.read_table(tmp_path / "bag").num_rows == 2
+    widths = [len(weights) for weights in pq.read_table(tmp_path / "bag")["weights"]]
+    assert widths == [len(text_lines(tmp_path / "etl" / "vocabulary"))] * 2
     assert pq.read_table(tmp_path / "report").num_rows == 4
 
 

@@ -6,17 +6,19 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from cohortflow import schemas
+from cohortflow import schemas, settings
+from cohortflow.learning.averaging import train_averaged
+from cohortflow.learning.relay import relay
 from cohortflow.learning.sgd import (
     Bagging,
     Sgd,
     shuffled,
-    train_averaged,
     train_ensemble,
     train_sgd,
+    train_sgd_by_group,
 )
-from cohortflow.learning.tasks.passes import own_turns
 from cohortflow.operators.sampling import bagging_sample
 from cohortflow.queries import training
 from cohortflow.session import local_frame
@@ -117,23 +119,38 @@ def test_sweep_of_step_sizes_and_penalties(spark, any_scale):
     assert_rows(training.sweep_hyperparameters(spark, any_scale), expected)
 
 
-def test_each_member_learns_from_exactly_its_bag(spark, any_scale, monkeypatch):
-    monkeypatch.setattr("cohortflow.learning.sgd._STRETCH_ROWS", 40)
+def test_each_member_learns_from_exactly_its_bag(spark, any_scale):
     samples = Warehouse(spark, any_scale).samples("training")
-    dealt = bagging_sample(shuffled(samples, "line_id", 6505), "line_id").toPandas()
+    bags = bagging_sample(samples, "line_id")
+    dealt = shuffled(bags, "line_id", F.array(F.col("model_id").cast("long")), 6505).toPandas()
     data = {sample.key: sample for sample in by_hand.samples(any_scale, "training")}
     members = weights_by_model(train_ensemble(samples, "line_id"))
     assert sorted(members) == [0, 1, 2, 3, 4]
     for member, weights in members.items():
-        bag = dealt[dealt.model_id == member]
-        order = np.lexsort((own_turns(bag.ticket.to_numpy(), member), bag.stretch))
-        expected = by_hand.sgd([data[key] for key in bag.line_id.iloc[order]])
+        bag = dealt[dealt.model_id == member].sort_values("turn")
+        expected = by_hand.sgd([data[key] for key in bag.line_id])
         np.testing.assert_allclose(weights, expected, rtol=1e-10, atol=1e-12)
 
 
+def test_the_number_of_steps_follows_the_largest_model(spark, configure):
+    configure(settings.SEGMENT_ROWS.key, 10)
+    samples = local_frame(spark, [(key, 1.0, [(0, 1.0)]) for key in range(200)], SAMPLES)
+    site = F.array(F.floor(F.col("key") / 20))
+    legs = list(relay(samples, site, ["key"], sgd=Sgd(n_features=1)))
+    assert [[row.n_seen for row in leg.models.collect()] for leg in legs] == [[10] * 10, [20] * 10]
+
+
+def test_groups_may_have_text_keys(spark):
+    rows = [(1, 1.0, [(0, 1.0)], "west"), (2, 0.0, [(0, 1.0)], "east"), (3, 1.0, [], None)]
+    samples = local_frame(spark, rows, f"{SAMPLES}, ward string")
+    models = train_sgd_by_group(samples, "ward", ["key"], Sgd(eta=1, n_features=1))
+    expected = [(0, "east", [-0.5]), (1, "west", [0.5])]
+    assert_rows(models.select("model_id", "ward", "weights"), expected)
+
+
 def test_members_meet_the_same_samples_in_unrelated_orders(spark, hostile):
-    tickets = shuffled(spark.range(10_000), "id", 6505).toPandas().ticket.to_numpy()
-    turns = np.array([own_turns(tickets, member) for member in range(30)], dtype=float)
+    dealt = shuffled(spark.range(10_000), "id", F.lit(list(range(30))), 6505).toArrow()
+    turns = dealt["turn"].to_numpy().reshape(10_000, 30).T
     assert np.abs(np.corrcoef(turns) - np.eye(30)).max() < 0.05
     samples = Warehouse(spark, hostile).samples("training")
     members = weights_by_model(train_ensemble(samples, "line_id", Bagging(members=2, ratio=1.0)))
@@ -180,32 +197,44 @@ def test_sweep_of_ensembles_without_samples(spark, empty):
     assert_rows(training.sweep_ensemble_settings(spark, empty), expected)
 
 
-def test_averaged_shards_see_every_sample_and_predict_as_well(spark, hostile):
+@pytest.mark.parametrize("shards", [8, 32])
+def test_averaged_shards_reach_the_loss_of_an_exact_pass(spark, typical, shards):
+    data = by_hand.samples(typical, "training")
+    samples = Warehouse(spark, typical).samples("training")
+    (model,) = train_averaged(samples, "line_id", shards=shards).collect()
+    assert model.n_seen == len(data)
+    # One unscaled line outweighs all others in a mean loss, and would only reward small weights.
+    held_out = by_hand.samples(typical, "testing")
+    held_out = [sample for sample in held_out if all(value <= 1 for _, value in sample.pairs)]
+    for judged in (data, held_out):
+        exact = by_hand.mean_loss(by_hand.sgd(data), judged)
+        assert by_hand.mean_loss(np.array(model.weights), judged) <= 1.02 * exact
+
+
+def test_sharded_members_keep_their_bags_and_reach_the_loss_of_exact_passes(spark, typical):
+    data = {sample.key: sample for sample in by_hand.samples(typical, "training")}
+    bags = bagging_sample(Warehouse(spark, typical).samples("training"), "line_id").toPandas()
+    result = training.train_sharded_ensemble(spark, typical).toPandas().sort_values("idx")
+    for member in range(5):
+        bag = [data[key] for key in bags[bags.model_id == member].line_id]
+        own = result[result.model_id == member]
+        assert set(own.n_seen) == {len(bag)}
+        exact = by_hand.mean_loss(by_hand.sgd(bag), bag)
+        assert by_hand.mean_loss(own.weight.to_numpy(), bag) <= 1.005 * exact < np.log(2)
+
+
+def test_averaging_predicts_as_well_despite_unscaled_samples(spark, hostile):
     data, held_out = (by_hand.samples(hostile, part) for part in ("training", "testing"))
-    samples = Warehouse(spark, hostile).samples("training")
-    (model,) = train_averaged(samples, "line_id", shard_rows=60).collect()
+    model = train_averaged(Warehouse(spark, hostile).samples("training"), "line_id", shards=4)
     averaged, single = (
         by_hand.auc(by_hand.ensemble_scores([weights], held_out))
-        for weights in (np.array(model.weights), by_hand.sgd(data))
+        for weights in (np.array(model.first().weights), by_hand.sgd(data))
     )
-    assert model.n_seen == len(data)
     assert averaged > single - 0.03
 
 
-def test_averaged_members_keep_their_bags_and_predict_as_well(spark, hostile):
-    samples = Warehouse(spark, hostile).samples("training")
-    held_out = by_hand.samples(hostile, "testing")
-    seen, areas = [], []
-    for shard_rows in (0, 100):
-        models = train_ensemble(samples, "line_id", Bagging(shard_rows=shard_rows)).collect()
-        seen.append({model.model_id: model.n_seen for model in models})
-        members = [np.array(model.weights) for model in models]
-        areas.append(by_hand.auc(by_hand.ensemble_scores(members, held_out)))
-    assert seen[0] == seen[1]
-    assert areas[1] > areas[0] - 0.03
-
-
 def test_averaged_model_has_a_row_per_feature(spark, folder):
     result = rows_of(training.train_sgd_averaged(spark, folder))
     assert sorted(row[0] for row in result) == list(range(tables.N_FEATURES))
     assert {row[2] for row in result} == {len(by_hand.samples(folder, "training"))}
+    assert any(row[1] for row in result) == bool(result[0][2])
