@@ -1,7 +1,10 @@
 """Predictions of logistic models, and what lies behind them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +19,16 @@ from cohortflow.sources.scratch import materialize
 # of opposite sign cancel instead of overflowing into infinity minus infinity.
 _HEADROOM = 2.0**128
 
+# A stream's samples are summed in groups of two to this power.
+_GROUP_BITS = 12
+
 
 class Scorer:
     """A table of models of one width, measured once and ready to score.
 
     Samples need a ``features`` column that is valid for ``n_features``, or null. Models of the
-    usual size are broadcast, so that scoring needs no shuffle and works on streams. Larger ones
-    are joined to the samples' entries by feature index.
+    usual size are broadcast, so that scoring needs no shuffle. Larger ones are joined to the
+    samples' entries by feature index. Both ways work on streams too.
     """
 
     def __init__(self, models: DataFrame):
@@ -41,7 +47,7 @@ class Scorer:
         if self._local_margins is not None:
             return samples.withColumn("margins", self._local_margins)
         if samples.isStreaming:
-            raise ValueError(f"raise {settings.BROADCAST_WEIGHTS.key} to score a stream with these")
+            return _streamed_margins(samples, self.models, len(self.model_ids))
         return _joined_margins(samples, self.models, len(self.model_ids))
 
     def margin_rows(self, samples: DataFrame) -> DataFrame:
@@ -99,6 +105,48 @@ def _joined_margins(samples: DataFrame, models: DataFrame, count: int) -> DataFr
     return joined.withColumn("margins", F.coalesce("margins", when_empty))
 
 
+def _streamed_margins(samples: DataFrame, models: DataFrame, count: int) -> DataFrame:
+    """The same join within each micro-batch.
+
+    An aggregate on a stream would keep state for ever, and Spark numbers no streaming rows. So the
+    samples are numbered in a task, and bounded groups of them are summed in another.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            yield batch.append_column("sample", pa.array(np.arange(start, start + len(batch))))
+            start += len(batch)
+
+    def add_up(terms: pa.Table) -> pa.Table:
+        own = terms.filter(terms["first"]).sort_by("sample")
+        owners = own["sample"].to_numpy().searchsorted(terms["sample"].to_numpy())
+        sums = np.zeros((len(own), count))
+        amounts = terms["terms"].combine_chunks().flatten().to_numpy()
+        np.add.at(sums, owners, amounts.reshape(-1, count))
+        with np.errstate(over="ignore"):
+            return pa.table({"row": own["row"], "margins": list(sums * _HEADROOM)})
+
+    by_model = F.sort_array(F.collect_list(F.struct("model_id", "weight"))).weight
+    weights = materialize(weight_rows(models).groupBy("idx").agg(by_model.alias("weights")))
+    boxed = samples.select(F.struct("*").alias("row"))
+    row, first = f"row struct<{samples.schema.toDDL()}>", F.coalesce("place", F.lit(0)) == 0
+    products = F.transform("weights", lambda weight: weight / _HEADROOM * F.col("entry.value"))
+    return (
+        boxed.mapInArrow(number, f"{row}, sample long")
+        .select("*", F.posexplode_outer("row.features").alias("place", "entry"))
+        .withColumns({"first": first, "row": F.when(first, F.col("row"))})
+        .join(weights, F.col("entry.idx") == F.col("idx"), "left")
+        .withColumn("terms", F.coalesce(products, F.array_repeat(F.lit(0.0), count)))
+        .withColumn("group", F.shiftright("sample", _GROUP_BITS))
+        .select("group", "sample", "first", "row", "terms")
+        .groupBy("group")
+        .applyInArrow(add_up, f"{row}, margins array<double>")
+        .select("row.*", "margins")
+        .withColumn("margins", F.when(F.col("features").isNotNull(), F.col("margins")))
+    )
+
+
 def weight_rows(models: DataFrame) -> DataFrame:
     """Models in long form: ``idx`` and ``weight`` in place of ``weights``."""
     return models.select("*", F.posexplode("weights").alias("idx", "weight")).drop("weights")

@@ -82,10 +82,10 @@ def continuous_risk_loop(spark: SparkSession, folder: str, state: str = "") -> D
     """Every living patient's risk, from history and deliveries, under the retrained ensemble."""
     tables, store = _open(spark, folder, state)
     features = FeatureTable(store, *Warehouse(spark, folder).history)
-    system = loop.RiskLoop(features, tables.models, tables.vocabulary, rescore_every=1)
+    system = loop.RiskLoop(features, tables.models, tables.vocabulary)
     inputs = tables.event_lines, tables.outcome_lines, tables.vectors, tables.feedback
     system.start(*inputs).awaitTermination()
-    return store.read(loop.PATIENT_RISK)
+    return system.board()
 
 
 def _open(spark: SparkSession, folder: str, state: str) -> tuple[Warehouse, TableStore]:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,7 @@ from cohortflow.plans.deliveries import quarantine_unidentified
 from cohortflow.plans.feature_table import COUNTS, PATIENTS, FeatureTable
 from cohortflow.session import run_together
 from cohortflow.sources.delimited import parse_lines
-from cohortflow.sources.scratch import materialize
-from cohortflow.sources.store import Commit, Table
+from cohortflow.sources.store import Commit, Snapshot, Table
 from cohortflow.streaming.inbox import receive
 from cohortflow.streaming.runner import commit_together
 
@@ -31,6 +30,15 @@ VECTOR_RISK = Table(
     "vector_risk",
     "vector_id long, patient_id long, probability double, predicted int, model_version long",
 )
+_LESSONS = Table(
+    "lessons",
+    f"given_at timestamp_ntz, feedback_id long, label int, features {schemas.SPARSE_VECTOR}",
+)
+_SNAPSHOTS = Table(
+    "ensemble_snapshots",
+    f"learnt_until timestamp_ntz, {ENSEMBLE.schema}",
+    key=("model_version", "model_id"),
+)
 
 
 class RiskLoop:
@@ -39,26 +47,35 @@ class RiskLoop:
     Each micro-batch is one commit to the feature table's store, in which
 
     1. event lines and death notices update the features of the patients they name;
-    2. new vectors are scored into ``VECTOR_RISK``, before any verdict on them is learnt from;
-    3. the ``ENSEMBLE`` makes a pass over the new verdicts and becomes the next ``model_version``;
-    4. ``PATIENT_RISK`` is brought up to date, and the dead leave it.
+    2. new vectors are scored into ``VECTOR_RISK``, a log of what was predicted on arrival;
+    3. the ``ENSEMBLE`` learns from the new verdicts;
+    4. the batch's patients are scored into ``PATIENT_RISK``, and the dead leave it.
 
-    Step 4 rescores the batch's own patients. After every ``rescore_every`` new model versions it
-    rescores everybody instead, so no score is more versions old than that.
+    As in online learning, every verdict counts that was not given before its vector's assessment,
+    in the order given. A late one rewinds the ensemble to a snapshot before it, so the models do
+    not depend on how the streams are cut. ``model_version`` is the number of verdicts learnt.
     """
 
-    def __init__(
-        self,
-        features: FeatureTable,
-        models: DataFrame,
-        vocabulary: DataFrame,
-        rescore_every: int = 10,
-    ):
+    def __init__(self, features: FeatureTable, models: DataFrame, vocabulary: DataFrame):
         self.features = features
         self.store = features.store
         self._first_models = models
         self._vocabulary = vocabulary
-        self._rescore_every = rescore_every
+
+    def board(self) -> DataFrame:
+        """Every living patient's risk under the current ensemble.
+
+        Scores stored under an older one are renewed here, so that no batch has to score everybody.
+        """
+        tables = self.store.snapshot()
+        stored = tables.read(PATIENT_RISK)
+        if not tables.has(ENSEMBLE):
+            return stored
+        scorer, version = _current_ensemble(tables)
+        stale = KeySet(stored.where(F.col("model_version") != version), "patient_id")
+        index, counts = (stale.select(tables.read(table)) for table in (PATIENTS, COUNTS))
+        renewed = self._scores(index, counts, scorer, version)
+        return stored.where(F.col("model_version") == version).unionByName(renewed)
 
     def start(
         self,
@@ -86,14 +103,17 @@ class RiskLoop:
         vectors: DataFrame,
         feedback: DataFrame,
     ) -> None:
-        everybody = not commit.has(PATIENT_RISK)
-        patients, (scorer, version, retrained) = run_together(
+        patients, (scorer, version) = run_together(
             self.store.spark,
             partial(self._take_in_records, commit, events, deaths),
             partial(self._predict_and_learn, commit, vectors, feedback),
         )
-        everybody |= retrained and version % self._rescore_every == 0
-        self._rescore(commit, scorer, version, None if everybody else patients)
+        index, counts = commit.read(PATIENTS), commit.read(COUNTS)
+        if commit.has(PATIENT_RISK):
+            index, counts = patients.select(index), patients.select(counts)
+        scores = self._scores(index, counts, scorer, version)
+        named = index.select("patient_id").join(scores, "patient_id", "left")
+        commit.write(PATIENT_RISK, named, delete=F.col("model_version").isNull())
 
     def _take_in_records(self, commit: Commit, events: DataFrame, deaths: DataFrame) -> KeySet:
         events, deaths = (quarantine_unidentified(commit, lines) for lines in (events, deaths))
@@ -101,35 +121,54 @@ class RiskLoop:
 
     def _predict_and_learn(
         self, commit: Commit, vectors: DataFrame, feedback: DataFrame
-    ) -> tuple[Scorer, int, bool]:
-        """Returns the ensemble after this batch, its version, and whether that is a new one."""
+    ) -> tuple[Scorer, int]:
+        """Returns the ensemble after this batch, and its version."""
         if not commit.has(ENSEMBLE):
             commit.replace(ENSEMBLE, _versioned(self._first_models, 0))
-        scorer = Scorer(commit.read(ENSEMBLE))
-        version = scorer.models.select("model_version").first()[0]
+        scorer, version = _current_ensemble(commit)
         news = receive(commit, vectors, feedback, scorer.n_features)
         predictions = predict_label(scorer.ensemble_probability(news.vectors))
         commit.write(VECTOR_RISK, _versioned(predictions, version))
 
-        judged = materialize(news.judged)
-        if judged.isEmpty():
-            return scorer, version, False
-        retrained = continue_training(judged, ["given_at", "feedback_id"], scorer.models)
-        stored = commit.replace(ENSEMBLE, _versioned(retrained, version + 1))
-        return Scorer(stored), version + 1, True
-
-    def _rescore(self, commit: Commit, scorer: Scorer, version: int, only: KeySet | None) -> None:
-        index, counts = commit.read(PATIENTS), commit.read(COUNTS)
-        if only is not None:
-            index, counts = only.select(index), only.select(counts)
+        timely = news.judged.where(F.col("given_at") >= F.col("observed_at"))
+        earliest = commit.write(_LESSONS, timely).agg(F.min("given_at").cast("string")).first()[0]
+        if earliest is None:
+            return scorer, version
+        self._learn_from(commit, _moment(earliest))
+        return _current_ensemble(commit)
+
+    def _learn_from(self, commit: Commit, earliest: Column) -> None:
+        """Replay the lessons after the last snapshot from before the ``earliest`` new one."""
+        lessons, models, version = commit.read(_LESSONS), self._first_models, 0
+        if commit.has(_SNAPSHOTS):
+            snapshots, usable = commit.read(_SNAPSHOTS), F.col("learnt_until") < earliest
+            commit.write(_SNAPSHOTS, snapshots.where(~usable), delete=F.lit(True))
+            newest = F.max("model_version"), F.max("learnt_until").cast("string")
+            last, until = snapshots.where(usable).agg(*newest).first()
+            if last is not None:
+                lessons = lessons.where(F.col("given_at") > _moment(until))
+                models, version = snapshots.where(F.col("model_version") == last), last
+        count, until = lessons.agg(F.count("*"), F.max("given_at").cast("string")).first()
+        retrained = continue_training(lessons, ["given_at", "feedback_id"], models)
+        stored = commit.replace(ENSEMBLE, _versioned(retrained, version + count))
+        commit.write(_SNAPSHOTS, stored.withColumn("learnt_until", _moment(until)))
+
+    def _scores(
+        self, index: DataFrame, counts: DataFrame, scorer: Scorer, version: int
+    ) -> DataFrame:
         scores = score_patients(living(index).drop("label"), counts, self._vocabulary, scorer)
-        scores = _versioned(scores, version)
-        if only is None:
-            commit.replace(PATIENT_RISK, scores)
-        else:
-            named = index.select("patient_id").join(scores, "patient_id", "left")
-            commit.write(PATIENT_RISK, named, delete=F.col("model_version").isNull())
+        return _versioned(scores, version)
+
+
+def _current_ensemble(tables: Snapshot) -> tuple[Scorer, int]:
+    models = tables.read(ENSEMBLE)
+    return Scorer(models), models.select("model_version").first()[0]
+
+
+def _moment(text: str) -> Column:
+    """Times pass through Python as text, so that no time zone can shift them."""
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def _versioned(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn("model_version", F.lit(version))
+    return rows.withColumn("model_version", F.lit(version).cast("long"))

@@ -52,6 +52,7 @@ STATEMENTS = {
     statistics.cohort_statistics_job: statistics_sql.DESCRIPTIVE_TABLE,
     statistics.cohort_report_job: statistics_sql.DELIVERED_COHORT_REPORT,
     statistics.cohort_report: statistics_sql.COHORT_REPORT,
+    statistics.text_id_patient_records: statistics_sql.TEXT_ID_RECORDS,
     statistics.cohort_summary: statistics_sql.COHORT_SUMMARY,
     statistics.patient_record_metrics: statistics_sql.RECORD_METRICS,
     statistics.event_counts: statistics_sql.EVENT_COUNTS,
@@ -96,6 +97,8 @@ STATEMENTS = {
     scoring.evaluate_ensemble_job: scoring_sql.ENSEMBLE_CURVE,
     scoring.auc_by_site: scoring_sql.AUC_BY_SITE,
     scoring.ensemble_versus_members: scoring_sql.ENSEMBLE_VERSUS_MEMBERS,
+    scoring.auc_uncertainty: scoring_sql.AUC_UNCERTAINTY,
+    scoring.backtest_risk_job: scoring_sql.DAILY_RISK,
     scoring.model_log_likelihood: scoring_sql.LOG_LIKELIHOOD,
     scoring.operating_thresholds: scoring_sql.OPERATING_THRESHOLDS,
     scoring.risk_calibration: scoring_sql.RISK_CALIBRATION,
@@ -122,8 +125,7 @@ def compare(spark, query, folder: str, large: bool) -> None:
             session.conf.set(key, value)
         session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
         session.conf.set("spark.sql.ansi.enabled", False)
-        if query.__module__ != streams.__name__:
-            session.conf.set(settings.BROADCAST_WEIGHTS.key, 0)
+        session.conf.set(settings.BROADCAST_WEIGHTS.key, 0)
     assert_matches_sql(query(session, folder), folder, STATEMENTS[query])
 
 

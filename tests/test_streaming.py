@@ -170,21 +170,26 @@ def batch_risk(spark, source, models, path):
     return run_patient_scoring(events, outcomes, stored.vocabulary, models, str(path))
 
 
-def test_loop_scores_patients_with_the_retrained_ensemble(spark, folder, tmp_path):
-    board = streams.continuous_risk_loop(spark, folder, str(tmp_path / "state"))
-    store = TableStore(spark, str(tmp_path / "state"))
-    vectors = by_hand.vectors(folder)
+def assert_learnt_in_the_order_given(models, source):
+    vectors = by_hand.vectors(source)
     data = [
-        by_hand.Sample(0, 0, verdict["label"], vectors[verdict["vector_id"]]["pairs"])
-        for verdict in by_hand.verdicts(folder)
-        if verdict["vector_id"] in vectors
+        by_hand.Sample(0, 0, verdict["label"], vector["pairs"])
+        for verdict in by_hand.verdicts(source)
+        if (vector := vectors.get(verdict["vector_id"]))
+        and verdict["given_at"] >= vector["observed_at"]
     ]
     retrained = [
-        (model["model_id"], list(by_hand.sgd(data, model["eta"], model["mu"], model["weights"])))
-        for model in tables.read(folder, "stored_models")
+        (row["model_id"], len(data), list(by_hand.sgd(data, row["eta"], row["mu"], row["weights"])))
+        for row in tables.read(source, "stored_models")
     ]
+    assert_rows(models.select("model_id", "n_seen", "weights"), retrained)
+
+
+def test_loop_scores_patients_with_the_retrained_ensemble(spark, folder, tmp_path):
+    board = streams.continuous_risk_loop(spark, folder, str(tmp_path / "state"))
+    store = TableStore(spark, str(tmp_path / "state"))
     models = load_models(spark, store.folder(loop.ENSEMBLE))
-    assert_rows(models.select("model_id", "weights"), retrained)
+    assert_learnt_in_the_order_given(models, folder)
     expected = batch_risk(spark, folder, models, tmp_path / "scores")
     assert_rows(board.drop("model_version"), rows_of(expected))
     as_deployed = f"FROM ({streams_sql.VECTOR_PREDICTIONS}) WHERE probability IS NOT NULL"
@@ -195,11 +200,30 @@ def test_loop_survives_disorder_and_crashes(spark, hostile, tmp_path, monkeypatc
     query = streams.continuous_risk_loop
     board, store = run_with_crashes(spark, query, hostile, tmp_path, monkeypatch, growing=MESSAGES)
     models, vectors = store.read(loop.ENSEMBLE), by_hand.vectors(hostile)
-    learnt = sum(verdict["vector_id"] in vectors for verdict in by_hand.verdicts(hostile))
-    assert {(row.n_seen, row.model_version) for row in models.collect()} == {(learnt, 3)}
+    assert_learnt_in_the_order_given(models, hostile)
+    assert {row.model_version for row in board.collect()} == {models.first().n_seen}
     predictions = store.read(loop.VECTOR_RISK).collect()
     assert sorted(row.vector_id for row in predictions) == sorted(vectors)
-    assert {row.model_version for row in predictions} == {0, 1, 2}
+    assert len({row.model_version for row in predictions}) == 3
+    expected = batch_risk(spark, hostile, models, tmp_path / "scores")
+    assert_rows(board.drop("model_version"), rows_of(expected))
+
+
+def test_loop_rewinds_to_the_snapshot_before_a_late_verdict(spark, hostile, tmp_path, configure):
+    times = sorted(verdict["given_at"] for verdict in by_hand.verdicts(hostile))
+    early, late = times[len(times) // 3], times[2 * len(times) // 3]
+
+    def middle_comes_last(_, row):
+        return 0 if row["given_at"] <= early else 1 if row["given_at"] > late else 2
+
+    configure(settings.BATCH_BYTES.key, 1)
+    list(deliveries(hostile, tmp_path / "inbox", 3, ["physician_feedback"], middle_comes_last))
+    board = streams.continuous_risk_loop(spark, str(tmp_path / "inbox"), str(tmp_path / "state"))
+    store = TableStore(spark, str(tmp_path / "state"))
+    models = store.read(loop.ENSEMBLE)
+    assert store.has_batch(2)
+    assert_learnt_in_the_order_given(models, hostile)
+    assert store.read(loop.PATIENT_RISK).first().model_version < models.first().model_version
     expected = batch_risk(spark, hostile, models, tmp_path / "scores")
     assert_rows(board.drop("model_version"), rows_of(expected))
 
