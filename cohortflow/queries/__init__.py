@@ -1,9 +1,9 @@
 """Every job as a function of ``(spark, folder)``, where ``folder`` holds the clinical tables.
 
 See :class:`~cohortflow.sources.warehouse.Warehouse` for the tables. Files that a query writes go to
-a new folder under ``spark.checkpoint.dir``; call the jobs in ``plans`` and ``streaming`` to choose
-where. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as an
-independent check.
+a new folder under ``spark.checkpoint.dir``. To choose where, pass ``output`` if the query takes it,
+or call the jobs in ``plans`` and ``streaming``. Beside each module, ``<module>_sql`` states the
+same results in DuckDB's SQL, as an independent check.
 """
 
 import inspect

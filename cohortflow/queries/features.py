@@ -47,10 +47,10 @@ def count_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.window_counts(*Warehouse(spark, folder).history).drop("label")
 
 
-def feature_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def feature_vocabulary(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Number and store the counted codes; returns them with their largest counts."""
     vocabulary = features.build_vocabulary(count_features(spark, folder))
-    write_vocabulary(vocabulary, output_path(spark, "vocabulary"))
+    write_vocabulary(vocabulary, output or output_path(spark, "vocabulary"))
     return vocabulary.withColumnRenamed("divisor", "max_count")
 
 
@@ -105,12 +105,14 @@ def labelled_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return features.build_samples(*Warehouse(spark, folder).history)
 
 
-def samples_including_prediction_window(spark: SparkSession, folder: str) -> DataFrame:
+def samples_including_prediction_window(
+    spark: SparkSession, folder: str, output: str = ""
+) -> DataFrame:
     """Store sample lines made without the cut at the index date, in patient order."""
     uncut = timeline.StudyWindow(include_after_index=True)
     samples = features.build_samples(*Warehouse(spark, folder).history, uncut)
     lines = materialize(with_svmlight_line(samples).select("patient_id", "line"))
-    write_lines(lines, output_path(spark, "uncut_samples"), order_by=["patient_id"])
+    write_lines(lines, output or output_path(spark, "uncut_samples"), order_by=["patient_id"])
     return lines
 
 
@@ -122,11 +124,11 @@ def training_fitted_features(spark: SparkSession, folder: str) -> DataFrame:
     return fitted.select("patient_id", "event_id", "label", count, "split", "idx", "value")
 
 
-def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+def train_test_split(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Divide all sample lines anew into a training and a testing folder, four to one."""
     lines = Warehouse(spark, folder).sample_lines().select("line_id", "line")
     divided = sampling.train_test_split(lines, "line_id")
-    write_split(divided, output_path(spark, "split"), "line_id")
+    write_split(divided, output or output_path(spark, "split"), "line_id")
     return divided
 
 

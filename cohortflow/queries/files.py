@@ -68,11 +68,11 @@ def ingest_validated_events(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def load_svmlight_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_svmlight_files(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """One row per pair of each well-formed sample line; a label-only line has ``pair_no`` 0."""
     lines = Warehouse(spark, folder).sample_lines()
     checked = materialize(svmlight.check_samples(lines, n_features=None))
-    svmlight.report_rejected(checked, output_path(spark, "unparsed_lines"))
+    svmlight.report_rejected(checked, output or output_path(spark, "unparsed_lines"))
     samples = svmlight.accepted_samples(checked)
     pairs = samples.select("*", F.posexplode_outer("features").alias("place", "pair"))
     pair_no = F.coalesce(F.col("place") + 1, F.lit(0)).alias("pair_no")
@@ -84,10 +84,10 @@ def read_svmlight(spark: SparkSession, folder: str) -> DataFrame:
     return svmlight.read_svmlight(spark, Warehouse(spark, folder).sample_files())
 
 
-def validate_svmlight_files(spark: SparkSession, folder: str) -> DataFrame:
+def validate_svmlight_files(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Say of each sample line whether a model can use it, and quarantine those it cannot."""
     checked = materialize(svmlight.check_samples(Warehouse(spark, folder).sample_lines()))
-    svmlight.report_rejected(checked, output_path(spark, "rejected_samples"))
+    svmlight.report_rejected(checked, output or output_path(spark, "rejected_samples"))
     features = F.when(F.col("status") == "ok", F.col("features"))
     return checked.select(
         "line_id",
@@ -112,13 +112,13 @@ def write_stage(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.read_stage(spark, path, aligned.schema)
 
 
-def export_feedback_samples(spark: SparkSession, folder: str) -> DataFrame:
+def export_feedback_samples(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Store each judged vector, under its latest verdict, as a line for the next training run."""
     tables = Warehouse(spark, folder)
     judged = judged_vectors(tables.vectors, tables.feedback)
     ordered = judged.withColumn("features", F.sort_array("features"))
     lines = materialize(svmlight.with_svmlight_line(ordered).select("vector_id", "line"))
-    write_lines(lines, output_path(spark, "feedback_samples"))
+    write_lines(lines, output or output_path(spark, "feedback_samples"))
     return lines
 
 
