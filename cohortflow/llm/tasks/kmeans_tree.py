@@ -120,7 +120,7 @@ class Router:
 
 
 class LeafTile:
-    """The vectors of some leaves. Each visiting query gets its ``k`` best in the leaves it names."""
+    """The vectors of some leaves. A visiting query gets its ``k`` best in the leaves it names."""
 
     def __init__(self, residents: pa.Table, k: int):
         residents = residents.sort_by("leaf")

@@ -43,7 +43,8 @@ def rows() -> list[tuple]:
     originals += ["aaaaaaaaaaab", "abababababababab", "short"]
 
     def line() -> str:
-        return edited(draw.choice(originals), draw.randint(0, 2), draw) + draw.choice(["", "\r", "\n"])
+        content = edited(draw.choice(originals), draw.randint(0, 2), draw)
+        return content + draw.choice(["", "\r", "\n"])
 
     long = prose(5, 40_000)
     texts = ["\n".join(line() for _ in range(8)) for _ in range(60)]

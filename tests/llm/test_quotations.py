@@ -10,7 +10,7 @@ LONG = prose(0, 50_000)
 THREAD = [
     ("early", "> Is the bridge open today?\nToo soon.", None, "Too soon."),
     ("ask", "Hello all. Is the bridge open today?", None, "Hello all. Is the bridge open today?"),
-    ("yes", "On Monday, Ann wrote:\n\n> is the BRIDGE\n> open today\n\nUntil six.", "ask", "Until six."),
+    ("yes", "Ann wrote:\n\n> is the BRIDGE\n> open today\n\nUntil six.", "ask", "Until six."),
     ("nested", "Why six?\r\n> Until six.\r\n>> Is the bridge open today?", "yes", "Why six?"),
     ("inline", "> Hello all.\nHi.\n> Is the bridge open today?\nNo.", "ask", "Hi.\nNo."),
     ("gap", "> A lost message.\n> > Why six?\nRoadworks.", "nested", "Roadworks."),

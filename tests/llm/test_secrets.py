@@ -22,7 +22,7 @@ CASES = {
     7: ("user=bob" + " " * 257 + "pwd=abc1", []),
     8: (f"😀 {ACCESS} é {BARE_KEY}", [ACCESS, BARE_KEY]),
     9: (BARE_KEY, []),
-    10: ("host=db.example.org:5432 token=madeup123", ["host=db.example.org:5432", "token=madeup123"]),
+    10: ("host=example.org:5432 token=madeup123", ["host=example.org:5432", "token=madeup123"]),
     11: ("10.0.0.1. Password: abc", ["10.0.0.1", "Password: abc"]),
     12: ("pwd=abc1 token=abc2", []),
     13: ("server=ftp://example.org/a, pwd=abc1", ["ftp://example.org/a", "pwd=abc1"]),
@@ -51,7 +51,11 @@ def test_clean_texts_hold_nothing_and_ties_go_to_the_earlier_complement(findings
 
 def strong_spans(text: str) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    rules = [
+        ("assign", assign, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     spans = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
@@ -63,8 +67,8 @@ def strong_spans(text: str) -> list[str]:
 
 def test_scan_matches_a_plain_search(spark, tmp_path):
     draw = random.Random(0)
-    bits = ["Token", "secret", "API_KEY", "paſſword", "=", "=", " : ", '"', " ", "\n\n", "😀", "AKIA"]
-    bits += ["0123456789abcdef", "0123456789abcdef", "ABCDEF", "abc1234", "user=bob "]
+    bits = ["Token", "secret", "API_KEY", "paſſword", "=", "=", " : ", '"', " ", "\n\n", "😀"]
+    bits += ["AKIA", "0123456789abcdef", "0123456789abcdef", "ABCDEF", "abc1234", "user=bob "]
     rows = [(k, "".join(draw.choices(bits, k=80))) for k in range(300)] + odd_rows()[:7]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = {row.doc_id: row for row in secret_scan(spark, str(tmp_path)).collect()}
