@@ -101,7 +101,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn events into SVMLight training and testing sets."""
     paths, window = (args.events, args.mortality, args.output), _settings(StudyWindow, args)
-    samples = run_feature_etl(spark, *paths, window, args.test_fraction, args.seed)
+    samples = run_feature_etl(spark, *paths, window, args.test_fraction, args.seed, args.text_ids)
     return samples.groupBy("split").count()
 
 
@@ -185,7 +185,7 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "watch": (_watch, ("events", "store", "interval")),
     "statistics": (_statistics, (*_HISTORY, "save")),
     "report": (_report, (*_HISTORY, "save")),
-    "features": (_features, ("events", "mortality", "output", *_WINDOW, "test_fraction", "seed")),
+    "features": (_features, (*_HISTORY, "output", *_WINDOW, "test_fraction", "seed")),
     "train": (_train, ("training", "models", *_SGD, "method", "shards")),
     "train-ensemble": (_train_ensemble, ("training", "models", *_BAGGING, *_SGD)),
     "train-from-history": (_train_from_history, (*_HISTORY, "output", *_WINDOW, "l2")),

@@ -34,6 +34,7 @@ def run_feature_etl(
     window: StudyWindow = DEFAULT_WINDOW,
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
+    text_ids: bool = False,
 ) -> DataFrame:
     """From raw files to SVMLight sets; returns each patient's ``line`` and ``split``.
 
@@ -42,8 +43,9 @@ def run_feature_etl(
     ``samples``, ``training`` and ``testing``. Three sorts serve all of them, because codes and
     their indices sort alike and filtering keeps an order.
     """
-    events = materialize(read_events(spark, events_path).drop("event_description"))
-    aligned = align_events(events, read_outcomes(spark, outcomes_path), window.prediction_days)
+    events = materialize(read_events(spark, events_path, text_ids).drop("event_description"))
+    outcomes = read_outcomes(spark, outcomes_path, text_ids)
+    aligned = align_events(events, outcomes, window.prediction_days)
     aligned = sort_rows(aligned, ["patient_id", "event_id", "time_difference"])
     with held_in_order(aligned):
         observed = observed_events(aligned, window)

@@ -227,7 +227,7 @@ def test_commands_chain_from_raw_files_to_scores(spark, hostile, raw_files, tmp_
         f"watch {raw_files[0]} OUT/landed": "part-00000",
         f"statistics {raw}": "top_drug",
         f"report {raw} --save OUT/report": "encounter",
-        f"features {raw} OUT/etl --observation-days 365 --test-fraction 0.5": "training",
+        f"features {raw} OUT/etl --observation-days 365 --test-fraction 0.5 --text-ids": "training",
         "train OUT/etl/training OUT/model --eta 0.1 --n-features 30": "0.1",
         "evaluate OUT/model OUT/etl/testing OUT/roc": "auc",
         "train-ensemble OUT/etl/training OUT/bag --members 2 --ratio 0.3 --quantize": "n_seen",
@@ -235,6 +235,9 @@ def test_commands_chain_from_raw_files_to_scores(spark, hostile, raw_files, tmp_
         f"predict-mortality {raw} OUT/all --members 2": "auc",
         f"score {raw} OUT/all/model_features OUT/all/models OUT/risk": "probability",
         f"backtest {raw} OUT/all/model_features OUT/all/models OUT/back --text-ids": "auc",
+        f"train-from-history {raw} OUT/fit --l2 1": "objective",
+        "select-penalty OUT/etl/training OUT/etl/testing OUT/best --mus 1,2": "objective",
+        "compare-bagging OUT/etl/training OUT/etl/testing OUT/both --l2 1": "single_auc",
         f"query merge_death_notices {hostile} --state OUT/register": "conflicting",
     }
     for command, shown in commands.items():
