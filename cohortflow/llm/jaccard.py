@@ -155,7 +155,7 @@ def _compare_with_anchors(sets: DataFrame, threshold: Fraction) -> DataFrame:
     strongest = signed.groupBy("key").agg(
         F.max_by("node", "pull").alias("anchor"), F.max("pull").alias("pull")
     )
-    offers = lookup_join(signed.drop("pull"), store_narrow(strongest), "key")
+    offers = _join_by_signature(signed.drop("pull"), strongest)
     anchors = store_narrow(offers.groupBy("node").agg(F.max_by("anchor", "pull").alias("anchor")))
 
     central = sets.select(F.col("node").alias("anchor"), F.col("shingles").alias("central"))
@@ -172,13 +172,21 @@ def _visits(sets: DataFrame, members: DataFrame) -> DataFrame:
     """The ``circle`` and ``lane`` of every tile in which a ``node`` may still have a new link."""
     signed = sets.select("node", "signatures").join(members, "node")
     signed = signed.withColumn("key", F.explode("signatures")).drop("signatures")
-    hosts = store_narrow(signed.select("key", F.col("circle").alias("host")).distinct())
+    hosts = signed.select("key", F.col("circle").alias("host")).distinct()
     at_home = F.col("host") == F.col("circle")
     last_lane = F.when(at_home, F.col("lane")).otherwise(F.col("host.lanes") - 1)
     return (
-        lookup_join(signed, hosts, "key")
+        _join_by_signature(signed, hosts)
         .where((F.col("host") > F.col("circle")) | at_home & ~F.col("circle.group.linked"))
         .select("node", F.col("host").alias("circle"), last_lane.alias("last_lane"))
         .distinct()
         .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), "last_lane")))
     )
+
+
+def _join_by_signature(signed: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join sets to an aggregate over their signatures, which is never small enough to broadcast.
+
+    Once the aggregate is stored both sides are plain shuffles, in which Spark splits hot keys.
+    """
+    return signed.join(store_narrow(summary), "key")
