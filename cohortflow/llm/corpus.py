@@ -21,6 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _PARTITIONS_PER_NARROW_FILE = 20
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _WHILE_STORING = {
     # Nothing is recomputed from a shuffle once its result is stored, so its files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -33,6 +35,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keep_transfers_small(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of 4 MB, unless it names a size itself.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, which both sides buffer several times
+    outside the heap. The setting must last, since a lazy result runs after its operator returns.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "4m")
+
+
 def document_key() -> Column:
     """``doc``: a key that sorts by ``doc_id`` and tells apart texts with the same id or none."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
@@ -96,6 +108,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
+    keep_transfers_small(spark)
     with default_settings(spark, _WHILE_STORING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.draws import keyed_uniform
-from cohortflow.llm.corpus import SEED, document_key, store_narrow, stored_step
+from cohortflow.llm.corpus import (
+    SEED,
+    document_key,
+    keep_transfers_small,
+    store_narrow,
+    stored_step,
+)
 from cohortflow.llm.tasks.ngrams import count_ngrams, log_weights
 from cohortflow.operators.ordering import number_rows
 
@@ -21,6 +27,7 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = 16_384) ->
     All texts of both are counted; case and symbols matter. The target is smoothed towards the raw
     model by one n-gram per bucket, so an empty target favours nothing.
     """
+    keep_transfers_small(raw.sparkSession)
     raw_counts, target_counts = _counts(raw, buckets) + 1.0, _counts(target, buckets)
     raw_model = raw_counts / raw_counts.sum()
     target_model = (target_counts + buckets * raw_model) / (target_counts.sum() + buckets)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortflow.llm.corpus import keep_transfers_small
 from cohortflow.llm.tasks.bins import PIECES, pack_partition
 from cohortflow.llm.tasks.tokens import ID_BYTES, Encoder
 from cohortflow.session import broadcast_with_code
@@ -50,6 +51,7 @@ def pack_documents(
     """
     if capacity < 1 or max_waste < 0:
         raise ValueError("capacity must be positive and max_waste not negative")
+    keep_transfers_small(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as definition:
         encoder = broadcast_with_code(docs.sparkSession, Encoder(definition.read(), end_id))
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("worker"))

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.draws import keyed_bits
-from cohortflow.llm.corpus import SEED, labelled_sample, store_narrow, unwrap, wrap
+from cohortflow.llm.corpus import (
+    SEED,
+    keep_transfers_small,
+    labelled_sample,
+    store_narrow,
+    unwrap,
+    wrap,
+)
 from cohortflow.llm.fingerprints import OrderMinHash
 from cohortflow.llm.tasks.batches import matrix
 from cohortflow.llm.tasks.compression import MAX_GAIN, count_segments, profiles
@@ -71,6 +78,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     without a shuffle. A null or empty text has no windows and is scored as such. The score depends
     on the text alone, so null ids and repeated rows stay. No rows give no rows.
     """
+    keep_transfers_small(docs.sparkSession)
     rows = wrap(docs, _profile([(model.ordinary, model.toxic)], F.lit(0)))
     windows, flagged = F.col("profile")[0], F.col("profile")[model.min_gain]
     bias, per_flagged, per_window = model.weights
