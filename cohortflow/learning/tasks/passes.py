@@ -1,13 +1,14 @@
 """One model's stochastic gradient pass over one bounded segment of samples."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortflow.learning.tasks.arrays import Batches, entries
+from cohortflow.learning.tasks.arrays import Batches, entries, sigmoid
 
 # A pass gives rows of two kinds: models, which have weights, and predictions.
 PASS_OUTPUT = pa.schema(
@@ -60,10 +61,10 @@ class Learner:
             touched = weights[at]
             weights[at] = touched + move - self.mu / max(len(idx), 1) * abs(touched)
 
-    def prediction(self, sample_id: int, idx: np.ndarray, value: np.ndarray) -> dict:
-        """A sample's probability, as a row of output."""
-        row = {"model_id": self.model_id, "n_seen": self.n_seen, "sample_id": sample_id}
-        return row | {"probability": self._probability(self.unscaled[idx], value)}
+    def probabilities(self, lengths: np.ndarray, idx: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """The probabilities of samples with so many entries each, which are laid end to end."""
+        rows = np.arange(len(lengths)).repeat(lengths)
+        return sigmoid(self.scale * np.bincount(rows, self.unscaled[idx] * value, len(lengths)))
 
     def model(self) -> dict:
         """The model as it now stands, as a row of output."""
@@ -116,16 +117,37 @@ def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
     if steps is not None:
         keys = steps.select(["position"]).flatten()
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
-        for batch in steps.take(order).to_batches(max_chunksize=10_000):
-            labels, sample_ids = batch["label"].to_pylist(), batch["sample_id"].to_pylist()
-            vectors = sparse_rows(*entries(batch, len(learner.unscaled)))
-            for label, sample_id, (idx, value, distinct) in zip(labels, sample_ids, vectors):
-                if label is None:
-                    output.append(learner.prediction(sample_id, idx, value))
-                else:
-                    learn(learner, idx, value, label, distinct)
-                    learner.n_seen += 1
-    return pa.Table.from_pylist([*output, learner.model()], PASS_OUTPUT)
+        batches = steps.take(order).to_batches(max_chunksize=10_000)
+        output = [_run_batch(learner, learn, batch) for batch in filter(len, batches)]
+    output.append(pa.RecordBatch.from_pylist([learner.model()], PASS_OUTPUT))
+    return pa.Table.from_batches(output)
+
+
+def _run_batch(learner: Learner, learn: Callable, steps: pa.RecordBatch) -> pa.RecordBatch:
+    """The predictions among ordered ``steps``. Those between two updates are made in one call."""
+    lengths, idx, value = entries(steps, len(learner.unscaled))
+    offsets = [0, *np.cumsum(lengths).tolist()]
+    samples = list(zip(steps["label"].to_pylist(), sparse_rows(lengths, idx, value)))
+    asked = steps["label"].is_null().to_numpy(zero_copy_only=False)
+    probability, n_seen = np.zeros(len(steps)), np.zeros(len(steps), np.int64)
+    changes = np.flatnonzero(asked[1:] != asked[:-1]) + 1
+    for start, end in pairwise([0, *changes.tolist(), len(steps)]):
+        if asked[start]:
+            run = slice(offsets[start], offsets[end])
+            probability[start:end] = learner.probabilities(lengths[start:end], idx[run], value[run])
+            n_seen[start:end] = learner.n_seen
+        else:
+            for label, (own_idx, own_value, distinct) in samples[start:end]:
+                learn(learner, own_idx, own_value, label, distinct)
+            learner.n_seen += end - start
+    columns = {field.name: pa.nulls(len(steps), field.type) for field in PASS_OUTPUT}
+    columns.update(
+        model_id=pa.repeat(pa.scalar(learner.model_id, pa.int64()), len(steps)),
+        n_seen=n_seen,
+        sample_id=steps["sample_id"],
+        probability=probability,
+    )
+    return pa.record_batch(columns, schema=PASS_OUTPUT).filter(asked)
 
 
 def sparse_rows(
