@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import FIELD_BYTES, lookup_join
@@ -16,6 +17,9 @@ _FILES_PER_SEGMENT = 2
 # Part files are numbered with five digits; more of them would not be in order by name.
 _MAX_SORTED_PARTS = 100_000
 
+# The lengths of up to this many runs are collected; more are summed in blocks of about this size.
+_RUNS_PER_BLOCK = 10_000
+
 
 def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """``rows`` in ascending order, or as they are if no order is given.
@@ -43,20 +47,37 @@ def number_runs(rows: DataFrame, run_by: Sequence[str], name: str, start: int =
     """Number rows that already lie in order within runs, such as file splits or sorted ranges.
 
     A run is an unbroken stretch of one partition; the ``run_by`` columns identify and order the
-    runs and are dropped. Only one summary row per run is collected.
+    runs and are dropped.
     """
     marks = {name: F.monotonically_increasing_id(), "_run": F.xxhash64(*run_by)}
     stored = materialize(rows.withColumns(marks))
-    summary = stored.groupBy(*run_by, "_run").agg(F.min(name), F.count("*"))
-    shifts, position = [], start
-    for *_, run, first, length in sorted(summary.collect()):
-        shifts.append((run, position - first))
-        position += length
-    table = local_frame(rows.sparkSession, shifts, "_run long, _shift long")
-    shifted = lookup_join(stored, table, "_run", size=len(shifts) * 2 * FIELD_BYTES)
+    runs = stored.groupBy(*run_by, "_run").agg(
+        F.min(name).alias("_first"), F.count("*").alias("_length")
+    )
+    few = runs.orderBy(*run_by).take(_RUNS_PER_BLOCK + 1)
+    if len(few) <= _RUNS_PER_BLOCK:
+        positions = accumulate((run["_length"] for run in few), initial=start)
+        shifts = [(run["_run"], position - run["_first"]) for run, position in zip(few, positions)]
+        table = local_frame(rows.sparkSession, shifts, "_run long, _shift long")
+        shifted = lookup_join(stored, table, "_run", size=len(shifts) * 2 * FIELD_BYTES)
+    else:
+        shifted = lookup_join(stored, _shifts_by_block(materialize(runs), run_by, start), "_run")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*run_by, "_run", "_shift")
 
 
+def _shifts_by_block(runs: DataFrame, run_by: Sequence[str], start: int) -> DataFrame:
+    """Each ``_run``'s ``_shift``, from a running total within blocks of runs and one over them."""
+    ranges = runs.repartitionByRange(math.ceil(runs.count() / _RUNS_PER_BLOCK), *run_by)
+    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    numbers, lengths = zip(*sorted(blocks.groupBy("_block").sum("_length").collect()))
+    starts = list(zip(numbers, accumulate(lengths, initial=start)))
+    table = local_frame(runs.sparkSession, starts, "_block int, _start long")
+    placed = lookup_join(blocks, table, "_block", size=len(starts) * 2 * FIELD_BYTES)
+    end = F.col("_start") + F.sum("_length").over(Window.partitionBy("_block").orderBy(*run_by))
+    shift = end - F.col("_length") - F.col("_first")
+    return materialize(placed.select("_run", shift.alias("_shift")))
+
+
 def ordered_segments(
     rows: DataFrame, order_by: Sequence[str], size: int, by: str | None = None
 ) -> Iterator[DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import settings
+from cohortflow.operators import ordering
 from cohortflow.operators.features import window_counts
 from cohortflow.operators.joins import KeySet, lookup_join, measured_bytes
 from cohortflow.operators.ordering import number_rows, ordered_segments, sort_rows
@@ -16,6 +17,7 @@ from cohortflow.queries import features, files, scoring, statistics
 from cohortflow.session import local_frame
 from cohortflow.sources.catalog import register_views
 from cohortflow.sources.store import Table, TableStore
+from cohortflow.sources.text import read_numbered_lines
 from cohortflow.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of
 
@@ -200,3 +202,15 @@ def test_the_statistics_job_parses_its_event_files_once(spark, hostile, plan_of)
 def test_a_line_is_split_once_however_often_its_fields_are_used(spark, typical, plan_of):
     dated = files.load_event_files(spark, typical).dropna(subset=["patient_id", "event_date"])
     assert plan_of(dated).count("split(") == 1
+
+
+@pytest.mark.parametrize("runs_per_block", [4, 10_000])
+def test_lines_are_numbered_alike_however_many_splits_there_are(
+    spark, configure, monkeypatch, tmp_path, runs_per_block
+):
+    monkeypatch.setattr(ordering, "_RUNS_PER_BLOCK", runs_per_block)
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    for part, numbers in enumerate([range(1, 120), range(120, 121), range(121, 400)]):
+        (tmp_path / f"part-{part}.txt").write_text("".join(f"{number}\n" for number in numbers))
+    lines = read_numbered_lines(spark, str(tmp_path)).select("line_id", "line")
+    assert sorted(lines.collect()) == [(number, str(number)) for number in range(1, 400)]
