@@ -147,15 +147,20 @@ def _one_edit_apart(one: Column, other: Column) -> Column:
 
 
 def _narrowed(suspects: DataFrame) -> DataFrame:
-    """The shared variants whose deleted ``stretch`` is short. Each round divides the long ones."""
+    """The shared variants whose deleted ``stretch`` is short. Each pass divides the long ones.
+
+    An insertion makes a stretch one character longer. So the shortest of the long stretches also
+    count as short, to meet partners that are not divided any more.
+    """
     is_long = F.length("stretch") > _SHORT_STRETCH
+    is_short = F.length("stretch") <= _SHORT_STRETCH + 1
     variants = suspects.select("place", F.lit(0).cast("long").alias("variant"), "line")
     variants = variants.withColumnRenamed("line", "stretch")
-    short = variants.where(~is_long)
+    short = variants.where(is_short)
     while not (long := variants.where(is_long)).isEmpty():
         blocks = _block_variants(F.col("variant"), F.col("stretch"), _BLOCKS)
         variants = store(_shared(long.select("place", F.inline(blocks))))
-        short = short.unionByName(variants.where(~is_long))
+        short = short.unionByName(variants.where(is_short))
     return short
 
 

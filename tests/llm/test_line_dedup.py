@@ -65,6 +65,20 @@ def test_matches_a_comparison_of_all_lines(spark, rows, max_edits):
     assert result.select("numbers", "`odd.name`").distinct().collect() == [("extra", "extra")]
 
 
+def test_an_edit_is_found_where_only_the_longer_line_is_narrowed_further(spark):
+    # Made-up lines. Their stretches reach 96 and 97 characters after no, one or two divisions.
+    pairs = []
+    for length in (95, 96, 97, 1311, 1536, 24_576):
+        for at in (0, length // 2, length):
+            for direction in (1, -1):
+                line = prose(len(pairs), length).replace(" ", "_")[:length]
+                pairs.append([line, f"{line[:at]}.{line[at:]}"][::direction])
+    rows = list(enumerate(line for pair in pairs for line in pair))
+    found = outcome(dedup_lines(corpus(spark, rows)))
+    assert sum(n_removed for *_, n_removed in found) == len(pairs)
+    assert found == by_hand(rows, 1)
+
+
 def test_a_hot_line_and_its_many_variants_without_broadcasts(spark, as_if_huge):
     rows = [(k, f"a footer on every page\npage {chr(0x4E00 + k)} of this book") for k in range(300)]
     assert outcome(dedup_lines(corpus(spark, rows))) == by_hand(rows, 1)
