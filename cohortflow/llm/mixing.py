@@ -30,17 +30,23 @@ class Mixture:
     The exponent is lowered from 1 until the weights' entropy reaches ``target_entropy``, a share of
     that of equal weights, or until some source would be repeated over ``max_epochs`` times. The
     mixture holds ``token_budget`` tokens if that is given, and else ``budget_share`` of the corpus.
+
+    With a ``min_fill`` under 1, flattening goes on as long as that share of the budget can be
+    filled within ``max_epochs``. The mixture then holds as much of the budget as its weights allow.
     """
 
     target_entropy: float = 0.98
     max_epochs: float = 4.0
-    budget_share: float = 0.8
+    budget_share: float = 1.0
     token_budget: int | None = None
     seed: int = SEED
+    min_fill: float = 1.0
 
     def __post_init__(self):
         if not 0 <= self.target_entropy <= 1:
             raise ValueError("target_entropy must be from 0 to 1")
+        if not 0 < self.min_fill <= 1:
+            raise ValueError("min_fill must be above 0 and at most 1")
         limits = (self.max_epochs, self.budget_share, self.token_budget)
         if any(limit is not None and limit <= 0 for limit in limits):
             raise ValueError("max_epochs and the budget must be positive")
@@ -112,7 +118,11 @@ def _overflow(sizes: DataFrame, plan: DataFrame, name: str, order: Column) -> Da
 def _quotas(sources: DataFrame, mixture: Mixture) -> DataFrame:
     total = sources.agg(F.sum("size")).first()[0] or 0
     budget = mixture.token_budget or math.floor(mixture.budget_share * total)
-    exponent, norm = _bisect_exponent(sources, mixture, budget, total) if total else (1.0, 1.0)
+    exponent, norm = 1.0, 1.0
+    if total:
+        best = _bisect_exponent(sources, mixture, math.floor(mixture.min_fill * budget), total)
+        exponent, norm = best.exponent, best.norm
+        budget = round(min(budget, mixture.max_epochs * norm / best.steepest))
     weight = F.pow("size", exponent) / norm
     quota = F.round(weight * budget).cast("long")
     return sources.select(
@@ -125,10 +135,8 @@ def _quotas(sources: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _bisect_exponent(
-    sources: DataFrame, mixture: Mixture, budget: int, total: int
-) -> tuple[float, float]:
-    """The least exponent that exceeds neither limit, and the sum of the sizes to that power.
+def _bisect_exponent(sources: DataFrame, mixture: Mixture, budget: int, total: int) -> Row:
+    """The trial of the least exponent that exceeds neither limit.
 
     Entropy and repetition both fall as the exponent rises. The sources stay in Spark, since a crawl
     may have one for every host.
@@ -150,7 +158,7 @@ def _bisect_exponent(
         if best.exponent == low:
             break
         low, high = best.exponent - (high - low) / steps, best.exponent
-    return best.exponent, best.norm
+    return best
 
 
 def _trials(sources: DataFrame, exponents: list[float]) -> list[Row]:

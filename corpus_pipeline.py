@@ -12,8 +12,10 @@ from cohortflow.llm.corpus import WORD, read_table, store, unwrap, wrap
 from cohortflow.llm.queries import toxicity_model
 from cohortflow.sources.scratch import scratch_path, scratch_scope
 
-# The corpus has just been freed of copies, so the mixture repeats no document.
-MIXTURE = mixing.Mixture(max_epochs=1.0)
+# The corpus has just been freed of copies, so the mixture repeats no document. It can then be
+# flattened only by thinning: balanced sources stay whole, and ``min_fill`` keeps a tiny source from
+# shrinking all the others to its own size.
+MIXTURE = mixing.Mixture(max_epochs=1.0, min_fill=0.8)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_weights_are_a_power_of_the_shares_with_the_target_entropy(mixed):
 
 
 def test_each_source_fills_its_budget_to_within_a_document(mixed):
-    budget, drawn = int(0.8 * tokens_by_source(ROWS).total()), tokens_by_source(mixed)
+    budget, drawn = tokens_by_source(ROWS).total(), tokens_by_source(mixed)
     for source, weight in {(row.source, row.source_weight) for row in mixed}:
         assert 0 <= round(weight * budget) - drawn[source] < 16
 
@@ -80,6 +80,17 @@ def test_odd_rows_pass_through_a_neutral_mixture(spark):
     assert Counter(map(tuple, found)) == Counter((*row, 0, "extra") for row in rows)
 
 
+def test_a_single_source_is_drawn_whole(spark):
+    rows = [(k, text, "web") for k, text, _ in ROWS[:100]]
+    result = mix_sources(documents(spark, rows)).select("doc_id", "epoch")
+    assert sorted(result.collect()) == [(k, 0) for k in range(100)]
+
+
+def test_a_smaller_budget_can_be_asked_for(spark):
+    rows = [(k, text, "web") for k, text, _ in ROWS[:100]]
+    assert mix_sources(documents(spark, rows), Mixture(budget_share=0.8), F.lit(1)).count() == 80
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused(spark):
     with pytest.raises(ValueError, match="cannot fill"):
         mix_sources(documents(spark), Mixture(max_epochs=2, budget_share=3))

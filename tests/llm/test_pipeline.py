@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cohortflow.llm.corpus import store
 from cohortflow.session import local_frame
@@ -48,6 +50,25 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in pieces) == kept
 
 
+@pytest.mark.parametrize(
+    "sizes, expected",
+    [
+        pytest.param([93], [93], id="single"),
+        pytest.param([50, 50, 50], [50, 50, 50], id="equal"),
+        pytest.param([110, 100], [110, 100], id="flat_enough"),
+        # Two sources reach the target entropy at 1.398 to 1, which leaves room for 69.9 documents.
+        pytest.param([75, 50], [69, 50], id="uneven"),
+        pytest.param([199, 1], [159, 1], id="tiny_source"),
+    ],
+)
+def test_sources_are_thinned_only_as_far_as_their_weights_need(spark, sizes, expected):
+    sources = [str(source) for source, size in enumerate(sizes) for _ in range(size)]
+    rows = [(k, prose(k, 7), source) for k, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix_sources(spark, corpus(spark, rows, ", source string"), "").collect()
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+    assert Counter(int(row.source) for row in mixed) == dict(enumerate(expected))
+
+
 def test_no_documents(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
