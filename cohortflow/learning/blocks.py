@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.learning.tasks.arrays import Batches
 from cohortflow.learning.tasks.sums import Block, add_totals, pack_blocks, reduce_partition
-from cohortflow.session import broadcast_with_code
+from cohortflow.session import SMALL_TRANSFERS, broadcast_with_code, default_settings
 
 _TASKS_PER_CORE = 4
 
@@ -66,7 +66,8 @@ def sum_partitions(blocks: DataFrame, reduce: Callable[..., np.ndarray], *argume
         grouped = branches.repartitionById(count, "branch").groupBy("branch")
         partials = grouped.applyInArrow(add_totals, "total binary")
     try:
-        totals = [np.frombuffer(row.total) for row in partials.collect()]
+        with default_settings(blocks.sparkSession, SMALL_TRANSFERS):
+            totals = [np.frombuffer(row.total) for row in partials.collect()]
     finally:
         shared.destroy()
     return sum(totals, reduce(iter(()), *arguments).ravel())

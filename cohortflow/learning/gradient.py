@@ -1,6 +1,7 @@
 """Training by gradients over the whole set. Every pass is spread over all executors.
 
-Only sums as large as the models leave the executors; no sample ever does.
+Only sums as large as the models leave the executors, and once per fit a bounded number of unscaled
+samples; see :mod:`cohortflow.learning.walls`.
 """
 
 import logging
@@ -15,6 +16,7 @@ from cohortflow.defaults import ETA, MU, N_FEATURES
 from cohortflow.learning.blocks import few_partitions, packed, sum_partitions
 from cohortflow.learning.optimizer import Point, Steps, minimise
 from cohortflow.learning.tasks.sums import Probe, answer_probes, loss_and_gradient
+from cohortflow.learning.walls import steepest_walls
 from cohortflow.session import local_frame
 
 log = logging.getLogger(__name__)
@@ -61,14 +63,16 @@ def fit_together(
 
     ``members`` is the array of the models that learn from a sample. Each ``objective`` is within
     the share ``tolerance`` of the least possible, or :class:`NotConverged` is raised. Scaled
-    features take about fifty passes; many unscaled samples can take a thousand.
+    features take about fifty passes; unscaled samples make it a few hundred, and more if they are
+    too many to hold.
     """
     if not mus or min(mus) < 0:
         raise ValueError("a fit needs at least one penalty strength, and none may be negative")
     with packed(samples, members, len(mus), n_features) as blocks:
         blocks = few_partitions(blocks)
+        walls = steepest_walls(blocks, len(mus))
         points = run_fits(
-            [minimise(n_features, mu, tolerance) for mu in mus],
+            [minimise(n_features, mu, tolerance, own) for mu, own in zip(mus, walls)],
             lambda probes: sum_partitions(blocks, answer_probes, probes, n_features),
             max_passes,
         )

@@ -1,12 +1,13 @@
 """The steps of a Newton fit whose losses, gradients and Hessian products are summed in Spark.
 
 A fit is a generator: it yields a :class:`Probe` for every pass over the samples that it needs, and
-is sent the result, so that several fits can share each pass. It never sees a sample.
+is sent the result, so that several fits can share each pass.
 
 A sample with huge values is a wall: its loss is nothing on one side and enormous on the other, and
 plain descent stalls against it. Often the other samples lead to the harmless side of every wall by
 themselves. If they do not, the fit starts anew as an interior-point method: the walls get a
-logarithmic barrier, which fades as the fit proceeds.
+logarithmic barrier, which fades as the fit proceeds. :mod:`cohortflow.learning.walls` keeps the
+passes of a step from growing with their number.
 """
 
 import math
@@ -16,10 +17,12 @@ from typing import NamedTuple
 import numpy as np
 
 from cohortflow.learning.tasks.sums import Probe
+from cohortflow.learning.walls import Solver, Walls, level_stride, preconditioner
 
 _FIRST_BARRIER = 0.1
 _MAX_CONJUGATE_STEPS = 200
 _MAX_TRIAL_STRIDES = 40
+_WALL_GUESSES = 3
 
 # A Newton step that promises less than this is lost in the rounding of the objective.
 _ROUNDING = 1e-14
@@ -43,7 +46,7 @@ class Point(NamedTuple):
 Steps = Generator[Probe, np.ndarray, Point]
 
 
-def minimise(n_features: int, mu: float, tolerance: float) -> Steps:
+def minimise(n_features: int, mu: float, tolerance: float, walls: Walls | None = None) -> Steps:
     """Go on until the objective is within the share ``tolerance`` of the least possible.
 
     With a penalty the duality gap proves this, unless rounding hides any further gain first.
@@ -52,30 +55,36 @@ def minimise(n_features: int, mu: float, tolerance: float) -> Steps:
     origin = np.zeros(n_features)
     if unhindered := (yield from _descend(origin, None, mu, tolerance)):
         return unhindered
-    point = yield from _descend(origin, _FIRST_BARRIER, mu, tolerance)
+    point = yield from _descend(origin, _FIRST_BARRIER, mu, tolerance, walls)
     # The barrier leaves traces of weight on features that only harmless walls have.
-    bare = yield from _measure(point.weights, 0.0, mu)
+    bare = yield from _measure(Probe(point.weights, 0.0), mu)
     pulled = bare.gradient != 2 * mu * bare.weights
-    cleared = yield from _measure(np.where(pulled, bare.weights, 0.0), 0.0, mu)
+    cleared = yield from _measure(Probe(np.where(pulled, bare.weights, 0.0), 0.0), mu)
     return cleared if cleared.objective <= point.objective + _ROUNDING else point
 
 
 def _descend(
-    start: np.ndarray, barrier: float | None, mu: float, tolerance: float
+    start: np.ndarray,
+    barrier: float | None,
+    mu: float,
+    tolerance: float,
+    walls: Walls | None = None,
 ) -> Generator[Probe, np.ndarray, Point | None]:
     """The optimum, or nothing if there is no ``barrier`` and a wall is in the way."""
-    point, promised = (yield from _measure(start, barrier, mu)), math.inf
+    probe = Probe(start, barrier, held_above=walls.above if walls else math.inf)
+    point, promised = (yield from _measure(probe, mu)), math.inf
     while point.count and not _converged(point, promised, mu, tolerance):
-        hessian, scale = Probe(point.weights, barrier), point.curvature
+        hessian = probe = probe._replace(weights=point.weights)
+        solve = preconditioner(walls, hessian, point.curvature, point.count)
         if point.slack > max(3 * promised, 0.1 * tolerance * min(point.objective, 1.0)):
             if barrier is None:
                 return None
-            barrier /= 10
-            point = yield from _measure(point.weights, barrier, mu)
-        step = yield from _newton_step(point.gradient, hessian, scale, mu)
+            probe = probe._replace(barrier=probe.barrier / 10)
+            point = yield from _measure(probe, mu)
+        step = yield from _newton_step(point.gradient, hessian, solve, mu)
         promised = -step @ point.gradient
         if promised > 0:
-            point = yield from _line_search(point, step, barrier, mu)
+            point = yield from _line_search(point, step, probe, mu, walls)
     return point
 
 
@@ -86,8 +95,8 @@ def _converged(point: Point, promised: float, mu: float, tolerance: float) -> bo
     return point.slack + descent <= tolerance / (1 + tolerance) * point.objective < math.inf
 
 
-def _measure(weights: np.ndarray, barrier: float | None, mu: float) -> Steps:
-    totals = yield Probe(weights, barrier)
+def _measure(probe: Probe, mu: float) -> Steps:
+    weights, totals = probe.weights, (yield probe)
     means, penalty = totals[1:] / max(totals[0], 1), mu * weights @ weights
     (loss, smoothed, slack), (gradient, curvature) = means[:3], np.split(means[3:], 2)
     scale = np.where(curvature + mu > 0, curvature + 2 * mu, 1.0)
@@ -96,13 +105,13 @@ def _measure(weights: np.ndarray, barrier: float | None, mu: float) -> Steps:
 
 
 def _newton_step(
-    gradient: np.ndarray, hessian: Probe, scale: np.ndarray, mu: float
+    gradient: np.ndarray, hessian: Probe, solve: Solver, mu: float
 ) -> Generator[Probe, np.ndarray, np.ndarray]:
-    """Conjugate gradients, preconditioned by the Hessian's diagonal, to a tenth of the residual."""
+    """Conjugate gradients, preconditioned by ``solve``, to a tenth of the residual."""
     step, residual, earlier = np.zeros_like(gradient), -gradient, []
-    initial = left = gradient @ (gradient / scale)
+    initial = left = gradient @ solve(gradient)
     while left > 1e-24 * initial and len(earlier) < min(_MAX_CONJUGATE_STEPS, len(step)):
-        direction = residual / scale
+        direction = solve(residual)
         # Walls make the Hessian so stiff that the usual recurrence loses conjugacy to rounding.
         for old, bent in earlier:
             direction -= (bent @ direction) * old
@@ -113,19 +122,24 @@ def _newton_step(
         stride = residual @ direction
         step, residual = step + stride * direction, residual - stride * bent
         earlier.append((direction, bent))
-        left, promised = residual @ (residual / scale), -step @ gradient
+        left, promised = residual @ solve(residual), -step @ gradient
         if left <= 0.01 * initial and _ROUNDING < promised > 3 * len(earlier) * stride**2:
             break
     return step
 
 
-def _line_search(start: Point, step: np.ndarray, barrier: float | None, mu: float) -> Steps:
-    """A point along ``step`` where the slope has halved, by cubic interpolation in a bracket."""
+def _line_search(
+    start: Point, step: np.ndarray, probe: Probe, mu: float, walls: Walls | None
+) -> Steps:
+    """A point along ``step`` where the slope has halved, by interpolation in a bracket.
+
+    The held ``walls`` get the first guesses. If they miss, a cubic narrows the bracket.
+    """
     steepest = start.gradient @ step
     low, high, stride = (0.0, start.smoothed, steepest), None, 1.0
-    best = start
-    for _ in range(_MAX_TRIAL_STRIDES):
-        point = yield from _measure(start.weights + stride * step, barrier, mu)
+    best, guesses = start, _WALL_GUESSES if walls and walls.copies.any() else 0
+    for _ in range(guesses + _MAX_TRIAL_STRIDES):
+        point = yield from _measure(probe._replace(weights=start.weights + stride * step), mu)
         slope = point.gradient @ step
         no_worse = slope <= 0 or point.smoothed <= start.smoothed + 100 * _ROUNDING
         if no_worse and (abs(slope) <= -steepest / 2 or -steepest <= _ROUNDING):
@@ -134,7 +148,10 @@ def _line_search(start: Point, step: np.ndarray, barrier: float | None, mu: floa
             low, best = (stride, point.smoothed, slope), point
         else:
             high = (stride, point.smoothed, slope)
-        stride = _cubic_minimum(low, high) if high else 4 * stride
+        if high and guesses:
+            stride, guesses = level_stride(walls, probe, step, start.count, low, high), guesses - 1
+        else:
+            stride = _cubic_minimum(low, high) if high else 4 * stride
     return best
 
 

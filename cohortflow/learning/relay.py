@@ -20,16 +20,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortflow import defaults, settings
 from cohortflow.learning.tasks.passes import PASS_OUTPUT, PENALTIES, deal, run_parcels
 from cohortflow.operators.ordering import ordered_segments, stored_segments
-from cohortflow.session import default_settings
+from cohortflow.session import SMALL_TRANSFERS, default_settings
 from cohortflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _MODEL_COLUMNS = ("model_id", "eta", "mu", "n_seen", "weights")
 
-# Parcels are large rows. Sent to Python a few at a time, they reuse the same small buffers.
-_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
 
 @dataclass(frozen=True)
 class Sgd:
@@ -150,7 +147,7 @@ def _leg(steps: DataFrame, models: DataFrame, sgd: Sgd, runners: int) -> Leg:
         .groupBy("runner", "model_id")
         .applyInArrow(lambda group: run_parcels(group, plain), from_arrow_schema(PASS_OUTPUT))
     )
-    with default_settings(steps.sparkSession, _SMALL_TRANSFERS):
+    with default_settings(steps.sparkSession, SMALL_TRANSFERS):
         done = materialize(passes)
     is_model = F.col("probability").isNull()
     return Leg(

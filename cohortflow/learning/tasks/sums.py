@@ -1,5 +1,6 @@
 """Losses, gradients and moves, summed over one partition of samples."""
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -11,12 +12,18 @@ from cohortflow.learning.tasks.passes import PENALTIES, Learner, sparse_rows
 
 # A sample with a value beyond this size is unscaled. In a fit to the optimum it gets a barrier. In
 # sharded passes it is scaled down to this size, or its one step would undo all the others.
-_STEEP = 10.0
+STEEP = 10.0
 
 # Slopes are taken as if no sample's values exceeded this size, since their squares would overflow.
 # The objective and its duality gap are always those of the true values.
 _STEEPEST = 1e15
 
+# Longer samples are never held as walls, which bounds the size of those that are.
+_LONGEST_WALL = 1024
+
+# The working arrays of so many samples stay in the processor's cache.
+_BLOCK_ROWS = 2048
+
 
 class Block(NamedTuple):
     """Many samples in flat arrays, which cross between the JVM and Python as plain bytes.
@@ -40,6 +47,10 @@ class Block(NamedTuple):
         """For each sample, the factor of at most 1 that brings its peak within ``limit``."""
         return limit / np.maximum(self.peak, limit)
 
+    def walls(self, above: float) -> np.ndarray:
+        """Which samples have a peak ``above`` that size and are short enough to be held."""
+        return (self.peak > above) & (self.lengths <= _LONGEST_WALL)
+
 
 _BLOCK_TYPES = (np.int32, np.int32, np.float64, np.float64, np.float64, np.bool_)
 
@@ -48,31 +59,42 @@ class Probe(NamedTuple):
     """A request for loss and gradient at ``weights``, or for the Hessian times ``direction``.
 
     Without a ``barrier``, unscaled samples count in the objective and its gap but exert no force.
+    The Hessian's diagonal leaves out the walls beyond ``held_above``, which the fit holds itself.
     """
 
     weights: np.ndarray
     barrier: float | None
     direction: np.ndarray | None = None
+    held_above: float = math.inf
 
 
 class _Matrix:
     """A block's samples as sparse rows, each times its ``factor``."""
 
     def __init__(self, block: Block, factor: np.ndarray):
-        self._count = len(block.label)
-        self._rows = np.repeat(np.arange(self._count), block.lengths)
-        self._idx, self._value = block.idx.astype(np.intp), block.value * factor[self._rows]
+        self._lengths, self._filled = block.lengths.astype(np.intp), block.lengths > 0
+        self._starts = (np.cumsum(self._lengths) - self._lengths)[self._filled]
+        self._idx, self._value = block.idx.astype(np.intp), factor.repeat(self._lengths)
+        self._value *= block.value
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._idx] * self._value, self._count)
+        sums, terms = np.zeros(len(self._lengths)), weights.take(self._idx)
+        terms *= self._value
+        sums[self._filled] = np.add.reduceat(terms, self._starts)
+        return sums
 
     def column_sums(self, by_row: np.ndarray, width: int, power: int = 1) -> np.ndarray:
-        return np.bincount(self._idx, by_row[self._rows] * self._value**power, width)
+        terms = by_row.repeat(self._lengths)
+        for _ in range(power):
+            terms *= self._value
+        return np.bincount(self._idx, terms, width)
 
 
 def pack_blocks(batches: Batches, n_models: int, n_features: int) -> Batches:
-    """Turn each batch of samples into one row that holds a :class:`Block`."""
-    for batch in batches:
+    """Turn the samples into rows that each hold a :class:`Block`."""
+    # Every block costs a sum as wide as the model, so wide models get larger blocks.
+    size = max(_BLOCK_ROWS, n_features // 8)
+    for batch in (whole.slice(at, size) for whole in batches for at in range(0, len(whole), size)):
         if batch["label"].null_count:
             raise ValueError("labels must be 0 or 1")
         lengths, idx, value = entries(batch, n_features)
@@ -86,14 +108,34 @@ def pack_blocks(batches: Batches, n_models: int, n_features: int) -> Batches:
         yield pa.record_batch(cells, names=Block._fields)
 
 
-def reduce_partition(batches: Batches, reduce: Callable[[Iterator[Block]], np.ndarray]) -> Batches:
-    """Reduce a partition of blocks to one row: the result of ``reduce``, as bytes."""
-    blocks = (
-        Block(*(np.frombuffer(cell.as_py(), kind) for cell, kind in zip(cells, _BLOCK_TYPES)))
+def _unpacked(batches: Batches) -> Iterator[Block]:
+    return (
+        Block(*(np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(cells, _BLOCK_TYPES)))
         for batch in batches
         for cells in zip(*batch.columns)
     )
-    yield pa.record_batch({"total": [reduce(blocks).tobytes()]})
+
+
+def list_walls(batches: Batches) -> Batches:
+    """The unscaled samples in a partition of blocks, signed and sized as in the slopes."""
+    for block in _unpacked(batches):
+        if (chosen := block.walls(STEEP)).any():
+            offsets = np.append(0, np.cumsum(block.lengths))
+            factor = (1 - 2 * block.label) * block.shrink_to(_STEEPEST)
+            rows = {
+                "peak": block.peak,
+                "idx": pa.ListArray.from_arrays(offsets, block.idx),
+                "value": pa.ListArray.from_arrays(
+                    offsets, block.value * factor.repeat(block.lengths)
+                ),
+            }
+            members = block.members.reshape(-1, len(chosen)).T[chosen].tolist()
+            yield pa.record_batch(rows).filter(chosen).append_column("members", pa.array(members))
+
+
+def reduce_partition(batches: Batches, reduce: Callable[[Iterator[Block]], np.ndarray]) -> Batches:
+    """Reduce a partition of blocks to one row: the result of ``reduce``, as bytes."""
+    yield pa.record_batch({"total": [reduce(_unpacked(batches)).tobytes()]})
 
 
 def add_totals(partials: pa.Table) -> pa.Table:
@@ -124,7 +166,7 @@ def answer_probes(blocks: Iterator[Block], probes: dict[int, Probe], width: int)
         signed = _Matrix(block, (1 - 2 * block.label) * shrink)
         for totals, (model, probe) in zip(result, probes.items()):
             used, against = block.used_by(model), signed.times(probe.weights)
-            smoothed, slope, bend = _with_barrier(against, block.peak > _STEEP, probe.barrier)
+            smoothed, slope, bend = with_barrier(against, block.peak > STEEP, probe.barrier)
             first, second = np.split(totals[4:], 2)
             totals[0] += used.sum()
             if probe.direction is not None:
@@ -135,16 +177,17 @@ def answer_probes(blocks: Iterator[Block], probes: dict[int, Probe], width: int)
             slack = loss - slope * against - _entropy(slope * shrink)
             totals[1:4] += loss[used].sum(), smoothed[used].sum(), slack[used].sum()
             first += signed.column_sums(used * slope, width)
-            second += signed.column_sums(used * bend, width, power=2)
+            unheld = used & ~block.walls(probe.held_above)
+            second += signed.column_sums(unheld * bend, width, power=2)
     return result
 
 
-def _with_barrier(against: np.ndarray, steep: np.ndarray, share: float | None) -> np.ndarray:
+def with_barrier(against: np.ndarray, steep: np.ndarray, share: float | None) -> np.ndarray:
     """``softplus(m)`` and two derivatives; a ``share`` is ``-log softplus(-m)`` where ``steep``."""
     loss = np.logaddexp(0.0, against)
     wrong = -np.expm1(-loss)
     mixed = np.array([loss, wrong, wrong * np.exp(-loss)])
-    if share is None:
+    if share is None or not steep.any():
         return mixed * ~steep
     # Further out on the wrong side, the barrier is a straight line to within rounding.
     near = np.minimum(against[steep], 30.0)
@@ -165,7 +208,7 @@ def shard_moves(blocks: Iterator[Block], weights: np.ndarray, sgd: dict) -> np.n
     starts = [sgd | {"model_id": k, "n_seen": 0, "weights": row} for k, row in enumerate(weights)]
     learners, learn = [Learner(start) for start in starts], PENALTIES[sgd["penalty"]]
     for block in blocks:
-        values = block.value * block.shrink_to(_STEEP).repeat(block.lengths)
+        values = block.value * block.shrink_to(STEEP).repeat(block.lengths)
         rows = list(sparse_rows(block.lengths, block.idx, values))
         for learner in learners:
             for number in np.flatnonzero(block.used_by(learner.model_id)):
@@ -183,7 +226,7 @@ def losses_along(
     """Per model, its samples' summed loss after each of several ``strides`` along its move."""
     result = np.zeros((len(weights), len(strides)))
     for block in blocks:
-        signed = _Matrix(block, (1 - 2 * block.label) * block.shrink_to(_STEEP))
+        signed = _Matrix(block, (1 - 2 * block.label) * block.shrink_to(STEEP))
         for model, totals in enumerate(result):
             against = signed.times(weights[model]) + np.outer(strides, signed.times(moves[model]))
             totals += np.logaddexp(0.0, against) @ block.used_by(model)

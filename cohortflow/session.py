@@ -23,6 +23,9 @@ _CONFIG = {
 # A lookup's partition is usually small enough to hash, which spares sorting the events against it.
 _TUNING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+# Large rows that are sent to Python a few at a time reuse the same small buffers.
+SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs. Without ``master``, ``spark-submit`` decides."""

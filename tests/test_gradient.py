@@ -151,3 +151,32 @@ def test_cross_validation(spark, hostile):
 def test_cross_validation_without_samples(spark, empty):
     expected = [(*pair, 0, 0, None) for pair in product((0.0001, 0.001, 0.01), range(5))]
     assert_rows(training.cross_validate_model(spark, empty), expected)
+
+
+def with_unscaled_lines(count: int, every: int, width: int) -> list[by_hand.Sample]:
+    """Samples made up for the test, of which some have all their values a million times too big."""
+    draw, data = random.Random(0), []
+    for key in range(count):
+        size = 1e6 if key % every == 0 else 1.0
+        pairs = [(idx, size * draw.random()) for idx in draw.sample(range(width), 8)]
+        chance = 0.2 + 0.08 * sum(idx % 2 for idx, _ in pairs)
+        data.append(by_hand.Sample(key, 0, float(draw.random() < chance), pairs))
+    return data
+
+
+def test_wholly_unscaled_samples_take_few_passes(spark):
+    data = with_unscaled_lines(3000, every=30, width=300)
+    samples = local_frame(spark, data, SAMPLES).coalesce(1)
+    model = gradient.fit_together(samples, F.lit([0]), [0.0001], 300, max_passes=300).first()
+    best = objective(by_hand.newton(data, 0.0001), data, 0.0001)
+    assert objective(np.array(model.weights), data, 0.0001) <= best * (1 + 1e-6)
+
+
+def test_walls_that_are_not_held_still_count(spark, monkeypatch):
+    monkeypatch.setattr("cohortflow.learning.walls._MAX_HELD", 3)
+    data = with_unscaled_lines(200, every=40, width=12)
+    data += data[:1] * 20
+    samples = local_frame(spark, data, SAMPLES).coalesce(1)
+    model = gradient.train_logistic(samples, 0.01, n_features=12).first()
+    best = objective(by_hand.newton(data, 0.01), data, 0.01)
+    assert objective(np.array(model.weights), data, 0.01) <= best * (1 + 1e-6)
