@@ -5,12 +5,15 @@ tasks without changing its result. It runs as a relay instead: each model's samp
 ordered segments of bounded size, all models take their next segment side by side, and they are
 stored in between, so a lost executor costs one segment at most. The number of steps follows the
 model with the most samples, however many models there are.
+
+Spark sorts a segment and streams it through the model, so Python holds one small batch at a time.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow import defaults, settings
-from cohortflow.learning.tasks.passes import PASS_OUTPUT, PENALTIES, deal, run_parcels
+from cohortflow.learning.tasks.passes import PACKED, PASS_OUTPUT, PENALTIES, pack_steps, run_sorted
 from cohortflow.operators.ordering import ordered_segments, stored_segments
 from cohortflow.session import SMALL_TRANSFERS, default_settings
 from cohortflow.sources.scratch import materialize
@@ -53,7 +56,10 @@ DEFAULT_SGD = Sgd()
 
 
 class Leg(NamedTuple):
-    """One segment of a relay: its samples, all models after it and the predictions made in it."""
+    """One segment of a relay: its samples, all models after it and the predictions made in it.
+
+    The samples are listed by ``model_id`` and ``position``, without their features.
+    """
 
     samples: DataFrame
     models: DataFrame
@@ -133,25 +139,38 @@ def _steps(
     )
 
 
+def _packed(steps: DataFrame) -> DataFrame:
+    """The steps with their entries as bytes, unless they already are."""
+    if "idx" not in steps.columns:
+        return steps
+    cells = {name: F.lit(None).cast("binary") for name in PACKED}
+    return steps.mapInArrow(pack_steps, steps.drop("idx", "value").withColumns(cells).schema)
+
+
+def _by_model(steps: DataFrame) -> DataFrame:
+    return steps.withColumn("model_id", F.explode("members")).drop("members")
+
+
 def _leg(steps: DataFrame, models: DataFrame, sgd: Sgd, runners: int) -> Leg:
-    """Samples are decoded in parallel, which leaves a model's own task little but arithmetic.
+    """Samples are packed in parallel, which leaves a model's own task little but arithmetic.
 
     Models go to tasks by remainder, because hashing a handful of ids would bunch them.
     """
-    plain = asdict(sgd)
-    parcels = steps.mapInArrow(deal, "model_id long, parcel binary")
+    keys = steps.schema["position"].dataType.names
+    in_turn = [F.col("position")[key].asc_nulls_last() for key in keys]
     passes = (
-        parcels.unionByName(models.select(*_MODEL_COLUMNS), allowMissingColumns=True)
-        .withColumn("runner", F.pmod("model_id", F.lit(runners)).cast("int"))
-        .repartitionById(runners, "runner")
-        .groupBy("runner", "model_id")
-        .applyInArrow(lambda group: run_parcels(group, plain), from_arrow_schema(PASS_OUTPUT))
+        _by_model(_packed(steps))
+        .unionByName(models.select(*_MODEL_COLUMNS), allowMissingColumns=True)
+        .repartitionById(runners, F.pmod("model_id", F.lit(runners)).cast("int"))
+        .sortWithinPartitions("model_id", F.col("weights").isNull(), *in_turn)
+        .drop("position")
+        .mapInArrow(partial(run_sorted, sgd=asdict(sgd)), from_arrow_schema(PASS_OUTPUT))
     )
     with default_settings(steps.sparkSession, SMALL_TRANSFERS):
         done = materialize(passes)
     is_model = F.col("probability").isNull()
     return Leg(
-        steps.withColumn("model_id", F.explode("members")),
+        _by_model(steps).drop("idx", "value", *PACKED),
         done.where(is_model).select(*_MODEL_COLUMNS),
         done.where(~is_model).select("sample_id", "model_id", "n_seen", "probability"),
     )

@@ -1,4 +1,4 @@
-"""One model's stochastic gradient pass over one bounded segment of samples."""
+"""Stochastic gradient passes over ordered samples, of which one batch is held at a time."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -23,6 +23,10 @@ PASS_OUTPUT = pa.schema(
     }
 )
 
+# A sample's entries travel as three byte strings, which Spark copies without decoding them. The
+# upper halves of the indices lie apart, because they are mostly zero and then compress to nothing.
+PACKED = {"idx_low": np.uint16, "idx_high": np.int16, "values": np.float64}
+
 
 class Learner:
     """One model during a stochastic gradient pass.
@@ -79,59 +83,92 @@ class Learner:
 PENALTIES = {"l2": Learner.learn_l2, "active_abs": Learner.learn_active_abs}
 
 
-def deal(batches: Batches) -> Batches:
-    """Split each batch among the ``members`` of its rows, as one ``parcel`` of bytes per model."""
+def pack_steps(batches: Batches) -> Batches:
+    """Put the ``PACKED`` columns in place of ``idx`` and ``value``; faulty entries stay faulty."""
     for batch in batches:
-        ids = batch["members"].flatten().to_numpy()
-        rows = np.repeat(np.arange(len(batch)), batch["members"].value_lengths())
-        order = np.argsort(ids, kind="stable")
-        model_ids, starts = np.unique(ids[order], return_index=True)
-        steps = batch.drop_columns("members")
-        for model_id, own in zip(model_ids, np.split(rows[order], starts[1:])):
-            parcel = pa.BufferOutputStream()
-            with pa.ipc.new_stream(parcel, steps.schema) as writer:
-                writer.write_batch(steps.take(own))
-            content = parcel.getvalue().to_pybytes()
-            yield pa.record_batch({"model_id": [model_id], "parcel": [content]})
-
+        ends = np.append(0, np.cumsum(batch["idx"].value_lengths().fill_null(0)))
+        idx = batch["idx"].flatten().cast(pa.int64()).fill_null(-1).to_numpy().clip(-1, 2**31 - 1)
+        value = batch["value"].flatten().to_numpy(zero_copy_only=False)
+        packed = batch.drop_columns(["idx", "value"])
+        for (name, kind), flat in zip(PACKED.items(), (idx, idx >> 16, value)):
+            buffers = pa.py_buffer(ends * np.dtype(kind).itemsize), pa.py_buffer(flat.astype(kind))
+            cells = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, *buffers])
+            packed = packed.append_column(name, cells.cast(pa.binary()))
+        yield packed
+
+
+def _unpacked(packed: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = pc.binary_length(packed["values"]).fill_null(0).to_numpy()
+    ends = np.append(0, np.cumsum(sizes // np.dtype(PACKED["values"]).itemsize))
+    low, high, value = (
+        np.frombuffer(b"".join(packed[name].drop_null().to_numpy(zero_copy_only=False)), kind)
+        for name, kind in PACKED.items()
+    )
+    steps = packed.drop_columns(list(PACKED))
+    for name, flat in (("idx", high.astype(np.int32) << 16 | low), ("value", value)):
+        steps = steps.append_column(name, pa.ListArray.from_arrays(ends, flat))
+    return steps
 
-def run_parcels(group: pa.Table, sgd: dict) -> pa.Table:
-    """:func:`run_steps` over one model's parcels, from its stored row if the group has one."""
-    stored = group.filter(group["weights"].is_valid()).to_pylist()
-    parcels = [pa.ipc.open_stream(each.as_buffer()) for each in group["parcel"].drop_null()]
-    steps = pa.concat_tables([parcel.read_all() for parcel in parcels]) if parcels else None
-    return run_steps(stored[0] if stored else _untrained(group, sgd), steps, sgd["penalty"])
 
+def run_sorted(batches: Batches, sgd: dict) -> Batches:
+    """Take models through their packed steps as these stream by; return both kinds of output.
 
-def _untrained(group: pa.Table, sgd: dict) -> dict:
-    model_id = group["model_id"][0].as_py()
-    return sgd | {"model_id": model_id, "n_seen": 0, "weights": np.zeros(sgd["n_features"])}
+    The rows come model by model: first the stored row, if there is one, then the steps in order.
+    """
+    learner, learn = None, PENALTIES[sgd["penalty"]]
+    for batch in filter(len, batches):
+        rows, ids = _unpacked(batch), batch["model_id"].to_numpy()
+        for start, end in _runs(ids):
+            own = rows.slice(start, end - start)
+            if learner is None or learner.model_id != ids[start]:
+                if learner is not None:
+                    yield _model_row(learner)
+                learner = Learner(_starting_model(own, sgd))
+            if steps := own.slice(len(own) - own["weights"].null_count):
+                yield _run_batch(learner, learn, steps)
+    if learner is not None:
+        yield _model_row(learner)
+
+
+def _starting_model(rows: pa.RecordBatch, sgd: dict) -> dict:
+    (first,) = rows.slice(0, 1).to_pylist()
+    if first["weights"] is not None:
+        return first
+    return first | sgd | {"n_seen": 0, "weights": np.zeros(sgd["n_features"])}
 
 
 def run_steps(model: dict, steps: pa.Table | None, penalty: str) -> pa.Table:
-    """Take a model through its steps in order of ``position``; return it and its predictions.
-
-    A step with a label is learnt from, and one without is predicted.
-    """
+    """The same for one model and a table of plain steps, taken in order of ``position``."""
     learner, learn, output = Learner(model), PENALTIES[penalty], []
     if steps is not None:
         keys = steps.select(["position"]).flatten()
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
         batches = steps.take(order).to_batches(max_chunksize=10_000)
         output = [_run_batch(learner, learn, batch) for batch in filter(len, batches)]
-    output.append(pa.RecordBatch.from_pylist([learner.model()], PASS_OUTPUT))
-    return pa.Table.from_batches(output)
+    return pa.Table.from_batches([*output, _model_row(learner)])
+
+
+def _model_row(learner: Learner) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([learner.model()], PASS_OUTPUT)
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each stretch of equal values."""
+    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return pairwise([0, *changes.tolist(), len(values)])
 
 
 def _run_batch(learner: Learner, learn: Callable, steps: pa.RecordBatch) -> pa.RecordBatch:
-    """The predictions among ordered ``steps``. Those between two updates are made in one call."""
+    """Learn from the ordered ``steps`` that have a label, and return predictions for the others.
+
+    Those between two updates are made in one call.
+    """
     lengths, idx, value = entries(steps, len(learner.unscaled))
     offsets = [0, *np.cumsum(lengths).tolist()]
     samples = list(zip(steps["label"].to_pylist(), sparse_rows(lengths, idx, value)))
     asked = steps["label"].is_null().to_numpy(zero_copy_only=False)
     probability, n_seen = np.zeros(len(steps)), np.zeros(len(steps), np.int64)
-    changes = np.flatnonzero(asked[1:] != asked[:-1]) + 1
-    for start, end in pairwise([0, *changes.tolist(), len(steps)]):
+    for start, end in _runs(asked):
         if asked[start]:
             run = slice(offsets[start], offsets[end])
             probability[start:end] = learner.probabilities(lengths[start:end], idx[run], value[run])

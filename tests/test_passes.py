@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortflow.learning.tasks.passes import run_steps
+from cohortflow.learning.tasks.passes import pack_steps, run_sorted, run_steps
 
 WIDTH, ETA, MU = 12, 0.1, 0.01
 
@@ -44,3 +44,21 @@ def test_each_prediction_sees_exactly_the_updates_before_it(labelled_share):
     np.testing.assert_allclose(trained["weights"], weights)
     assert trained["n_seen"] == n_seen
     assert all(row["weights"] is None for row in predictions)
+
+
+def test_a_pass_holds_one_batch_at_a_time():
+    steps, taken = random_steps(1000, 0.5), []
+    rows = steps.append_column("model_id", pa.array([7] * len(steps)))
+    rows = rows.append_column("weights", pa.nulls(len(steps), pa.list_(pa.float64())))
+
+    def source():
+        for batch in rows.to_batches(100):
+            taken.append(batch)
+            yield batch
+
+    sgd = {"eta": ETA, "mu": MU, "n_features": WIDTH, "penalty": "l2"}
+    output = run_sorted(pack_steps(source()), sgd)
+    first = next(output)
+    assert len(taken) == 1
+    model = sgd | {"model_id": 7, "n_seen": 0, "weights": np.zeros(WIDTH)}
+    assert pa.Table.from_batches([first, *output]) == run_steps(model, steps, "l2")

@@ -238,3 +238,10 @@ def test_averaged_model_has_a_row_per_feature(spark, folder):
     assert sorted(row[0] for row in result) == list(range(tables.N_FEATURES))
     assert {row[2] for row in result} == {len(by_hand.samples(folder, "training"))}
     assert any(row[1] for row in result) == bool(result[0][2])
+
+
+def test_indices_beyond_sixteen_bits_and_missing_features(spark):
+    rows = [(1, 1.0, [(40_000, 1.0), (70_000, 0.5)]), (2, 0.0, None)]
+    model = train_sgd(local_frame(spark, rows, SAMPLES), ["key"], Sgd(1, 0, 70_001)).first()
+    moved = {idx: weight for idx, weight in enumerate(model.weights) if weight}
+    assert (model.n_seen, moved) == (2, {40_000: 0.5, 70_000: 0.25})
