@@ -104,18 +104,24 @@ def relay(
     spark = samples.sparkSession
     models = numbered_models(spark, 0, sgd) if models is None else models
     steps = _steps(samples, members, order_by, sample_id)
-    by_model = steps.withColumn("model_id", F.explode("members"))
-    sizes = by_model.groupBy("model_id").count()
-    present, longest = sizes.agg(F.count("*"), F.max("count")).first()
+    sizes = (
+        _by_model(steps.withColumn("audience", F.size("members")))
+        .groupBy("model_id")
+        .agg(F.count("*").alias("count"), F.min("audience").alias("audience"))
+    )
+    present, longest, fewest = sizes.agg(F.count("*"), F.max("count"), F.min("audience")).first()
     size = settings.SEGMENT_ROWS.of(spark)
     count = math.ceil((longest or 0) / size)
 
-    by_model = by_model.withColumn("members", F.array("model_id"))
+    by_model = _by_model(steps).withColumn("members", F.array("model_id"))
     if count <= 1:
         segments = [steps]
     elif drawn_order:
         dealt = by_model.withColumn("segment", F.floor(F.col("position")[order_by[0]] * count))
         segments = stored_segments(dealt.repartition("segment", "model_id"), size)
+    elif fewest == present:
+        # All models see the same samples, so one stored copy serves them all.
+        segments = ordered_segments(_packed(steps.where(F.size("members") > 0)), ["position"], size)
     else:
         segments = ordered_segments(by_model, ["position"], size, by="model_id")
     runners = max(min(present, spark.sparkContext.defaultParallelism), 1)

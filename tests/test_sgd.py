@@ -4,16 +4,18 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cohortflow import schemas, settings
 from cohortflow.learning.averaging import train_averaged
-from cohortflow.learning.relay import relay
+from cohortflow.learning.relay import numbered_models, relay
 from cohortflow.learning.sgd import (
     Bagging,
     Sgd,
+    continue_training,
     shuffled,
     train_ensemble,
     train_sgd,
@@ -245,3 +247,29 @@ def test_indices_beyond_sixteen_bits_and_missing_features(spark):
     model = train_sgd(local_frame(spark, rows, SAMPLES), ["key"], Sgd(1, 0, 70_001)).first()
     moved = {idx: weight for idx, weight in enumerate(model.weights) if weight}
     assert (model.n_seen, moved) == (2, {40_000: 0.5, 70_000: 0.25})
+
+
+@pytest.fixture
+def segment_files(configure, monkeypatch, tmp_path):
+    """Cut passes into segments of 400 samples, and list the files in which those are stored."""
+    configure(settings.SEGMENT_ROWS.key, 400)
+    monkeypatch.setattr("cohortflow.operators.ordering.scratch_path", lambda _: f"{tmp_path}/all")
+    return lambda: list(tmp_path.glob("all/segment=*/*.parquet"))
+
+
+def random_samples(count: int) -> list[by_hand.Sample]:
+    draw = random.Random(1)
+    rows = [[(idx, draw.random()) for idx in draw.sample(range(5000), 40)] for _ in range(count)]
+    return [by_hand.Sample(key, key % 2, float(key % 3 == 0), row) for key, row in enumerate(rows)]
+
+
+def as_frame(spark, data: list[by_hand.Sample]):
+    return local_frame(spark, [(each.key, each.label, each.pairs) for each in data], SAMPLES)
+
+
+def test_models_that_share_their_samples_share_one_stored_copy(spark, segment_files):
+    data = random_samples(600)
+    models = continue_training(as_frame(spark, data), ["key"], numbered_models(spark, 3))
+    found = list(weights_by_model(models).values())
+    np.testing.assert_allclose(found, [by_hand.sgd(data)] * 3, rtol=1e-10, atol=1e-12)
+    assert sum(pq.read_metadata(path).num_rows for path in segment_files()) == len(data)
