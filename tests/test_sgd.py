@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortflow import schemas, settings
 from cohortflow.learning.averaging import train_averaged
 from cohortflow.learning.relay import numbered_models, relay
+from cohortflow.learning.selection import sweep_hyperparameters
 from cohortflow.learning.sgd import (
     Bagging,
     Sgd,
@@ -273,3 +274,12 @@ def test_models_that_share_their_samples_share_one_stored_copy(spark, segment_fi
     found = list(weights_by_model(models).values())
     np.testing.assert_allclose(found, [by_hand.sgd(data)] * 3, rtol=1e-10, atol=1e-12)
     assert sum(pq.read_metadata(path).num_rows for path in segment_files()) == len(data)
+
+
+def test_a_sweep_stores_its_samples_once_for_all_settings(spark, segment_files):
+    data = random_samples(600)
+    curves = sweep_hyperparameters(as_frame(spark, data), as_frame(spark, data[:9]), ["key"])
+    pairs = product((0.001, 0.01, 0.1), (0.0, 0.001, 0.01))
+    expected = [(*pair, np.linalg.norm(by_hand.sgd(data, *pair))) for pair in pairs]
+    assert_rows(curves.select("eta", "mu", "weight_norm").distinct(), expected)
+    assert sum(pq.read_metadata(path).num_rows for path in segment_files()) == len(data)
