@@ -117,8 +117,8 @@ def relay(
     if count <= 1:
         segments = [steps]
     elif drawn_order:
-        dealt = by_model.withColumn("segment", F.floor(F.col("position")[order_by[0]] * count))
-        segments = stored_segments(dealt.repartition("segment", "model_id"), size)
+        segment = F.floor(F.col("position")[order_by[0]] * count)
+        segments = stored_segments(_packed(steps).withColumn("segment", segment), size)
     elif fewest == present:
         # All models see the same samples, so one stored copy serves them all.
         segments = ordered_segments(_packed(steps.where(F.size("members") > 0)), ["position"], size)
@@ -140,11 +140,22 @@ def _steps(
         F.struct(*order_by).alias("position"),
         (F.lit(None) if sample_id is None else sample_id).cast("long").alias("sample_id"),
         F.col("label").cast("double"),
-        F.col("features.idx").alias("idx"),
-        F.col("features.value").alias("value"),
+        *(_entries() if "features" in samples.columns else PACKED),
     )
 
 
+def _entries() -> list[Column]:
+    return [F.col(f"features.{name}").alias(name) for name in ("idx", "value")]
+
+
+def packed_samples(samples: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the features as bytes, which a :func:`relay` takes as they are.
+
+    Such samples are far cheaper to copy for many models.
+    """
+    return _packed(samples.select(*kept, *_entries()))
+
+
 def _packed(steps: DataFrame) -> DataFrame:
     """The steps with their entries as bytes, unless they already are."""
     if "idx" not in steps.columns:

@@ -19,10 +19,11 @@ from pyspark.sql.types import IntegralType
 from cohortflow import defaults
 from cohortflow.functions.draws import drawn_members, keyed_uniform
 from cohortflow.learning.averaging import fit_averaged
-from cohortflow.learning.relay import DEFAULT_SGD, Sgd, numbered_models, relay
+from cohortflow.learning.relay import DEFAULT_SGD, Sgd, numbered_models, packed_samples, relay
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.ordering import number_rows
 from cohortflow.operators.sampling import bagging_ratio
+from cohortflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,9 @@ def fit_shuffled(
     With one order for all, the members' chance errors would be alike and not average out.
     """
     start = numbered_models(samples.sparkSession, count, sgd)
-    bags = shuffled(samples, key, members, seed)
+    drawn = samples.withColumns({"_key": F.col(key), "_members": members})
+    packed = materialize(packed_samples(drawn, "_key", "_members", "label"))
+    bags = shuffled(packed, "_key", F.col("_members"), seed)
     return fit_sgd(bags, F.array("model_id"), ["turn"], start, sgd, drawn_order=True)
 
 

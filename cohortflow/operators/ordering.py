@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import FIELD_BYTES, lookup_join
-from cohortflow.session import local_frame
+from cohortflow.session import default_settings, local_frame
 from cohortflow.sources.filesystem import Location
 from cohortflow.sources.scratch import materialize, scratch_path
 
 _FILES_PER_SEGMENT = 2
 
+# A task writes to this many segments at once, in small row groups, before it resorts to sorting.
+_OPEN_SEGMENTS = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+_SEGMENT_FORMAT = {"parquet.block.size": 4 * 1024 * 1024, "compression": "zstd"}
+
 # Part files are numbered with five digits; more of them would not be in order by name.
 _MAX_SORTED_PARTS = 100_000
 
@@ -101,7 +105,8 @@ def stored_segments(rows: DataFrame, size: int) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = Location(spark, scratch_path(spark))
     writer = rows.write.option("maxRecordsPerFile", math.ceil(size / _FILES_PER_SEGMENT))
-    writer.parquet(folder.path, partitionBy="segment")
+    with default_settings(spark, _OPEN_SEGMENTS):
+        writer.options(**_SEGMENT_FORMAT).parquet(folder.path, partitionBy="segment")
     names = [name for name in folder.names() if name.startswith("segment=")]
     for name in sorted(names, key=lambda name: int(name.removeprefix("segment="))):
         yield spark.read.schema(rows.drop("segment").schema).parquet((folder / name).path)

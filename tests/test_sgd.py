@@ -283,3 +283,12 @@ def test_a_sweep_stores_its_samples_once_for_all_settings(spark, segment_files):
     expected = [(*pair, np.linalg.norm(by_hand.sgd(data, *pair))) for pair in pairs]
     assert_rows(curves.select("eta", "mu", "weight_norm").distinct(), expected)
     assert sum(pq.read_metadata(path).num_rows for path in segment_files()) == len(data)
+
+
+def test_stored_bags_take_far_less_room_than_a_copy_per_member(spark, segment_files, tmp_path):
+    samples = as_frame(spark, random_samples(600)).coalesce(1)
+    models = train_ensemble(samples, "key", Bagging(members=12, ratio=1.0))
+    assert [row.n_seen for row in models.collect()] == [600] * 12
+    samples.write.parquet(f"{tmp_path}/once")
+    once = sum(path.stat().st_size for path in tmp_path.glob("once/*.parquet"))
+    assert 0 < sum(path.stat().st_size for path in segment_files()) < 4 * once
