@@ -113,7 +113,6 @@ def relay(
     size = settings.SEGMENT_ROWS.of(spark)
     count = math.ceil((longest or 0) / size)
 
-    by_model = _by_model(steps).withColumn("members", F.array("model_id"))
     if count <= 1:
         segments = [steps]
     elif drawn_order:
@@ -123,6 +122,7 @@ def relay(
         # All models see the same samples, so one stored copy serves them all.
         segments = ordered_segments(_packed(steps.where(F.size("members") > 0)), ["position"], size)
     else:
+        by_model = _by_model(_packed(steps)).withColumn("members", F.array("model_id"))
         segments = ordered_segments(by_model, ["position"], size, by="model_id")
     runners = max(min(present, spark.sparkContext.defaultParallelism), 1)
     for number, segment in enumerate(segments, start=1):

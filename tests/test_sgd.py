@@ -292,3 +292,17 @@ def test_stored_bags_take_far_less_room_than_a_copy_per_member(spark, segment_fi
     samples.write.parquet(f"{tmp_path}/once")
     once = sum(path.stat().st_size for path in tmp_path.glob("once/*.parquet"))
     assert 0 < sum(path.stat().st_size for path in segment_files()) < 4 * once
+
+
+def test_sites_predict_and_learn_across_packed_segments(spark, segment_files):
+    data, key = random_samples(1000), F.col("key")
+    samples = as_frame(spark, data).withColumn("label", F.when(key % 99 > 0, F.col("label")))
+    legs = list(relay(samples, F.array(key % 2), ["key"], sample_id=key))
+    expected = []
+    for asked in data[::99]:
+        earlier = [each for each in data[asked.site : asked.key : 2] if each.key % 99]
+        margin = sum(by_hand.sgd(earlier)[[*dict(asked.pairs)]] * [*dict(asked.pairs).values()])
+        expected.append((asked.key, asked.site, len(earlier), 1 / (1 + np.exp(-margin))))
+    first, second = (leg.predictions for leg in legs)
+    assert_rows(first.union(second), expected)
+    assert pq.read_schema(segment_files()[0]).field("values").type == "binary"
