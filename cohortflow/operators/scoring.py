@@ -165,7 +165,9 @@ def score_patients(
     The counts are encoded with the vocabulary that the models were trained under. A patient with
     no known code has an empty vector, and so a probability of one half.
     """
-    vectors = assemble_vectors(apply_vocabulary(counts, vocabulary))
+    entries = apply_vocabulary(counts, vocabulary).select("patient_id", "idx", "value")
+    # A patient's counts lie scattered, so gathering them before the shuffle would only cost a sort.
+    vectors = assemble_vectors(entries.repartition("patient_id"))
     features = F.coalesce("features", F.array())
     samples = patients.join(vectors, "patient_id", "left").withColumns(
         {"features": features, "n_features": F.size(features)}

@@ -88,7 +88,7 @@ class RiskLoop:
         """Start or resume the loop. The first start counts the history's features."""
         self.features.build()
         streams = {
-            "events": parse_lines(event_lines, schemas.EVENTS),
+            "events": lean_events(event_lines),
             "deaths": parse_lines(outcome_lines, schemas.OUTCOMES),
             "vectors": vectors,
             "feedback": feedback,
@@ -160,6 +160,12 @@ class RiskLoop:
         return _versioned(scores, version)
 
 
+def lean_events(lines: DataFrame) -> DataFrame:
+    """Parsed event lines without descriptions. Only those bound for quarantine keep their text."""
+    parsed = parse_lines(lines, schemas.EVENTS).drop("event_description")
+    return parsed.withColumn("line", F.when(F.col("patient_id").isNull(), F.col("line")))
+
+
 def _current_ensemble(tables: Snapshot) -> tuple[Scorer, int]:
     models = tables.read(ENSEMBLE)
     return Scorer(models), models.select("model_version").first()[0]

@@ -245,3 +245,11 @@ def test_loop_updates_only_named_patients_and_drops_the_dead(spark, hostile, tmp
     assert before - after and after - before
     expected = batch_risk(spark, hostile, store.read(loop.ENSEMBLE), tmp_path / "scores")
     assert_rows(boards[1], rows_of(expected))
+
+
+def test_the_loop_carries_text_only_for_lines_bound_for_quarantine(spark):
+    lines = [("7,LAB1,Sodium,2600-01-02,1.5",), ("x,LAB2,Urea,2600-01-02,2.5",)]
+    events = loop.lean_events(spark.createDataFrame(lines, "line string"))
+    assert "event_description" not in events.columns
+    expected = [(7, "LAB1", 1.5, None), (None, "LAB2", 2.5, *lines[1])]
+    assert_rows(events.select("patient_id", "event_id", "value", "line"), expected)
