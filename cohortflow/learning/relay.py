@@ -7,6 +7,7 @@ stored in between, so a lost executor costs one segment at most. The number of s
 model with the most samples, however many models there are.
 
 Spark sorts a segment and streams it through the model, so Python holds one small batch at a time.
+Batches are limited in bytes, also while samples are packed, since a sample may be of any length.
 """
 
 import logging
@@ -113,17 +114,19 @@ def relay(
     size = settings.SEGMENT_ROWS.of(spark)
     count = math.ceil((longest or 0) / size)
 
-    if count <= 1:
-        segments = [steps]
-    elif drawn_order:
-        segment = F.floor(F.col("position")[order_by[0]] * count)
-        segments = stored_segments(_packed(steps).withColumn("segment", segment), size)
-    elif fewest == present:
-        # All models see the same samples, so one stored copy serves them all.
-        segments = ordered_segments(_packed(steps.where(F.size("members") > 0)), ["position"], size)
-    else:
-        by_model = _by_model(_packed(steps)).withColumn("members", F.array("model_id"))
-        segments = ordered_segments(by_model, ["position"], size, by="model_id")
+    with default_settings(spark, SMALL_TRANSFERS):
+        if count <= 1:
+            segments = [steps]
+        elif drawn_order:
+            segment = F.floor(F.col("position")[order_by[0]] * count)
+            segments = stored_segments(_packed(steps).withColumn("segment", segment), size)
+        elif fewest == present:
+            # All models see the same samples, so one stored copy serves them all.
+            shared = _packed(steps.where(F.size("members") > 0))
+            segments = ordered_segments(shared, ["position"], size)
+        else:
+            by_model = _by_model(_packed(steps)).withColumn("members", F.array("model_id"))
+            segments = ordered_segments(by_model, ["position"], size, by="model_id")
     runners = max(min(present, spark.sparkContext.defaultParallelism), 1)
     for number, segment in enumerate(segments, start=1):
         leg = _leg(segment.drop("model_id"), models, sgd, runners)
@@ -151,9 +154,10 @@ def _entries() -> list[Column]:
 def packed_samples(samples: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the features as bytes, which a :func:`relay` takes as they are.
 
-    Such samples are far cheaper to copy for many models.
+    They are stored, and far cheaper to copy for many models than plain samples.
     """
-    return _packed(samples.select(*kept, *_entries()))
+    with default_settings(samples.sparkSession, SMALL_TRANSFERS):
+        return materialize(_packed(samples.select(*kept, *_entries())))
 
 
 def _packed(steps: DataFrame) -> DataFrame:

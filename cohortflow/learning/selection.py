@@ -15,7 +15,7 @@ from cohortflow.learning.sgd import fit_sgd, fit_shuffled
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.roc import roc_auc, roc_curve
 from cohortflow.operators.scoring import Scorer
-from cohortflow.session import local_frame
+from cohortflow.session import SMALL_TRANSFERS, default_settings, local_frame
 from cohortflow.sources.scratch import materialize
 
 
@@ -34,7 +34,9 @@ def sweep_hyperparameters(
     models = fit_sgd(training, everyone, order_by, untrained(grid, Sgd(n_features=n_features)))
     scores = Scorer(models).predict_probability(testing.select("label", "features"))
     norm = euclidean_norm(F.col("weights")).alias("weight_norm")
-    curves = roc_curve(scores, ["model_id"], grid)
+    # The samples are scored here, where the curves' points are stored.
+    with default_settings(testing.sparkSession, SMALL_TRANSFERS):
+        curves = roc_curve(scores, ["model_id"], grid)
     return lookup_join(curves, models.select("model_id", "eta", "mu", norm), "model_id").select(
         "eta", "mu", "weight_norm", *curves.columns[1:]
     )

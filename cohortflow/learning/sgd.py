@@ -23,7 +23,6 @@ from cohortflow.learning.relay import DEFAULT_SGD, Sgd, numbered_models, packed_
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.ordering import number_rows
 from cohortflow.operators.sampling import bagging_ratio
-from cohortflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,7 @@ def fit_shuffled(
     """
     start = numbered_models(samples.sparkSession, count, sgd)
     drawn = samples.withColumns({"_key": F.col(key), "_members": members})
-    packed = materialize(packed_samples(drawn, "_key", "_members", "label"))
+    packed = packed_samples(drawn, "_key", "_members", "label")
     bags = shuffled(packed, "_key", F.col("_members"), seed)
     return fit_sgd(bags, F.array("model_id"), ["turn"], start, sgd, drawn_order=True)
 

@@ -98,7 +98,7 @@ def ordered_segments(
 
 
 def stored_segments(rows: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Store ``rows`` by their ``segment`` number, and read back one segment after the other.
+    """Store ``rows`` by their ``segment`` number now, and read back one segment after the other.
 
     Every ``size`` rows make several files, so that several tasks can read them.
     """
@@ -108,5 +108,6 @@ def stored_segments(rows: DataFrame, size: int) -> Iterator[DataFrame]:
     with default_settings(spark, _OPEN_SEGMENTS):
         writer.options(**_SEGMENT_FORMAT).parquet(folder.path, partitionBy="segment")
     names = [name for name in folder.names() if name.startswith("segment=")]
-    for name in sorted(names, key=lambda name: int(name.removeprefix("segment="))):
-        yield spark.read.schema(rows.drop("segment").schema).parquet((folder / name).path)
+    names.sort(key=lambda name: int(name.removeprefix("segment=")))
+    schema = rows.drop("segment").schema
+    return (spark.read.schema(schema).parquet((folder / name).path) for name in names)

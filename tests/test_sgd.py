@@ -17,11 +17,13 @@ from cohortflow.learning.sgd import (
     Bagging,
     Sgd,
     continue_training,
+    fit_sgd,
     shuffled,
     train_ensemble,
     train_sgd,
     train_sgd_by_group,
 )
+from cohortflow.learning.tasks.passes import pack_steps
 from cohortflow.operators.sampling import bagging_sample
 from cohortflow.queries import training
 from cohortflow.session import local_frame
@@ -306,3 +308,59 @@ def test_sites_predict_and_learn_across_packed_segments(spark, segment_files):
     first, second = (leg.predictions for leg in legs)
     assert_rows(first.union(second), expected)
     assert pq.read_schema(segment_files()[0]).field("values").type == "binary"
+
+
+def long_samples(spark):
+    """600 samples of 1,000 entries each: 7 MB in one partition."""
+    features = F.transform(
+        F.sequence(F.lit(0), F.lit(999)),
+        lambda idx: F.struct(idx.alias("idx"), (F.col("key") / 600).alias("value")),
+    )
+    keys = spark.range(600, numPartitions=1).toDF("key")
+    return keys.withColumns({"label": F.col("key") % 2.0, "features": features})
+
+
+def refusing_large_batches(task):
+    """``task`` of Arrow batches, made to fail on one of 3 MB or more."""
+
+    def checked(batch):
+        if batch.nbytes >= 3_000_000:
+            raise ValueError(f"Python was handed {batch.nbytes} bytes at once")
+        return batch
+
+    return lambda batches: task(map(checked, batches))
+
+
+@pytest.fixture
+def no_batch_size(spark, configure):
+    """Have the session name no batch size until the test ends; the text operators leave one."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure(key, spark.conf.get(key))
+    spark.conf.unset(key)
+
+
+@pytest.fixture
+def small_packing(configure, monkeypatch, no_batch_size):
+    """Cut passes into segments of 400 samples, which must be packed in small batches."""
+    configure(settings.SEGMENT_ROWS.key, 400)
+    monkeypatch.setattr("cohortflow.learning.relay.pack_steps", refusing_large_batches(pack_steps))
+
+
+@pytest.mark.parametrize("kind", ["shared", "grouped", "drawn", "bagged"])
+def test_long_samples_are_packed_in_small_batches(spark, small_packing, kind):
+    key = F.col("key")
+    samples = long_samples(spark).withColumns({"site": F.floor(key / 500), "turn": key / 600})
+    train = {
+        "shared": lambda: train_sgd(samples, ["key"]),
+        "grouped": lambda: train_sgd_by_group(samples, "site", ["key"]),
+        "drawn": lambda: fit_sgd(samples, F.lit([0]), ["turn"], drawn_order=True),
+        "bagged": lambda: train_ensemble(samples, "key", Bagging(members=1, ratio=1.0)),
+    }
+    assert sum(model.n_seen for model in train[kind]().collect()) == 600
+
+
+def test_a_sweep_scores_long_samples_in_small_batches(spark, no_batch_size):
+    samples = long_samples(spark)
+    testing = samples.mapInArrow(refusing_large_batches(iter), samples.schema)
+    curves = sweep_hyperparameters(as_frame(spark, random_samples(9)), testing, ["key"])
+    assert curves.where("point = 0 AND auc IS NOT NULL").count() == 9
